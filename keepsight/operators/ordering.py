@@ -1,0 +1,60 @@
+"""Running totals, positions and top ranks over groups too large for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from keepsight.functions.arithmetic import or_zero
+from keepsight.runtime import checkpoint
+
+RANGE = "_range"
+
+
+def in_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut the sorted rows into evenly filled ranges, and add each row's range number as `RANGE`.
+
+    Spark draws the boundaries from a sample, so the result is checkpointed. Every reader then sees
+    the same ranges, also after an executor is lost.
+    """
+    return checkpoint(frame.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()))
+
+
+def running_totals(
+    frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+) -> DataFrame:
+    """Add `<amount>_before`, the sum over the group's earlier rows, and `<amount>_total` for each amount.
+
+    A plain window would sort each group in one task. Here every range sums its own rows, and only
+    one subtotal per group and range is carried forward. `order` must have no ties within a group:
+    aggregate equal values first, or end it with a unique key.
+    """
+    ranged = in_ranges(frame, [*groups, *order])
+    cell = F.struct(*groups, RANGE).alias("_cell")
+
+    group = Window.partitionBy(*groups)
+    earlier_ranges = group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    subtotals = ranged.groupBy(*groups, RANGE).agg(*(F.sum(name).alias(name) for name in amounts))
+    carried = subtotals.select(
+        cell,
+        *(or_zero(F.sum(name).over(earlier_ranges)).alias(f"{name}_before") for name in amounts),
+        *(or_zero(F.sum(name).over(group)).alias(f"{name}_total") for name in amounts),
+    )
+
+    earlier_rows = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    running = {
+        f"{name}_before": F.col(f"{name}_before") + or_zero(F.sum(name).over(earlier_rows)) for name in amounts
+    }
+    return ranged.select("*", cell).join(carried, "_cell").withColumns(running).drop("_cell", RANGE)
+
+
+def with_positions(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's `position` in its group, counted from 0, and the `group_size`."""
+    counted = running_totals(frame.withColumn("_one", F.lit(1)), groups, order, ["_one"])
+    return counted.withColumnsRenamed({"_one_before": "position", "_one_total": "group_size"}).drop("_one")
+
+
+def top_ranked(frame: DataFrame, order: Sequence[Column | str], count: int, rank_column: str) -> DataFrame:
+    """The first `count` rows in this order, ranked from 1. Each task passes on only its own best."""
+    best = frame.orderBy(*order).limit(count)
+    return best.withColumn(rank_column, F.row_number().over(Window.orderBy(*order)))

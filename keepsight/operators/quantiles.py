@@ -1,0 +1,114 @@
+"""Exact quantiles of many columns, without sorting a column or holding one in memory.
+
+Each pass builds a histogram whose cells know their count and extremes, and keeps the few cells
+that contain a wanted rank. A cell with equal extremes is an answer. The others are divided further
+in the next pass. Two passes settle millions of values and three settle billions, and only
+histograms are ever shuffled.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil, floor
+
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from keepsight.operators.reshape import numbers_as_rows
+from keepsight.runtime import local_frame, together
+
+_CELLS_PER_DOUBLING = 128
+_CELLS_PER_DIVISION = 65_536
+_SMALLEST_EXPONENT = -1075
+
+
+@dataclass(frozen=True)
+class ColumnSummary:
+    """What a column's values look like. Without any, all but the two counts is None."""
+
+    quantiles: tuple[float | None, ...]
+    count: int = 0
+    missing: int = 0
+    mean: float | None = None
+    population_variance: float | None = None
+    minimum: float | None = None
+    maximum: float | None = None
+
+
+def _logarithmic_cell(value: Column) -> Column:
+    """A cell number that never falls as the value rises, and needs no knowledge of the value's range."""
+    magnitude = F.rint((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * _CELLS_PER_DOUBLING)
+    return F.coalesce(F.signum(value) * magnitude, F.lit(0.0))
+
+
+def _wanted_cells(values: DataFrame, cell: Column, fractions: Sequence[float]) -> list[Row]:
+    """Divide each parent cell, known by its `first_rank`, and return at most two cells per quantile."""
+    parent = Window.partitionBy("feature", "first_rank")
+    cells = values.groupBy("feature", "first_rank", "value_count", cell).agg(
+        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    placed = cells.select(
+        "feature",
+        (F.col("first_rank") + F.sum("size").over(parent.orderBy("low")) - F.col("size")).alias("first_rank"),
+        F.coalesce("value_count", F.sum("size").over(parent)).alias("value_count"),
+        "size",
+        "low",
+        "high",
+    )
+    positions = [f"(value_count - 1) * {fraction!r}D" for fraction in fractions]
+    holds = [f"(ceil({at}) >= first_rank AND floor({at}) < first_rank + size)" for at in positions]
+    return placed.where(" OR ".join(holds)).collect()
+
+
+def _settled_cells(values: DataFrame, fractions: Sequence[float]) -> list[Row]:
+    """Cells of one value each that together cover the ranks next to every quantile."""
+    value = F.col("value")
+    whole = values.withColumns({"first_rank": F.lit(0), "value_count": F.lit(None).cast("bigint")})
+    cells = _wanted_cells(whole, _logarithmic_cell(value), fractions)
+    while mixed := [cell for cell in cells if cell.low < cell.high]:
+        parents = local_frame(
+            values.sparkSession,
+            mixed,
+            "feature string, first_rank bigint, value_count bigint, size bigint, low double, high double",
+        )
+        low, high = F.col("low"), F.col("high")
+        inside = values.join(F.broadcast(parents), "feature").where(value.between(low, high))
+        finer = _wanted_cells(inside, F.floor((value - low) / (high - low) * _CELLS_PER_DIVISION), fractions)
+        cells = [cell for cell in cells if cell.low == cell.high] + finer
+    return cells
+
+
+def _interpolate(cells: Sequence[Row], position: float) -> float:
+    below, above = (
+        next(cell.low for cell in cells if 0 <= rank - cell.first_rank < cell.size)
+        for rank in (floor(position), ceil(position))
+    )
+    return below if below == above else below + (above - below) * (position % 1)
+
+
+def summarize_columns(
+    frame: DataFrame, columns: Sequence[str], fractions: Sequence[float]
+) -> dict[str, ColumnSummary]:
+    """Exact summaries by column name, skipping null and NaN. `frame` is read several times.
+
+    Quantile q lies at position q * (n - 1) of the sorted values, interpolated linearly.
+    """
+    if not columns:
+        return {}
+    values = numbers_as_rows(frame, columns)
+    moments = values.groupBy("feature").agg(
+        F.count("value"),
+        F.count_if(F.isnull("value")),
+        F.avg("value"),
+        F.var_pop("value"),
+        F.min("value"),
+        F.max("value"),
+    )
+    moment_rows, cells = together(
+        frame.sparkSession, moments.collect, lambda: _settled_cells(values.where("value IS NOT NULL"), fractions)
+    )
+    summaries = dict.fromkeys(columns, ColumnSummary((None,) * len(fractions)))
+    for name, count, *others in moment_rows:
+        own_cells = [cell for cell in cells if cell.feature == name]
+        quantiles = tuple(_interpolate(own_cells, (count - 1) * q) if count else None for q in fractions)
+        summaries[name] = ColumnSummary(quantiles, count, *others)
+    return summaries

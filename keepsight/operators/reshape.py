@@ -1,0 +1,32 @@
+"""Stacking tables and turning columns into rows."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from keepsight.functions.names import quoted
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name. A column that one lacks is null there."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def columns_of_type(frame: DataFrame, *types: type) -> list[str]:
+    """The names of the frame's columns that have one of these Spark types."""
+    return [column.name for column in frame.schema if isinstance(column.dataType, types)]
+
+
+def numbers_as_rows(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row of `keep`, `feature` and a double `value` per cell of the columns. NaN becomes null."""
+    doubles = [f"nanvl(double({quoted(name)}), null) AS {quoted(name)}" for name in columns]
+    wide = frame.selectExpr(*keep, *doubles)
+    return wide.unpivot(list(keep), [quoted(name) for name in columns], "feature", "value")
+
+
+def segments_as_rows(frame: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row of `keep`, `segment_column` and a text `segment_value` per non-null cell of the columns."""
+    wide = frame.selectExpr(*keep, *(f"string({quoted(name)}) AS {quoted(name)}" for name in columns))
+    cells = wide.unpivot(list(keep), [quoted(name) for name in columns], "segment_column", "segment_value")
+    return cells.where("segment_value IS NOT NULL")

@@ -1,0 +1,64 @@
+"""Joins that stay balanced when one account or subscription owns much of a table.
+
+Adaptive execution can split a skewed join, but it holds back when an aggregate on the same key
+follows, and it is off in stateful streams. Both are the usual case here, so hot keys are salted.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keepsight.runtime import fits_broadcast, source_bytes
+
+# A key is hot from this share of the rows, so there are never more than 500 hot keys.
+HOT_SHARE = 0.002
+
+_SAMPLE_BYTES = 2 * 1024**2
+_MIN_SAMPLE_FRACTION = 1e-4
+_SALT = "_salt"
+
+
+def hot_key_shares(facts: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hash of each hot key with its share of the rows, estimated from a sample.
+
+    The estimate only decides how work is spread. It never changes a result.
+    """
+    fraction = _SAMPLE_BYTES / max(source_bytes(facts), _SAMPLE_BYTES)
+    sample = facts.select(*keys).sample(max(fraction, _MIN_SAMPLE_FRACTION), seed=0)
+    counts = sample.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(int(1 / HOT_SHARE) + 1).collect())
+    sampled = largest.pop(None, 0)
+    return {key_hash: rows / sampled for key_hash, rows in largest.items() if rows >= HOT_SHARE * sampled}
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot_shares: dict[int, float]
+) -> DataFrame:
+    """Deal each hot key's facts over tasks in proportion to its share, and copy its lookup rows to each."""
+    if not hot_shares:
+        return facts.join(lookup, list(keys), how)
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = ", ".join(f"{key_hash}L, {2 + int(8 * tasks * share)}" for key_hash, share in hot_shares.items())
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    pieces = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_hash), F.lit(1))
+    # The input partition separates even exact copies, and stays the same when a lost task runs again.
+    salted = facts.withColumn(_SALT, F.pmod(F.spark_partition_id(), pieces))
+    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner", history: DataFrame | None = None
+) -> DataFrame:
+    """Join any number of facts per key to a few lookup rows per key: inner, left, semi or anti.
+
+    The lookup is broadcast if the tables behind it are small enough. Otherwise both sides are
+    shuffled, with hot keys salted. Streamed facts can't be searched for hot keys, so a batch of
+    their `history` stands in.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    known_facts = history if facts.isStreaming else facts
+    hot_shares = {} if known_facts is None else hot_key_shares(known_facts, keys)
+    return salted_join(facts, lookup, keys, how, hot_shares)

@@ -1,0 +1,97 @@
+"""Intermediate results that survive lost executors, size checks, and actions that run side by side."""
+
+import tempfile
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any, TypeVar
+
+import pyarrow as pa
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+import keepsight
+
+# The few functions that run inside tasks travel with their job, so executors need not install the package.
+cloudpickle.register_pickle_by_value(keepsight)
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_PARALLEL_ACTIONS = 9
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every machine of the cluster can reach.
+
+    Only a session on a single machine may leave it unset, and is then given a temporary one.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that the whole cluster shares.")
+        folder = tempfile.mkdtemp(prefix="keepsight-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once into a Parquet table in the shared folder, and read that table.
+
+    Unlike a cache, the table outlives executors, is read column by column, and tells the
+    optimizer its true size.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark, "stage")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once into the shared folder, keeping its partitions and their row order."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def source_bytes(frame: DataFrame) -> int:
+    """The stored size of everything that `frame` reads. A source of unknown size counts as huge."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether all that `frame` reads is within the session's broadcast limit.
+
+    That bounds a frame made by filters, aggregates and joins on unique keys, whose size the
+    optimizer would put at the product of its inputs.
+    """
+    return source_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
+    """A DataFrame of a few rows held in memory, such as a model's coefficients."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run a Spark action for each item at the same time, and return the results in order."""
+    with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time, and return the results in order."""
+    return in_parallel(spark, lambda action: action(), actions)
