@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepsight.evaluation.comparison import held_out, only_test, tuned_thresholds
-from keepsight.functions.arithmetic import or_zero
+from keepsight.functions.arithmetic import sum_before
 from keepsight.operators.skew import lookup_join
 from keepsight.runtime import materialize
 
@@ -88,8 +88,8 @@ def resampled_metrics(cases: DataFrame, resample_count: int) -> DataFrame:
         .groupBy("model_name", "resample", "top_score")
         .agg(*(F.sum(name).alias(name) for name in _BLOCK_SUMS))
     )
-    higher = Window.partitionBy("model_name", "resample").orderBy(F.desc("top_score"))
-    higher_positives = or_zero(F.sum("positives").over(higher.rowsBetween(Window.unboundedPreceding, -1)))
+    downwards = Window.partitionBy("model_name", "resample").orderBy(F.desc("top_score"))
+    higher_positives = sum_before("positives", downwards)
     return (
         blocks.withColumn("ordered_pairs", F.col("ordered_pairs") + F.col("negatives") * higher_positives)
         .groupBy("model_name", "resample")

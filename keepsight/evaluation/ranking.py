@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepsight.evaluation.cases import class_counts
-from keepsight.functions.arithmetic import or_zero, ratio_or_zero, whole_quotient
+from keepsight.functions.arithmetic import ratio_or_zero, sum_before, whole_quotient
 from keepsight.operators.ordering import running_totals, with_positions
 from keepsight.operators.skew import lookup_join
 from keepsight.runtime import materialize
@@ -68,8 +68,8 @@ def approx_ranking_metrics(
     bins = cases.groupBy(*groups, F.floor(F.col("score") * bin_count).alias("bin")).agg(
         *class_counts(), (F.min("score") < F.max("score")).cast("int").alias("is_mixed")
     )
-    higher = Window.partitionBy(*groups).orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, -1)
-    steps = bins.withColumns({f"{name}_before": or_zero(F.sum(name).over(higher)) for name in ("positives", "negatives")})
+    downwards = Window.partitionBy(*groups).orderBy(F.desc("bin"))
+    steps = bins.withColumns({f"{name}_before": sum_before(name, downwards) for name in ("positives", "negatives")})
 
     is_mixed = F.col("is_mixed")
     unordered_pairs = F.sum(is_mixed * _real("positives") * F.col("negatives"))

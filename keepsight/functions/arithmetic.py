@@ -1,6 +1,6 @@
 """Sums, shares and ratios with a stated answer for nulls and zero denominators."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -50,6 +50,11 @@ def total(value: ColumnOrName) -> Column:
     return or_zero(F.sum(value))
 
 
+def sum_before(value: ColumnOrName, window: WindowSpec) -> Column:
+    """The sum over the rows that come strictly earlier in an ordered window, and 0 for the first."""
+    return or_zero(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+
 def share_true(flag: ColumnOrName) -> Column:
     """Aggregate: the share of the non-null flags that are true."""
     return F.avg(_column(flag).cast("int"))

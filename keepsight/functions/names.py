@@ -1,4 +1,6 @@
-"""Referring to columns whose names come from the data and may hold dots, spaces or backticks."""
+"""Putting names and values that come from the data into expressions, whatever characters they hold."""
+
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +14,8 @@ def quoted(name: str) -> str:
 def named(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.col(quoted(name))
+
+
+def constant(values: list, dtype: str) -> Column:
+    """An array literal, passed to the JVM in one call however many elements it has."""
+    return F.parse_json(F.lit(json.dumps(values))).cast(dtype)

@@ -17,9 +17,9 @@ from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from keepsight.functions.names import named, quoted
+from keepsight.functions.names import constant, named, quoted
 from keepsight.operators.quantiles import ColumnSummary, summarize_columns
 from keepsight.runtime import together
 
@@ -29,12 +29,10 @@ MAX_LEVELS = 50_000
 _ROLES = {NumericType: "numeric", StringType: "categorical", BooleanType: "boolean"}
 
 
-def column_roles(schema: StructType) -> dict[str, list[str]]:
-    """The column names by role: numeric, categorical or boolean. Other types have no role."""
-    return {
-        role: [column.name for column in schema if isinstance(column.dataType, kind)]
-        for kind, role in _ROLES.items()
-    }
+def column_roles(rows: DataFrame, inputs: Sequence[str]) -> dict[str, list[str]]:
+    """The inputs by the role that their type gives them. Other types, such as times, have none."""
+    types = {name: rows.schema[name].dataType for name in inputs}
+    return {role: [name for name in inputs if isinstance(types[name], kind)] for kind, role in _ROLES.items()}
 
 
 @dataclass(frozen=True)
@@ -84,7 +82,7 @@ class CategoricalInput:
     def indicators(self) -> Column:
         """An array with 1 at the value's level and 0 elsewhere. An unseen value gives only zeros."""
         width = len(self.levels)
-        place = F.array_position(F.from_json(F.lit(json.dumps(self.levels)), "array<string>"), self.imputed())
+        place = F.array_position(constant(self.levels, "array<string>"), self.imputed())
         padding = F.array_repeat(F.lit(0.0), width)
         lone_one = F.concat(padding, F.array(F.lit(1.0)), padding)
         return F.slice(lone_one, (width + 2 - place).cast("int"), width)
@@ -173,9 +171,27 @@ def fit_categorical(rows: DataFrame, columns: Sequence[str], max_levels: int = M
     return [CategoricalInput(name, max(levels, key=levels.get), list(levels)) for name, levels in counts.items() if levels]
 
 
+def indicator_rows(rows: DataFrame, key: str, fitted: Sequence[CategoricalInput]) -> DataFrame:
+    """The indicators in long form: one row per key and level, with the level's column and place in it."""
+    levels = [
+        {"slot": slot, "source_column": column.name, "level_index": index, "level": level}
+        for slot, column in enumerate(fitted)
+        for index, level in enumerate(column.levels)
+    ]
+    level_type = "array<struct<slot: int, source_column: string, level_index: int, level: string>>"
+    values = F.array(*(column.imputed() for column in fitted))
+    return rows.select(key, values.alias("values"), F.inline(constant(levels, level_type))).selectExpr(
+        key,
+        "source_column || '_' || level AS feature",
+        "source_column",
+        "level_index",
+        "int(values[slot] = level) AS indicator",
+    )
+
+
 def fit_design(rows: DataFrame, inputs: Sequence[str]) -> Design:
     """Learn the preprocessing of the input columns, whose roles follow from their types."""
-    roles = column_roles(StructType([rows.schema[name] for name in inputs]))
+    roles = column_roles(rows, inputs)
     numeric, categorical = together(
         rows.sparkSession,
         lambda: fit_numeric(rows, roles["numeric"]),

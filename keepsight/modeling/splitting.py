@@ -4,12 +4,16 @@ import math
 from bisect import bisect_right
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keepsight.functions.arithmetic import percent
+from keepsight.functions.times import instant
+
 SEED = 42
 KEY = "account_id"
 SPLIT_NAMES = ("train", "validation", "test")
@@ -119,6 +123,22 @@ def stratified_folds(rows: DataFrame, fold_count: int, seed: int = SEED) -> Data
     return rows.withColumn("fold", _part_number(rows, f"fold:{seed}", cut_ranks))
 
 
+def split_overview(rows: DataFrame) -> DataFrame:
+    """The size and churn rate of each split."""
+    return rows.groupBy("split_name").agg(
+        F.count("*").alias("row_count"),
+        F.sum("label").alias("churned_count"),
+        F.avg("label").alias("churn_rate"),
+        percent(F.sum("label"), F.count("*")).alias("churn_rate_pct"),
+    )
+
+
+def with_fitting_period(accounts: DataFrame, signed_up_before: date) -> DataFrame:
+    """Add `is_fitting` to typed accounts, to learn from earlier customers and apply it to later ones."""
+    is_earlier = F.col("signup_date") < instant(signed_up_before)
+    return accounts.withColumn("is_fitting", F.coalesce(is_earlier, F.lit(False)))
+
+
 def in_refit() -> Column:
     """Whether a row takes part in the final fit, which uses all but the test split."""
     return F.col("split_name") != "test"

@@ -43,8 +43,7 @@ def falling_adoption_accounts(tables: Tables, period_days: int = 30) -> DataFram
 
 def feature_adoption_by_churn(tables: Tables) -> DataFrame:
     """For each product feature, the shares of churned and retained accounts that used it, and its errors."""
-    cutoffs = snapshots.activity_cutoffs(tables, "churn_flag")
-    usage = snapshots.usage_at_snapshot(tables.feature_usage, snapshots.owners_at_snapshot(tables.subscriptions, cutoffs))
+    usage = snapshots.usage_before_churn(tables, "churn_flag")
     cohort_sizes = dict(tables.accounts.groupBy("churn_flag").count().collect())
     by_account = (
         usage.where("feature_name IS NOT NULL")

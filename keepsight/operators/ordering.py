@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keepsight.functions.arithmetic import or_zero
+from keepsight.functions.arithmetic import or_zero, sum_before
 from keepsight.runtime import checkpoint
 
 RANGE = "_range"
@@ -33,18 +33,15 @@ def running_totals(
     cell = F.struct(*groups, RANGE).alias("_cell")
 
     group = Window.partitionBy(*groups)
-    earlier_ranges = group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     subtotals = ranged.groupBy(*groups, RANGE).agg(*(F.sum(name).alias(name) for name in amounts))
     carried = subtotals.select(
         cell,
-        *(or_zero(F.sum(name).over(earlier_ranges)).alias(f"{name}_before") for name in amounts),
+        *(sum_before(name, group.orderBy(RANGE)).alias(f"{name}_before") for name in amounts),
         *(or_zero(F.sum(name).over(group)).alias(f"{name}_total") for name in amounts),
     )
 
-    earlier_rows = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    running = {
-        f"{name}_before": F.col(f"{name}_before") + or_zero(F.sum(name).over(earlier_rows)) for name in amounts
-    }
+    in_cell = Window.partitionBy("_cell").orderBy(*order)
+    running = {f"{name}_before": F.col(f"{name}_before") + sum_before(name, in_cell) for name in amounts}
     return ranged.select("*", cell).join(carried, "_cell").withColumns(running).drop("_cell", RANGE)
 
 

@@ -18,11 +18,13 @@ def columns_of_type(frame: DataFrame, *types: type) -> list[str]:
     return [column.name for column in frame.schema if isinstance(column.dataType, types)]
 
 
-def numbers_as_rows(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row of `keep`, `feature` and a double `value` per cell of the columns. NaN becomes null."""
+def numbers_as_rows(
+    frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), name_column: str = "feature"
+) -> DataFrame:
+    """One row of `keep`, the column's name and a double `value` per cell of the columns. NaN becomes null."""
     doubles = [f"nanvl(double({quoted(name)}), null) AS {quoted(name)}" for name in columns]
     wide = frame.selectExpr(*keep, *doubles)
-    return wide.unpivot(list(keep), [quoted(name) for name in columns], "feature", "value")
+    return wide.unpivot(list(keep), [quoted(name) for name in columns], name_column, "value")
 
 
 def segments_as_rows(frame: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:

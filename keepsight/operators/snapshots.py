@@ -17,18 +17,31 @@ from keepsight.operators.skew import lookup_join
 from keepsight.sources.schemas import Kind
 from keepsight.sources.tables import Tables
 
+_NO_VALID_TIME = "No table holds a valid time, so the end of the observation is unknown."
+
+
+def _last_day(tables: Tables) -> DataFrame:
+    """One row with the `day` of the latest valid time. Absent time columns are skipped."""
+    no_time = F.lit(None).cast("timestamp_ntz")
+    latest_by_row = []
+    for spec, frame in tables.with_specs():
+        present = [name for name in spec.columns_of(Kind.TIME) if name in frame.columns] or [no_time]
+        latest_by_row.append(frame.select(F.greatest(*present, no_time).alias("time")))
+    return stack(latest_by_row).agg(F.max("time").cast("date").alias("day"))
+
 
 def observation_end(tables: Tables) -> date:
     """The last day with a valid time in any table. Raises a ValueError if there is none."""
-    times = []
-    for spec, frame in tables.with_specs():
-        present = [name for name in spec.columns_of(Kind.TIME) if name in frame.columns]
-        if present:
-            times.append(frame.select(F.greatest(*present, F.lit(None)).alias("time")))
-    last_day = stack(times).agg(F.max("time").cast("date")).collect()[0][0] if times else None
-    if last_day is None:
-        raise ValueError("No table holds a valid time, so the end of the observation is unknown.")
-    return last_day
+    ((day,),) = _last_day(tables).collect()
+    if day is None:
+        raise ValueError(_NO_VALID_TIME)
+    return day
+
+
+def observation_end_frame(tables: Tables) -> DataFrame:
+    """The midnight that starts that day, as one row that fails when computed if there is none."""
+    midnight = F.coalesce(F.col("day").cast("timestamp_ntz"), F.raise_error(_NO_VALID_TIME))
+    return _last_day(tables).select(midnight.alias("observation_end"))
 
 
 def _notices(churn_events: DataFrame) -> DataFrame:
@@ -148,6 +161,12 @@ def owners_at_snapshot(subscriptions: DataFrame, cutoffs: DataFrame) -> DataFram
     return subscription_owners(subscriptions_at_snapshot(links, cutoffs), *carried)
 
 
+def usage_before_churn(tables: Tables, *account_columns: str) -> DataFrame:
+    """`usage_at_snapshot` of a full set of tables, with any of the owner's columns asked for."""
+    owners = owners_at_snapshot(tables.subscriptions, activity_cutoffs(tables, *account_columns))
+    return usage_at_snapshot(tables.feature_usage, owners)
+
+
 def one_row_per_copy(weighted: DataFrame) -> DataFrame:
     """Repeat each row as often as its `copies` say."""
     return weighted.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")

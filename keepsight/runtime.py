@@ -21,7 +21,9 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_PARALLEL_ACTIONS = 9
+MAX_PARALLEL_ACTIONS = 8
+
+_HEAVY_TASK_BYTES = 8 * 1024**2
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,6 +80,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return source_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Deal a stored table over all cores, in small tasks, before work that costs much more than reading it."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(min(max(cores, source_bytes(frame) // _HEAVY_TASK_BYTES), 16 * cores), key)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows held in memory, such as a model's coefficients."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

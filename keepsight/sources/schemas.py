@@ -141,10 +141,12 @@ CHURN_EVENTS = TableSpec(
 RAW_TABLES = (ACCOUNTS, SUBSCRIPTIONS, FEATURE_USAGE, SUPPORT_TICKETS, CHURN_EVENTS)
 
 # Churn probabilities logged by any number of models.
+SCORE_LOG = "score_log"
 SCORE_LOG_SCHEMA = (
     "score_id bigint, model_name string, split_name string, account_id string, "
     "score double, scored_at timestamp_ntz"
 )
 
 # A drop folder packed into a table, one row per file.
+ARCHIVE = "export_files"
 ARCHIVE_SCHEMA = "file_path string, delivered_at timestamp_ntz, file_text string"

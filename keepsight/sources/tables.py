@@ -44,6 +44,11 @@ def read_typed(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     return spec.typed(read_table(spark, folder, spec.name))
 
 
+def read_several(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:
+    """Some of the five tables, typed, in the order asked for."""
+    return in_parallel(spark, lambda spec: read_typed(spark, folder, spec), specs)
+
+
 def read_raw_tables(spark: SparkSession, folder: str) -> Tables:
     """The five tables as they are stored."""
     return Tables(*in_parallel(spark, lambda spec: read_table(spark, folder, spec.name), RAW_TABLES))
@@ -51,7 +56,7 @@ def read_raw_tables(spark: SparkSession, folder: str) -> Tables:
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:
     """The five tables with their times, flags and numbers read."""
-    return read_raw_tables(spark, folder).typed()
+    return Tables(*read_several(spark, folder, *RAW_TABLES))
 
 
 def replace_table(frame: DataFrame, path: str, *partition_columns: str) -> DataFrame:
