@@ -18,8 +18,8 @@ from keepsight.functions.arithmetic import sum_before
 from keepsight.operators.skew import lookup_join
 from keepsight.runtime import materialize
 
-# What a block of neighbouring scores passes on. `ordered_pairs` counts its own pairs, ties as half.
-_BLOCK_SUMS = ("positives", "negatives", "ordered_pairs", "tp", "fp")
+# What a block of neighbouring scores passes on. `lead` is its rightly less its wrongly ordered pairs.
+_BLOCK_SUMS = ("positives", "negatives", "lead", "tp", "fp")
 _BLOCK_SCHEMA = "model_name string, resample int, top_score double, " + ", ".join(f"{name} double" for name in _BLOCK_SUMS)
 _RESAMPLES_AT_ONCE = 32
 _DRAW_BITS = 16
@@ -51,7 +51,6 @@ def _blocks(cases: pd.DataFrame, resample_count: int, poisson: np.ndarray) -> pd
     lots = cases["lot"].to_numpy().view(np.uint64)
     step_starts = np.flatnonzero(np.diff(scores, prepend=np.inf))
     block_starts = np.unique(np.minimum([0, 1, len(scores)], len(step_starts) - 1))
-    block_sizes = np.diff(block_starts, append=len(step_starts))
     is_flagged = cases["is_flagged"].to_numpy()[step_starts]
 
     resamples = np.arange(resample_count + 1)
@@ -60,10 +59,10 @@ def _blocks(cases: pd.DataFrame, resample_count: int, poisson: np.ndarray) -> pd
         taken = _multiplicities(lots, some, poisson)
         positives = np.add.reduceat(taken * labels, step_starts, axis=1, dtype=float)
         negatives = np.add.reduceat(taken, step_starts, axis=1, dtype=float) - positives
-        higher = positives.cumsum(axis=1) - positives
-        higher_in_block = higher - np.repeat(higher[:, block_starts], block_sizes, axis=1)
-        ordered_pairs = negatives * (higher_in_block + positives / 2)
-        by_step = (positives, negatives, ordered_pairs, positives * is_flagged, negatives * is_flagged)
+        lead = np.zeros_like(positives)
+        inner_positives, inner_negatives = positives[:, 1:-1], negatives[:, 1:-1]
+        lead[:, 1:-1] = inner_negatives * inner_positives.cumsum(1) - inner_positives * inner_negatives.cumsum(1)
+        by_step = (positives, negatives, lead, positives * is_flagged, negatives * is_flagged)
         sums.append(np.column_stack([np.add.reduceat(amount, block_starts, axis=1).ravel() for amount in by_step]))
     return pd.DataFrame(np.vstack(sums), columns=_BLOCK_SUMS).assign(
         model_name=cases["model_name"].iloc[0],
@@ -89,9 +88,10 @@ def resampled_metrics(cases: DataFrame, resample_count: int) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in _BLOCK_SUMS))
     )
     downwards = Window.partitionBy("model_name", "resample").orderBy(F.desc("top_score"))
-    higher_positives = sum_before("positives", downwards)
+    right = F.col("negatives") * sum_before("positives", downwards)
+    wrong = F.col("positives") * sum_before("negatives", downwards)
     return (
-        blocks.withColumn("ordered_pairs", F.col("ordered_pairs") + F.col("negatives") * higher_positives)
+        blocks.withColumn("lead", F.col("lead") + right - wrong)
         .groupBy("model_name", "resample")
         .agg(*(F.sum(name).alias(name) for name in _BLOCK_SUMS))
         .where("positives > 0 AND negatives > 0")
@@ -99,7 +99,7 @@ def resampled_metrics(cases: DataFrame, resample_count: int) -> DataFrame:
             "model_name",
             "resample",
             "2 * tp / (tp + fp + positives) AS f1",
-            "ordered_pairs / (positives * negatives) AS roc_auc",
+            "(1 + lead / (positives * negatives)) / 2 AS roc_auc",
         )
     )
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepsight.functions.names import constant
-from keepsight.runtime import checkpoint
+from keepsight.runtime import checkpoint, in_parallel
 
 MAX_ITERATIONS = 1000
 

@@ -16,15 +16,7 @@ from keepsight.sources.tables import Tables
 
 HORIZON_DAYS = 90
 
-_RUNNING_FEATURES = (
-    "subscription_count",
-    "total_arr",
-    "usage_event_count",
-    "total_usage_count",
-    "total_error_count",
-    "unique_features_used",
-    "ticket_count",
-)
+_USAGE_SUMS = ("usage_event_count", "total_usage_count", "total_error_count")
 
 
 def _is_customer_at(cutoff: Column) -> Column:
@@ -53,7 +45,7 @@ def _subscription_increments(started: DataFrame) -> DataFrame:
         "account_id",
         F.col("started_by").alias("cutoff_date"),
         F.isnotnull("subscription_id").cast("int").alias("subscription_count"),
-        F.col("arr_amount").alias("total_arr"),
+        or_zero("arr_amount").alias("total_arr"),
     )
 
 
@@ -75,11 +67,10 @@ def _usage_increments(usage: DataFrame, started: DataFrame, first: Column) -> Da
         F.sum(F.col("usage_count") * copies).alias("total_usage_count"),
         F.sum(F.col("error_count") * copies).alias("total_error_count"),
     )
-    sums = ("usage_event_count", "total_usage_count", "total_error_count")
     return grouped.select(
         "account_id",
         "cutoff_date",
-        *(F.when(F.isnotnull("month"), F.col(name)).alias(name) for name in sums),
+        *(F.when(F.isnotnull("month"), F.col(name)).alias(name) for name in _USAGE_SUMS),
         F.isnotnull("feature_name").cast("int").alias("unique_features_used"),
     )
 
@@ -138,6 +129,8 @@ def monthly_features(tables: Tables, first_cutoff: date, last_cutoff: date) -> D
         "account_id",
         "cutoff_date",
         "account_age_days",
-        *(or_zero(so_far(name)).alias(name) for name in _RUNNING_FEATURES),
+        or_zero(so_far("subscription_count")).alias("subscription_count"),
+        so_far("total_arr").alias("total_arr"),
+        *(or_zero(so_far(name)).alias(name) for name in (*_USAGE_SUMS, "unique_features_used", "ticket_count")),
         (so_far("rating_sum") / so_far("rating_count")).alias("avg_satisfaction_score"),
     ).where("account_age_days IS NOT NULL")

@@ -1,6 +1,6 @@
 """Ready-made queries. Each takes `(spark, data_folder)` and returns a DataFrame.
 
 They bind the library's operators and jobs to the tables of a data folder, with standard settings.
-A query that has to write does so in a new folder under `spark.checkpoint.dir`. To choose where
-results are kept, call the job in `keepsight.plans` or `keepsight.streaming` instead.
+A query that has to write does so under `spark.checkpoint.dir`, for as long as the application runs.
+To keep the results, call the job in `keepsight.plans` or `keepsight.streaming` with a path instead.
 """

@@ -4,7 +4,7 @@ WITH started AS (
     WHERE start_date < cutoff
 ),
 revenue AS (
-    SELECT account_id, cutoff, count(subscription_id) AS subscription_count, sum(arr_amount) AS total_arr
+    SELECT account_id, cutoff, count(subscription_id) AS subscription_count, coalesce(sum(arr_amount), 0) AS total_arr
     FROM started GROUP BY ALL
 ),
 used AS (
@@ -22,7 +22,7 @@ support AS (
 )
 SELECT account_id, cutoff::DATE AS cutoff_date, account_age_days,
     coalesce(subscription_count, 0) AS subscription_count,
-    coalesce(total_arr, 0) AS total_arr,
+    total_arr,
     coalesce(usage_event_count, 0) AS usage_event_count,
     coalesce(total_usage_count, 0)::BIGINT AS total_usage_count,
     coalesce(total_error_count, 0)::BIGINT AS total_error_count,

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import keepsight
+from keepsight.sources import files
 
 # The few functions that run inside tasks travel with their job, so executors need not install the package.
 cloudpickle.register_pickle_by_value(keepsight)
@@ -42,9 +44,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+@cache
+def _run_folder(spark: SparkSession, parent: str) -> str:
+    return files.new_temporary_folder(spark, parent, "keepsight")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is written there is kept until the application ends."""
+    return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:

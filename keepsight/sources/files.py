@@ -1,5 +1,7 @@
 """Small files and folder listings on whichever file system the session is configured for."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -36,6 +38,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a folder with a new random name inside `parent`. It alone is removed when the application ends."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one UTF-8 file, in place of an earlier one."""
     system, location = _locate(spark, path)

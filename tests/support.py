@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -10,6 +12,7 @@ import pyarrow.parquet as pq
 
 from keepsight.queries.definitions import sql_for
 from keepsight.runtime import local_frame
+from keepsight.sources import files
 from keepsight.sources.schemas import RAW_TABLES
 from keepsight.sources.tables import Tables
 
@@ -53,6 +56,25 @@ def write_files(folder, texts):
     return str(folder)
 
 
+class Stopped(Exception):
+    """Stands in for a job that was killed."""
+
+
+@contextmanager
+def stopping_at(path_part, after_writing=False):
+    """Stop any job just before, or just after, it writes a small file whose path holds this text."""
+    write_text = files.write_text
+
+    def write_or_stop(spark, path, text):
+        if after_writing or path_part not in path:
+            write_text(spark, path, text)
+        if path_part in path:
+            raise Stopped(path)
+
+    with patch.object(files, "write_text", write_or_stop):
+        yield
+
+
 def run_sql(name, folder):
     """The result of a plain SQL definition over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
