@@ -138,7 +138,7 @@ def _stream_scores(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query, and show or store its result."""
-    result = all_queries()[args.name](spark, args.data)
+    result = all_queries()[args.query](spark, args.data)
     if args.output:
         _announce(replace_table(result, args.output), args.output)
     else:
@@ -183,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
         command("stream-scores", _stream_scores, "data", "bundle", "features", "store"),
     ):
         streams.add_argument("--interval", help="keep running at this interval, such as '1 minute'")
-    command("query", _query, "data", name=list(all_queries())).add_argument("--output", help=_PATH_HELP["output"])
+    command("query", _query, "data", query=list(all_queries())).add_argument("--output", help=_PATH_HELP["output"])
     return parser
 
 

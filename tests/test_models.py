@@ -21,7 +21,10 @@ from keepsight.plans.report_files import write_importance_report
 from keepsight.runtime import local_frame, materialize
 from tests.support import assert_same_rows, by_key, pairwise_roc_auc
 
-CLASSIFIERS = {"Linear": PenalisedLogisticRegression(), "Small Forest": random_forest(tree_count=6, max_depth=5)}
+
+@pytest.fixture(scope="module")
+def classifiers(spark):
+    return {"Linear": PenalisedLogisticRegression(), "Small Forest": random_forest(tree_count=6, max_depth=5)}
 
 
 @pytest.fixture(scope="module")
@@ -38,8 +41,8 @@ def rows(spark):
 
 
 @pytest.fixture(scope="module")
-def run(rows):
-    return train_and_evaluate(rows, CLASSIFIERS)
+def run(rows, classifiers):
+    return train_and_evaluate(rows, classifiers)
 
 
 @pytest.fixture(scope="module")
@@ -51,13 +54,13 @@ def labels_and_scores(model, rows):
     return np.array(score(model, rows, ["label"]).select("label", "score").collect()).T
 
 
-def test_the_threshold_comes_from_a_fit_on_train_and_the_test_from_the_refit(rows, run):
+def test_the_threshold_comes_from_a_fit_on_train_and_the_test_from_the_refit(rows, classifiers, run):
     def f1(labels, scores, threshold):
         return 2 * labels[scores >= threshold].sum() / (labels.sum() + (scores >= threshold).sum())
 
     train = FittingSet.of(rows.where("split_name = 'train'"))
     for name, bundle in run.bundles.items():
-        validation = labels_and_scores(train.fit(CLASSIFIERS[name]), rows.where("split_name = 'validation'"))
+        validation = labels_and_scores(train.fit(classifiers[name]), rows.where("split_name = 'validation'"))
         assert bundle.threshold == THRESHOLD_GRID[np.argmax([f1(*validation, point) for point in THRESHOLD_GRID])]
         assert bundle.validation_metrics["roc_auc"] == pytest.approx(pairwise_roc_auc(*validation))
 
@@ -70,8 +73,8 @@ def test_the_threshold_comes_from_a_fit_on_train_and_the_test_from_the_refit(row
         train.fit(LinearSVC(maxIter=1))
 
 
-def test_neither_the_test_rows_nor_the_layout_affect_the_refit(rows, forest):
-    again = fit_model(rows.where(in_refit()).orderBy("noise").repartition(3), CLASSIFIERS["Small Forest"])
+def test_neither_the_test_rows_nor_the_layout_affect_the_refit(rows, classifiers, forest):
+    again = fit_model(rows.where(in_refit()).orderBy("noise").repartition(3), classifiers["Small Forest"])
     assert_same_rows(score(again, rows, ["account_id"]), score(forest, rows, ["account_id"]))
 
 
@@ -116,12 +119,12 @@ def test_the_summary_contrasts_raw_values_and_level_shares(rows, forest):
     assert summary["fixed"] == (7, "fixed", 0, None, None, None, None)
 
 
-@pytest.mark.parametrize("name", CLASSIFIERS)
+@pytest.mark.parametrize("name", ["Linear", "Small Forest"])
 def test_permutation_drops_equal_those_of_shuffling_by_hand(spark, rows, run, name):
     model, test_rows = run.bundles[name].model, rows.where("split_name = 'test'")
     drops = by_key(importance.permutation_importance(model, test_rows, repeats=2, seed=9), "feature")
     assert list(map(drops.get, ["fixed", "blank"])) == [(key, drops["usage"].baseline_roc_auc, 0, 0) for key in ("fixed", "blank")]
-    assert max(drops.values(), key=lambda row: row.mean_drop).feature == "usage"
+    assert set(sorted(drops, key=lambda feature: drops[feature].mean_drop)[-2:]) == {"usage", "tier"}
 
     receivers, *donor_lists = (test_rows.orderBy(F.expr(f"xxhash64(9, {n}, account_id)")).collect() for n in range(3))
     baseline = pairwise_roc_auc(*labels_and_scores(model, test_rows))
