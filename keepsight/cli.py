@@ -174,7 +174,10 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill, "data", "output")
     for cutoff in ("first", "last"):
         backfill.add_argument(cutoff, type=date.fromisoformat, help=f"the {cutoff} cutoff, a month's first day")
-    for splits in (command("training-set", _training_set, "data", "output"), command("train", _train, "data", "output")):
+    for splits in (
+        command("training-set", _training_set, "data", "output"),
+        command("train", _train, "data", "output"),
+    ):
         splits.add_argument("--seed", type=int, default=SEED)
     command("score", _score, "models", "features", "output")
     command("report", _report, "data", "output")
@@ -192,6 +195,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         return args.run(build_session(args.master), args) or 0
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"keepsight: {error}", file=sys.stderr)
         return BAD_INPUT

@@ -20,7 +20,7 @@ from keepsight.runtime import materialize
 
 # What a block of neighbouring scores passes on. `lead` is its rightly less its wrongly ordered pairs.
 _BLOCK_SUMS = ("positives", "negatives", "lead", "tp", "fp")
-_BLOCK_SCHEMA = "model_name string, resample int, top_score double, " + ", ".join(f"{name} double" for name in _BLOCK_SUMS)
+_BLOCK_SCHEMA = "model_name string, resample int, " + ", ".join(f"{n} double" for n in ("top_score", *_BLOCK_SUMS))
 _RESAMPLES_AT_ONCE = 32
 _DRAW_BITS = 16
 

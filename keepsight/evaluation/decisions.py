@@ -60,7 +60,9 @@ def classification_report(metrics: DataFrame, groups: Sequence[str] = ()) -> Dat
     negatives, positives = F.expr("tn + fp"), F.expr("fn + tp")
     everyone = negatives + positives
     plain = {name: (retained[name] + churned[name]) / 2 for name in churned}
-    weighted = {name: ratio_or_zero(retained[name] * negatives + churned[name] * positives, everyone) for name in churned}
+    weighted = {
+        name: ratio_or_zero(retained[name] * negatives + churned[name] * positives, everyone) for name in churned
+    }
     lines = [
         F.struct(
             F.lit(title).alias("report_row"),
@@ -84,7 +86,8 @@ def threshold_sweep(cases: DataFrame, groups: Sequence[str] = (), grid: Sequence
     """
     edges = sorted(set(grid))
     between = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="score", outputCol="edges_passed")
-    counts = between.transform(cases).groupBy(*groups, "edges_passed").agg(F.min("score").alias("score"), *class_counts())
+    stretches = between.transform(cases).groupBy(*groups, "edges_passed")
+    counts = stretches.agg(F.min("score").alias("score"), *class_counts())
     thresholds = F.expr(f"posexplode(array({', '.join(f'{float(value)!r}D' for value in grid)}))")
     predicted = (F.col("score") >= F.col("threshold")).cast("int")
     cells = [

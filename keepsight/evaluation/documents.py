@@ -11,12 +11,12 @@ from keepsight.evaluation.decisions import classification_report
 
 Document = dict[str, Any]
 
+# The keys of one class in a document, and the report columns that fill them.
+_CLASS_KEYS = {"precision": "precision", "recall": "recall", "f1-score": "f1", "support": "support"}
+
 
 def _metrics_document(record: Row, lines: Sequence[Row]) -> Document:
-    by_class = {
-        line.report_row: {"precision": line.precision, "recall": line.recall, "f1-score": line.f1, "support": line.support}
-        for line in lines
-    }
+    by_class = {line.report_row: {key: line[column] for key, column in _CLASS_KEYS.items()} for line in lines}
     return {
         **{name: record[name] for name in ("threshold", *MEASURES)},
         "confusion_matrix": [[record.tn, record.fp], [record.fn, record.tp]],

@@ -37,7 +37,8 @@ def to_time(value: Column, dtype: str = "string") -> Column:
     """`YYYY-MM-DD`, with or without `HH:MM:SS`, as a timestamp without a zone; otherwise null."""
     if dtype in ("date", "timestamp", "timestamp_ntz"):
         return value.cast("timestamp_ntz")
-    return F.regexp_extract(value, _padded(_TIME_FORM), 1).try_cast("timestamp_ntz")
+    # Text of another form is made null before the cast, which would spend an exception on it.
+    return F.get(F.regexp_extract_all(value, F.lit(_padded(_TIME_FORM)), 1), 0).try_cast("timestamp_ntz")
 
 
 def to_flag(value: Column, dtype: str = "string") -> Column:

@@ -65,8 +65,8 @@ class FittingSet:
         """Prepare labelled rows of a stored table. Raises a ValueError unless both labels occur.
 
         A forest depends on how its rows are laid out and on the last bits of their values. The
-        layout is therefore made a function of the rows alone, and values are cut to single
-        precision, which drops what the order of an upstream sum can change.
+        layout is therefore made a function of the rows alone, and values and weights are cut to
+        single precision, so that the order in which a cluster adds them up can't matter.
         """
         counts, preprocessor = together(
             rows.sparkSession, lambda: label_counts(rows), lambda: Preprocessor(model_inputs(rows)).fit(rows)
@@ -79,7 +79,8 @@ class FittingSet:
             .repartition(_task_count(sum(counts.values())), KEY)
             .sortWithinPartitions(KEY, "label", "values")
         )
-        vectors = laid_out.select(array_to_vector(F.col("values")).alias("features"), "label", "weight")
+        weight = F.col("weight").cast("float")
+        vectors = laid_out.select(array_to_vector(F.col("values")).alias("features"), "label", weight)
         return cls(preprocessor, checkpoint(vectors))
 
     def fit(self, classifier: Estimator) -> PipelineModel:

@@ -30,7 +30,7 @@ MAX_ITERATIONS = 1000
 # Wider vectors are fitted as they are, since the rotation costs the cube of their width.
 MAX_ROTATED_WIDTH = 1024
 
-_TOLERANCE = 1e-9
+_TOLERANCE = 1e-11
 _NEGLIGIBLE_VARIANCE_SHARE = 1e-13
 _ROWS_PER_TASK = 40_000
 
@@ -96,8 +96,8 @@ def fit_penalties(
 ) -> list[LinearChurnModel]:
     """One `PenalisedLogisticRegression` fit per value of `c`, side by side and on one shared rotation."""
     ((total_weight, width),) = vectors.agg(F.sum("weight"), F.max(F.size(vector_to_array("features")))).collect()
-    rows, axes = _on_principal_axes(vectors, width) if width <= MAX_ROTATED_WIDTH else (vectors, None)
-    rows = rows.coalesce(math.ceil(total_weight / _ROWS_PER_TASK))
+    packed = vectors.coalesce(math.ceil(total_weight / _ROWS_PER_TASK))
+    rows, axes = _on_principal_axes(packed, width) if width <= MAX_ROTATED_WIDTH else (packed, None)
 
     def solve(c: float) -> LinearChurnModel:
         # Spark minimises the mean loss, so its penalty is ours divided by the loss's whole weight.

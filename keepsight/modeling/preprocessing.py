@@ -168,7 +168,8 @@ def fit_categorical(rows: DataFrame, columns: Sequence[str], max_levels: int = M
     if len(seen) > max_levels:
         widest = max(counts, key=lambda name: len(counts[name]))
         raise ValueError(f"The text inputs have over {max_levels} levels. Drop or group column {widest}.")
-    return [CategoricalInput(name, max(levels, key=levels.get), list(levels)) for name, levels in counts.items() if levels]
+    filled = {name: levels for name, levels in counts.items() if levels}
+    return [CategoricalInput(name, max(levels, key=levels.get), list(levels)) for name, levels in filled.items()]
 
 
 def indicator_rows(rows: DataFrame, key: str, fitted: Sequence[CategoricalInput]) -> DataFrame:

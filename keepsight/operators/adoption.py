@@ -73,7 +73,8 @@ def approx_active_accounts(feature_usage: DataFrame, subscriptions: DataFrame) -
     The monthly HyperLogLog sketches are merged for the running figure, so usage is read only once.
     """
     dated = feature_usage.select("subscription_id", "feature_name", month_of("usage_date").alias("month_start"))
-    owned = lookup_join(dated.where("feature_name IS NOT NULL"), snapshots.subscription_owners(subscriptions), "subscription_id")
+    owners = snapshots.subscription_owners(subscriptions)
+    owned = lookup_join(dated.where("feature_name IS NOT NULL"), owners, "subscription_id")
     accounts = F.hll_sketch_agg(F.xxhash64("account_id"), SKETCH_PRECISION)
     monthly = owned.groupBy("feature_name", "month_start").agg(accounts.alias("in_month"))
     so_far = Window.partitionBy("feature_name").orderBy("month_start")

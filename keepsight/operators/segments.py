@@ -66,7 +66,11 @@ def churn_rate_by_segment_mix(raw_accounts: DataFrame, columns: Sequence[str] =
     finest = (
         _with_stated_flag(raw_accounts)
         .groupBy(*keys)
-        .agg(F.count("*").alias("accounts"), F.count_if("churn_flag").alias("churned"), F.count("churn_flag").alias("stated"))
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count_if("churn_flag").alias("churned"),
+            F.count("churn_flag").alias("stated"),
+        )
     )
     cube = finest.cube(*keys).agg(
         F.sum("accounts").alias("account_count"),

@@ -1,5 +1,6 @@
 """A data folder holds each table as Parquet under `<name>.parquet`, a file or a folder of files."""
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -10,6 +11,8 @@ from keepsight.runtime import in_parallel
 from keepsight.sources import files
 from keepsight.sources.schemas import RAW_TABLES, TableSpec
 
+_TABLE_CONTENT = re.compile(r"part-|_SUCCESS|_temporary|\.spark-staging-|\w+=")
+
 
 class Tables(NamedTuple):
     """The five tables of a subscription business."""
@@ -60,7 +63,13 @@ def read_tables(spark: SparkSession, folder: str) -> Tables:
 
 
 def replace_table(frame: DataFrame, path: str, *partition_columns: str) -> DataFrame:
-    """Write a Parquet table in place of an earlier one, whole, and return what is now stored."""
+    """Write a Parquet table in place of an earlier one, whole, and return what is now stored.
+
+    Raises a FileExistsError if the path holds anything that Spark did not write as part of a table.
+    """
+    foreign = [name for name in files.child_names(frame.sparkSession, path) if not _TABLE_CONTENT.match(name)]
+    if foreign:
+        raise FileExistsError(f"{path} is not an earlier table, as it holds {foreign[0]}. Choose another output.")
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_columns) or None)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)

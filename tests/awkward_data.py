@@ -84,7 +84,7 @@ def _csv_text(draw, spec, rows):
 
 
 def _export_files(draw):
-    texts = {"drop/_READY": "", "drop/read me.txt": "a,b\n1,2\n", "drop/prices.csv": "a,b\n1,2\n", "x/accounts.CSV": "a\n1"}
+    texts = {"drop/_READY": ""} | dict.fromkeys(["drop/read me.txt", "drop/prices.csv", "x/accounts.CSV"], "a,b\n1,2\n")
     for spec in RAW_TABLES:
         texts[f"empty/{spec.name}.csv"] = ""
         texts[f"{spec.name}.csv"] = _csv_text(draw, spec, [])

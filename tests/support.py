@@ -16,7 +16,7 @@ from keepsight.sources import files
 from keepsight.sources.schemas import RAW_TABLES
 from keepsight.sources.tables import Tables
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {"string": "string", "bigint": "int64", "double": "float64", "timestamp_ntz": "timestamp[us]"}
 
 
 def raw_tables(spark, **rows_by_table):
@@ -39,7 +39,8 @@ def add_file(folder, table, schema, rows):
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     fields = [(name, _ARROW_TYPES[dtype]) for name, dtype in map(str.split, schema.split(","))]
-    pq.write_table(pa.Table.from_pylist(rows, pa.schema(fields)), path / f"part-{len(list(path.iterdir())):03d}.parquet")
+    number = len(list(path.iterdir()))
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema(fields)), path / f"part-{number:03d}.parquet")
 
 
 def stored_rows(folder, table):

@@ -29,6 +29,12 @@ def test_a_failed_check_and_bad_input_have_their_own_exit_status(tmp_path, capsy
     assert "Table accounts not found" in capsys.readouterr().err
 
 
+def test_an_output_folder_with_other_files_is_left_alone(tmp_path, awkward_folder):
+    folder = write_files(tmp_path, {"thesis.txt": "only copy"})
+    assert main(["query", "target_distribution", awkward_folder, "--output", folder]) == BAD_INPUT
+    assert (tmp_path / "thesis.txt").read_text() == "only copy"
+
+
 def test_the_model_report_writes_its_four_sections(spark, tmp_path, awkward_folder):
     reports.write_model_report(spark, awkward_folder, str(tmp_path), {"Few trees": random_forest(8)}, "Few trees")
     sizes = {path.stem: len(stored_rows(tmp_path, path.stem)) for path in tmp_path.iterdir()}

@@ -9,7 +9,8 @@ from keepsight.runtime import local_frame
 
 
 def converted(spark, convert, values, dtype="string"):
-    return [row.value for row in convert(local_frame(spark, zip(values), f"value {dtype}"), ["value", "absent"]).collect()]
+    frame = local_frame(spark, zip(values), f"value {dtype}")
+    return [row.value for row in convert(frame, ["value", "absent"]).collect()]
 
 
 def test_only_three_spellings_are_true(spark):
@@ -51,7 +52,8 @@ def test_numbers_are_read_strictly(spark):
 
 
 def test_percentages_round_exact_halves_to_even(spark):
-    counts = local_frame(spark, [(1, 16), (3, 16), (23, 2000), (109, 2000), (1, 3), (0, 0)], "part bigint, whole bigint")
+    pairs = [(1, 16), (3, 16), (23, 2000), (109, 2000), (1, 3), (0, 0)]
+    counts = local_frame(spark, pairs, "part bigint, whole bigint")
     assert [row[0] for row in counts.select(percent("part", "whole")).collect()] == [6.2, 18.8, 1.2, 5.4, 33.3, None]
 
 

@@ -73,7 +73,8 @@ def test_the_json_report_nests_each_models_metrics_and_replaces_an_earlier_one(s
     write_metrics_report(spark, documents, str(path))
 
     report = json.loads(path.read_text(encoding="utf-8"))
-    assert (report["random_state"], report["threshold_selection_metric"], list(report["models"])) == (42, "f1", ["Modèle"])
+    assert (report["random_state"], report["threshold_selection_metric"]) == (42, "f1")
+    assert list(report["models"]) == ["Modèle"]
     model = report["models"]["Modèle"]
     assert (model["threshold"], model["validation_metrics"]["confusion_matrix"]) == (0.41, [[2, 0], [0, 2]])
     assert (model["test_metrics"]["confusion_matrix"], model["test_metrics"]["roc_auc"]) == ([[0, 0], [0, 1]], None)
@@ -103,7 +104,8 @@ def test_estimated_ranking_measures_hold_their_error_even_for_bunched_scores(spa
 
 def test_estimated_ranking_measures_of_a_log(spark, awkward_folder):
     keys = ["model_name", "split_name"]
-    exact = run_sql("roc_auc", awkward_folder).join(run_sql("evaluate_classifier", awkward_folder).drop("roc_auc"), keys)
+    precisions = run_sql("average_precision", awkward_folder).drop("positive_count")
+    exact = run_sql("roc_auc", awkward_folder).join(precisions, keys)
     assert_within_ranking_error(
         by_key(evaluation.approx_ranking_metrics(spark, awkward_folder), *keys),
         {(row["model_name"], row["split_name"]): row for row in exact.to_pylist()},

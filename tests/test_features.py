@@ -61,7 +61,7 @@ def test_the_snapshot_day_counts_and_the_next_does_not(spark, cutoffs):
 
 
 def test_an_open_ticket_counts_but_its_outcome_does_not(spark, cutoffs):
-    columns = ("submitted_at", "closed_at", "resolution_time_hours", "priority", "satisfaction_score", "escalation_flag")
+    columns = "submitted_at closed_at resolution_time_hours priority satisfaction_score escalation_flag".split()
     tickets = [
         dict(zip(columns, values), account_id="A", ticket_id="T")
         for values in (
@@ -87,13 +87,15 @@ def test_usage_counts_once_per_subscription_row_unless_late_or_orphaned(spark, c
     business = tables(
         spark,
         subscriptions=[
-            {"subscription_id": key, "account_id": "A", "start_date": "2024-01-01"} for key in ("twice", "twice", "once")
+            {"subscription_id": key, "account_id": "A", "start_date": "2024-01-01"}
+            for key in ("twice", "twice", "once")
         ],
         feature_usage=[dict(zip(columns, values), usage_id="U") for values in usage],
     )
     owners = snapshots.owners_at_snapshot(business.subscriptions, cutoffs)
     (row,) = features.usage_features(snapshots.usage_at_snapshot(business.feature_usage, owners)).collect()
-    assert (row.usage_event_count, row.total_usage_count, row.avg_usage_count, row.unique_features_used) == (3, 24, 8, 1)
+    assert (row.usage_event_count, row.total_usage_count, row.avg_usage_count) == (3, 24, 8)
+    assert (row.unique_features_used, row.has_usage) == (1, True)
     assert (row.beta_feature_rate, row.total_error_count, row.avg_error_count) == (2 / 3, 0, None)
 
 

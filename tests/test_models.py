@@ -105,7 +105,8 @@ def test_only_tree_models_have_importances(spark, tmp_path, run):
     assert sum(row.importance for row in found.values()) == pytest.approx(1)
     assert (found["usage"].importance_rank, found["fixed"].importance) == (1, 0)
 
-    write_importance_report(importance.feature_importances(spark, {"Linear": models["Linear"]}), str(tmp_path / "a.csv"))
+    none = importance.feature_importances(spark, {"Linear": models["Linear"]})
+    write_importance_report(none, str(tmp_path / "a.csv"))
     assert (tmp_path / "a.csv").read_text() == "model,feature,importance\n"
 
 
@@ -123,7 +124,7 @@ def test_the_summary_contrasts_raw_values_and_level_shares(rows, forest):
 def test_permutation_drops_equal_those_of_shuffling_by_hand(spark, rows, run, name):
     model, test_rows = run.bundles[name].model, rows.where("split_name = 'test'")
     drops = by_key(importance.permutation_importance(model, test_rows, repeats=2, seed=9), "feature")
-    assert list(map(drops.get, ["fixed", "blank"])) == [(key, drops["usage"].baseline_roc_auc, 0, 0) for key in ("fixed", "blank")]
+    assert drops["fixed"][1:] == drops["blank"][1:] == (drops["usage"].baseline_roc_auc, 0, 0)
     assert set(sorted(drops, key=lambda feature: drops[feature].mean_drop)[-2:]) == {"usage", "tier"}
 
     receivers, *donor_lists = (test_rows.orderBy(F.expr(f"xxhash64(9, {n}, account_id)")).collect() for n in range(3))
@@ -132,7 +133,8 @@ def test_permutation_drops_equal_those_of_shuffling_by_hand(spark, rows, run, na
         by_hand = []
         for donors in donor_lists:
             shuffled = [(own.asDict() | {feature: donor[feature]}).values() for own, donor in zip(receivers, donors)]
-            by_hand.append(baseline - pairwise_roc_auc(*labels_and_scores(model, local_frame(spark, shuffled, rows.schema))))
+            cases = labels_and_scores(model, local_frame(spark, shuffled, rows.schema))
+            by_hand.append(baseline - pairwise_roc_auc(*cases))
         assert drops[feature][1:] == pytest.approx((baseline, np.mean(by_hand), np.std(by_hand)))
 
 
@@ -144,7 +146,8 @@ def expected_score(nodes, node, values, known):
     share = sum(left.impurityStats) / sum(node.impurityStats)
     if node.split.featureIndex in known:
         share = values[node.split.featureIndex] <= node.split.leftCategoriesOrThreshold[0]
-    return share * expected_score(nodes, left, values, known) + (1 - share) * expected_score(nodes, right, values, known)
+    on_left, on_right = (expected_score(nodes, child, values, known) for child in (left, right))
+    return share * on_left + (1 - share) * on_right
 
 
 def test_forest_contributions_are_the_shapley_values_by_definition(spark, tmp_path, rows, forest):

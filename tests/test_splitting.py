@@ -70,7 +70,7 @@ def test_weights_balance_the_labels_that_occur(spark):
 def test_the_exported_training_set_holds_the_inputs_under_their_split(spark, tmp_path, awkward_folder):
     (tmp_path / "split_name=stale").mkdir()
     exported = export_training_set(spark, awkward_folder, str(tmp_path))
-    assert {path.name for path in tmp_path.glob("*=*")} == {f"split_name={name}" for name in ("train", "validation", "test")}
+    assert {path.name.removeprefix("split_name=") for path in tmp_path.glob("*=*")} == {"train", "validation", "test"}
     assert_same_rows(exported.drop("split_name", "in_refit"), run_sql("features_and_label", awkward_folder))
 
     members = exported.select("account_id", "label", "split_name")
