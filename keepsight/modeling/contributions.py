@@ -1,21 +1,19 @@
 """Why one account scores as it does: an additive contribution for each of the model's inputs."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepsight.functions.names import constant
 from keepsight.modeling.fitting import design_of, model_inputs
+from keepsight.modeling.forests import shapley_values
 from keepsight.modeling.splitting import KEY
-from keepsight.runtime import scratch_folder, spread
-
-Quadrature = tuple[np.ndarray, np.ndarray]
+from keepsight.runtime import spread
 
 
 def _by_input(inputs: Sequence[str]) -> Column:
@@ -43,88 +41,8 @@ def linear_contributions(model: PipelineModel, rows: DataFrame, fitting_rows: Da
     return explained.select(KEY, _by_input(inputs), base, "score")
 
 
-def _trees(spark: SparkSession, model: PipelineModel, inputs: Sequence[str]) -> list[pd.DataFrame]:
-    """Each tree's nodes by id, from the table that Spark saves a forest as. A leaf's children are -1."""
-    path = scratch_folder(spark, "forest")
-    model.stages[-1].save(path)
-    nodes = (
-        spark.read.parquet(f"{path}/data")
-        .select("treeID", "nodeData.*")
-        .selectExpr(
-            "treeID AS tree",
-            "id",
-            "leftChild AS left",
-            "rightChild AS right",
-            "split.featureIndex AS column",
-            "get(split.leftCategoriesOrThreshold, 0) AS threshold",
-            "impurityStats[0] + impurityStats[1] AS weight",
-            "impurityStats[1] / weight AS churn_share",
-        )
-        .toArrow()
-        .to_pandas()
-    )
-    input_of_column = np.array([inputs.index(column.source_column) for column in design_of(model).columns()])
-    nodes["input"] = input_of_column[nodes["column"]]
-    return [tree for _, tree in nodes.sort_values("id").groupby("tree")]
-
-
-def _leaf_shapley(shares: np.ndarray, strayed: np.ndarray, quadrature: Quadrature) -> np.ndarray:
-    """The Shapley values (inputs by cases) for reaching one leaf, given which inputs stray from its path.
-
-    A known input follows the path or not. An unknown one follows it with its training `share`. The
-    sum over all subsets of inputs is the integral of a polynomial, which quadrature gives exactly.
-    """
-    points, weights = quadrature
-    follows = 1 - ((strayed >> np.arange(len(shares))[:, None]) & 1)
-    surplus = follows - shares[:, None]
-    factors = shares[:, None] + surplus * points[:, None, None]
-    reach = factors.prod(axis=1, keepdims=True) * weights[:, None, None]
-    return surplus * (reach / factors).sum(axis=0)
-
-
-def _add_tree_shapley(totals: np.ndarray, tree: pd.DataFrame, columns: np.ndarray, quadrature: Quadrature) -> None:
-    """Add one tree's Shapley values to `totals`. Both arrays have one column per account."""
-    nodes = list(tree.itertuples())
-    account_count = columns.shape[1]
-    pending = [(nodes[0], {}, np.zeros(account_count, dtype=np.intp))]
-    while pending:
-        node, shares, strayed = pending.pop()
-        if node.left >= 0:
-            goes_left = columns[node.column] <= node.threshold
-            for child, strays in ((nodes[node.left], ~goes_left), (nodes[node.right], goes_left)):
-                narrowed = shares | {node.input: shares.get(node.input, 1.0) * child.weight / node.weight}
-                pending.append((child, narrowed, strayed | strays * (1 << list(narrowed).index(node.input))))
-        elif shares and node.churn_share:
-            # Accounts differ only in which inputs stray, so each such pattern is worked out once.
-            tabulate = 2 ** len(shares) < account_count
-            patterns = np.arange(2 ** len(shares)) if tabulate else strayed
-            values = _leaf_shapley(np.array(list(shares.values())), patterns, quadrature) * node.churn_share
-            for index, row in zip(shares, values, strict=True):
-                totals[index] += row.take(strayed) if tabulate else row
-
-
 def forest_contributions(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Exact Shapley values of a random forest: `base_score` plus an account's contributions is its `score`.
-
-    These are the path-dependent values of Lundberg, Erion and Lee (2018), with all indicators of
-    a category acting as one input. Each task explains its own accounts against the whole forest.
-    """
+    """Exact Shapley values of a random forest: `base_score` plus an account's contributions is its `score`."""
     inputs = model_inputs(rows)
-    trees = _trees(rows.sparkSession, model, inputs)
-    base_score = float(np.mean([tree["churn_share"].iloc[0] for tree in trees]))
-    points, weights = np.polynomial.legendre.leggauss(max(1, (model.stages[-1].getMaxDepth() + 1) // 2))
-    quadrature = ((points + 1) / 2, weights / 2)
-
-    def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            columns = np.stack(batch.pop("values"), axis=1)
-            totals = np.zeros((len(inputs), len(batch)))
-            for tree in trees:
-                _add_tree_shapley(totals, tree, columns, quadrature)
-            totals /= len(trees)
-            yield batch.assign(contributions=list(totals.T), score=np.clip(base_score + totals.sum(axis=0), 0, 1))
-
-    vectors = spread(rows, KEY).select(KEY, design_of(model).values().alias("values"))
-    schema = f"{KEY} {dict(rows.dtypes)[KEY]}, contributions array<double>, score double"
-    explained = vectors.mapInPandas(explain, schema)
-    return explained.select(KEY, _by_input(inputs), F.lit(base_score).alias("base_score"), "score")
+    accounts = spread(rows, KEY).select(KEY, design_of(model).values().alias("values"))
+    return shapley_values(model, accounts, inputs).select(KEY, _by_input(inputs), "base_score", "score")

@@ -1,14 +1,17 @@
 """Which inputs a model relies on. Reliance says what the model uses, not what causes churn."""
 
-from collections.abc import Mapping
+import statistics
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepsight.evaluation.ranking import ranking_metrics
 from keepsight.functions.names import constant, named
+from keepsight.modeling import forests
 from keepsight.modeling.fitting import design_of, model_inputs, score_vectors
 from keepsight.modeling.preprocessing import DesignColumn
 from keepsight.modeling.splitting import KEY, SEED
@@ -80,33 +83,42 @@ def _with_donors(accounts: DataFrame, repeats: int, seed: int) -> DataFrame:
     return placed.where("repeat = 0").select("position", "label", "own").join(donors, "position")
 
 
+def _spliced_scores(model: PipelineModel, pairs: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """`forests.swapped_scores` for any kind of classifier, by scoring one spliced vector per input."""
+    spans = design_of(model).spans()
+    slices = [{"start": span.start, "stop": span.stop} for span in (*(spans[name] for name in inputs), range(0))]
+    each_slice = F.posexplode(constant(slices, "array<struct<start: int, stop: int>>")).alias("swapped", "span")
+    spliced = "slice(own, 1, start) || slice(donated, start + 1, stop - start) || slice(own, stop + 1, size(own))"
+    sliced = pairs.select("*", each_slice).select("*", "span.*")
+    vectors = sliced.withColumn("features", array_to_vector(F.expr(spliced)))
+    return score_vectors(model, vectors, ["repeat", "label", "swapped"])
+
+
 def permutation_importance(model: PipelineModel, rows: DataFrame, repeats: int = 5, seed: int = SEED) -> DataFrame:
     """How far ROC AUC on the labelled rows falls when each input is shuffled across all of them.
 
     Preprocessing treats each input alone, so a shuffled input is its slice of another account's
-    vector. All inputs and repeats are then scored in one job, by any kind of classifier.
+    vector, and all inputs and repeats are scored in one job. Without both labels, all is null.
     """
     design = design_of(model)
-    spans = design.spans()
-
-    def roc_aucs(arrays: DataFrame, values: str, groups: list[str]) -> DataFrame:
-        vectors = arrays.withColumn("features", array_to_vector(F.expr(values)))
-        return ranking_metrics(score_vectors(model, vectors, [*groups, "label"]), groups)
-
-    accounts = materialize(rows.select(KEY, "label", design.values().alias("own")))
-    baseline = F.lit(roc_aucs(accounts, "own", []).first().roc_auc).cast("double")
-
-    bounds = [{"start": span.start, "stop": span.stop} for span in spans.values()]
-    slices = F.inline(constant(bounds, "array<struct<start: int, stop: int>>"))
+    used_inputs = list(design.spans())
+    accounts = rows.select(KEY, "label", design.values().alias("own"))
     pairs = spread(materialize(_with_donors(accounts, repeats, seed)), "position")
-    spliced = "slice(own, 1, start) || slice(donated, start + 1, stop - start) || slice(own, stop + 1, size(own))"
-    shuffled = roc_aucs(pairs.select("*", slices), spliced, ["start", "repeat"])
+    is_forest = isinstance(model.stages[-1], RandomForestClassificationModel)
+    cases = (forests.swapped_scores if is_forest else _spliced_scores)(model, pairs, used_inputs)
+    roc_aucs = ranking_metrics(cases, ["swapped", "repeat"]).where("roc_auc IS NOT NULL").collect()
+    baseline = next((row.roc_auc for row in roc_aucs if row.swapped == len(used_inputs)), None)
+
+    def drop_statistics(name: str) -> tuple[float | None, float | None]:
+        if baseline is None:
+            return None, None
+        if name not in used_inputs:
+            return 0.0, 0.0
+        drops = [baseline - row.roc_auc for row in roc_aucs if row.swapped == used_inputs.index(name)]
+        return statistics.fmean(drops), statistics.pstdev(drops)
 
-    inputs = [(name, spans[name].start if name in spans else None) for name in model_inputs(rows)]
-    drop = baseline - F.coalesce("roc_auc", baseline)
-    return (
-        local_frame(rows.sparkSession, inputs, "feature string, start int")
-        .join(shuffled, "start", "left")
-        .groupBy("feature")
-        .agg(baseline.alias("baseline_roc_auc"), F.avg(drop).alias("mean_drop"), F.stddev_pop(drop).alias("std_drop"))
+    return local_frame(
+        rows.sparkSession,
+        [(name, baseline, *drop_statistics(name)) for name in model_inputs(rows)],
+        "feature string, baseline_roc_auc double, mean_drop double, std_drop double",
     )

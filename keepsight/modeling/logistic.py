@@ -1,8 +1,8 @@
 """L2-penalised logistic regression that converges in few passes over the data.
 
-Account features are strongly correlated, which makes L-BFGS crawl. Spark's solver is therefore run
-on their principal components. A rotation changes neither the loss nor the penalty, so the optimum
-is the same, but it is reached in a fraction of the iterations.
+Account features are strongly correlated, which makes L-BFGS crawl unless the penalty is strong.
+Spark's solver is then run on their principal components. A rotation changes neither the loss nor
+the penalty, so the optimum is the same, but it is reached in a fraction of the iterations.
 """
 
 import json
@@ -30,6 +30,9 @@ MAX_ITERATIONS = 1000
 # Wider vectors are fitted as they are, since the rotation costs the cube of their width.
 MAX_ROTATED_WIDTH = 1024
 
+# Below this weight of the loss against the penalty, the unrotated problem is the easier one.
+_MIN_ROTATED_LOSS_WEIGHT = 1000
+
 _TOLERANCE = 1e-11
 _NEGLIGIBLE_VARIANCE_SHARE = 1e-13
 _ROWS_PER_TASK = 40_000
@@ -97,9 +100,11 @@ def fit_penalties(
     """One `PenalisedLogisticRegression` fit per value of `c`, side by side and on one shared rotation."""
     ((total_weight, width),) = vectors.agg(F.sum("weight"), F.max(F.size(vector_to_array("features")))).collect()
     packed = vectors.coalesce(math.ceil(total_weight / _ROWS_PER_TASK))
-    rows, axes = _on_principal_axes(packed, width) if width <= MAX_ROTATED_WIDTH else (packed, None)
+    weak_penalties = [c for c in c_values if c * total_weight >= _MIN_ROTATED_LOSS_WEIGHT]
+    rotated = _on_principal_axes(packed, width) if weak_penalties and width <= MAX_ROTATED_WIDTH else (packed, None)
 
     def solve(c: float) -> LinearChurnModel:
+        rows, axes = rotated if c in weak_penalties else (packed, None)
         # Spark minimises the mean loss, so its penalty is ours divided by the loss's whole weight.
         loss_weight = c * total_weight
         solved = LogisticRegression(

@@ -90,14 +90,15 @@ def approx_active_accounts(feature_usage: DataFrame, subscriptions: DataFrame) -
 def daily_feature_usage(feature_usage: DataFrame) -> DataFrame:
     """Usage and error totals per calendar day and product feature. The input may be a stream."""
     return (
-        feature_usage.where("feature_name IS NOT NULL AND usage_date IS NOT NULL")
+        feature_usage.where("feature_name IS NOT NULL")
         .groupBy(F.col("usage_date").cast("date").alias("usage_day"), "feature_name")
         .agg(
-            F.count("*").alias("row_count"),
+            F.count("usage_date").alias("row_count"),
             F.count_if("is_beta_feature").alias("beta_rows"),
             total("usage_count").alias("total_usage_count"),
             total("usage_duration_secs").alias("total_usage_duration_secs"),
             total("error_count").alias("total_error_count"),
         )
+        .where("row_count > 0")
         .withColumn("error_rate", per("total_error_count", "total_usage_count"))
     )

@@ -43,6 +43,8 @@ ZERO_WHEN_ABSENT = (
 )
 FALSE_WHEN_ABSENT = ("has_upgrade", "has_downgrade", "has_usage", "has_escalation")
 
+_USAGE_AMOUNTS = ("usage_count", "usage_duration_secs", "error_count")
+
 
 def subscription_features(subscriptions: DataFrame) -> DataFrame:
     """Revenue, seats and billing per account, over all the subscription rows given."""
@@ -64,38 +66,45 @@ def subscription_features(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def usage_features(usage: DataFrame, feature_breadth: Column | None = None) -> DataFrame:
-    """Usage volume, breadth and errors per account, with each row counted `copies` times.
+def usage_by_feature(usage: DataFrame) -> DataFrame:
+    """Sums and value counts per account and product feature, with each row counted `copies` times.
 
-    `feature_breadth` replaces the distinct count of feature names, which a stream can't aggregate.
+    The input may be a stream.
     """
     copies = F.col("copies")
+    return usage.groupBy("account_id", "feature_name").agg(
+        F.sum(copies).alias("all_rows"),
+        total(F.when(F.col("is_beta_feature"), copies)).alias("beta_rows"),
+        *(total(F.when(F.isnotnull(name), copies)).alias(f"{name}_rows") for name in ("usage_id", *_USAGE_AMOUNTS)),
+        *(total(F.col(name) * copies).alias(name) for name in _USAGE_AMOUNTS),
+    )
 
-    def summed(name: str) -> Column:
-        return total(F.col(name) * copies)
 
-    def counted(name: str) -> Column:
-        return total(F.when(F.isnotnull(name), copies))
+def roll_up_usage(by_feature: DataFrame) -> DataFrame:
+    """The usage features of each account in `usage_by_feature`, whose rows also give its exact breadth."""
 
     def mean(name: str) -> Column:
-        return F.try_divide(summed(name), counted(name))
+        return F.try_divide(F.sum(name), F.sum(f"{name}_rows"))
 
-    if feature_breadth is None:
-        feature_breadth = F.count_distinct("feature_name")
-    return usage.groupBy("account_id").agg(
-        summed("usage_count").alias("total_usage_count"),
+    return by_feature.groupBy("account_id").agg(
+        F.sum("usage_count").alias("total_usage_count"),
         mean("usage_count").alias("avg_usage_count"),
-        summed("usage_duration_secs").alias("total_usage_duration_secs"),
+        F.sum("usage_duration_secs").alias("total_usage_duration_secs"),
         mean("usage_duration_secs").alias("avg_usage_duration_secs"),
-        feature_breadth.alias("unique_features_used"),
-        summed("error_count").alias("total_error_count"),
+        F.count("feature_name").alias("unique_features_used"),
+        F.sum("error_count").alias("total_error_count"),
         mean("error_count").alias("avg_error_count"),
-        F.try_divide(total(F.when(F.col("is_beta_feature"), copies)), F.sum(copies)).alias("beta_feature_rate"),
-        counted("usage_id").alias("usage_event_count"),
-        (counted("usage_id") > 0).alias("has_usage"),
+        (F.sum("beta_rows") / F.sum("all_rows")).alias("beta_feature_rate"),
+        F.sum("usage_id_rows").alias("usage_event_count"),
+        (F.sum("usage_id_rows") > 0).alias("has_usage"),
     )
 
 
+def usage_features(usage: DataFrame) -> DataFrame:
+    """Usage volume, breadth and errors per account, over the rows of `usage_at_snapshot`."""
+    return roll_up_usage(usage_by_feature(usage))
+
+
 def _submission_measures() -> list[Column]:
     submitted = F.col("submitted_before")
     rates = [
@@ -169,9 +178,11 @@ def features_at(tables: Tables, accounts: DataFrame, cutoff: Column) -> DataFram
     cutoffs = accounts.select("account_id", cutoff.alias("cutoff"))
     subscriptions = snapshots.subscriptions_at_snapshot(tables.subscriptions, cutoffs)
     owners = snapshots.subscription_owners(subscriptions, "cutoff")
+    # Only whether a usage row has an id matters, so the id itself stays out of the largest shuffle.
+    usage = tables.feature_usage.withColumn("usage_id", F.when(F.isnotnull("usage_id"), True))
     blocks = (
         subscription_features(subscriptions),
-        usage_features(snapshots.usage_at_snapshot(tables.feature_usage, owners)),
+        usage_features(snapshots.usage_at_snapshot(usage, owners)),
         support_features(snapshots.tickets_at_snapshot(tables.support_tickets, cutoffs)),
     )
     features = accounts.withColumn("account_age_days", snapshots.age_before(cutoff))

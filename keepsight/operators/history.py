@@ -55,9 +55,10 @@ def _usage_increments(usage: DataFrame, started: DataFrame, first: Column) -> Da
     One aggregate gives the sums per month and the first month of each product feature, which is
     when that feature adds one to the account's breadth.
     """
-    dated = usage.withColumn("used_by", _first_cutoff_after("usage_date", first)).where("used_by IS NOT NULL")
+    dated = usage.withColumn("used_by", _first_cutoff_after("usage_date", first))
     owned = lookup_join(dated, snapshots.subscription_owners(started, "started_by"), "subscription_id")
-    seen = owned.withColumns(dict.fromkeys(["month", "seen_by"], F.greatest("used_by", "started_by")))
+    both_known = F.greatest("used_by", "started_by")
+    seen = owned.where("used_by IS NOT NULL").withColumns({"month": both_known, "seen_by": both_known})
     copies = F.col("copies")
     grouped = seen.groupingSets(
         [["account_id", "month"], ["account_id", "feature_name"]], "account_id", "month", "feature_name"

@@ -8,6 +8,7 @@ from keepsight.evaluation.decisions import DEFAULT_THRESHOLD
 from keepsight.functions.arithmetic import total
 from keepsight.operators import snapshots
 from keepsight.operators.features import account_features
+from keepsight.runtime import materialize, together
 from keepsight.sources.tables import Tables
 
 OUTREACH_SIGNALS = ("account_name", "total_arr", "usage_per_day", "unique_features_used", "tickets_per_usage")
@@ -32,7 +33,12 @@ def outreach_list(tables: Tables, score_log: DataFrame, model_name: str, per_tie
         .withColumn("risk_rank", F.row_number().over(riskiest_first))
         .where(F.col("risk_rank") <= per_tier)
     )
-    features = account_features(tables._replace(accounts=chosen), snapshots.observation_end(tables))
+    narrowed, last_day = together(
+        score_log.sparkSession,
+        lambda: snapshots.narrowed_to(tables, materialize(chosen)),
+        lambda: snapshots.observation_end(tables),
+    )
+    features = account_features(narrowed, last_day)
     return features.select("account_id", "plan_tier", "risk_rank", "score", *OUTREACH_SIGNALS)
 
 

@@ -9,11 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepsight.runtime import fits_broadcast, source_bytes
+from keepsight.runtime import broadcast_limit, source_bytes
 
 # A key is hot from this share of the rows, so there are never more than 500 hot keys.
 HOT_SHARE = 0.002
 
+# Up to this multiple of the broadcast limit, tasks hash their part of a lookup instead of sorting the facts.
+_HASH_JOIN_FACTOR = 16
+
 _SAMPLE_BYTES = 2 * 1024**2
 _MIN_SAMPLE_FRACTION = 1e-4
 _SALT = "_salt"
@@ -57,8 +60,11 @@ def lookup_join(
     shuffled, with hot keys salted. Streamed facts can't be searched for hot keys, so a batch of
     their `history` stands in.
     """
-    if fits_broadcast(lookup):
+    size, limit = source_bytes(lookup), broadcast_limit(lookup.sparkSession)
+    if size <= limit:
         return facts.join(F.broadcast(lookup), list(keys), how)
+    if size <= limit * _HASH_JOIN_FACTOR:
+        lookup = lookup.hint("shuffle_hash")
     known_facts = history if facts.isStreaming else facts
     hot_shares = {} if known_facts is None else hot_key_shares(known_facts, keys)
     return salted_join(facts, lookup, keys, how, hot_shares)

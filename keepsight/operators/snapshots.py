@@ -14,6 +14,7 @@ from keepsight.functions.arithmetic import at_least
 from keepsight.functions.times import days, instant, whole_days
 from keepsight.operators.reshape import stack
 from keepsight.operators.skew import lookup_join
+from keepsight.runtime import materialize
 from keepsight.sources.schemas import Kind
 from keepsight.sources.tables import Tables
 
@@ -161,6 +162,15 @@ def owners_at_snapshot(subscriptions: DataFrame, cutoffs: DataFrame) -> DataFram
     return subscription_owners(subscriptions_at_snapshot(links, cutoffs), *carried)
 
 
+def narrowed_to(tables: Tables, accounts: DataFrame) -> Tables:
+    """The tables with just these stored accounts and their subscriptions.
+
+    The subscriptions are stored too. If they turn out to be few, usage is filtered instead of shuffled.
+    """
+    subscriptions = lookup_join(tables.subscriptions, accounts.select("account_id"), "account_id", how="semi")
+    return tables._replace(accounts=accounts, subscriptions=materialize(subscriptions))
+
+
 def usage_before_churn(tables: Tables, *account_columns: str) -> DataFrame:
     """`usage_at_snapshot` of a full set of tables, with any of the owner's columns asked for."""
     owners = owners_at_snapshot(tables.subscriptions, activity_cutoffs(tables, *account_columns))

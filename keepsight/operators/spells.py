@@ -1,8 +1,4 @@
-"""Unbroken spells of use per subscription, in a form that later rows can extend or join.
-
-A spell remembers its active `days`, a list that the calendar bounds. Merging stored spells with
-new days therefore gives the same spells as starting over, however late those days arrive.
-"""
+"""Unbroken spells of use per subscription. They are built from days, so the calendar bounds each group."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,39 +7,30 @@ from keepsight.functions.arithmetic import total
 
 MAX_GAP_DAYS = 30
 
-_TOTALS = ("row_count", "total_usage_count")
-
 
 def active_days(feature_usage: DataFrame) -> DataFrame:
     """The totals of each subscription and calendar day with usage."""
     return (
-        feature_usage.where("subscription_id IS NOT NULL AND usage_date IS NOT NULL")
-        .groupBy("subscription_id", F.col("usage_date").cast("date").alias("day"))
-        .agg(F.count("*").alias("row_count"), total("usage_count").alias("total_usage_count"))
+        feature_usage.groupBy("subscription_id", F.col("usage_date").cast("date").alias("day"))
+        .agg(F.count("usage_date").alias("row_count"), total("usage_count").alias("total_usage_count"))
+        .where("subscription_id IS NOT NULL AND row_count > 0")
     )
 
 
-def days_of(spells: DataFrame) -> DataFrame:
-    """Spells as active days again, with each spell's totals booked on its first day."""
-    is_first = F.col("day") == F.col("first_day")
-    totals = [F.when(is_first, F.col(name)).otherwise(0).alias(name) for name in _TOTALS]
-    return spells.withColumn("day", F.explode("days")).select("subscription_id", "day", *totals)
-
-
 def spells_of(days: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
     """Group active days, which may repeat, into spells. A gap of over `max_gap_days` ends a spell."""
     in_order = Window.partitionBy("subscription_id").orderBy("day")
-    follows_gap = F.datediff("day", F.lag("day").over(in_order)) > max_gap_days
+    gap = F.col("gap")
     return (
-        days.withColumn("follows_gap", follows_gap)
-        .withColumn("spell", F.count_if("follows_gap").over(in_order))
+        days.withColumn("gap", F.datediff("day", F.lag("day").over(in_order)))
+        .withColumn("spell", F.count_if(gap > max_gap_days).over(in_order))
         .groupBy("subscription_id", "spell")
         .agg(
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
-            F.size(F.collect_set("day")).cast("bigint").alias("active_days"),
-            *(F.sum(name).alias(name) for name in _TOTALS),
-            F.collect_set("day").alias("days"),
+            F.count_if(~gap.eqNullSafe(0)).alias("active_days"),
+            F.sum("row_count").alias("row_count"),
+            F.sum("total_usage_count").alias("total_usage_count"),
         )
         .drop("spell")
     )

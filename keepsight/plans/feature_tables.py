@@ -46,7 +46,7 @@ def backfill_monthly_features(
         for name in earlier_folders - filled:
             replace_table(history.drop("cutoff_date").limit(0), f"{output_path}/{name}")
 
-    writer = history.hint("rebalance", "cutoff_date").write.option("partitionOverwriteMode", "dynamic")
+    writer = history.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(output_path, mode="overwrite", partitionBy="cutoff_date")
     return spark.read.schema(history.schema).parquet(output_path).select(*history.columns)
 

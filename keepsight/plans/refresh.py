@@ -76,7 +76,7 @@ class FeatureStore:
         )
         cutoff = snapshots.final_cutoff(last_day)
         touched = materialize(lifetimes.where("is_touched").drop("is_touched"))
-        rebuilt = features_at(_activity_of(touched, tables), touched, cutoff)
+        rebuilt = features_at(snapshots.narrowed_to(tables, touched), touched, cutoff)
 
         # When the observation end moves, an untouched account keeps its totals and only ages.
         ages = lifetimes.where("NOT is_touched").select("account_id", snapshots.age_before(cutoff).alias("age_now"))
@@ -111,12 +111,6 @@ def _marked_lifetimes(tables: Tables, links: Tables) -> DataFrame:
     return marked.fillna({"is_touched": False})
 
 
-def _activity_of(accounts: DataFrame, tables: Tables) -> Tables:
-    """Store the accounts' subscriptions apart. If they are few, usage is then filtered instead of shuffled."""
-    subscriptions = lookup_join(tables.subscriptions, accounts.select("account_id"), "account_id", how="semi")
-    return tables._replace(subscriptions=materialize(subscriptions))
-
-
 def refresh_feature_table(
     spark: SparkSession, data_folder: str, source: str, store_folder: str, file_prefix: str = ""
 ) -> DataFrame:

@@ -73,18 +73,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def source_bytes(frame: DataFrame) -> int:
-    """The stored size of everything that `frame` reads. A source of unknown size counts as huge."""
+    """The stored size of everything that `frame` reads. A source of unknown size counts as huge.
+
+    It bounds a frame made by filters, aggregates and joins on unique keys, whose size the optimizer
+    would put at the product of its inputs.
+    """
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether all that `frame` reads is within the session's broadcast limit.
-
-    That bounds a frame made by filters, aggregates and joins on unique keys, whose size the
-    optimizer would put at the product of its inputs.
-    """
-    return source_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast. Negative if it allows none."""
+    return spark._jconf.autoBroadcastJoinThreshold()
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:

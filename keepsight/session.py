@@ -14,6 +14,8 @@ SETTINGS = {
     ),
     # Split a skewed join even where the aggregate after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sorting wherever every partition of one side proves to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One feature table compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression dominates the planning of wide tables.

@@ -132,8 +132,13 @@ def field_named(name: str) -> Column:
 
 
 def is_malformed() -> Column:
-    """Whether a record has more fields than its header. A short one merely ends in missing fields."""
-    return F.size("fields") > F.size("header")
+    """Whether a record has more fields than its header. A short one merely ends in missing fields.
+
+    It counts the commas outside quotes, because a filter on `fields` would split each record again.
+    """
+    record = F.col("record_text")
+    bare = F.when(record.contains('"'), F.regexp_replace(record, rf"(?<![^,]){_QUOTED}", "")).otherwise(record)
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) >= F.size("header")
 
 
 def is_well_formed() -> Column:

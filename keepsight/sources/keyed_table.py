@@ -47,6 +47,10 @@ class KeyedTable:
             raise FileNotFoundError(f"No table has been written at {self._path}")
         return local_frame(self._spark, [], self._schema)
 
+    def changes(self, version: int) -> DataFrame:
+        """The rows that were upserted as this version."""
+        return self._scan(_Layer(version, "changes"))
+
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Store rows with non-null keys as a version, by default the next.
 

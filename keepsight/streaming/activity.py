@@ -1,31 +1,29 @@
 """Streams over usage, tickets and cancellations. Tables that aren't streamed are fixed when a job starts."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from functools import partial
+
+from pyspark.sql import SparkSession
 
 from keepsight.operators import adoption, features, snapshots, spells, support
-from keepsight.operators.reshape import stack
 from keepsight.operators.skew import lookup_join
 from keepsight.runtime import materialize
-from keepsight.sources.keyed_table import KeyedTable
 from keepsight.sources.schemas import ACCOUNTS, CHURN_EVENTS, FEATURE_USAGE, SUBSCRIPTIONS, SUPPORT_TICKETS
 from keepsight.sources.tables import read_table, read_tables
-from keepsight.streaming.runner import Pace, StreamJob, arrived_so_far, maintain, start, table_stream
+from keepsight.streaming.runner import Pace, StreamJob, arrived_so_far, maintain, maintain_roll_up, table_stream
 
 
 def usage_features(spark: SparkSession, data_folder: str, output_folder: str, pace: Pace = Pace()) -> StreamJob:
     """Keep every account's usage features current, still leaving out what came after its churn.
 
-    The exact breadth comes from a second branch that lets each account and feature name through
-    once, so no state grows with a single account's activity.
+    A stream can't count distinct names, so its state is one row per account and product feature.
     """
     tables = read_tables(spark, data_folder)
     owners = materialize(snapshots.owners_at_snapshot(tables.subscriptions, snapshots.activity_cutoffs(tables)))
     arriving = table_stream(spark, data_folder, FEATURE_USAGE, pace)
-    usage = snapshots.usage_at_snapshot(arriving, owners, history=tables.feature_usage)
-    first_uses = usage.select("account_id", F.col("feature_name").alias("first_used")).dropDuplicates()
-    totals = features.usage_features(stack([usage, first_uses]), feature_breadth=F.count("first_used"))
-    return maintain(totals, output_folder, ["account_id"], pace)
+    by_feature = features.usage_by_feature(snapshots.usage_at_snapshot(arriving, owners, history=tables.feature_usage))
+    return maintain_roll_up(
+        by_feature, output_folder, "account_id", features.roll_up_usage, pace, ["account_id", "feature_name"]
+    )
 
 
 def daily_feature_usage(spark: SparkSession, data_folder: str, output_folder: str, pace: Pace = Pace()) -> StreamJob:
@@ -62,19 +60,9 @@ def activity_spells(
 ) -> StreamJob:
     """Keep each subscription's spells of use. A late row in a gap joins the spells on either side.
 
-    Spark's session windows can't retract a session, so the stored spells are the state. Each batch
-    replaces all spells of the subscriptions that it touches.
+    Spark's session windows can't retract a session, so spells are made anew from the stored active
+    days of the subscriptions that a batch touches.
     """
     usage = table_stream(spark, data_folder, FEATURE_USAGE, pace)
-    schema = spells.spells_of(spells.active_days(usage)).schema
-    table = KeyedTable(spark, f"{output_folder}/table", ["subscription_id"], schema)
-
-    def write_batch(rows: DataFrame, batch_id: int) -> None:
-        days = spells.active_days(rows)
-        if table.version() >= 0:
-            days = materialize(days)
-            touched = table.read().join(days.select("subscription_id"), "subscription_id", "semi")
-            days = days.unionByName(spells.days_of(touched))
-        table.upsert(spells.spells_of(days, max_gap_days), batch_id)
-
-    return StreamJob(start(usage, output_folder, write_batch, pace), lambda: table.read().drop("days"))
+    roll_up = partial(spells.spells_of, max_gap_days=max_gap_days)
+    return maintain_roll_up(usage, output_folder, "subscription_id", roll_up, pace, to_details=spells.active_days)

@@ -17,6 +17,7 @@ from keepsight.sources.schemas import TableSpec
 from keepsight.sources.tables import table_path
 
 BatchWriter = Callable[[DataFrame, int], None]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -70,6 +71,14 @@ def start(stream: DataFrame, output_folder: str, write_batch: BatchWriter, pace:
     return writer.option("checkpointLocation", f"{output_folder}/checkpoint").start()
 
 
+def _store(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
+    """Spark saves a batch's state as its rows are read, so they are read even if already stored."""
+    if batch_id > table.version():
+        table.upsert(rows, batch_id)
+    else:
+        rows.write.format("noop").mode("append").save()
+
+
 def maintain(
     stream: DataFrame, output_folder: str, keys: Sequence[str], pace: Pace, known_accounts: DataFrame | None = None
 ) -> StreamJob:
@@ -80,12 +89,35 @@ def maintain(
     table = KeyedTable(stream.sparkSession, f"{output_folder}/table", keys, stream.schema)
 
     def write_batch(changes: DataFrame, batch_id: int) -> None:
-        # Spark saves a batch's state as its rows are read, so every branch reads all of them once.
-        if batch_id <= table.version():
-            changes.write.format("noop").mode("append").save()
-        elif known_accounts is None:
-            table.upsert(changes, batch_id)
-        else:
-            table.upsert(materialize(changes).join(known_accounts, "account_id", "semi"), batch_id)
+        if known_accounts is not None:
+            changes = materialize(changes).join(known_accounts, "account_id", "semi")
+        _store(table, changes, batch_id)
+
+    return StreamJob(start(stream, output_folder, write_batch, pace), table.read)
+
+
+def maintain_roll_up(
+    stream: DataFrame,
+    output_folder: str,
+    key: str,
+    roll_up: Transform,
+    pace: Pace,
+    detail_keys: Sequence[str] = (),
+    to_details: Transform = lambda rows: rows,
+) -> StreamJob:
+    """Keep a result that no streaming aggregate can express, by storing the details that it is made from.
+
+    Each batch's details are upserted by `detail_keys`, or appended without any. Then all rows of
+    every `key` that they touch are replaced by a `roll_up` of its stored details.
+    """
+    details = KeyedTable(stream.sparkSession, f"{output_folder}/details", detail_keys, to_details(stream).schema)
+    table = KeyedTable(stream.sparkSession, f"{output_folder}/table", [key], roll_up(to_details(stream)).schema)
+
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        _store(details, to_details(rows), batch_id)
+        touched = details.read(batch_id)
+        if batch_id > 0:
+            touched = touched.join(details.changes(batch_id), key, "semi")
+        table.upsert(roll_up(touched), batch_id)
 
     return StreamJob(start(stream, output_folder, write_batch, pace), table.read)

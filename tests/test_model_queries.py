@@ -65,7 +65,8 @@ def test_every_penalty_strength_reaches_its_minimum(spark, sample_folder, solver
         best = solver.solve(10.0**exponent)
         held_out = pairwise_roc_auc(solver.labels[~solver.fitting], solver.inputs[~solver.fitting] @ best)
         assert row.objective == pytest.approx(solver.objective(best, 10.0**exponent), rel=1e-7)
-        assert (row.coefficient_norm, row.holdout_roc_auc) == pytest.approx((np.linalg.norm(best[1:]), held_out), rel=1e-3)
+        assert row.coefficient_norm == pytest.approx(np.linalg.norm(best[1:]), rel=1e-3)
+        assert row.holdout_roc_auc == pytest.approx(held_out, rel=1e-3)
 
 
 def test_linear_contributions_add_up_to_the_score(spark, sample_folder, solver):
