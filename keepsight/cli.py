@@ -7,11 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keepsight.core.runtime import materialize
 from keepsight.modeling.splitting import SEED, SplitPlan, split_overview
 from keepsight.operators.quality import validate_tables
 from keepsight.plans import feature_tables, ingest, models, refresh, reports
 from keepsight.queries.catalog import all_queries
-from keepsight.runtime import materialize
 from keepsight.session import build_session
 from keepsight.sources import csv_records
 from keepsight.sources.deliveries import open_deliveries

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keepsight.core.runtime import checkpoint
 from keepsight.functions.arithmetic import or_zero, sum_before
-from keepsight.runtime import checkpoint
 
 RANGE = "_range"
 

@@ -13,8 +13,8 @@ from math import ceil, floor
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from keepsight.operators.reshape import numbers_as_rows
-from keepsight.runtime import local_frame, together
+from keepsight.core.reshape import numbers_as_rows
+from keepsight.core.runtime import local_frame, together
 
 _CELLS_PER_DOUBLING = 128
 _CELLS_PER_DIVISION = 65_536
@@ -71,6 +71,7 @@ def _settled_cells(values: DataFrame, fractions: Sequence[float]) -> list[Row]:
             "feature string, first_rank bigint, value_count bigint, size bigint, low double, high double",
         )
         low, high = F.col("low"), F.col("high")
+        # There are at most two parents per column and quantile, however many rows the table has.
         inside = values.join(F.broadcast(parents), "feature").where(value.between(low, high))
         finer = _wanted_cells(inside, F.floor((value - low) / (high - low) * _CELLS_PER_DIVISION), fractions)
         cells = [cell for cell in cells if cell.low == cell.high] + finer

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import keepsight
-from keepsight.sources import files
+from keepsight.core import files
 
 # The few functions that run inside tasks travel with their job, so executors need not install the package.
 cloudpickle.register_pickle_by_value(keepsight)

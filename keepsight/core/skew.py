@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepsight.runtime import broadcast_limit, source_bytes
+from keepsight.core.runtime import broadcast_limit, source_bytes
 
 # A key is hot from this share of the rows, so there are never more than 500 hot keys.
 HOT_SHARE = 0.002

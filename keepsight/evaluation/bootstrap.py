@@ -13,10 +13,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keepsight.core.runtime import materialize
+from keepsight.core.skew import lookup_join
 from keepsight.evaluation.comparison import held_out, only_test, tuned_thresholds
 from keepsight.functions.arithmetic import sum_before
-from keepsight.operators.skew import lookup_join
-from keepsight.runtime import materialize
 
 # What a block of neighbouring scores passes on. `lead` is its rightly less its wrongly ordered pairs.
 _BLOCK_SUMS = ("positives", "negatives", "lead", "tp", "fp")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepsight.operators.skew import lookup_join
+from keepsight.core.skew import lookup_join
 
 MODEL_AND_SPLIT = ("model_name", "split_name")
 

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keepsight.core.reshape import segments_as_rows
+from keepsight.core.runtime import materialize
 from keepsight.evaluation import decisions
 from keepsight.evaluation.cases import MODEL_AND_SPLIT
 from keepsight.evaluation.decisions import CELLS, DEFAULT_THRESHOLD, THRESHOLD_GRID
 from keepsight.evaluation.ranking import ranking_metrics
-from keepsight.operators.reshape import segments_as_rows
-from keepsight.runtime import materialize
 
 MEASURES = ("accuracy", "precision", "recall", "f1", "roc_auc", "average_precision")
 HELD_OUT_SPLITS = ("validation", "test")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keepsight.core.skew import lookup_join
 from keepsight.evaluation.cases import account_labels, is_valid_score
 from keepsight.evaluation.decisions import DEFAULT_THRESHOLD, confusion_cells, decision_measures
-from keepsight.operators.skew import lookup_join
 
 
 def daily_score_health(

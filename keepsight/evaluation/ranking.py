@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keepsight.core.ordering import running_totals, with_positions
+from keepsight.core.runtime import materialize
+from keepsight.core.skew import lookup_join
 from keepsight.evaluation.cases import class_counts
 from keepsight.functions.arithmetic import ratio_or_zero, sum_before, whole_quotient
-from keepsight.operators.ordering import running_totals, with_positions
-from keepsight.operators.skew import lookup_join
-from keepsight.runtime import materialize
 
 
 def _real(name: str) -> Column:

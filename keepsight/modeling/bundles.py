@@ -9,12 +9,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepsight.core import files
+from keepsight.core.runtime import in_parallel
 from keepsight.evaluation.decisions import SELECTION_METRIC
 from keepsight.evaluation.documents import Document
 from keepsight.modeling import fitting
 from keepsight.modeling.splitting import KEY
-from keepsight.runtime import in_parallel
-from keepsight.sources import files
 
 _DESCRIPTION = "bundle.json"
 

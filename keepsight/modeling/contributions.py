@@ -9,11 +9,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepsight.core.runtime import spread
 from keepsight.functions.names import constant
 from keepsight.modeling.fitting import design_of, model_inputs
 from keepsight.modeling.forests import shapley_values
 from keepsight.modeling.splitting import KEY
-from keepsight.runtime import spread
 
 
 def _by_input(inputs: Sequence[str]) -> Column:

@@ -10,11 +10,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keepsight.core.runtime import checkpoint, together
 from keepsight.evaluation.decisions import DEFAULT_THRESHOLD
 from keepsight.modeling.logistic import PenalisedLogisticRegression
 from keepsight.modeling.preprocessing import Design, Preprocessor, PreprocessorModel
 from keepsight.modeling.splitting import KEY, REVEALING_COLUMNS, SEED, label_counts, with_balanced_weights
-from keepsight.runtime import checkpoint, together
 
 LOGISTIC_REGRESSION = "Logistic Regression"
 RANDOM_FOREST = "Random Forest"

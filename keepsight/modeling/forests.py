@@ -11,8 +11,8 @@ import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from keepsight.core.runtime import scratch_folder
 from keepsight.modeling.fitting import design_of
-from keepsight.runtime import scratch_folder
 
 Quadrature = tuple[np.ndarray, np.ndarray]
 

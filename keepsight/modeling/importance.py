@@ -9,15 +9,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepsight.core.ordering import with_positions
+from keepsight.core.runtime import local_frame, materialize, spread
 from keepsight.evaluation.ranking import ranking_metrics
 from keepsight.functions.names import constant, named
 from keepsight.modeling import forests
 from keepsight.modeling.fitting import design_of, model_inputs, score_vectors
 from keepsight.modeling.preprocessing import DesignColumn
 from keepsight.modeling.splitting import KEY, SEED
-from keepsight.operators.ordering import with_positions
 from keepsight.operators.profiling import cohort_means
-from keepsight.runtime import local_frame, materialize, spread
 
 
 def _ranked_columns(model: PipelineModel) -> list[tuple[int, DesignColumn, float]]:
@@ -71,6 +71,7 @@ def driver_summary(model: PipelineModel, features: DataFrame, listed: int = 15,
         feature_importances(features.sparkSession, {"explained": model}, listed)
         .join(by_rank, "importance_rank", "left")
         .select("importance_rank", "feature", *(F.bround(figure, 3).alias(name) for name, figure in figures.items()))
+        .orderBy("importance_rank")
     )
 
 

@@ -22,8 +22,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepsight.core.runtime import checkpoint, in_parallel
 from keepsight.functions.names import constant
-from keepsight.runtime import checkpoint, in_parallel
 
 MAX_ITERATIONS = 1000
 

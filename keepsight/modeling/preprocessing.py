@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
+from keepsight.core.quantiles import ColumnSummary, summarize_columns
+from keepsight.core.reshape import segments_as_rows
+from keepsight.core.runtime import together
 from keepsight.functions.names import constant, named, quoted
-from keepsight.operators.quantiles import ColumnSummary, summarize_columns
-from keepsight.runtime import together
 
 # Every level becomes a model column. More levels than this mean that an input is an id or free text.
 MAX_LEVELS = 50_000
@@ -156,12 +157,21 @@ def fit_numeric(rows: DataFrame, columns: Sequence[str]) -> list[NumericInput]:
     return [NumericInput.from_summary(name, summary) for name, summary in summaries.items() if summary.count]
 
 
+def _level_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return segments_as_rows(rows, columns, []).groupBy("segment_column", "segment_value").count()
+
+
+def fit_modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """The commonest level, the smallest on a tie, of each column with values, among any number of levels."""
+    commonest = F.min_by("segment_value", F.struct(-F.col("count"), "segment_value"))
+    return dict(_level_counts(rows, columns).groupBy("segment_column").agg(commonest).collect())
+
+
 def fit_categorical(rows: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> list[CategoricalInput]:
-    """Learn the sorted levels and the commonest one, the smallest on a tie, of each column with values."""
+    """Learn the sorted levels, and the same modes as `fit_modes`, of each column with values."""
     if not columns:
         return []
-    cells = rows.unpivot([], [quoted(name) for name in columns], "input", "level").where("level IS NOT NULL")
-    seen = cells.groupBy("input", "level").count().take(max_levels + 1)
+    seen = _level_counts(rows, columns).take(max_levels + 1)
     counts: dict[str, dict[str, int]] = {name: {} for name in columns}
     for name, level, count in sorted(seen):
         counts[name][level] = count

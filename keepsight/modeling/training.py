@@ -7,6 +7,8 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepsight.core.reshape import stack
+from keepsight.core.runtime import in_parallel, materialize, together
 from keepsight.evaluation.cases import MODEL_AND_SPLIT
 from keepsight.evaluation.comparison import MEASURES, compare_models
 from keepsight.evaluation.decisions import CELLS, THRESHOLD_GRID
@@ -14,8 +16,6 @@ from keepsight.evaluation.documents import Document, model_documents
 from keepsight.modeling.bundles import ModelBundle
 from keepsight.modeling.fitting import FittingSet, score, standard_classifiers
 from keepsight.modeling.splitting import in_refit
-from keepsight.operators.reshape import stack
-from keepsight.runtime import in_parallel, materialize, together
 
 
 @dataclass(frozen=True)

@@ -8,12 +8,12 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keepsight.core.reshape import stack
+from keepsight.core.runtime import in_parallel, local_frame, materialize
 from keepsight.evaluation.ranking import ranking_metrics
 from keepsight.modeling.fitting import FittingSet, random_forest, score
 from keepsight.modeling.logistic import fit_penalties
 from keepsight.modeling.splitting import SEED, stratified_folds
-from keepsight.operators.reshape import stack
-from keepsight.runtime import in_parallel, local_frame, materialize
 
 
 def regularization_path(

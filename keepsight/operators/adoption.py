@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keepsight.core.skew import lookup_join
 from keepsight.functions.arithmetic import per, total
 from keepsight.functions.times import days, month_of
 from keepsight.operators import snapshots
-from keepsight.operators.skew import lookup_join
 from keepsight.sources.tables import Tables
 
 # Sketches have 2 to this power registers, for a standard error of about 1.1%.

@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepsight.core.runtime import materialize, together
 from keepsight.functions.arithmetic import per, share_equal, share_true, total
 from keepsight.operators import snapshots
-from keepsight.runtime import materialize, together
 from keepsight.sources.tables import Tables
 
 DAYS_PER_MONTH = 30

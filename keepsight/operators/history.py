@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keepsight.core.reshape import stack
+from keepsight.core.runtime import materialize
+from keepsight.core.skew import lookup_join
 from keepsight.functions.arithmetic import or_zero
 from keepsight.functions.times import days, instant, month_of, months_from
 from keepsight.operators import snapshots
 from keepsight.operators.features import features_at
-from keepsight.operators.reshape import stack
-from keepsight.operators.skew import lookup_join
-from keepsight.runtime import materialize
 from keepsight.sources.tables import Tables
 
 HORIZON_DAYS = 90

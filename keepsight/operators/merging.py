@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keepsight.core.runtime import materialize
+from keepsight.core.skew import lookup_join
 from keepsight.functions.names import named
-from keepsight.operators.skew import lookup_join
-from keepsight.runtime import materialize
 
 # What a merged table records beside the data: where each row came from, and what it did there.
 MERGE_COLUMNS = ("delivery", "merge_action")

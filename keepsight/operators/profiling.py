@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
+from keepsight.core.ordering import running_totals, top_ranked
+from keepsight.core.quantiles import ColumnSummary, summarize_columns
+from keepsight.core.reshape import columns_of_type, numbers_as_rows, stack
+from keepsight.core.runtime import local_frame
 from keepsight.functions.arithmetic import total, whole_quotient
 from keepsight.functions.names import named, quoted
-from keepsight.operators.ordering import running_totals, top_ranked
-from keepsight.operators.quantiles import ColumnSummary, summarize_columns
-from keepsight.operators.reshape import columns_of_type, numbers_as_rows, stack
-from keepsight.runtime import local_frame
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 

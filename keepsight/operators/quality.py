@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepsight.core.reshape import stack
+from keepsight.core.runtime import materialize
+from keepsight.core.skew import lookup_join
 from keepsight.functions.arithmetic import total
 from keepsight.functions.coercion import FALSE_SPELLINGS, TRUE_SPELLINGS, is_spelled, to_time
 from keepsight.operators import snapshots
-from keepsight.operators.reshape import stack
-from keepsight.operators.skew import lookup_join
-from keepsight.runtime import materialize
 from keepsight.sources.schemas import Kind, TableSpec
 from keepsight.sources.tables import Tables
 

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keepsight.core.reshape import stack
 from keepsight.functions.arithmetic import total
 from keepsight.functions.times import month_of, months_from
-from keepsight.operators.reshape import stack
 
 UNKNOWN_REASON = "unknown"
 MOVEMENTS = ("new_cents", "expansion_cents", "contraction_cents", "lost_cents")

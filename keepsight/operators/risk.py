@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keepsight.core.runtime import materialize, together
 from keepsight.evaluation.cases import is_valid_score
 from keepsight.evaluation.decisions import DEFAULT_THRESHOLD
 from keepsight.functions.arithmetic import total
 from keepsight.operators import snapshots
 from keepsight.operators.features import account_features
-from keepsight.runtime import materialize, together
 from keepsight.sources.tables import Tables
 
 OUTREACH_SIGNALS = ("account_name", "total_arr", "usage_per_day", "unique_features_used", "tickets_per_usage")

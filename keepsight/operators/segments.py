@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keepsight.core.reshape import segments_as_rows
 from keepsight.functions.arithmetic import percent
 from keepsight.functions.coercion import to_flag
 from keepsight.functions.names import named
-from keepsight.operators.reshape import segments_as_rows
 
 REPORT_SEGMENTS = ("industry", "plan_tier")
 ACCOUNT_CATEGORIES = ("industry", "country", "referral_source", "plan_tier")

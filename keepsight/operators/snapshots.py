@@ -10,11 +10,11 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepsight.core.reshape import stack
+from keepsight.core.runtime import materialize
+from keepsight.core.skew import lookup_join
 from keepsight.functions.arithmetic import at_least
 from keepsight.functions.times import days, instant, whole_days
-from keepsight.operators.reshape import stack
-from keepsight.operators.skew import lookup_join
-from keepsight.runtime import materialize
 from keepsight.sources.schemas import Kind
 from keepsight.sources.tables import Tables
 

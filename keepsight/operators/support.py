@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keepsight.core.ordering import running_totals
+from keepsight.core.reshape import stack
+from keepsight.core.runtime import materialize
+from keepsight.core.skew import lookup_join
 from keepsight.functions.arithmetic import per, total
 from keepsight.functions.times import month_of
-from keepsight.operators.ordering import running_totals
-from keepsight.operators.reshape import stack
-from keepsight.operators.skew import lookup_join
-from keepsight.runtime import materialize
 
 
 def support_friction_accounts(features: DataFrame, top_percent: int = 10) -> DataFrame:

@@ -4,12 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keepsight.core import files
+from keepsight.core.runtime import in_parallel, materialize
 from keepsight.modeling.splitting import KEY, SplitPlan, in_refit, labelled, stratified_split, with_fitting_period
 from keepsight.operators.features import account_features
 from keepsight.operators.history import monthly_features
 from keepsight.plans.ingest import delivered_tables
-from keepsight.runtime import in_parallel, materialize
-from keepsight.sources import files
 from keepsight.sources.tables import Tables, read_tables, replace_table
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepsight.core.reshape import stack
+from keepsight.core.runtime import in_parallel
 from keepsight.functions.arithmetic import total
 from keepsight.operators import merging
 from keepsight.operators.profiling import missing_cells
-from keepsight.operators.reshape import stack
-from keepsight.runtime import in_parallel
 from keepsight.sources import checksums
 from keepsight.sources.deliveries import open_deliveries
 from keepsight.sources.keyed_table import KeyedTable

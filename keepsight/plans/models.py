@@ -8,17 +8,17 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepsight.core import files
+from keepsight.core.reshape import stack
+from keepsight.core.runtime import in_parallel, materialize, spread
 from keepsight.modeling.bundles import ModelBundle, bundle_path, load_bundles
 from keepsight.modeling.fitting import standard_classifiers
 from keepsight.modeling.importance import feature_importances
 from keepsight.modeling.splitting import KEY, SPLIT_NAMES, SplitPlan, labelled
 from keepsight.modeling.training import TrainingRun, train_and_evaluate
 from keepsight.operators.history import HORIZON_DAYS, features_at_fixed_cutoff
-from keepsight.operators.reshape import stack
 from keepsight.plans.feature_tables import build_feature_table, split_accounts
 from keepsight.plans.report_files import write_importance_report, write_metrics_report
-from keepsight.runtime import in_parallel, materialize, spread
-from keepsight.sources import files
 from keepsight.sources.tables import read_tables, replace_table
 
 # What training leaves in its output folder.

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepsight.core.reshape import stack
+from keepsight.core.runtime import in_parallel, materialize, together
+from keepsight.core.skew import lookup_join
 from keepsight.operators import merging, snapshots
 from keepsight.operators.features import account_features, derived_ratios, features_at
-from keepsight.operators.reshape import stack
-from keepsight.operators.skew import lookup_join
 from keepsight.plans.ingest import merge_target
-from keepsight.runtime import in_parallel, materialize, together
 from keepsight.sources.deliveries import Deliveries, open_deliveries
 from keepsight.sources.keyed_table import KeyedTable
 from keepsight.sources.schemas import FEATURE_USAGE, RAW_TABLES, TableSpec

@@ -7,11 +7,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keepsight.core import files
+from keepsight.core.runtime import local_frame
 from keepsight.evaluation.decisions import SELECTION_METRIC
 from keepsight.evaluation.documents import Document, scalars
 from keepsight.modeling.splitting import SplitPlan
-from keepsight.runtime import local_frame
-from keepsight.sources import files
 
 
 def write_metrics_report(

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from keepsight.core.reshape import columns_of_type, numbers_as_rows, stack
+from keepsight.core.runtime import in_parallel, materialize
 from keepsight.evaluation.cases import MODEL_AND_SPLIT
 from keepsight.evaluation.comparison import only_test
 from keepsight.evaluation.decisions import confusion_matrix
@@ -16,9 +18,7 @@ from keepsight.modeling.splitting import split_overview
 from keepsight.modeling.training import train_and_evaluate
 from keepsight.operators import profiling, segments
 from keepsight.operators.features import account_features
-from keepsight.operators.reshape import columns_of_type, numbers_as_rows, stack
 from keepsight.plans.feature_tables import split_accounts, staged_features
-from keepsight.runtime import in_parallel, materialize
 from keepsight.sources.tables import read_raw_tables, replace_table, table_path
 
 Sections = dict[str, DataFrame]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepsight.core.runtime import scratch_folder
 from keepsight.evaluation import bootstrap, comparison, decisions, ranking
 from keepsight.evaluation.cases import MODEL_AND_SPLIT, logged_cases
 from keepsight.evaluation.decisions import CELLS
@@ -12,7 +13,6 @@ from keepsight.evaluation.documents import model_documents
 from keepsight.operators.segments import REPORT_SEGMENTS
 from keepsight.plans.models import METRICS_REPORT
 from keepsight.plans.report_files import read_metrics_report, write_metrics_report
-from keepsight.runtime import scratch_folder
 from keepsight.sources.schemas import ACCOUNTS, SCORE_LOG
 from keepsight.sources.tables import read_table, read_typed
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
+from keepsight.core.reshape import columns_of_type
+from keepsight.core.runtime import scratch_folder
 from keepsight.operators import profiling, segments
 from keepsight.operators.features import account_features
-from keepsight.operators.reshape import columns_of_type
 from keepsight.plans import reports
 from keepsight.plans.feature_tables import staged_features
-from keepsight.runtime import scratch_folder
 from keepsight.sources.schemas import ACCOUNTS, FEATURE_USAGE
 from keepsight.sources.tables import read_raw_tables, read_table, read_tables
 

@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keepsight.core.runtime import scratch_folder
 from keepsight.operators import features, history, snapshots
 from keepsight.plans import feature_tables, refresh
 from keepsight.queries import periods
-from keepsight.runtime import scratch_folder
 from keepsight.sources.schemas import ARCHIVE
 from keepsight.sources.tables import read_tables, table_path
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keepsight.core.runtime import scratch_folder
 from keepsight.functions import coercion
 from keepsight.operators import quality
 from keepsight.plans import ingest
-from keepsight.runtime import scratch_folder
 from keepsight.sources import checksums, csv_records
 from keepsight.sources.deliveries import open_deliveries
 from keepsight.sources.schemas import ARCHIVE, SUBSCRIPTIONS, SUPPORT_TICKETS, Kind

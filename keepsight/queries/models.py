@@ -7,13 +7,13 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 
+from keepsight.core.runtime import local_frame, scratch_folder, spread
 from keepsight.modeling import contributions, fitting, importance, tuning
 from keepsight.modeling.logistic import PenalisedLogisticRegression
 from keepsight.modeling.splitting import KEY, SEED, in_refit
 from keepsight.plans import feature_tables, models, reports
 from keepsight.plans.report_files import write_importance_report
 from keepsight.queries import periods
-from keepsight.runtime import local_frame, scratch_folder, spread
 
 
 def train_and_evaluate(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -10,15 +10,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepsight.core.runtime import local_frame, scratch_folder
 from keepsight.modeling import preprocessing, splitting
 from keepsight.modeling.fitting import model_inputs
-from keepsight.modeling.preprocessing import CategoricalInput, NumericInput, Preprocessor
+from keepsight.modeling.preprocessing import NumericInput, Preprocessor
 from keepsight.modeling.splitting import KEY
 from keepsight.operators.features import account_features
 from keepsight.operators.segments import ACCOUNT_CATEGORIES
 from keepsight.plans import feature_tables
 from keepsight.queries import periods
-from keepsight.runtime import local_frame, scratch_folder
 from keepsight.sources.schemas import ACCOUNTS
 from keepsight.sources.tables import read_tables, read_typed
 
@@ -81,20 +81,22 @@ def standard_scale(spark: SparkSession, data_folder: str) -> DataFrame:
     return _replaced(rows, columns, {column.name: column.scaled() for column in fitted}, "double")
 
 
-def _fitted_categories(spark: SparkSession, data_folder: str) -> tuple[DataFrame, list[CategoricalInput]]:
-    accounts = splitting.with_fitting_period(read_typed(spark, data_folder, ACCOUNTS), periods.FITTING_END)
-    return accounts, preprocessing.fit_categorical(accounts.where("is_fitting"), ACCOUNT_CATEGORIES)
+def _accounts_by_period(spark: SparkSession, data_folder: str) -> DataFrame:
+    return splitting.with_fitting_period(read_typed(spark, data_folder, ACCOUNTS), periods.FITTING_END)
 
 
 def mode_impute(spark: SparkSession, data_folder: str) -> DataFrame:
     """The account categories with each null replaced by the fitting rows' commonest value."""
-    accounts, fitted = _fitted_categories(spark, data_folder)
-    return _replaced(accounts, ACCOUNT_CATEGORIES, {column.name: column.imputed() for column in fitted}, "string")
+    accounts = _accounts_by_period(spark, data_folder)
+    modes = preprocessing.fit_modes(accounts.where("is_fitting"), ACCOUNT_CATEGORIES)
+    imputed = {name: F.coalesce(name, F.lit(mode)) for name, mode in modes.items()}
+    return _replaced(accounts, ACCOUNT_CATEGORIES, imputed, "string")
 
 
 def one_hot_encode(spark: SparkSession, data_folder: str) -> DataFrame:
     """A 0/1 indicator per account and category level seen in the fitting rows."""
-    accounts, fitted = _fitted_categories(spark, data_folder)
+    accounts = _accounts_by_period(spark, data_folder)
+    fitted = preprocessing.fit_categorical(accounts.where("is_fitting"), ACCOUNT_CATEGORIES)
     return preprocessing.indicator_rows(accounts, KEY, fitted)
 
 

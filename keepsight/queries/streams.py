@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keepsight.core.runtime import scratch_folder
 from keepsight.modeling.bundles import bundle_path
 from keepsight.modeling.fitting import LOGISTIC_REGRESSION
 from keepsight.modeling.logistic import PenalisedLogisticRegression
 from keepsight.plans import models
-from keepsight.runtime import scratch_folder
 from keepsight.sources.schemas import ARCHIVE
 from keepsight.sources.tables import table_path
 from keepsight.streaming import activity, ingest, scores

@@ -10,11 +10,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepsight.core import files
+from keepsight.core.ordering import with_positions
+from keepsight.core.runtime import materialize
+from keepsight.core.skew import lookup_join
 from keepsight.functions.coercion import WHITE_SPACE
-from keepsight.operators.ordering import with_positions
-from keepsight.operators.skew import lookup_join
-from keepsight.runtime import materialize
-from keepsight.sources import files
 
 _ENTRY = rf"(?s)\A(?!#){WHITE_SPACE}*+([^{WHITE_SPACE}]++){WHITE_SPACE}*+(.*)"
 _CHUNK_BYTES = 4 * 1024**2

@@ -8,11 +8,11 @@ functions instead.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keepsight.core.ordering import running_totals
+from keepsight.core.runtime import materialize
+from keepsight.core.skew import lookup_join
 from keepsight.functions.arithmetic import sum_before
 from keepsight.functions.coercion import to_integer, to_real
-from keepsight.operators.ordering import running_totals
-from keepsight.operators.skew import lookup_join
-from keepsight.runtime import materialize
 
 # The spellings of a missing field, as data tools commonly write them.
 MISSING_SPELLINGS = (

@@ -11,10 +11,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepsight.core import files
+from keepsight.core.runtime import local_frame
+from keepsight.core.skew import lookup_join
 from keepsight.functions.names import named
-from keepsight.operators.skew import lookup_join
-from keepsight.runtime import local_frame
-from keepsight.sources import csv_records, files
+from keepsight.sources import csv_records
 from keepsight.sources.schemas import RAW_TABLES, TableSpec
 
 # A larger file is read in blocks by many tasks.

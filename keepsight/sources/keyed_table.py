@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keepsight.core import files
+from keepsight.core.reshape import stack
+from keepsight.core.runtime import local_frame
+from keepsight.core.skew import lookup_join
 from keepsight.functions.names import named
-from keepsight.operators.reshape import stack
-from keepsight.operators.skew import lookup_join
-from keepsight.runtime import local_frame
-from keepsight.sources import files
 
 # After this many versions on top of each other, the next one holds the whole table again.
 MAX_LAYERS = 16

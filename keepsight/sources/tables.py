@@ -6,9 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keepsight.core import files
+from keepsight.core.runtime import in_parallel
 from keepsight.functions.names import named
-from keepsight.runtime import in_parallel
-from keepsight.sources import files
 from keepsight.sources.schemas import RAW_TABLES, TableSpec
 
 _TABLE_CONTENT = re.compile(r"part-|_SUCCESS|_temporary|\.spark-staging-|\w+=")

@@ -4,9 +4,9 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from keepsight.core.runtime import materialize
+from keepsight.core.skew import lookup_join
 from keepsight.operators import adoption, features, snapshots, spells, support
-from keepsight.operators.skew import lookup_join
-from keepsight.runtime import materialize
 from keepsight.sources.schemas import ACCOUNTS, CHURN_EVENTS, FEATURE_USAGE, SUBSCRIPTIONS, SUPPORT_TICKETS
 from keepsight.sources.tables import read_table, read_tables
 from keepsight.streaming.runner import Pace, StreamJob, arrived_so_far, maintain, maintain_roll_up, table_stream

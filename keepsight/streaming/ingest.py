@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepsight.core import files
+from keepsight.core.reshape import stack
+from keepsight.core.runtime import in_parallel, local_frame, materialize
 from keepsight.functions.arithmetic import total
 from keepsight.operators.profiling import missing_cells
-from keepsight.operators.reshape import stack
-from keepsight.runtime import in_parallel, local_frame, materialize
-from keepsight.sources import files
 from keepsight.sources.deliveries import Deliveries, is_archive, relative_path
 from keepsight.sources.keyed_table import KeyedTable
 from keepsight.sources.schemas import ARCHIVE_SCHEMA, RAW_TABLES

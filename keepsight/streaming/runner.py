@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from keepsight.runtime import materialize
-from keepsight.sources import files
+from keepsight.core import files
+from keepsight.core.runtime import materialize
 from keepsight.sources.keyed_table import KeyedTable
 from keepsight.sources.schemas import TableSpec
 from keepsight.sources.tables import table_path
@@ -42,8 +42,8 @@ class StreamJob:
 
 
 def file_source(spark: SparkSession, schema: str, pace: Pace) -> DataStreamReader:
-    """A reader of arriving files with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
+    """A reader of arriving files with a declared schema. By default Spark would skip those a week old."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: str, pace: Pace) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from keepsight.core import files
 from keepsight.evaluation.cases import account_labels
 from keepsight.evaluation.monitoring import daily_score_health
 from keepsight.modeling.bundles import ModelBundle
-from keepsight.sources import files
 from keepsight.sources.schemas import ACCOUNTS, SCORE_LOG, SCORE_LOG_SCHEMA
 from keepsight.sources.tables import read_typed, table_path
 from keepsight.streaming.runner import Pace, StreamJob, arrived_so_far, maintain, parquet_stream, table_stream

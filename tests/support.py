@@ -10,9 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from keepsight.core import files
+from keepsight.core.runtime import local_frame
 from keepsight.queries.definitions import sql_for
-from keepsight.runtime import local_frame
-from keepsight.sources import files
 from keepsight.sources.schemas import RAW_TABLES
 from keepsight.sources.tables import Tables
 

@@ -2,10 +2,10 @@ from datetime import date, datetime
 
 import pytest
 
+from keepsight.core.runtime import local_frame
 from keepsight.functions.arithmetic import percent
 from keepsight.functions.coercion import coerce, coerce_booleans, coerce_timestamps, to_integer, to_real
 from keepsight.functions.names import constant
-from keepsight.runtime import local_frame
 
 
 def converted(spark, convert, values, dtype="string"):

@@ -7,8 +7,8 @@ from pathlib import Path
 
 import pytest
 
+from keepsight.core.runtime import local_frame
 from keepsight.plans import feature_tables, ingest
-from keepsight.runtime import local_frame
 from keepsight.sources.deliveries import Deliveries, open_deliveries, read_csv
 from keepsight.sources.schemas import ACCOUNTS, ARCHIVE_SCHEMA, RAW_TABLES
 from keepsight.sources.tables import read_table, table_path

@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keepsight.operators.ordering import RANGE, in_ranges, running_totals, with_positions
-from keepsight.operators.quantiles import summarize_columns
-from keepsight.operators.skew import lookup_join
-from keepsight.runtime import local_frame, materialize, scratch_folder, shared_folder
+from keepsight.core.ordering import RANGE, in_ranges, running_totals, with_positions
+from keepsight.core.quantiles import summarize_columns
+from keepsight.core.runtime import local_frame, materialize, scratch_folder, shared_folder
+from keepsight.core.skew import lookup_join
 from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")

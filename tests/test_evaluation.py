@@ -3,12 +3,12 @@ import json
 import numpy as np
 import pytest
 
+from keepsight.core.runtime import local_frame
 from keepsight.evaluation import comparison, decisions, ranking
 from keepsight.evaluation.bootstrap import bootstrap_intervals
 from keepsight.evaluation.documents import model_documents
 from keepsight.plans.report_files import write_metrics_report
 from keepsight.queries import evaluation
-from keepsight.runtime import local_frame
 from tests.support import assert_same_rows, by_key, pairwise_roc_auc, run_sql
 
 CASE_SCHEMA = "label int, score double"

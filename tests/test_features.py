@@ -4,8 +4,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from keepsight.core.runtime import local_frame
 from keepsight.operators import features, history, snapshots
-from keepsight.runtime import local_frame
 from keepsight.sources.tables import Tables
 from tests.support import assert_same_rows, by_key, tables
 

@@ -6,9 +6,9 @@ from datetime import date
 import pyarrow.compute as pc
 import pytest
 
+from keepsight.core.runtime import local_frame
 from keepsight.plans import feature_tables, ingest
 from keepsight.plans.refresh import FeatureStore
-from keepsight.runtime import local_frame
 from keepsight.sources import keyed_table
 from keepsight.sources.deliveries import Deliveries
 from keepsight.sources.keyed_table import KeyedTable

@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.classification import LinearSVC
 from pyspark.sql import functions as F
 
+from keepsight.core.runtime import local_frame, materialize
 from keepsight.evaluation.decisions import THRESHOLD_GRID
 from keepsight.modeling import contributions, importance, tuning
 from keepsight.modeling.bundles import ModelBundle, load_bundles
@@ -18,7 +19,6 @@ from keepsight.modeling.logistic import PenalisedLogisticRegression
 from keepsight.modeling.splitting import in_refit, stratified_split
 from keepsight.modeling.training import train_and_evaluate
 from keepsight.plans.report_files import write_importance_report
-from keepsight.runtime import local_frame, materialize
 from tests.support import assert_same_rows, by_key, pairwise_roc_auc
 
 

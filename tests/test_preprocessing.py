@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
+from keepsight.core.runtime import local_frame
 from keepsight.modeling.preprocessing import Preprocessor, fit_categorical, fit_design, indicator_rows
-from keepsight.runtime import local_frame
 
 SCHEMA = "flag boolean, `a.number` double, tier string, seen timestamp_ntz, fixed double, empty bigint, blank string"
 FITTING_ROWS = [

@@ -3,10 +3,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from keepsight.core.runtime import local_frame
 from keepsight.modeling.splitting import SplitPlan, labelled, stratified_folds, stratified_split, with_balanced_weights
 from keepsight.plans.feature_tables import export_training_set
 from keepsight.queries import preparation
-from keepsight.runtime import local_frame
 from tests.support import assert_same_rows, by_key, run_sql
 
 

@@ -1,5 +1,6 @@
 """Each stream ends with the batch answer, though rows come in any order and it is stopped midway."""
 
+import os
 import random
 
 import pytest
@@ -70,13 +71,14 @@ def test_a_late_row_joins_two_spells(spark, tmp_path):
     assert spells_after("2024-01-31", "2024-01-31") == [("2024-01-01", 3, 4, 8)]
 
 
-def test_a_drop_folder_is_ingested_as_files_arrive(spark, tmp_path):
+def test_a_drop_folder_is_ingested_as_files_arrive_however_old(spark, tmp_path):
     source, output = tmp_path / "drop", str(tmp_path / "output")
     source.mkdir()
     assert ingest.export_ingest(spark, str(source), output).result().count() == 0
     write_files(source, {"day 1/accounts.csv": "account_id,seats\nA,1\nB,2,extra\n", "notes.csv": "a\n1\n"})
     ingest.export_ingest(spark, str(source), output).result()
     write_files(source, {"day 2/accounts.csv": "seats,account_id\n3,C"})
+    os.utime(source / "day 2/accounts.csv", (1e9, 1e9))
     summary = by_key(ingest.export_ingest(spark, str(source), output).result(), "file_path")
 
     assert {path: row[1:] for path, row in summary.items()} == {
