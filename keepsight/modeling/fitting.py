@@ -30,6 +30,7 @@ def random_forest(tree_count: int = 300, max_depth: int = 8, seed: int = SEED) -
         impurity="gini",
         featureSubsetStrategy="sqrt",
         minInstancesPerNode=1,
+        cacheNodeIds=True,
         weightCol="weight",
         seed=seed,
     )

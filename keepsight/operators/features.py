@@ -66,43 +66,49 @@ def subscription_features(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def usage_by_feature(usage: DataFrame) -> DataFrame:
-    """Sums and value counts per account and product feature, with each row counted `copies` times.
-
-    The input may be a stream.
-    """
+def _usage_sums() -> list[Column]:
+    """Aggregates that can be added up again, with each row counted `copies` times."""
     copies = F.col("copies")
-    return usage.groupBy("account_id", "feature_name").agg(
+    return [
         F.sum(copies).alias("all_rows"),
         total(F.when(F.col("is_beta_feature"), copies)).alias("beta_rows"),
         *(total(F.when(F.isnotnull(name), copies)).alias(f"{name}_rows") for name in ("usage_id", *_USAGE_AMOUNTS)),
-        *(total(F.col(name) * copies).alias(name) for name in _USAGE_AMOUNTS),
-    )
+        *(total(F.col(name) * copies).alias(f"total_{name}") for name in _USAGE_AMOUNTS),
+    ]
 
 
-def roll_up_usage(by_feature: DataFrame) -> DataFrame:
-    """The usage features of each account in `usage_by_feature`, whose rows also give its exact breadth."""
-
-    def mean(name: str) -> Column:
-        return F.try_divide(F.sum(name), F.sum(f"{name}_rows"))
-
-    return by_feature.groupBy("account_id").agg(
-        F.sum("usage_count").alias("total_usage_count"),
-        mean("usage_count").alias("avg_usage_count"),
-        F.sum("usage_duration_secs").alias("total_usage_duration_secs"),
-        mean("usage_duration_secs").alias("avg_usage_duration_secs"),
-        F.count("feature_name").alias("unique_features_used"),
-        F.sum("error_count").alias("total_error_count"),
-        mean("error_count").alias("avg_error_count"),
-        (F.sum("beta_rows") / F.sum("all_rows")).alias("beta_feature_rate"),
-        F.sum("usage_id_rows").alias("usage_event_count"),
-        (F.sum("usage_id_rows") > 0).alias("has_usage"),
+def _usage_measures(sums: DataFrame) -> DataFrame:
+    def total_and_mean(name: str) -> tuple[str, str]:
+        return f"total_{name}", f"try_divide(total_{name}, {name}_rows) AS avg_{name}"
+
+    return sums.selectExpr(
+        "account_id",
+        *total_and_mean("usage_count"),
+        *total_and_mean("usage_duration_secs"),
+        "unique_features_used",
+        *total_and_mean("error_count"),
+        "beta_rows / all_rows AS beta_feature_rate",
+        "usage_id_rows AS usage_event_count",
+        "usage_id_rows > 0 AS has_usage",
     )
 
 
 def usage_features(usage: DataFrame) -> DataFrame:
     """Usage volume, breadth and errors per account, over the rows of `usage_at_snapshot`."""
-    return roll_up_usage(usage_by_feature(usage))
+    breadth = F.count_distinct("feature_name").alias("unique_features_used")
+    return _usage_measures(usage.groupBy("account_id").agg(*_usage_sums(), breadth))
+
+
+def usage_by_feature(usage: DataFrame) -> DataFrame:
+    """The first half of `usage_features`, which a stream can do: sums per account and product feature."""
+    return usage.groupBy("account_id", "feature_name").agg(*_usage_sums())
+
+
+def roll_up_usage(by_feature: DataFrame) -> DataFrame:
+    """The second half of `usage_features`, from the rows of `usage_by_feature`."""
+    sums = [F.sum(name).alias(name) for name in by_feature.drop("account_id", "feature_name").columns]
+    breadth = F.count("feature_name").alias("unique_features_used")
+    return _usage_measures(by_feature.groupBy("account_id").agg(*sums, breadth))
 
 
 def _submission_measures() -> list[Column]:

@@ -114,13 +114,17 @@ def account_snapshots(tables: Tables) -> DataFrame:
     )
 
 
+def open_cutoffs(accounts: DataFrame, *account_columns: str) -> DataFrame:
+    """A `cutoff` at each account's `left_at`, and at the end of time for those without."""
+    return accounts.select("account_id", *account_columns, F.coalesce("left_at", instant(datetime.max)).alias("cutoff"))
+
+
 def activity_cutoffs(tables: Tables, *account_columns: str) -> DataFrame:
     """Cutoffs that keep the same stored rows as `account_snapshots`, without its scan of every table.
 
     No stored row is later than the last day observed, so an account that stayed needs no limit.
     """
-    cutoff = F.coalesce("left_at", instant(datetime.max))
-    return lifetimes(tables).select("account_id", *account_columns, cutoff.alias("cutoff"))
+    return open_cutoffs(lifetimes(tables), *account_columns)
 
 
 def before_cutoff(time: str) -> Column:

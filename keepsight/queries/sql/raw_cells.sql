@@ -1,15 +1,20 @@
--- Every cell of the five stored tables, as text.
+-- Every cell of the five stored tables, as text. A row that isn't real keeps an empty table's columns.
 SELECT 'accounts' AS table_name, *
-FROM (SELECT COLUMNS(*)::VARCHAR FROM accounts) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+FROM (SELECT true AS is_real, COLUMNS(*)::VARCHAR FROM accounts UNION ALL BY NAME SELECT false AS is_real)
+UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (is_real))))
 UNION ALL
-SELECT 'subscriptions', *
-FROM (SELECT COLUMNS(*)::VARCHAR FROM subscriptions) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+SELECT 'subscriptions' AS table_name, *
+FROM (SELECT true AS is_real, COLUMNS(*)::VARCHAR FROM subscriptions UNION ALL BY NAME SELECT false AS is_real)
+UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (is_real))))
 UNION ALL
-SELECT 'feature_usage', *
-FROM (SELECT COLUMNS(*)::VARCHAR FROM feature_usage) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+SELECT 'feature_usage' AS table_name, *
+FROM (SELECT true AS is_real, COLUMNS(*)::VARCHAR FROM feature_usage UNION ALL BY NAME SELECT false AS is_real)
+UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (is_real))))
 UNION ALL
-SELECT 'support_tickets', *
-FROM (SELECT COLUMNS(*)::VARCHAR FROM support_tickets) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+SELECT 'support_tickets' AS table_name, *
+FROM (SELECT true AS is_real, COLUMNS(*)::VARCHAR FROM support_tickets UNION ALL BY NAME SELECT false AS is_real)
+UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (is_real))))
 UNION ALL
-SELECT 'churn_events', *
-FROM (SELECT COLUMNS(*)::VARCHAR FROM churn_events) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+SELECT 'churn_events' AS table_name, *
+FROM (SELECT true AS is_real, COLUMNS(*)::VARCHAR FROM churn_events UNION ALL BY NAME SELECT false AS is_real)
+UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (is_real))))

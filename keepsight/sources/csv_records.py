@@ -5,6 +5,8 @@ and doesn't number records. Deliveries need all three, so they are split with Sp
 functions instead.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from keepsight.core.runtime import materialize
 from keepsight.core.skew import lookup_join
 from keepsight.functions.arithmetic import sum_before
 from keepsight.functions.coercion import to_integer, to_real
+from keepsight.functions.names import quoted
 
 # The spellings of a missing field, as data tools commonly write them.
 MISSING_SPELLINGS = (
@@ -37,6 +40,8 @@ MISSING_SPELLINGS = (
     "-1.#QNAN",
 )
 
+_RECORDS_PER_RUN = 2000
+
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|"|\r(?!\n))++'
@@ -60,13 +65,28 @@ def _with_fields(records: DataFrame, is_header: Column) -> DataFrame:
     )
 
 
-def records_of_files(files: DataFrame) -> DataFrame:
-    """The records of whole files, given as `file_path`, `delivered_at` and `file_text`. Nothing is shuffled."""
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """Cut each file's `texts` into runs that start at `first_position`, and spread those over all tasks."""
+    runs = f"""transform(
+        sequence(0, size(texts), {_RECORDS_PER_RUN}),
+        start -> struct(start AS first_position, slice(texts, start + 1, {_RECORDS_PER_RUN}) AS texts)
+    )"""
+    cut = files.selectExpr("file_path", "delivered_at", "header", f"inline({runs})")
+    return cut.repartition("file_path", "first_position")
+
+
+def records_of_files(files: DataFrame, rebalance: bool = False) -> DataFrame:
+    """The records of whole files, given as `file_path`, `delivered_at` and `file_text`.
+
+    With `rebalance`, the task that reads a file only finds its records, and all tasks share the
+    costlier work on their fields. Otherwise nothing is shuffled.
+    """
     texts = F.regexp_extract_all(F.regexp_replace("file_text", _BYTE_ORDER_MARK, ""), F.lit(_RECORD), 0)
     headed = files.withColumn("texts", texts).withColumn("header", _fields(F.get("texts", 0)))
+    runs = _dealt_out(headed) if rebalance else headed.withColumn("first_position", F.lit(0))
     # The outer form keeps the optimizer from splitting every file a second time just to skip empty ones.
-    records = headed.select("*", F.posexplode_outer("texts").alias("position", "record_text"))
-    numbered = records.where("position IS NOT NULL").withColumn("position", F.col("position").cast("bigint"))
+    records = runs.select("*", F.posexplode_outer("texts").alias("offset", "record_text")).where("offset IS NOT NULL")
+    numbered = records.withColumn("position", F.expr("bigint(first_position + offset)"))
     return _with_fields(numbered, F.col("position") == 0)
 
 
@@ -121,9 +141,12 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     return _with_fields(headed, F.col("position") == F.col("header_position"))
 
 
-def unless_missing(field: Column) -> Column:
-    """The field's text, or null if it is one of the spellings of a missing value."""
-    return F.when(~field.isin(*MISSING_SPELLINGS), field)
+def null_missing(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Make the spellings of a missing value null in these text columns."""
+    spellings = ", ".join(f"'{spelling}'" for spelling in MISSING_SPELLINGS)
+    return frame.withColumns(
+        {name: F.expr(f"if({quoted(name)} IN ({spellings}), NULL, {quoted(name)})") for name in columns}
+    )
 
 
 def field_named(name: str) -> Column:
@@ -161,7 +184,8 @@ def narrowest_type(value: Column) -> Column:
 
 def _cells(records: DataFrame) -> DataFrame:
     cells = records.select("*", F.posexplode_outer("header").alias("index", "column_name"))
-    return cells.withColumns({"field_no": F.col("index") + 1, "field_text": unless_missing(F.get("fields", "index"))})
+    texts = cells.withColumns({"field_no": F.col("index") + 1, "field_text": F.get("fields", "index")})
+    return null_missing(texts, ["field_text"])
 
 
 def preview(records: DataFrame, record_count: int = 5) -> DataFrame:

@@ -37,9 +37,13 @@ class Deliveries:
 
     @classmethod
     def from_archive(cls, archive: DataFrame, file_prefix: str = "") -> "Deliveries":
-        """The deliveries in a table of `file_path`, `delivered_at` and `file_text`."""
+        """The deliveries in a table of `file_path`, `delivered_at` and `file_text`.
+
+        Spark can't see the size of a file in a table's cell, so the records are rebalanced.
+        """
         csv_files = archive.where(F.col("file_path").endswith(".csv"))
-        return cls(csv_files.select("file_path"), csv_records.records_of_files(csv_files), file_prefix)
+        records = csv_records.records_of_files(csv_files, rebalance=True)
+        return cls(csv_files.select("file_path"), records, file_prefix)
 
     @classmethod
     def from_folder(
@@ -104,7 +108,7 @@ class Deliveries:
         records = self.records.where((_last_segment() == self._file_name(spec)) & csv_records.is_well_formed())
         delivery = F.struct("delivered_at", "file_path", "position").alias("delivery")
         texts = records.select(*(csv_records.field_named(name).alias(name) for name in spec.columns), delivery)
-        return spec.typed(texts.withColumns({name: csv_records.unless_missing(F.col(name)) for name in spec.columns}))
+        return spec.typed(csv_records.null_missing(texts, spec.columns))
 
     def quarantine(self) -> DataFrame:
         """The malformed records of table files, as they were written."""
@@ -148,7 +152,7 @@ def open_deliveries(spark: SparkSession, location: str, file_prefix: str = "") -
 
 def with_inferred_types(texts: DataFrame) -> DataFrame:
     """Give each text column the narrowest type that fits all its values, with missing spellings as null."""
-    values = texts.select(*(csv_records.unless_missing(named(name)).alias(name) for name in texts.columns))
+    values = csv_records.null_missing(texts, texts.columns)
     (types,) = values.agg(*(csv_records.narrowest_type(named(name)) for name in values.columns)).collect()
     casts = zip(values.columns, types, strict=True)
     return values.withColumns({name: named(name).cast(dtype) for name, dtype in casts if dtype != "empty"})

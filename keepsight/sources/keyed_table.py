@@ -52,7 +52,7 @@ class KeyedTable:
         return self._scan(_Layer(version, "changes"))
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
-        """Store rows with non-null keys as a version, by default the next.
+        """Store rows as a version, by default the next. In a key, null is a value like any other.
 
         Does nothing if that version is already there, so a job that repeats a numbered step after
         a stop doubles nothing.
@@ -99,5 +99,6 @@ class KeyedTable:
         if len(later) > 1:
             rank = F.rank().over(Window.partitionBy(*self._keys).orderBy("_age"))
             newest = changes.withColumn("_rank", rank).where("_rank = 1")
-        untouched = lookup_join(base, changes.select(*self._keys), *self._keys, how="anti")
+        key = F.struct(*self._keys).alias("_key")
+        untouched = lookup_join(base.select("*", key), changes.select(key), "_key", how="anti")
         return stack([untouched, newest]).select(*map(named, base.columns))

@@ -1,15 +1,14 @@
-"""Streams over usage, tickets and cancellations. Tables that aren't streamed are fixed when a job starts."""
+"""Streams over usage, tickets and cancellations. Tables that aren't streamed are taken to be fixed."""
 
 from functools import partial
 
 from pyspark.sql import SparkSession
 
-from keepsight.core.runtime import materialize
 from keepsight.core.skew import lookup_join
 from keepsight.operators import adoption, features, snapshots, spells, support
 from keepsight.sources.schemas import ACCOUNTS, CHURN_EVENTS, FEATURE_USAGE, SUBSCRIPTIONS, SUPPORT_TICKETS
-from keepsight.sources.tables import read_table, read_tables
-from keepsight.streaming.runner import Pace, StreamJob, arrived_so_far, maintain, maintain_roll_up, table_stream
+from keepsight.sources.tables import read_several, read_table
+from keepsight.streaming.runner import Pace, StreamJob, arrived_so_far, frozen, maintain, maintain_roll_up, table_stream
 
 
 def usage_features(spark: SparkSession, data_folder: str, output_folder: str, pace: Pace = Pace()) -> StreamJob:
@@ -17,10 +16,14 @@ def usage_features(spark: SparkSession, data_folder: str, output_folder: str, pa
 
     A stream can't count distinct names, so its state is one row per account and product feature.
     """
-    tables = read_tables(spark, data_folder)
-    owners = materialize(snapshots.owners_at_snapshot(tables.subscriptions, snapshots.activity_cutoffs(tables)))
-    arriving = table_stream(spark, data_folder, FEATURE_USAGE, pace)
-    by_feature = features.usage_by_feature(snapshots.usage_at_snapshot(arriving, owners, history=tables.feature_usage))
+    accounts, subscriptions, churn_events = read_several(spark, data_folder, ACCOUNTS, SUBSCRIPTIONS, CHURN_EVENTS)
+    cutoffs = snapshots.open_cutoffs(snapshots.with_left_at(accounts, subscriptions, churn_events))
+    usage = snapshots.usage_at_snapshot(
+        table_stream(spark, data_folder, FEATURE_USAGE, pace),
+        frozen(snapshots.owners_at_snapshot(subscriptions, cutoffs), output_folder),
+        history=arrived_so_far(spark, data_folder, FEATURE_USAGE.name, FEATURE_USAGE.raw_schema),
+    )
+    by_feature = features.usage_by_feature(usage)
     return maintain_roll_up(
         by_feature, output_folder, "account_id", features.roll_up_usage, pace, ["account_id", "feature_name"]
     )
@@ -34,7 +37,7 @@ def daily_feature_usage(spark: SparkSession, data_folder: str, output_folder: st
 
 def support_load(spark: SparkSession, data_folder: str, output_folder: str, pace: Pace = Pace()) -> StreamJob:
     """Keep tickets per unit of usage for each known account and month, from two streams."""
-    owners = materialize(snapshots.subscription_owners(read_table(spark, data_folder, SUBSCRIPTIONS.name)))
+    owners = frozen(snapshots.subscription_owners(read_table(spark, data_folder, SUBSCRIPTIONS.name)), output_folder)
     usage = table_stream(spark, data_folder, FEATURE_USAGE, pace)
     history = arrived_so_far(spark, data_folder, FEATURE_USAGE.name, FEATURE_USAGE.raw_schema)
     owned_usage = lookup_join(usage, owners, "subscription_id", history=history)

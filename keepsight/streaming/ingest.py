@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keepsight.core import files
 from keepsight.core.reshape import stack
-from keepsight.core.runtime import in_parallel, local_frame, materialize
+from keepsight.core.runtime import in_parallel, local_frame
 from keepsight.functions.arithmetic import total
 from keepsight.operators.profiling import missing_cells
 from keepsight.sources.deliveries import Deliveries, is_archive, relative_path
@@ -62,27 +62,31 @@ class IngestedTables:
         return stack(parts).groupBy("file_path").agg(F.max("table_name").alias("table_name"), *counts)
 
 
+def _arriving_paths(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
+    """The `file_path` of each new CSV file with content, at most `files_per_batch` of them at once."""
+    reader = file_source(spark, _LISTING_SCHEMA, pace).options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+    listing = reader.format("binaryFile").load(files.require(spark, folder, "Drop folder"))
+    return listing.select(relative_path(spark, folder, F.col("_metadata.file_path")).alias("file_path"))
+
+
 def export_ingest(
     spark: SparkSession, source: str, output_folder: str, pace: Pace = Pace(), file_prefix: str = ""
 ) -> StreamJob:
-    """Follow a drop folder or a growing archive. The job's result is its summary per file.
-
-    From a folder, Spark announces only the files that have content, and at most a batch's worth at once.
-    """
+    """Follow a drop folder or a growing archive. The job's result is its summary per file."""
     ingested = IngestedTables(spark, output_folder)
+
+    def append_archived(batch: DataFrame, batch_id: int) -> None:
+        try:
+            ingested.append(Deliveries.from_archive(batch.persist(), file_prefix), batch_id)
+        finally:
+            batch.unpersist()
+
+    def append_listed(batch: DataFrame, batch_id: int) -> None:
+        paths = [row.file_path for row in batch.collect()]
+        ingested.append(Deliveries.from_folder(spark, source, file_prefix, only_paths=paths), batch_id)
+
     if is_archive(source):
-        arrivals = parquet_stream(spark, source, ARCHIVE_SCHEMA, pace)
+        query = start(parquet_stream(spark, source, ARCHIVE_SCHEMA, pace), output_folder, append_archived, pace)
     else:
-        reader = file_source(spark, _LISTING_SCHEMA, pace).options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-        listing = reader.format("binaryFile").load(files.require(spark, source, "Drop folder"))
-        arrivals = listing.select(relative_path(spark, source, F.col("_metadata.file_path")).alias("file_path"))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if is_archive(source):
-            deliveries = Deliveries.from_archive(materialize(batch), file_prefix)
-        else:
-            paths = [row.file_path for row in batch.collect()]
-            deliveries = Deliveries.from_folder(spark, source, file_prefix, only_paths=paths)
-        ingested.append(deliveries, batch_id)
-
-    return StreamJob(start(arrivals, output_folder, write_batch, pace), ingested.file_summary)
+        query = start(_arriving_paths(spark, source, pace), output_folder, append_listed, pace)
+    return StreamJob(query, ingested.file_summary)

@@ -8,10 +8,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from keepsight.core import files
-from keepsight.core.runtime import materialize
 from keepsight.sources.keyed_table import KeyedTable
 from keepsight.sources.schemas import TableSpec
 from keepsight.sources.tables import table_path
@@ -64,6 +64,13 @@ def arrived_so_far(spark: SparkSession, data_folder: str, name: str, schema: str
     return spark.read.schema(schema).parquet(table_path(data_folder, name))
 
 
+def frozen(lookup: DataFrame, output_folder: str) -> DataFrame:
+    """A lookup as it was when the stream first started, so that a restart can't change what rows mean."""
+    table = KeyedTable(lookup.sparkSession, f"{output_folder}/lookup", schema=lookup.schema)
+    table.upsert(lookup, version=0)
+    return table.read()
+
+
 def start(stream: DataFrame, output_folder: str, write_batch: BatchWriter, pace: Pace) -> StreamingQuery:
     """Hand each batch's new or changed rows to `write_batch`. A batch comes again if a stop interrupted it."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
@@ -87,13 +94,15 @@ def maintain(
     Rows of other than the `known_accounts` are left out here, where they are already aggregated.
     """
     table = KeyedTable(stream.sparkSession, f"{output_folder}/table", keys, stream.schema)
+    marked = stream.withColumn("_known", F.lit(True))
+    if known_accounts is not None:
+        # Unlike an inner join, a left one reads every row, which Spark needs to save the state.
+        marked = stream.join(known_accounts.select("account_id", F.lit(True).alias("_known")), "account_id", "left")
 
     def write_batch(changes: DataFrame, batch_id: int) -> None:
-        if known_accounts is not None:
-            changes = materialize(changes).join(known_accounts, "account_id", "semi")
-        _store(table, changes, batch_id)
+        _store(table, changes.where("_known").drop("_known"), batch_id)
 
-    return StreamJob(start(stream, output_folder, write_batch, pace), table.read)
+    return StreamJob(start(marked, output_folder, write_batch, pace), table.read)
 
 
 def maintain_roll_up(

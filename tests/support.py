@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -62,14 +63,15 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_at(path_part, after_writing=False):
-    """Stop any job just before, or just after, it writes a small file whose path holds this text."""
+def stopping_at(pattern, after_writing=False):
+    """Stop any job just before, or just after, it writes a small file whose path matches the pattern."""
     write_text = files.write_text
 
     def write_or_stop(spark, path, text):
-        if after_writing or path_part not in path:
+        stops = re.search(pattern, path)
+        if after_writing or not stops:
             write_text(spark, path, text)
-        if path_part in path:
+        if stops:
             raise Stopped(path)
 
     with patch.object(files, "write_text", write_or_stop):

@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from keepsight.core.runtime import local_frame
 from keepsight.plans import feature_tables, ingest
@@ -25,6 +26,10 @@ def drop_folder(tmp_path_factory, awkward_texts):
     return write_files(tmp_path_factory.mktemp("drop") / "with space", awkward_texts)
 
 
+def archive_of(spark, texts):
+    return local_frame(spark, [(path, datetime(2025, 1, 1), text) for path, text in texts.items()], ARCHIVE_SCHEMA)
+
+
 def assert_split_like_the_csv_module(deliveries, texts):
     found = {}
     for row in sorted(deliveries.records.collect(), key=lambda row: row.position):
@@ -57,10 +62,18 @@ def test_records_of_large_files_that_are_cut_inside_quoted_fields(spark, configu
 
 
 def test_a_stray_quote_and_a_very_long_field_spoil_nothing(spark):
+    # The stray quote is made up for the test.
     texts = {"a.csv": 'id,name\n1,5" disk\n2,"' + 'x""\n' * 100_000 + '"\n3,last'}
-    archive = local_frame(spark, [(path, datetime(2025, 1, 1), text) for path, text in texts.items()], ARCHIVE_SCHEMA)
     csv.field_size_limit(10**6)
-    assert_split_like_the_csv_module(Deliveries.from_archive(archive), texts)
+    assert_split_like_the_csv_module(Deliveries.from_archive(archive_of(spark, texts)), texts)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_one_long_archived_file_is_shared_by_several_tasks(spark):
+    texts = {"a.csv": "".join(f"{number}\n" for number in range(20_000))}
+    deliveries = Deliveries.from_archive(archive_of(spark, texts))
+    assert_split_like_the_csv_module(deliveries, texts)
+    assert deliveries.records.select(F.spark_partition_id()).distinct().count() > 2
 
 
 def test_loading_a_folder_twice_stores_every_record_once(spark, tmp_path, awkward_folder, drop_folder):

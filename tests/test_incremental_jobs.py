@@ -20,7 +20,7 @@ from tests.support import Stopped, add_file, assert_same_rows, by_key, run_sql,
 def test_later_versions_replace_a_keys_rows_also_across_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_LAYERS", 3)
     table = KeyedTable(spark, str(tmp_path), ["key"])
-    versions = [[("a", 1), ("a", 1), (None, 2)], [("b", 3), ("b", 4)], [("b", 5), ("c", 6)], [("d", 7)], [("a", 8)]]
+    versions = [[("a", 1), ("a", 1), (None, 2)], [("b", 3), ("b", 4)], [("b", 5), ("c", 6)], [(None, 7)], [("a", 8)]]
     expected = []
     for changes in versions:
         table.upsert(local_frame(spark, changes, "key string, value int"))

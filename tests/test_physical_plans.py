@@ -11,6 +11,7 @@ from keepsight.queries.catalog import all_queries
 from keepsight.sources.deliveries import open_deliveries
 from keepsight.sources.schemas import FEATURE_USAGE
 from keepsight.sources.tables import read_table, read_tables, table_path
+from tests.support import write_files
 
 
 def plan_of(frame):
@@ -46,9 +47,15 @@ def test_the_score_range_reaches_the_scan(spark, sample_folder, business):
     assert "GreaterThanOrEqual(score,0.0), LessThanOrEqual(score,1.0)" in plan
 
 
-def test_csv_files_are_typed_without_a_shuffle(spark, sample_folder):
-    rows = open_deliveries(spark, table_path(sample_folder, "export_files")).rows(FEATURE_USAGE)
-    assert not re.search("Exchange|Python", plan_of(rows))
+def test_a_folder_of_csv_files_is_typed_without_a_shuffle(spark, tmp_path):
+    folder = write_files(tmp_path, {"feature_usage.csv": "usage_id\nU\n"})
+    assert not re.search("Exchange|Python", plan_of(open_deliveries(spark, folder).rows(FEATURE_USAGE)))
+
+
+def test_an_archive_splits_only_the_files_of_the_wanted_table(spark, sample_folder):
+    plan = plan_of(open_deliveries(spark, table_path(sample_folder, "export_files")).rows(FEATURE_USAGE))
+    assert plan.count("regexp_replace(file_text") == 1
+    assert plan.index("= feature_usage.csv") > plan.index("regexp_replace(file_text")
 
 
 @pytest.mark.usefixtures("as_if_large")

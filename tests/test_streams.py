@@ -50,7 +50,7 @@ def test_stops_before_and_after_a_batch_is_stored_lose_and_double_nothing(spark,
         for table in streamed:
             add_file(data, table, SCHEMAS[table], contents[table][part::3])
 
-    with stopping_at("0000000000-changes"), pytest.raises(StreamingQueryException):
+    with stopping_at("(?<!lookup)/0000000000-changes"), pytest.raises(StreamingQueryException):
         job(spark, data, output).result()
     deliver(1)
     with stopping_at("0000000001-changes", after_writing=True), pytest.raises(StreamingQueryException):
