@@ -62,7 +62,7 @@ def _verify(spark: SparkSession, args: Arguments) -> int:
 
 def _preview(spark: SparkSession, args: Arguments) -> None:
     """Show the first records of every delivered CSV file."""
-    fields = csv_records.preview(open_deliveries(spark, args.source).records)
+    fields = csv_records.preview(open_deliveries(spark, args.source).records())
     _show(fields.orderBy("file_path", "record_no", "field_no"), args)
 
 

@@ -44,9 +44,9 @@ def load_exports(spark: SparkSession, source: str, output_folder: str, file_pref
     """
     deliveries = open_deliveries(spark, source, file_prefix)
     file_counts = deliveries.require_all_tables()
-    outputs = {spec.name: deliveries.rows(spec).drop("delivery") for spec in RAW_TABLES}
-    outputs[QUARANTINE] = deliveries.quarantine()
-    *tables, quarantine = in_parallel(
+    outputs = {QUARANTINE: deliveries.quarantine()}
+    outputs |= {spec.name: deliveries.rows(spec).drop("delivery") for spec in RAW_TABLES}
+    quarantine, *tables = in_parallel(
         spark, lambda name: replace_table(outputs[name], table_path(output_folder, name)), outputs
     )
     rejected = dict(quarantine.groupBy("table_name").count().collect())

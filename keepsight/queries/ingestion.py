@@ -19,7 +19,7 @@ def load_raw_exports(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def export_preview(spark: SparkSession, data_folder: str) -> DataFrame:
     """The first five records of every delivered CSV file, field by field."""
-    return csv_records.preview(open_deliveries(spark, table_path(data_folder, ARCHIVE)).records)
+    return csv_records.preview(open_deliveries(spark, table_path(data_folder, ARCHIVE)).records())
 
 
 def infer_export_schemas(spark: SparkSession, data_folder: str) -> DataFrame:

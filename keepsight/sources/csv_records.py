@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepsight.core.ordering import running_totals
+from keepsight.core.reshape import stack
 from keepsight.core.runtime import materialize
 from keepsight.core.skew import lookup_join
 from keepsight.functions.arithmetic import sum_before
@@ -41,6 +42,7 @@ MISSING_SPELLINGS = (
 )
 
 _RECORDS_PER_RUN = 2000
+_IDS_PER_TASK = 2**33
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -90,54 +92,56 @@ def records_of_files(files: DataFrame, rebalance: bool = False) -> DataFrame:
     return _with_fields(numbered, F.col("position") == 0)
 
 
-def _placed_lines(lines: DataFrame) -> DataFrame:
-    """Give each line a `position` in its file, and say whether it begins inside a quoted field."""
-    counted = lines.withColumn("toggles", F.expr("""(length(line) - length(replace(line, '"'))) % 2"""))
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record. A line continues one if an odd number of quotes precede it in its file."""
     in_file = Window.partitionBy("file_path").orderBy("block_start")
-    blocks = counted.groupBy("file_path", "block_start").agg(
-        sum_before(F.sum("toggles"), in_file).alias("earlier_toggles"),
-        sum_before(F.count("*"), in_file).alias("earlier_lines"),
+    in_block = Window.partitionBy("file_path", "block_start").orderBy("position")
+    blocks = lines.groupBy("file_path", "block_start").agg(sum_before(F.sum("toggles"), in_file).alias("carried"))
+    continues = (F.col("carried") + sum_before("toggles", in_block)) % 2
+    marked = materialize(lines.join(blocks, ["file_path", "block_start"]).withColumn("openings", 1 - continues))
+
+    is_whole = F.expr("openings = 1 AND toggles = 0")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))
+    joined = (
+        running_totals(marked.where(~is_whole), ["file_path"], ["position"], ["openings"])
+        .groupBy("file_path", "delivered_at", F.expr("openings_before + openings AS record"))
+        .agg(F.min("position").alias("position"), F.array_join(in_order["line"], "\n").alias("line"))
     )
-    in_block = Window.partitionBy("file_path", "block_start").orderBy("line_order")
-    return (
-        counted.withColumn("line_order", F.monotonically_increasing_id())
-        .join(blocks, ["file_path", "block_start"])
-        .select(
-            "file_path",
-            "delivered_at",
-            (F.col("earlier_lines") + F.row_number().over(in_block)).alias("position"),
-            "line",
-            "toggles",
-            ((F.col("earlier_toggles") + sum_before("toggles", in_block)) % 2 == 1).alias("continues"),
+    return stack([marked.where(is_whole), joined])
+
+
+def _as_records(lines: DataFrame) -> DataFrame:
+    text = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
+    return lines.where(~F.col("line").isin("", "\r")).withColumn("record_text", text)
+
+
+def _headers(records: DataFrame) -> DataFrame:
+    """Each file's first record, and whether any of the records given leaves a quote open."""
+    return materialize(
+        records.groupBy("file_path").agg(
+            F.min("position").alias("header_position"),
+            _fields(F.min_by("record_text", "position")).alias("header"),
+            (F.max("toggles") == 1).alias("spans_lines"),
         )
     )
 
 
 def records_of_lines(lines: DataFrame) -> DataFrame:
-    """The records of files too large for one task, read in blocks as `block_start` and `line`.
+    """The records of files too large for one task, from a scan that gives `block_start` and `line`.
 
-    A line continues a record if an odd number of quotes come before it in its file. Only such
-    lines, and those that open them, are gathered.
+    The lines are numbered once and stored, since Spark would cut other blocks if the cluster's size
+    changed. Only files in which a quoted field spans lines are then shuffled.
     """
-    placed = materialize(_placed_lines(lines))
-    is_whole = F.expr("NOT continues AND toggles = 0")
-    parts = placed.where(~is_whole).withColumn("openings", (~F.col("continues")).cast("int"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))
-    rejoined = (
-        running_totals(parts, ["file_path"], ["position"], ["openings"])
-        .groupBy("file_path", "delivered_at", F.expr("openings_before + openings AS record"))
-        .agg(F.min("position").alias("position"), F.array_join(in_order["line"], "\n").alias("line"))
-    )
-    records = (
-        placed.where(is_whole)
-        .unionByName(rejoined, allowMissingColumns=True)
-        .withColumn("record_text", F.regexp_replace("line", r"\r\z", ""))
-        .where("record_text != ''")
-    )
-    headers = records.groupBy("file_path").agg(
-        F.min("position").alias("header_position"), _fields(F.min_by("record_text", "position")).alias("header")
-    )
-    headed = lookup_join(records, materialize(headers), "file_path")
+    # A full block has a task to itself and no more lines than bytes, so positions rise through a file.
+    place_in_task = F.monotonically_increasing_id() % _IDS_PER_TASK
+    odd_quotes = F.expr("""(octet_length(line) - octet_length(replace(line, '"'))) % 2""")
+    lines = materialize(lines.withColumns({"position": F.col("block_start") + place_in_task, "toggles": odd_quotes}))
+
+    headers = _headers(_as_records(lines.where("block_start = 0 OR toggles = 1")))
+    headed = lookup_join(_as_records(lines), headers.where("NOT spans_lines"), "file_path")
+    if not headers.where("spans_lines").isEmpty():
+        records = _as_records(_rejoined(lookup_join(lines, headers.where("spans_lines"), "file_path", how="semi")))
+        headed = stack([headed, lookup_join(records, _headers(records), "file_path")])
     return _with_fields(headed, F.col("position") == F.col("header_position"))
 
 

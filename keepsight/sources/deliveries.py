@@ -5,95 +5,60 @@ may feed one table, each with its own column order.
 """
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepsight.core import files
-from keepsight.core.runtime import local_frame
+from keepsight.core.reshape import stack
+from keepsight.core.runtime import in_parallel, local_frame
 from keepsight.core.skew import lookup_join
 from keepsight.functions.names import named
 from keepsight.sources import csv_records
 from keepsight.sources.schemas import RAW_TABLES, TableSpec
 
-# A larger file is read in blocks by many tasks.
+# A larger file in a folder is read in blocks by many tasks.
 WHOLE_FILE_BYTES = 32 * 1024**2
 
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
 
 
-@dataclass(frozen=True)
-class Deliveries:
-    """The `file_path` of every CSV file, empty ones too, and the records of all of them.
+def _file_name() -> Column:
+    return F.substring_index("file_path", "/", -1)
 
-    `file_prefix` is for exports that put the same text before every table's name.
-    """
 
-    paths: DataFrame
-    records: DataFrame
-    file_prefix: str = ""
+class Deliveries(ABC):
+    """A set of delivered CSV files. `file_prefix` is any text that comes before every table's name."""
 
-    @classmethod
-    def from_archive(cls, archive: DataFrame, file_prefix: str = "") -> "Deliveries":
-        """The deliveries in a table of `file_path`, `delivered_at` and `file_text`.
+    def __init__(self, file_prefix: str):
+        self.file_prefix = file_prefix
+        self._file_names = {spec.name: f"{file_prefix}{spec.name}.csv" for spec in RAW_TABLES}
 
-        Spark can't see the size of a file in a table's cell, so the records are rebalanced.
-        """
-        csv_files = archive.where(F.col("file_path").endswith(".csv"))
-        records = csv_records.records_of_files(csv_files, rebalance=True)
-        return cls(csv_files.select("file_path"), records, file_prefix)
+    @abstractmethod
+    def paths(self) -> DataFrame:
+        """The relative `file_path` of every file, empty ones too."""
 
-    @classmethod
-    def from_folder(
-        cls,
-        spark: SparkSession,
-        folder: str,
-        file_prefix: str = "",
-        only_paths: Sequence[str] | None = None,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
-    ) -> "Deliveries":
-        """The CSV files under a folder, or those with the given relative paths.
-
-        A file counts as delivered when it was last modified. As everywhere in Spark, names that
-        begin with an underscore or a dot are passed over.
-        """
-        files.require(spark, folder, "Drop folder")
-        is_wanted = F.lit(True) if only_paths is None else F.col("file_path").isin(list(only_paths))
-        is_large = F.col("file_size") > whole_file_bytes
-        wholes = _scan_texts(spark, folder, "file_text", wholetext="true")
-        lines = _scan_texts(spark, folder, "line", lineSep="\n").where(is_wanted & is_large)
-        records = csv_records.records_of_files(wholes.where(is_wanted & ~is_large))
-        if not lines.isEmpty():
-            records = records.union(csv_records.records_of_lines(lines))
-        # A scan skips empty files, so the paths come from the listing that Spark already holds.
-        listing = local_frame(spark, zip(wholes.inputFiles()), "uri string")
-        paths = listing.select(relative_path(spark, folder, F.col("uri")).alias("file_path"))
-        return cls(paths.where(is_wanted), records, file_prefix)
-
-    def _file_name(self, spec: TableSpec) -> str:
-        return f"{self.file_prefix}{spec.name}.csv"
-
-    def _of_tables(self, frame: DataFrame) -> DataFrame:
-        choices = (F.when(_last_segment() == self._file_name(spec), spec.name) for spec in RAW_TABLES)
-        return frame.withColumn("table_name", F.coalesce(*choices)).where("table_name IS NOT NULL")
+    @abstractmethod
+    def records(self, *file_names: str) -> DataFrame:
+        """The records of the files with these names, or of all files."""
+
+    @abstractmethod
+    def only(self, wanted: DataFrame) -> "Deliveries":
+        """The deliveries whose `file_path` is in a table."""
+
+    def _with_table_name(self, frame: DataFrame) -> DataFrame:
+        choices = [F.when(_file_name() == file_name, table) for table, file_name in self._file_names.items()]
+        return frame.withColumn("table_name", F.coalesce(*choices))
 
     def table_files(self) -> DataFrame:
         """The `file_path` and `table_name` of the files that belong to a table."""
-        return self._of_tables(self.paths)
+        return self._with_table_name(self.paths()).where("table_name IS NOT NULL")
 
     def table_records(self) -> DataFrame:
         """The records of the files that belong to a table, with its `table_name`."""
-        return self._of_tables(self.records)
-
-    def only(self, wanted: DataFrame) -> "Deliveries":
-        """The deliveries whose `file_path` is among the wanted ones."""
-        return replace(
-            self,
-            paths=lookup_join(self.paths, wanted, "file_path", how="semi"),
-            records=lookup_join(self.records, wanted, "file_path", how="semi"),
-        )
+        return self._with_table_name(self.records(*self._file_names.values()))
 
     def require_all_tables(self) -> dict[str, int]:
         """The number of files of each table. Raises a FileNotFoundError that names tables without any."""
@@ -105,7 +70,7 @@ class Deliveries:
 
     def rows(self, spec: TableSpec) -> DataFrame:
         """A table's well-formed records, typed, each with a `delivery` that is greater for later records."""
-        records = self.records.where((_last_segment() == self._file_name(spec)) & csv_records.is_well_formed())
+        records = self.records(self._file_names[spec.name]).where(csv_records.is_well_formed())
         delivery = F.struct("delivered_at", "file_path", "position").alias("delivery")
         texts = records.select(*(csv_records.field_named(name).alias(name) for name in spec.columns), delivery)
         return spec.typed(csv_records.null_missing(texts, spec.columns))
@@ -116,26 +81,98 @@ class Deliveries:
         return malformed.select("table_name", "file_path", "position", "record_text")
 
 
-def _last_segment() -> Column:
-    return F.substring_index("file_path", "/", -1)
+class Archive(Deliveries):
+    """Deliveries packed into a table of `file_path`, `delivered_at` and `file_text`."""
+
+    def __init__(self, archive: DataFrame, file_prefix: str = ""):
+        super().__init__(file_prefix)
+        self._files = archive.where(F.col("file_path").endswith(".csv"))
 
+    def paths(self) -> DataFrame:
+        return self._files.select("file_path")
 
-def _scan_texts(spark: SparkSession, folder: str, text_column: str, **options: str) -> DataFrame:
-    texts = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv", **options).format("text").load(folder)
-    return texts.select(
-        relative_path(spark, folder, F.col("_metadata.file_path")).alias("file_path"),
-        F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time").alias("delivered_at"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        "_metadata.file_size",
-        F.col("value").alias(text_column),
-    )
+    def records(self, *file_names: str) -> DataFrame:
+        chosen = self._files.where(_file_name().isin(*file_names)) if file_names else self._files
+        # Spark can't see how large the file in a cell is, so its records are dealt out to all tasks.
+        return csv_records.records_of_files(chosen, rebalance=True)
 
+    def only(self, wanted: DataFrame) -> "Archive":
+        return Archive(lookup_join(self._files, wanted, "file_path", how="semi"), self.file_prefix)
 
-def relative_path(spark: SparkSession, folder: str, uri: Column) -> Column:
-    """The path below `folder` of a file's percent-encoded URI."""
+
+class DropFolder(Deliveries):
+    """The CSV files under a folder, or those at `only_paths`, each delivered when it was last modified.
+
+    As everywhere in Spark, names that begin with an underscore or a dot are passed over, and the
+    list of files is held in memory.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        file_prefix: str = "",
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        only_paths: Sequence[str] | None = None,
+    ):
+        super().__init__(file_prefix)
+        self._spark, self._folder = spark, files.require(spark, folder, "Drop folder")
+        self._whole_file_bytes, self._only_paths = whole_file_bytes, only_paths
+        self._wholes = self._scan("file_text", wholetext="true").where(F.col("file_size") <= whole_file_bytes)
+        self._lines = self._scan("line", lineSep="\n").where(F.col("file_size") > whole_file_bytes)
+        self._large_records: dict[str | None, DataFrame | None] = {}
+
+    def paths(self) -> DataFrame:
+        # A scan skips empty files, but its listing has them.
+        uris = local_frame(self._spark, zip(self._wholes.inputFiles()), "file_path string")
+        return with_relative_paths(self._wanted(uris), self._folder)
+
+    def records(self, *file_names: str) -> DataFrame:
+        wholes = self._wholes.where(F.col("file_name").isin(*file_names)) if file_names else self._wholes
+        large = in_parallel(self._spark, self._records_of_large, file_names or [None])
+        parts = [csv_records.records_of_files(wholes), *(part for part in large if part is not None)]
+        return with_relative_paths(stack(parts), self._folder)
+
+    def only(self, wanted: DataFrame) -> "DropFolder":
+        paths = [row.file_path for row in self.paths().join(wanted, "file_path", "semi").collect()]
+        return DropFolder(self._spark, self._folder, self.file_prefix, self._whole_file_bytes, paths)
+
+    def _wanted(self, frame: DataFrame) -> DataFrame:
+        if self._only_paths is None:
+            return frame
+        return frame.where(_relative_path(self._spark, self._folder).isin(list(self._only_paths)))
+
+    def _scan(self, text_column: str, **options: str) -> DataFrame:
+        """The files' text, with their URI as `file_path`. A file that a filter rules out is never opened."""
+        reader = self._spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv", **options)
+        texts = reader.format("text").load(self._folder)
+        described = texts.selectExpr(
+            "_metadata.file_path",
+            "_metadata.file_name",
+            "_metadata.file_size",
+            "_metadata.file_block_start AS block_start",
+            "convert_timezone('UTC', _metadata.file_modification_time) AS delivered_at",
+            f"value AS {text_column}",
+        )
+        return self._wanted(described)
+
+    def _records_of_large(self, file_name: str | None) -> DataFrame | None:
+        """The records of the large files with this name, if any. Finding them takes a pass, so it is done once."""
+        if file_name not in self._large_records:
+            lines = self._lines.where(F.col("file_name") == file_name) if file_name else self._lines
+            self._large_records[file_name] = None if lines.isEmpty() else csv_records.records_of_lines(lines)
+        return self._large_records[file_name]
+
+
+def _relative_path(spark: SparkSession, folder: str) -> Column:
     root = re.sub(_SCHEME_AND_HOST, "", files.qualified(spark, folder)).rstrip("/") + "/"
-    absolute = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
-    return F.substr(absolute, F.lit(len(root) + 1))
+    encoded = F.replace(F.regexp_replace("file_path", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
+    return F.substr(F.url_decode(encoded), F.lit(len(root) + 1))
+
+
+def with_relative_paths(frame: DataFrame, folder: str) -> DataFrame:
+    """Turn the percent-encoded URI in `file_path` into the path below `folder`."""
+    return frame.withColumn("file_path", _relative_path(frame.sparkSession, folder))
 
 
 def is_archive(location: str) -> bool:
@@ -146,8 +183,8 @@ def is_archive(location: str) -> bool:
 def open_deliveries(spark: SparkSession, location: str, file_prefix: str = "") -> Deliveries:
     """The deliveries in a drop folder, or in an archive if the location ends in `.parquet`."""
     if is_archive(location):
-        return Deliveries.from_archive(spark.read.parquet(files.require(spark, location, "Archive")), file_prefix)
-    return Deliveries.from_folder(spark, location, file_prefix)
+        return Archive(spark.read.parquet(files.require(spark, location, "Archive")), file_prefix)
+    return DropFolder(spark, location, file_prefix)
 
 
 def with_inferred_types(texts: DataFrame) -> DataFrame:

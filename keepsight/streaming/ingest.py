@@ -8,7 +8,7 @@ from keepsight.core.reshape import stack
 from keepsight.core.runtime import in_parallel, local_frame
 from keepsight.functions.arithmetic import total
 from keepsight.operators.profiling import missing_cells
-from keepsight.sources.deliveries import Deliveries, is_archive, relative_path
+from keepsight.sources.deliveries import Archive, Deliveries, DropFolder, is_archive, with_relative_paths
 from keepsight.sources.keyed_table import KeyedTable
 from keepsight.sources.schemas import ARCHIVE_SCHEMA, RAW_TABLES
 from keepsight.sources.tables import Tables
@@ -44,7 +44,7 @@ class IngestedTables:
     def read(self, name: str) -> DataFrame:
         """One of the five tables, the 'quarantine' or the 'files'. Empty before the first delivery."""
         if self._tables[name].version() < 0:
-            return _rows_for(name, Deliveries.from_archive(local_frame(self._spark, [], ARCHIVE_SCHEMA)))
+            return _rows_for(name, Archive(local_frame(self._spark, [], ARCHIVE_SCHEMA)))
         return self._tables[name].read()
 
     def tables(self) -> Tables:
@@ -66,7 +66,7 @@ def _arriving_paths(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
     """The `file_path` of each new CSV file with content, at most `files_per_batch` of them at once."""
     reader = file_source(spark, _LISTING_SCHEMA, pace).options(recursiveFileLookup=True, pathGlobFilter="*.csv")
     listing = reader.format("binaryFile").load(files.require(spark, folder, "Drop folder"))
-    return listing.select(relative_path(spark, folder, F.col("_metadata.file_path")).alias("file_path"))
+    return with_relative_paths(listing.select("_metadata.file_path"), folder)
 
 
 def export_ingest(
@@ -77,13 +77,12 @@ def export_ingest(
 
     def append_archived(batch: DataFrame, batch_id: int) -> None:
         try:
-            ingested.append(Deliveries.from_archive(batch.persist(), file_prefix), batch_id)
+            ingested.append(Archive(batch.persist(), file_prefix), batch_id)
         finally:
             batch.unpersist()
 
     def append_listed(batch: DataFrame, batch_id: int) -> None:
-        paths = [row.file_path for row in batch.collect()]
-        ingested.append(Deliveries.from_folder(spark, source, file_prefix, only_paths=paths), batch_id)
+        ingested.append(DropFolder(spark, source, file_prefix).only(batch), batch_id)
 
     if is_archive(source):
         query = start(parquet_stream(spark, source, ARCHIVE_SCHEMA, pace), output_folder, append_archived, pace)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keepsight.core.runtime import local_frame
 from keepsight.plans import feature_tables, ingest
-from keepsight.sources.deliveries import Deliveries, open_deliveries, read_csv
+from keepsight.sources.deliveries import Archive, DropFolder, open_deliveries, read_csv
 from keepsight.sources.schemas import ACCOUNTS, ARCHIVE_SCHEMA, RAW_TABLES
 from keepsight.sources.tables import read_table, table_path
 from tests.support import assert_same_rows, by_key, run_sql, stored_rows, write_files
@@ -32,7 +32,7 @@ def archive_of(spark, texts):
 
 def assert_split_like_the_csv_module(deliveries, texts):
     found = {}
-    for row in sorted(deliveries.records.collect(), key=lambda row: row.position):
+    for row in sorted(deliveries.records().collect(), key=lambda row: row.position):
         found.setdefault(row.file_path, []).append(row.fields)
         assert row.header == found[row.file_path][0]
         assert row.is_header == (len(found[row.file_path]) == 1)
@@ -42,7 +42,7 @@ def assert_split_like_the_csv_module(deliveries, texts):
         if path.endswith(".csv")
     }
     assert found == {path: records for path, records in expected.items() if records}
-    assert set(by_key(deliveries.paths, "file_path")) == set(expected)
+    assert set(by_key(deliveries.paths(), "file_path")) == set(expected)
 
 
 def test_records_of_an_archive(spark, awkward_folder, awkward_texts):
@@ -56,8 +56,10 @@ def test_records_of_a_folder(spark, drop_folder, awkward_texts):
 def test_records_of_large_files_that_are_cut_inside_quoted_fields(spark, configure, tmp_path, awkward_texts):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
     long_notes = "id,note\r\n" + "".join(f'{n},"' + f'line, ""{n}""\r\n\n' * (n * 9) + '"\r\n' for n in range(12))
-    texts = {path: text for path, text in awkward_texts.items() if "accounts" in path} | {"notes.csv": long_notes}
-    deliveries = Deliveries.from_folder(spark, write_files(tmp_path, texts), whole_file_bytes=500)
+    texts = {path: text for path, text in awkward_texts.items() if "accounts" in path}
+    texts["notes.csv"] = long_notes
+    texts["plain.csv"] = "\nid,note\n" + "".join(f'{n},"a, ""b"""\r\n' + "\n" * (n % 3) for n in range(300))
+    deliveries = DropFolder(spark, write_files(tmp_path, texts), whole_file_bytes=500)
     assert_split_like_the_csv_module(deliveries, texts)
 
 
@@ -65,15 +67,24 @@ def test_a_stray_quote_and_a_very_long_field_spoil_nothing(spark):
     # The stray quote is made up for the test.
     texts = {"a.csv": 'id,name\n1,5" disk\n2,"' + 'x""\n' * 100_000 + '"\n3,last'}
     csv.field_size_limit(10**6)
-    assert_split_like_the_csv_module(Deliveries.from_archive(archive_of(spark, texts)), texts)
+    assert_split_like_the_csv_module(Archive(archive_of(spark, texts)), texts)
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_one_long_archived_file_is_shared_by_several_tasks(spark):
     texts = {"a.csv": "".join(f"{number}\n" for number in range(20_000))}
-    deliveries = Deliveries.from_archive(archive_of(spark, texts))
+    deliveries = Archive(archive_of(spark, texts))
     assert_split_like_the_csv_module(deliveries, texts)
-    assert deliveries.records.select(F.spark_partition_id()).distinct().count() > 2
+    assert deliveries.records().select(F.spark_partition_id()).distinct().count() > 2
+
+
+def test_deliveries_are_narrowed_to_the_wanted_paths(spark, tmp_path):
+    wanted = {"b 1.csv": "y\n2\n", "large/b.csv": "y\n2\n3\n4\n"}
+    texts = wanted | {"a.csv": "x\n1\n", "large/a.csv": "x\n1\n2\n3\n"}
+    paths = local_frame(spark, zip([*wanted, "gone.csv"]), "file_path string")
+    folder = DropFolder(spark, write_files(tmp_path, texts), whole_file_bytes=5)
+    for deliveries in (Archive(archive_of(spark, texts)), folder):
+        assert_split_like_the_csv_module(deliveries.only(paths), wanted)
 
 
 def test_loading_a_folder_twice_stores_every_record_once(spark, tmp_path, awkward_folder, drop_folder):

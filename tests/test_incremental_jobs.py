@@ -10,7 +10,7 @@ from keepsight.core.runtime import local_frame
 from keepsight.plans import feature_tables, ingest
 from keepsight.plans.refresh import FeatureStore
 from keepsight.sources import keyed_table
-from keepsight.sources.deliveries import Deliveries
+from keepsight.sources.deliveries import Archive, DropFolder
 from keepsight.sources.keyed_table import KeyedTable
 from keepsight.sources.schemas import RAW_TABLES, SUBSCRIPTIONS
 from keepsight.sources.tables import read_table, read_tables
@@ -63,12 +63,12 @@ def test_a_stopped_refresh_and_files_out_of_order_end_in_a_full_rebuild(spark, t
     store = FeatureStore(spark, str(tmp_path))
     store.initialize(read_tables(spark, awkward_folder))
     with stopping_at("inputs/support_tickets/"), pytest.raises(Stopped):
-        store.refresh(Deliveries.from_archive(archive.where("day(delivered_at) > 1")))
+        store.refresh(Archive(archive.where("day(delivered_at) > 1")))
     assert_same_rows(store.features().drop("is_new"), run_sql("account_features", awkward_folder))
 
     for _ in range(2):
         restarted = FeatureStore(spark, str(tmp_path))
-        restarted.refresh(Deliveries.from_archive(archive))
+        restarted.refresh(Archive(archive))
         assert_same_rows(restarted.features(), run_sql("refresh_account_features", awkward_folder))
 
 
@@ -83,7 +83,7 @@ def test_a_refresh_rewrites_only_the_accounts_that_gain_or_lose_a_row(spark, tmp
         )
     )
     moved = {"feature_usage.csv": "usage_id,subscription_id,usage_date\nU,B,2024-02-01\n"}
-    store.refresh(Deliveries.from_folder(spark, write_files(tmp_path / "drop", moved)))
+    store.refresh(DropFolder(spark, write_files(tmp_path / "drop", moved)))
     refreshed = by_key(store.features(), "account_id")
     assert {key: row.usage_event_count for key, row in refreshed.items()} == {"A": 0, "B": 1, "C": 0}
     rewritten = spark.read.parquet(str(tmp_path / "store/account_features/0000000001-changes"))

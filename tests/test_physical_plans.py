@@ -8,7 +8,7 @@ import pytest
 from keepsight.evaluation.cases import logged_cases
 from keepsight.operators import features, history
 from keepsight.queries.catalog import all_queries
-from keepsight.sources.deliveries import open_deliveries
+from keepsight.sources.deliveries import DropFolder, open_deliveries
 from keepsight.sources.schemas import FEATURE_USAGE
 from keepsight.sources.tables import read_table, read_tables, table_path
 from tests.support import write_files
@@ -47,9 +47,11 @@ def test_the_score_range_reaches_the_scan(spark, sample_folder, business):
     assert "GreaterThanOrEqual(score,0.0), LessThanOrEqual(score,1.0)" in plan
 
 
-def test_a_folder_of_csv_files_is_typed_without_a_shuffle(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [0, 1_000])
+def test_small_and_large_csv_files_are_typed_without_a_shuffle(spark, tmp_path, whole_file_bytes):
     folder = write_files(tmp_path, {"feature_usage.csv": "usage_id\nU\n"})
-    assert not re.search("Exchange|Python", plan_of(open_deliveries(spark, folder).rows(FEATURE_USAGE)))
+    rows = DropFolder(spark, folder, whole_file_bytes=whole_file_bytes).rows(FEATURE_USAGE)
+    assert not re.search("partitioning|Python", plan_of(rows))
 
 
 def test_an_archive_splits_only_the_files_of_the_wanted_table(spark, sample_folder):
