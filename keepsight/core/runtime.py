@@ -26,6 +26,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_ACTIONS = 8
 
 _HEAVY_TASK_BYTES = 8 * 1024**2
+_MAX_HEAVY_TASKS_PER_CORE = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -87,10 +88,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Deal a stored table over all cores, in small tasks, before work that costs much more than reading it."""
+def heavy_task_count(frame: DataFrame) -> int:
+    """Enough small tasks to keep all cores busy with work that costs much more than reading `frame`."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(min(max(cores, source_bytes(frame) // _HEAVY_TASK_BYTES), 16 * cores), key)
+    return max(cores, min(source_bytes(frame) // _HEAVY_TASK_BYTES, _MAX_HEAVY_TASKS_PER_CORE * cores))
+
+
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Deal a stored table over `heavy_task_count` tasks by a key without hot values."""
+    return frame.repartition(heavy_task_count(frame), key)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:

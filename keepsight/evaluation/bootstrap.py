@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keepsight.core.runtime import materialize
+from keepsight.core.runtime import heavy_task_count, materialize
 from keepsight.core.skew import lookup_join
 from keepsight.evaluation.comparison import held_out, only_test, tuned_thresholds
 from keepsight.functions.arithmetic import sum_before
@@ -21,7 +21,7 @@ from keepsight.functions.arithmetic import sum_before
 # What a block of neighbouring scores passes on. `lead` is its rightly less its wrongly ordered pairs.
 _BLOCK_SUMS = ("positives", "negatives", "lead", "tp", "fp")
 _BLOCK_SCHEMA = "model_name string, resample int, " + ", ".join(f"{n} double" for n in ("top_score", *_BLOCK_SUMS))
-_RESAMPLES_AT_ONCE = 32
+_RESAMPLES_AT_ONCE = 8
 _DRAW_BITS = 16
 
 
@@ -42,32 +42,37 @@ def _multiplicities(lots: np.ndarray, resamples: np.ndarray, poisson: np.ndarray
     return taken
 
 
+def _swept_area(positives: np.ndarray, negatives: np.ndarray) -> np.ndarray:
+    """Twice the signed area between the origin and each leg of a curve of running counts."""
+    return positives[:, :-1] * negatives[:, 1:] - positives[:, 1:] * negatives[:, :-1]
+
+
 def _blocks(cases: pd.DataFrame, resample_count: int, poisson: np.ndarray) -> pd.DataFrame:
     """Reduce one model's cases, sorted by falling score.
 
     The first and the last score may go on in a neighbouring batch, so each is a block of its own.
+    A block's `lead` is twice the area between its stretch of the ROC curve and the chord across it.
     """
     scores, labels = cases["score"].to_numpy(), cases["label"].to_numpy(np.int8)
     lots = cases["lot"].to_numpy().view(np.uint64)
-    step_starts = np.flatnonzero(np.diff(scores, prepend=np.inf))
-    block_starts = np.unique(np.minimum([0, 1, len(scores)], len(step_starts) - 1))
-    is_flagged = cases["is_flagged"].to_numpy()[step_starts]
+    step_edges = np.flatnonzero(np.diff(scores, prepend=np.inf, append=-np.inf))
+    corners = np.unique([0, 1, len(step_edges) - 2, len(step_edges) - 1])
+    block_edges = step_edges[corners]
+    flagged_edges = block_edges.clip(max=cases["is_flagged"].sum())
 
     resamples = np.arange(resample_count + 1)
     sums = []
     for some in np.array_split(resamples, math.ceil(len(resamples) / _RESAMPLES_AT_ONCE)):
         taken = _multiplicities(lots, some, poisson)
-        positives = np.add.reduceat(taken * labels, step_starts, axis=1, dtype=float)
-        negatives = np.add.reduceat(taken, step_starts, axis=1, dtype=float) - positives
-        lead = np.zeros_like(positives)
-        inner_positives, inner_negatives = positives[:, 1:-1], negatives[:, 1:-1]
-        lead[:, 1:-1] = inner_negatives * inner_positives.cumsum(1) - inner_positives * inner_negatives.cumsum(1)
-        by_step = (positives, negatives, lead, positives * is_flagged, negatives * is_flagged)
-        sums.append(np.column_stack([np.add.reduceat(amount, block_starts, axis=1).ravel() for amount in by_step]))
-    return pd.DataFrame(np.vstack(sums), columns=_BLOCK_SUMS).assign(
+        running = np.pad([taken * labels, taken * (1 - labels)], [(0, 0), (0, 0), (1, 0)]).cumsum(axis=2)
+        curve_area = np.add.reduceat(_swept_area(*running.take(step_edges, axis=2)), corners[:-1], axis=1)
+        lead = curve_area - _swept_area(*running[:, :, block_edges])
+        counts, flagged = np.diff(running[:, :, block_edges]), np.diff(running[:, :, flagged_edges])
+        sums.append(np.reshape([*counts, lead, *flagged], (len(_BLOCK_SUMS), -1)))
+    return pd.DataFrame(np.hstack(sums).T, columns=_BLOCK_SUMS, dtype=float).assign(
         model_name=cases["model_name"].iloc[0],
-        resample=np.repeat(resamples, len(block_starts)),
-        top_score=np.tile(scores[step_starts[block_starts]], len(resamples)),
+        resample=np.repeat(resamples, len(block_edges) - 1),
+        top_score=np.tile(scores[block_edges[:-1]], len(resamples)),
     )
 
 
@@ -81,7 +86,8 @@ def resampled_metrics(cases: DataFrame, resample_count: int) -> DataFrame:
                 yield _blocks(model_cases, resample_count, poisson)
 
     order = ["model_name", F.desc("score"), "lot"]
-    ranked = cases.select("model_name", "score", "label", "lot", "is_flagged").orderBy(*order)
+    narrow = cases.select("model_name", "score", "label", "lot", "is_flagged")
+    ranked = narrow.repartitionByRange(heavy_task_count(cases), *order).sortWithinPartitions(*order)
     blocks = (
         ranked.mapInPandas(reduce_batches, _BLOCK_SCHEMA)
         .groupBy("model_name", "resample", "top_score")

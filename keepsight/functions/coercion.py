@@ -37,8 +37,10 @@ def to_time(value: Column, dtype: str = "string") -> Column:
     """`YYYY-MM-DD`, with or without `HH:MM:SS`, as a timestamp without a zone; otherwise null."""
     if dtype in ("date", "timestamp", "timestamp_ntz"):
         return value.cast("timestamp_ntz")
-    # Text of another form is made null before the cast, which would spend an exception on it.
-    return F.get(F.regexp_extract_all(value, F.lit(_padded(_TIME_FORM)), 1), 0).try_cast("timestamp_ntz")
+    # Most values need only the cheap first test. Bad ones become null before the cast spends an exception on them.
+    unpadded = F.get(F.regexp_extract_all(value, F.lit(_padded(_TIME_FORM)), 1), 0)
+    valid = F.when(value.rlike(rf"\A{_TIME_FORM}\z"), value.cast("string")).otherwise(unpadded)
+    return valid.try_cast("timestamp_ntz")
 
 
 def to_flag(value: Column, dtype: str = "string") -> Column:

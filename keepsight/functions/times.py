@@ -26,8 +26,7 @@ def month_of(time: str) -> Column:
     return F.trunc(F.col(time).cast("date"), "month")
 
 
-def months_from(first: Column, last: Column) -> Column:
-    """The month starts from `first` through `last`, and null if `first` is the later one."""
-    month_count = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
-    steps = F.when(first <= last, F.sequence(F.lit(0), month_count))
-    return F.transform(steps, lambda step: F.add_months(first, step))
+def month_steps(first: Column, last: Column) -> Column:
+    """0, 1, ... for each month from `first` through `last`, and null if `first` is the later one."""
+    last_step = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
+    return F.when(first <= last, F.sequence(F.lit(0), last_step))

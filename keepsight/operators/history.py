@@ -9,7 +9,7 @@ from keepsight.core.reshape import stack
 from keepsight.core.runtime import materialize
 from keepsight.core.skew import lookup_join
 from keepsight.functions.arithmetic import or_zero
-from keepsight.functions.times import days, instant, month_of, months_from
+from keepsight.functions.times import days, instant, month_of, month_steps
 from keepsight.operators import snapshots
 from keepsight.operators.features import features_at
 from keepsight.sources.tables import Tables
@@ -91,47 +91,48 @@ def _ticket_increments(tickets: DataFrame, first: Column) -> DataFrame:
     return stack([submissions, ratings])
 
 
+def _totals_by_month(increments: DataFrame, last: Column) -> DataFrame:
+    """Each account's totals at every cutoff where they change, which then hold through `last_valid`."""
+    monthly = increments.where(F.col("cutoff_date") <= last).groupBy("account_id", "cutoff_date")
+    in_order = Window.partitionBy("account_id").orderBy("cutoff_date")
+
+    def so_far(name: str) -> Column:
+        return F.sum(F.sum(name)).over(in_order)
+
+    return monthly.agg(
+        F.coalesce(F.add_months(F.lead("cutoff_date").over(in_order), -1), last).alias("last_valid"),
+        or_zero(so_far("subscription_count")).alias("subscription_count"),
+        so_far("total_arr").alias("total_arr"),
+        *(or_zero(so_far(name)).alias(name) for name in (*_USAGE_SUMS, "unique_features_used", "ticket_count")),
+        (so_far("rating_sum") / so_far("rating_count")).alias("avg_satisfaction_score"),
+    )
+
+
 def monthly_features(tables: Tables, first_cutoff: date, last_cutoff: date) -> DataFrame:
     """The main features of every customer on the first of each month, as they were known then.
 
-    Rather than once per cutoff, the tables are read once. Every row becomes an increment at the
-    first cutoff that sees it, and running sums over an account's months do the rest.
+    Rather than once per cutoff, usage is read once. Every row becomes an increment at the first
+    cutoff that sees it, and running sums over an account's months do the rest.
     """
     if first_cutoff.day != 1 or last_cutoff.day != 1 or first_cutoff > last_cutoff:
         raise ValueError("The cutoffs must be first days of months, the earlier one first.")
     first, last = F.lit(first_cutoff), F.lit(last_cutoff)
+    started = tables.subscriptions.withColumn("started_by", _first_cutoff_after("start_date", first))
+    started = started.where("started_by IS NOT NULL")
+    increments = [
+        tables.accounts.select("account_id", _first_cutoff_after("signup_date", first).alias("cutoff_date")),
+        _subscription_increments(started),
+        _usage_increments(tables.feature_usage, started, first),
+        _ticket_increments(tables.support_tickets, first),
+    ]
+    totals = _totals_by_month(stack(increments), last)
     moment = F.col("cutoff_date").cast("timestamp_ntz")
-    customer_months = (
-        snapshots.lifetimes(tables)
-        .withColumn("cutoff_date", F.explode(months_from(_first_cutoff_after("signup_date", first), last)))
+    features = totals.drop("account_id", "cutoff_date", "last_valid").columns
+    lifetimes = snapshots.lifetimes(tables).select("account_id", "signup_date", "churn_flag", "left_at")
+    return (
+        totals.join(lifetimes, "account_id")
+        .withColumn("step", F.explode(month_steps(F.col("cutoff_date"), F.col("last_valid"))))
+        .withColumn("cutoff_date", F.add_months("cutoff_date", F.col("step")))
         .where(_is_customer_at(moment))
-        .select("account_id", "cutoff_date", snapshots.age_before(moment).alias("account_age_days"))
+        .select("account_id", "cutoff_date", snapshots.age_before(moment).alias("account_age_days"), *features)
     )
-    started = tables.subscriptions.withColumn("started_by", _first_cutoff_after("start_date", first))
-    started = started.where(F.col("started_by") <= last)
-    increments = stack(
-        [
-            customer_months,
-            _subscription_increments(started),
-            _usage_increments(tables.feature_usage, started, first),
-            _ticket_increments(tables.support_tickets, first),
-        ]
-    )
-    monthly = (
-        increments.where(F.col("cutoff_date") <= last)
-        .groupBy("account_id", "cutoff_date")
-        .agg(*(F.sum(name).alias(name) for name in increments.columns[2:]))
-    )
-
-    def so_far(name: str) -> Column:
-        return F.sum(name).over(Window.partitionBy("account_id").orderBy("cutoff_date"))
-
-    return monthly.select(
-        "account_id",
-        "cutoff_date",
-        "account_age_days",
-        or_zero(so_far("subscription_count")).alias("subscription_count"),
-        so_far("total_arr").alias("total_arr"),
-        *(or_zero(so_far(name)).alias(name) for name in (*_USAGE_SUMS, "unique_features_used", "ticket_count")),
-        (so_far("rating_sum") / so_far("rating_count")).alias("avg_satisfaction_score"),
-    ).where("account_age_days IS NOT NULL")

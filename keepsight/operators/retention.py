@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keepsight.core.reshape import stack
 from keepsight.functions.arithmetic import total
-from keepsight.functions.times import month_of, months_from
+from keepsight.functions.times import month_of, month_steps
 
 UNKNOWN_REASON = "unknown"
 MOVEMENTS = ("new_cents", "expansion_cents", "contraction_cents", "lost_cents")
@@ -23,10 +23,9 @@ def signup_cohort_retention(lifetimes: DataFrame, last_month: date) -> DataFrame
         .groupBy(month_of("signup_date").alias("cohort_month"), month_of("left_at").alias("left_in"))
         .count()
     )
-    report_months = F.posexplode(months_from(F.col("cohort_month"), F.lit(last_month)))
-    remains = F.isnull("left_in") | (F.col("left_in") > F.col("month"))
+    remains = F.isnull("left_in") | (F.col("left_in") > F.add_months("cohort_month", F.col("month_offset")))
     return (
-        fates.select("*", report_months.alias("month_offset", "month"))
+        fates.withColumn("month_offset", F.explode(month_steps(F.col("cohort_month"), F.lit(last_month))))
         .groupBy("cohort_month", "month_offset")
         .agg(
             F.sum("count").alias("cohort_accounts"),
@@ -73,11 +72,12 @@ def monthly_revenue_movement(
     moves = balances.groupBy("month", movement.alias("movement")).agg(F.sum(change).alias("change"))
 
     calendar_start = subscriptions.sparkSession.range(1).select(first.alias("month"))
-    this_and_later = F.explode(months_from(F.greatest("month", first), last))
     is_current = F.col("month") == F.col("month_start")
     return (
         stack([moves, calendar_start])
-        .withColumn("month_start", this_and_later)
+        .withColumn("step", F.explode(month_steps(F.col("month"), last)))
+        .withColumn("month_start", F.add_months("month", F.col("step")))
+        .where(F.col("month_start") >= first)
         .groupBy("month_start")
         .agg(
             total(F.when(~is_current, change)).alias("opening_cents"),
