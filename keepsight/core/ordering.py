@@ -42,7 +42,9 @@ def running_totals(
 
     in_cell = Window.partitionBy("_cell").orderBy(*order)
     running = {f"{name}_before": F.col(f"{name}_before") + sum_before(name, in_cell) for name in amounts}
-    return ranged.select("*", cell).join(carried, "_cell").withColumns(running).drop("_cell", RANGE)
+    # The window needs this shuffle anyway, and the hint keeps a low estimate from broadcasting the rows.
+    joined = ranged.select("*", cell).join(carried.hint("shuffle_hash"), "_cell")
+    return joined.withColumns(running).drop("_cell", RANGE)
 
 
 def with_positions(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -196,6 +196,9 @@ def with_inferred_types(texts: DataFrame) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Any CSV file with a header, or a folder of files with the same one, with inferred types."""
+    """Any CSV file with a header, or a folder of files with the same one, with inferred types.
+
+    This is for side tables: each file is read by one task. The five tables go through `Deliveries`.
+    """
     reader = spark.read.options(header=True, multiLine=True, escape='"', enforceSchema=False)
     return with_inferred_types(reader.csv(files.require(spark, path, "CSV file")))

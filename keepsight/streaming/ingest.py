@@ -35,11 +35,8 @@ class IngestedTables:
 
     def append(self, deliveries: Deliveries, batch_id: int) -> None:
         """Add a batch to those of the tables that don't have it yet."""
-
-        def add(name: str) -> None:
-            self._tables[name].upsert(_rows_for(name, deliveries), batch_id)
-
-        in_parallel(self._spark, add, self._tables)
+        rows = {name: _rows_for(name, deliveries) for name in self._tables}
+        in_parallel(self._spark, lambda name: self._tables[name].upsert(rows[name], batch_id), rows)
 
     def read(self, name: str) -> DataFrame:
         """One of the five tables, the 'quarantine' or the 'files'. Empty before the first delivery."""

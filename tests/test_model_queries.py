@@ -9,9 +9,8 @@ import pytest
 
 from keepsight.evaluation.decisions import THRESHOLD_GRID
 from keepsight.modeling.fitting import LOGISTIC_REGRESSION, RANDOM_FOREST
-from keepsight.modeling.logistic import PenalisedLogisticRegression
 from keepsight.plans import models as jobs
-from keepsight.queries import models, periods
+from keepsight.queries import models
 from tests.support import by_key, pairwise_roc_auc, run_sql
 
 
@@ -111,10 +110,11 @@ def test_training_leaves_reports_and_bundles_that_score_all_accounts(spark, tmp_
 
 
 def test_a_backtest_validates_on_the_middle_cutoff(spark, sample_folder):
-    classifiers = {LOGISTIC_REGRESSION: PenalisedLogisticRegression()}
-    run = jobs.backtest(spark, sample_folder, periods.BACKTEST_CUTOFFS, classifiers=classifiers)
-    validation = by_key(run.metrics, "split_name")["validation"]
+    metrics = by_key(models.out_of_time_backtest(spark, sample_folder), "model_name", "split_name")
     labels = run_sql("features_at_fixed_cutoff", sample_folder)["label"].to_pylist()
-    assert (validation.row_count, validation.positive_count) == (len(labels), sum(labels))
+    for name in (LOGISTIC_REGRESSION, RANDOM_FOREST):
+        validation, test = metrics[name, "validation"], metrics[name, "test"]
+        assert (validation.row_count, validation.positive_count) == (len(labels), sum(labels))
+        assert test.threshold == validation.threshold and test.roc_auc > 0.5
     with pytest.raises(ValueError, match="at least the horizon"):
         jobs.backtest(spark, sample_folder, [date(2024, month, 1) for month in (1, 2, 3)])
