@@ -4,6 +4,7 @@ import pytest
 
 from keepsight.session import build_session
 from tests.awkward_data import write_awkward_folder
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -51,12 +52,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones, in a time zone with daylight saving."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "5",
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-        }
-    )
+    configure(AS_IF_LARGE)

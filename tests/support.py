@@ -2,6 +2,7 @@
 
 import math
 import re
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -13,10 +14,19 @@ import pyarrow.parquet as pq
 
 from keepsight.core import files
 from keepsight.core.runtime import local_frame
+from keepsight.queries.catalog import all_queries
 from keepsight.queries.definitions import sql_for
 from keepsight.sources.schemas import RAW_TABLES
 from keepsight.sources.tables import Tables
 
+# Settings that make small tables take the paths of large ones, in a time zone with daylight saving.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+}
+
 _ARROW_TYPES = {"string": "string", "bigint": "int64", "double": "float64", "timestamp_ntz": "timestamp[us]"}
 
 
@@ -78,6 +88,20 @@ def stopping_at(pattern, after_writing=False):
         yield
 
 
+@contextmanager
+def running_queries(spark, folder, names):
+    """Futures of the queries' results by name. On small data a query mostly waits, so several run at once."""
+
+    def run(name):
+        return all_queries()[name](spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {name: pool.submit(run, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(name, folder):
     """The result of a plain SQL definition over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -1,68 +1,75 @@
 """Queries that each fit the same model from scratch must tell the same story, also on awkward data."""
 
-from collections import defaultdict
-
 import pytest
 
 from keepsight.modeling.fitting import LOGISTIC_REGRESSION, RANDOM_FOREST
-from keepsight.queries import models, streams
-from tests.support import assert_same_rows, by_key, pairwise_roc_auc
-
+from tests.support import pairwise_roc_auc, running_queries
 
-@pytest.fixture(scope="module")
-def metrics(spark, awkward_folder):
-    return by_key(models.train_and_evaluate(spark, awkward_folder), "model_name", "split_name")
+NAMES = (
+    "forest_parameter_search",
+    "train_and_evaluate",
+    "score_accounts",
+    "churn_driver_report",
+    "random_forest",
+    "stream_account_scoring",
+    "forest_score_contributions",
+    "permutation_importance",
+    "feature_importance",
+)
 
 
 @pytest.fixture(scope="module")
-def train_fit_scores(spark, awkward_folder):
-    return by_key(models.random_forest(spark, awkward_folder), "account_id")
+def result(spark, awkward_folder):
+    with running_queries(spark, awkward_folder, NAMES) as results:
+        yield lambda name: results[name].result().to_pandas()
 
 
-@pytest.fixture(scope="module")
-def bundle_scores(spark, awkward_folder):
-    return models.score_accounts(spark, awkward_folder)
+def reported_roc_auc(result, model, split):
+    return result("train_and_evaluate").set_index(["model_name", "split_name"]).roc_auc[model, split]
+
 
+def bundle_scores(result, model):
+    return result("score_accounts").set_index(["model_name", "account_id"]).loc[model]
 
-def test_reported_metrics_are_those_of_the_scores(metrics, train_fit_scores, bundle_scores):
-    def roc_auc(scores, split):
-        rows = [row for row in scores if train_fit_scores[row.account_id].split_name == split]
-        return pytest.approx(pairwise_roc_auc([row.label for row in rows], [row.score for row in rows]))
 
-    assert metrics[RANDOM_FOREST, "validation"].roc_auc == roc_auc(train_fit_scores.values(), "validation")
-    for name in (LOGISTIC_REGRESSION, RANDOM_FOREST):
-        assert metrics[name, "test"].roc_auc == roc_auc(bundle_scores.where(f"model_name = '{name}'").collect(), "test")
+def test_reported_metrics_are_those_of_the_scores(result):
+    splits = result("random_forest").groupby("split_name")
+    validation = splits.get_group("validation")
+    expected = pairwise_roc_auc(validation.label, validation.score)
+    assert reported_roc_auc(result, RANDOM_FOREST, "validation") == pytest.approx(expected)
+    for model in (LOGISTIC_REGRESSION, RANDOM_FOREST):
+        test = bundle_scores(result, model).loc[splits.get_group("test").account_id]
+        assert reported_roc_auc(result, model, "test") == pytest.approx(pairwise_roc_auc(test.label, test.score))
 
 
-def test_streamed_scores_are_the_batch_scores(spark, awkward_folder, bundle_scores):
-    in_batch = bundle_scores.where(f"model_name = '{LOGISTIC_REGRESSION}'").drop("model_name")
-    assert_same_rows(streams.stream_account_scoring(spark, awkward_folder), in_batch)
+def test_streamed_scores_are_the_batch_scores(result):
+    streamed = result("stream_account_scoring").set_index("account_id").sort_index()
+    in_batch = bundle_scores(result, LOGISTIC_REGRESSION).sort_index()
+    assert streamed.index.equals(in_batch.index) and streamed.columns.equals(in_batch.columns)
+    assert streamed.to_numpy() == pytest.approx(in_batch.to_numpy(), abs=1e-9)
 
 
-def test_contributions_add_up_to_the_saved_forests_scores(spark, awkward_folder, bundle_scores):
-    sums = defaultdict(float)
-    for row in models.forest_score_contributions(spark, awkward_folder).collect():
-        sums[row.account_id] += row.contribution + row.base_score / 52
-    forest_scores = bundle_scores.where(f"model_name = '{RANDOM_FOREST}'").select("account_id", "score")
-    assert sums == pytest.approx(dict(forest_scores.collect()))
+def test_contributions_add_up_to_the_saved_forests_scores(result):
+    by_account = result("forest_score_contributions").groupby("account_id")
+    sums = by_account.contribution.sum() + by_account.base_score.first()
+    assert sums.to_dict() == pytest.approx(bundle_scores(result, RANDOM_FOREST).score.to_dict())
 
 
-def test_permutations_start_from_the_reported_test_quality(spark, awkward_folder, metrics):
-    baselines = [row.baseline_roc_auc for row in models.permutation_importance(spark, awkward_folder).collect()]
-    assert baselines == pytest.approx([metrics[RANDOM_FOREST, "test"].roc_auc] * 52)
+def test_permutations_start_from_the_reported_test_quality(result):
+    baselines = result("permutation_importance").baseline_roc_auc.tolist()
+    assert baselines == pytest.approx([reported_roc_auc(result, RANDOM_FOREST, "test")] * 52)
 
 
-def test_the_report_lists_the_most_important_columns(spark, awkward_folder):
-    ranking = models.feature_importance(spark, awkward_folder).where("importance_rank <= 15")
-    assert_same_rows(
-        models.churn_driver_report(spark, awkward_folder).select("importance_rank", "feature", "importance"),
-        ranking.selectExpr("importance_rank", "feature", "bround(importance, 3) AS importance"),
-    )
+def test_the_report_lists_the_most_important_columns(result):
+    ranking = result("feature_importance").sort_values("importance_rank").head(15)
+    report = result("churn_driver_report").sort_values("importance_rank")
+    assert report.importance_rank.tolist() == list(range(1, 16))
+    assert report.feature.tolist() == ranking.feature.tolist()
+    assert report.importance.tolist() == [round(importance, 3) for importance in ranking.importance]
 
 
-def test_the_depth_search_leaves_out_the_test_accounts(spark, awkward_folder, train_fit_scores):
-    depths = by_key(models.forest_parameter_search(spark, awkward_folder), "max_depth")
-    refit_size = sum(row.split_name != "test" for row in train_fit_scores.values())
-    assert {depth: row.evaluated_rows for depth, row in depths.items()} == dict.fromkeys([4, 6, 8], refit_size)
-    best = max(sorted(depths), key=lambda depth: depths[depth].mean_roc_auc)
-    assert [depth for depth, row in depths.items() if row.is_best] == [best]
+def test_the_depth_search_leaves_out_the_test_accounts(result):
+    depths = result("forest_parameter_search").set_index("max_depth").sort_index()
+    refit_size = (result("random_forest").split_name != "test").sum()
+    assert depths.evaluated_rows.to_dict() == dict.fromkeys([4, 6, 8], refit_size)
+    assert depths.index[depths.is_best].tolist() == [depths.mean_roc_auc.idxmax()]

@@ -4,19 +4,39 @@ import pytest
 
 from keepsight.queries.catalog import all_queries
 from keepsight.queries.definitions import has_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, running_queries
 
-STATED = {name: query for name, query in all_queries().items() if has_sql(name)}
+STATED = [name for name in all_queries() if has_sql(name)]
+
+
+def selected(request, test):
+    """The names with which this run of pytest calls a test."""
+    return [item.callspec.params["name"] for item in request.session.items if item.function is test]
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_folder):
+    with running_queries(spark, sample_folder, selected(request, test_on_sample_data)) as results:
+        yield results
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_folder):
+    session = spark.newSession()
+    for setting, value in AS_IF_LARGE.items():
+        session.conf.set(setting, value)
+    names = selected(request, test_on_awkward_data_without_broadcasts)
+    with running_queries(session, awkward_folder, names) as results:
+        yield results
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, sample_folder, name):
-    assert_same_rows(STATED[name](spark, sample_folder), run_sql(name, sample_folder))
+def test_on_sample_data(sample_results, sample_folder, name):
+    assert_same_rows(sample_results[name].result(), run_sql(name, sample_folder))
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_without_broadcasts(spark, awkward_folder, name):
+def test_on_awkward_data_without_broadcasts(awkward_results, awkward_folder, name):
     expected = run_sql(name, awkward_folder)
     assert expected.num_rows > 0
-    assert_same_rows(STATED[name](spark, awkward_folder), expected)
+    assert_same_rows(awkward_results[name].result(), expected)
