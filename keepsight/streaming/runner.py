@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from keepsight.core import files
 from keepsight.sources.keyed_table import KeyedTable
@@ -41,17 +42,26 @@ class StreamJob:
         return self.read()
 
 
-def file_source(spark: SparkSession, schema: str, pace: Pace) -> DataStreamReader:
+def file_source(spark: SparkSession, schema: StructType | str, pace: Pace) -> DataStreamReader:
     """A reader of arriving files with a declared schema. By default Spark would skip those a week old."""
     return spark.readStream.schema(schema).options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
 
 
+def _as_stored(spark: SparkSession, path: str, schema: str) -> StructType:
+    """The declared schema, except where files that are already there hold typed times or integer keys."""
+    declared = StructType.fromDDL(schema)
+    if all(name.startswith(("_", ".")) for name in files.child_names(spark, path)):
+        return declared
+    stored = {column.name: column for column in spark.read.parquet(path).schema}
+    return StructType([stored.get(column.name, column) for column in declared])
+
+
 def parquet_stream(spark: SparkSession, path: str, schema: str, pace: Pace) -> DataFrame:
     """The rows of a Parquet folder as its files arrive, or of a single file."""
     literal_path = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", files.qualified(spark, files.require(spark, path, "Table")))
     parent, _, name = literal_path.rpartition("/")
     # Spark streams a single file only if a pattern names it.
-    return file_source(spark, schema, pace).parquet(f"{parent}/{{{name}}}")
+    return file_source(spark, _as_stored(spark, path, schema), pace).parquet(f"{parent}/{{{name}}}")
 
 
 def table_stream(spark: SparkSession, data_folder: str, spec: TableSpec, pace: Pace) -> DataFrame:
@@ -61,7 +71,8 @@ def table_stream(spark: SparkSession, data_folder: str, spec: TableSpec, pace: P
 
 def arrived_so_far(spark: SparkSession, data_folder: str, name: str, schema: str) -> DataFrame:
     """The rows that a streamed table holds at this moment, in which its hot keys can be found."""
-    return spark.read.schema(schema).parquet(table_path(data_folder, name))
+    path = table_path(data_folder, name)
+    return spark.read.schema(_as_stored(spark, path, schema)).parquet(path)
 
 
 def frozen(lookup: DataFrame, output_folder: str) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 from keepsight.modeling.bundles import ModelBundle
 from keepsight.modeling.fitting import fit_model
 from keepsight.modeling.logistic import PenalisedLogisticRegression
+from keepsight.sources import keyed_table
 from keepsight.sources.schemas import ACCOUNTS, ARCHIVE_SCHEMA, FEATURE_USAGE, RAW_TABLES, SCORE_LOG_SCHEMA
-from keepsight.sources.tables import replace_table, table_path
+from keepsight.sources.tables import read_typed, replace_table, table_path
 from keepsight.streaming import activity, ingest, scores
 from keepsight.streaming.runner import Pace
 from tests.support import add_file, assert_same_rows, by_key, run_sql, stopping_at, stored_rows, write_files
@@ -71,6 +72,26 @@ def test_a_late_row_joins_two_spells(spark, tmp_path):
     assert spells_after("2024-01-31", "2024-01-31") == [("2024-01-01", 3, 4, 8)]
 
 
+def test_a_stream_starts_on_an_empty_folder_and_reads_typed_files(spark, tmp_path, awkward_folder):
+    data, output = str(tmp_path), str(tmp_path / "output")
+    os.mkdir(table_path(data, FEATURE_USAGE.name))
+    assert activity.daily_feature_usage(spark, data, output).result().count() == 0
+    replace_table(read_typed(spark, awkward_folder, FEATURE_USAGE), table_path(data, FEATURE_USAGE.name))
+    daily = activity.daily_feature_usage(spark, data, output).result()
+    assert_same_rows(daily, run_sql("stream_daily_feature_usage", awkward_folder))
+
+
+def test_a_running_stream_stays_right_across_compaction(spark, tmp_path, awkward_folder, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
+    job = activity.usage_features(spark, awkward_folder, str(tmp_path), Pace("1 second", files_per_batch=1))
+    try:
+        job.query.processAllAvailable()
+        assert_same_rows(job.read(), run_sql("usage_features", awkward_folder))
+    finally:
+        job.query.stop()
+    assert (tmp_path / "details/0000000002-whole.done").exists()
+
+
 def test_a_drop_folder_is_ingested_as_files_arrive_however_old(spark, tmp_path):
     source, output = tmp_path / "drop", str(tmp_path / "output")
     source.mkdir()
