@@ -6,9 +6,11 @@ and its ids are looked up afterwards, which gives the same ids several times fas
 
 import os
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from keepsight.llm.texts import text_runs
@@ -20,12 +22,14 @@ ENCODING_BYTES = 4 * 1024**2
 
 _REMEMBERED_WORDS = 750_000
 _REMEMBERED_BYTES = 16 * 1024**2
-_LIBRARY_CALL_BYTES = 32 * 1024
+_LIBRARY_CALL_BYTES = 4 * 1024
+_WORDS_PER_SENTENCE = 100
 _IDS = pa.list_(pa.uint32())
 
 # Texts whose ids change if the tokenizer looks across the end of a word, or treats a text's start specially.
 _PROBES = (
     "It is one of the best, isn't it?  We 're in New York .\nOf the 1 000 (or 12 345);\n\n\tend. ",
+    "e.g., a.com's.'s wait... so,, x.\n\ny",
     " if (x) {\r\n    return y;\n}\n",
     "É ́a ΟΔΟΣ ΚΑΙ   中 文　 \n",
 )
@@ -46,13 +50,14 @@ def vocabulary_size(definition: str) -> int:
     return max(Tokenizer.from_str(definition).get_vocab().values()) + 1
 
 
-def _word_endings() -> np.ndarray:
-    """For each two bytes, whether UTF-8 that ends in them surely ends in something other than white space."""
-    endings = np.ones((256, 256), bool)
-    endings[:, : ord(" ") + 1] = False
+def _word_endings() -> tuple[np.ndarray, np.ndarray]:
+    """For each two bytes, whether UTF-8 that ends in them surely doesn't end in white space, and in a letter."""
+    visible, letter = np.ones((256, 256), bool), np.zeros((256, 256), bool)
+    visible[:, : ord(" ") + 1] = False
     for space in filter(str.isspace, map(chr, range(0x80, 0x3001))):
-        endings[tuple(space.encode()[-2:])] = False
-    return endings
+        visible[tuple(space.encode()[-2:])] = False
+    letter[:, list(ascii_letters.encode())] = True
+    return visible, letter
 
 
 class Encoder:
@@ -64,8 +69,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._endings = _word_endings()
+        self._before_space, self._before_stop = _word_endings()
         self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+        self._stop_ids = self._tokenizer.encode(".", add_special_tokens=False).ids
         self.by_word = self._keeps_words_apart()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -73,13 +79,20 @@ class Encoder:
         return self._encode_by_word(texts) if self.by_word else self._encode_directly(texts)
 
     def _keeps_words_apart(self) -> bool:
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(token.rstrip or token.content.split() != [token.content] for token in added):
-            return False
-        if self._tokenizer.pre_tokenizer is None:
+        """Whether the tokenizer itself cuts texts wherever `_split` does, and no added token spans such a cut."""
+        added = list(self._tokenizer.get_added_tokens_decoder().values())
+        contents = pa.array([token.content for token in added], pa.string())
+        reach_out = any(token.rstrip or token.single_word or token.content.isspace() for token in added)
+        if reach_out or len(self._split(contents)[0]) > len(added) or self._tokenizer.pre_tokenizer is None:
             return False
         probes = pa.array(_PROBES)
-        return self._encode_by_word(probes).equals(self._encode_directly(probes))
+        same_cuts = self._pre_tokens(self._split(probes)[0]) == self._pre_tokens(probes)
+        return same_cuts and self._encode_by_word(probes).equals(self._encode_directly(probes))
+
+    def _pre_tokens(self, texts: pa.Array) -> list[str]:
+        normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normalized = texts.to_pylist() if normalizer is None else map(normalizer.normalize_str, texts.to_pylist())
+        return [piece for text in normalized for piece, _ in cutter.pre_tokenize_str(text)]
 
     def _encode_directly(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], _IDS)]
@@ -98,19 +111,39 @@ class Encoder:
         # Values are numbered in order of first appearance, so the known words keep their numbers.
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words = numbered.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_directly(self._words[known:])])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_new_words(self._words[known:])])
         ids = self._word_ids.take(numbered.indices[known:])
         return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
+    def _encode_new_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, r"^[ \n]\pL*[A-Za-z]$").to_numpy(zero_copy_only=False)
+        parts = [self._encode_directly(words.filter(~is_plain)), self._encode_plain(words.filter(is_plain))]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """The library's cost per text exceeds its cost per word, so words go in together, each ended by a stop."""
+        lots = (words[first : first + _WORDS_PER_SENTENCE] for first in range(0, len(words), _WORDS_PER_SENTENCE))
+        sentences = pa.array([".".join([*lot.to_pylist(), ""]) for lot in lots], pa.string())
+        ids = self._encode_directly(sentences).flatten().to_numpy()
+        stops = np.flatnonzero(np.isin(ids, self._stop_ids))
+        if len(stops) != len(words):
+            return self._encode_directly(words)
+        offsets = np.append(0, stops - np.arange(len(stops))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, stops))
+
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """All words, each with the white space before it, and the places among them where texts begin and end."""
+        """All words, and the places among them where texts begin and end.
+
+        White space belongs to the word after it, and a stop or comma after a letter starts a new word.
+        """
         texts = texts.cast(pa.large_string())
         _, offset_buffer, byte_buffer = texts.buffers()
         offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
         data = np.frombuffer(byte_buffer, np.uint8)[offsets[0] : offsets[-1]]
-        gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[gaps[self._endings[data[gaps], data[gaps + 1]]] + 2] = True
+        for (one, other), ends_word in ((b" \n", self._before_space), (b".,", self._before_stop)):
+            places = np.flatnonzero((data[2:] == one) | (data[2:] == other))
+            is_cut[places[ends_word[data[places], data[places + 1]]] + 2] = True
         is_cut[offsets - offsets[0]] = True
         cuts = np.flatnonzero(is_cut) + offsets[0]
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), byte_buffer)
