@@ -1,6 +1,8 @@
 """Small files and folder listings on whichever file system the session is configured for."""
 
+import re
 import uuid
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -30,6 +32,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI by which tasks open a path with PyArrow. It finds its own credentials, not those given to Hadoop."""
+    return quote(re.sub(r"^s3[an]:", "s3:", qualified(spark, path)), safe=":/@")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, and none if it doesn't exist."""
     system, location = _locate(spark, folder)
@@ -38,6 +45,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder with a new random name inside `parent`. It alone is removed when the application ends."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
@@ -47,6 +60,25 @@ def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller itself made earlier in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another path on the same file system."""
+    system, location = _locate(spark, source)
+    if not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless it is there."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one UTF-8 file, in place of an earlier one."""
     system, location = _locate(spark, path)

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any, TypeVar
 
@@ -25,9 +27,12 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_ACTIONS = 8
 
+_SMALL_ROW_GROUP_BYTES = 8 * 1024**2
 _HEAVY_TASK_BYTES = 8 * 1024**2
 _MAX_HEAVY_TASKS_PER_CORE = 16
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach.
@@ -52,18 +57,32 @@ def _run_folder(spark: SparkSession, parent: str) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. What is written there is kept until the application ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    parent = _step_folder.get() or _run_folder(spark, shared_folder(spark))
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep this block's scratch folders only until it ends, so that an endless stream doesn't fill the disk."""
+    folder = scratch_folder(spark, "step")
+    outer = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        files.remove_own(spark, folder)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, *partition_columns: str, long_rows: bool = False) -> DataFrame:
     """Compute `frame` once into a Parquet table in the shared folder, and read that table.
 
     Unlike a cache, the table outlives executors, is read column by column, and tells the
-    optimizer its true size.
+    optimizer its true size. With `long_rows`, row groups are kept small, as readers hold one at a time.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, "stage")
-    frame.write.parquet(path)
+    writer = frame.write.option("parquet.block.size", _SMALL_ROW_GROUP_BYTES) if long_rows else frame.write
+    writer.parquet(path, partitionBy=list(partition_columns) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -109,7 +128,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run a Spark action for each item at the same time, and return the results in order."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 

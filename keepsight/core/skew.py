@@ -1,7 +1,7 @@
 """Joins that stay balanced when one account or subscription owns much of a table.
 
 Adaptive execution can split a skewed join, but it holds back when an aggregate on the same key
-follows, and it is off in stateful streams. Both are the usual case here, so hot keys are salted.
+follows. That is the usual case here, so hot keys are salted.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepsight.core.runtime import broadcast_limit, source_bytes
+from keepsight.core.runtime import broadcast_limit, materialize, source_bytes
 
 # A key is hot from this share of the rows, so there are never more than 500 hot keys.
 HOT_SHARE = 0.002
@@ -21,15 +21,29 @@ _SAMPLE_BYTES = 2 * 1024**2
 _MIN_SAMPLE_FRACTION = 1e-4
 _SALT = "_salt"
 
+_MAX_REMEMBERED_SAMPLES = 1000
+_remembered_shares: dict[tuple[int, int], dict[int, float]] = {}
+
 
 def hot_key_shares(facts: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The hash of each hot key with its share of the rows, estimated from a sample.
 
-    The estimate only decides how work is spread. It never changes a result.
+    The same keys of the same rows are sampled once, however many joins they go into. The estimate
+    only decides how work is spread. It never changes a result.
     """
-    fraction = _SAMPLE_BYTES / max(source_bytes(facts), _SAMPLE_BYTES)
-    sample = facts.select(*keys).sample(max(fraction, _MIN_SAMPLE_FRACTION), seed=0)
-    counts = sample.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
+    hashes = facts.select(F.xxhash64(*keys).alias("key_hash"))
+    identity = hashes._jdf.queryExecution().optimizedPlan().semanticHash(), source_bytes(facts)
+    shares = _remembered_shares.get(identity)
+    if shares is None:
+        if len(_remembered_shares) >= _MAX_REMEMBERED_SAMPLES:
+            _remembered_shares.clear()
+        shares = _remembered_shares[identity] = _sampled_shares(hashes)
+    return shares
+
+
+def _sampled_shares(hashes: DataFrame) -> dict[int, float]:
+    fraction = _SAMPLE_BYTES / max(source_bytes(hashes), _SAMPLE_BYTES)
+    counts = hashes.sample(max(fraction, _MIN_SAMPLE_FRACTION), seed=0).rollup("key_hash").count()
     largest = dict(counts.orderBy(F.desc("count")).limit(int(1 / HOT_SHARE) + 1).collect())
     sampled = largest.pop(None, 0)
     return {key_hash: rows / sampled for key_hash, rows in largest.items() if rows >= HOT_SHARE * sampled}
@@ -51,20 +65,38 @@ def salted_join(
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def lookup_join(
-    facts: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner", history: DataFrame | None = None
-) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join any number of facts per key to a few lookup rows per key: inner, left, semi or anti.
 
     The lookup is broadcast if the tables behind it are small enough. Otherwise both sides are
-    shuffled, with hot keys salted. Streamed facts can't be searched for hot keys, so a batch of
-    their `history` stands in.
+    shuffled, with hot keys salted.
+    """
+    hot_shares = {} if _can_broadcast(lookup) else hot_key_shares(facts, keys)
+    return salted_join(facts, _with_strategy(lookup), keys, how, hot_shares)
+
+
+def filter_by_key(rows: DataFrame, key: str, stored_keys: DataFrame, how: str = "semi") -> DataFrame:
+    """The rows whose key is among those of a stored table or, with 'anti', is not.
+
+    It spends no scan on a search for hot keys, so it is for results that get stored. With nothing
+    after the join, adaptive execution splits hot keys by itself.
     """
+    return rows.join(_with_strategy(stored_keys.select(key)), key, how)
+
+
+def cut_to(lookup: DataFrame, key: str, facts: DataFrame) -> DataFrame:
+    """A lookup that serves these facts, so that a few facts never cost a shuffle of a large one."""
+    if _can_broadcast(lookup):
+        return lookup
+    return materialize(filter_by_key(lookup, key, materialize(facts.select(key).distinct())))
+
+
+def _can_broadcast(lookup: DataFrame) -> bool:
+    return source_bytes(lookup) <= broadcast_limit(lookup.sparkSession)
+
+
+def _with_strategy(lookup: DataFrame) -> DataFrame:
     size, limit = source_bytes(lookup), broadcast_limit(lookup.sparkSession)
     if size <= limit:
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    if size <= limit * _HASH_JOIN_FACTOR:
-        lookup = lookup.hint("shuffle_hash")
-    known_facts = history if facts.isStreaming else facts
-    hot_shares = {} if known_facts is None else hot_key_shares(known_facts, keys)
-    return salted_join(facts, lookup, keys, how, hot_shares)
+        return F.broadcast(lookup)
+    return lookup.hint("shuffle_hash") if size <= limit * _HASH_JOIN_FACTOR else lookup

@@ -1,9 +1,7 @@
 """Checking delivered files against a SHA-256 manifest, so that a run is known to use the expected bytes."""
 
 import hashlib
-import re
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pandas as pd
 from pyarrow import fs
@@ -61,7 +59,7 @@ def folder_hashes(entries: DataFrame, folder: str) -> DataFrame:
     those over 2 GiB, and pass over empty ones and markers such as `_READY`.
     """
     spark = entries.sparkSession
-    uri = quote(re.sub(r"^s3[an]:", "s3:", files.qualified(spark, folder)), safe=":/@")
+    uri = files.arrow_uri(spark, folder)
 
     def hash_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, root = fs.FileSystem.from_uri(uri)

@@ -24,9 +24,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_folder():
+def samples():
+    """The folder of sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the samples sf0.01 and sf0.1.")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_folder(samples):
     """A data folder of 1,000 accounts."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(samples, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_folder(samples):
+    """A data folder of 10,000 accounts."""
+    return os.path.join(samples, "sf0.1")
 
 
 @pytest.fixture(scope="session")

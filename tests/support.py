@@ -11,6 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from keepsight.core import files
 from keepsight.core.runtime import local_frame
@@ -68,6 +69,24 @@ def write_files(folder, texts):
     return str(folder)
 
 
+def plan_of(frame):
+    """A frame's physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans(describe=plan_of):
+    """A list that gains a description of every frame that is written as Parquet, stored stages included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def describe_and_write(writer, *args, **options):
+        plans.append(describe(writer._df))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", describe_and_write):
+        yield plans
+
+
 class Stopped(Exception):
     """Stands in for a job that was killed."""
 

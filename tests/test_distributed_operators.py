@@ -8,9 +8,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from keepsight.core import files, skew
 from keepsight.core.ordering import RANGE, in_ranges, running_totals, with_positions
 from keepsight.core.quantiles import summarize_columns
-from keepsight.core.runtime import local_frame, materialize, scratch_folder, shared_folder
+from keepsight.core.runtime import (
+    local_frame,
+    materialize,
+    scratch_folder,
+    shared_folder,
+    short_lived_scratch,
+    together,
+)
 from keepsight.core.skew import lookup_join
 from tests.support import assert_same_rows
 
@@ -39,6 +47,25 @@ def test_a_hot_key_is_shared_by_all_tasks(skewed):
     assert max(hot_rows) < 0.45 * sum(hot_rows)
 
 
+def test_the_same_keys_of_a_table_are_sampled_once(skewed, monkeypatch):
+    facts, lookup = materialize(skewed[0]), skewed[1]
+    monkeypatch.setattr(skew, "_sampled_shares", sampler := Mock(wraps=skew._sampled_shares))
+    lookup_join(facts, lookup, "key")
+    lookup_join(facts.withColumn("other", F.lit(1)), lookup, "key", how="anti")
+    assert sampler.call_count == 1
+    lookup_join(facts.where("key != 7"), lookup, "key")
+    assert sampler.call_count == 2
+
+
+def test_short_lived_scratch_is_gone_afterwards_and_other_scratch_is_not(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        ((path, *_),) = together(spark, lambda: materialize(spark.range(3)).inputFiles())
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path)
+    assert lasting.count() == 3
+
+
 def test_ranges_split_a_dominant_group_evenly(spark):
     rows = spark.range(10_000).selectExpr("int(id % 10 = 0) AS part", "1e-9 * sqrt(id) AS value")
     sizes = [row["count"] for row in in_ranges(rows, ["part", "value"]).groupBy(RANGE).count().collect()]
