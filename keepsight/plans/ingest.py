@@ -44,8 +44,9 @@ def load_exports(spark: SparkSession, source: str, output_folder: str, file_pref
     """
     deliveries = open_deliveries(spark, source, file_prefix)
     file_counts = deliveries.require_all_tables()
-    outputs = {QUARANTINE: deliveries.quarantine()}
-    outputs |= {spec.name: deliveries.rows(spec).drop("delivery") for spec in RAW_TABLES}
+    records = deliveries.table_records()
+    outputs = {QUARANTINE: records.quarantine()}
+    outputs |= {spec.name: records.rows(spec).drop("delivery") for spec in RAW_TABLES}
     quarantine, *tables = in_parallel(
         spark, lambda name: replace_table(outputs[name], table_path(output_folder, name)), outputs
     )
@@ -60,7 +61,7 @@ def delivered_tables(spark: SparkSession, source: str, file_prefix: str = "") ->
     """The five typed tables straight from deliveries. An account sent more than once keeps its latest record."""
     deliveries = open_deliveries(spark, source, file_prefix)
     deliveries.require_all_tables()
-    records = Tables(*map(deliveries.rows, RAW_TABLES))
+    records = Tables(*map(deliveries.table_records().rows, RAW_TABLES))
     current = records._replace(accounts=merging.latest_records(records.accounts, ACCOUNTS.id_column))
     return Tables(*(frame.drop("delivery") for frame in current))
 
@@ -81,6 +82,6 @@ def upsert_exports(
         raise ValueError(f"Table {spec.name} has no id to merge by.")
     table = merge_target(spark, path, spec)
     table.upsert(merging.as_merge_target(initial_rows), version=0)
-    records = open_deliveries(spark, source, file_prefix).rows(spec)
-    table.upsert(merging.merge_changes(table.read(), records, spec.id_column))
+    records = open_deliveries(spark, source, file_prefix).table_records(spec).rows(spec)
+    table.upsert(merging.plan_merge(table.read(), records, spec.id_column).changes)
     return table.read().drop("delivery")

@@ -1,5 +1,7 @@
 """Loading, inspecting and checking raw tables and the CSV deliveries in the `export_files` archive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keepsight.core.runtime import scratch_folder
@@ -11,6 +13,16 @@ from keepsight.sources.deliveries import open_deliveries
 from keepsight.sources.schemas import ARCHIVE, SUBSCRIPTIONS, SUPPORT_TICKETS, Kind
 from keepsight.sources.tables import read_raw_tables, read_table, read_typed, table_path
 
+# The forms in which the systems that feed the raw tables write times, the usual ones first.
+TIME_FORMATS = (
+    "YYYY-MM-DD",
+    "YYYY-MM-DD hh:mm:ss",
+    "YYYY-MM-DDThh:mm:ss",
+    "YYYY-MM-DD hh:mm",
+    "MM/DD/YYYY",
+    "DD.MM.YYYY",
+)
+
 
 def load_raw_exports(spark: SparkSession, data_folder: str) -> DataFrame:
     """Load the delivered CSV files into five typed tables, and count what was loaded and rejected."""
@@ -19,12 +31,18 @@ def load_raw_exports(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def export_preview(spark: SparkSession, data_folder: str) -> DataFrame:
     """The first five records of every delivered CSV file, field by field."""
-    return csv_records.preview(open_deliveries(spark, table_path(data_folder, ARCHIVE)).records())
+    return open_deliveries(spark, table_path(data_folder, ARCHIVE)).preview()
+
+
+def csv_scan(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Every field of every delivered CSV file, typed by what its column holds in that file."""
+    return open_deliveries(spark, table_path(data_folder, ARCHIVE)).typed_cells()
 
 
 def infer_export_schemas(spark: SparkSession, data_folder: str) -> DataFrame:
     """The column types that each delivered table file really has, to spot files that stray."""
-    return csv_records.infer_schemas(open_deliveries(spark, table_path(data_folder, ARCHIVE)).table_records())
+    records = open_deliveries(spark, table_path(data_folder, ARCHIVE)).records()
+    return csv_records.infer_schemas(records.where("table_name IS NOT NULL"))
 
 
 def file_checksum_audit(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -52,6 +70,11 @@ def coerce_timestamps(spark: SparkSession, data_folder: str) -> DataFrame:
     return tickets.select("ticket_id", "account_id", *(name for name in times if name in tickets.columns))
 
 
+def parse_times_by_format(spark: SparkSession, data_folder: str, formats: Sequence[str] = TIME_FORMATS) -> DataFrame:
+    """Every time cell of the five tables, read by the first of the formats that fits it."""
+    return quality.times_by_format(read_raw_tables(spark, data_folder), formats)
+
+
 def coerce_booleans(spark: SparkSession, data_folder: str) -> DataFrame:
     """The subscriptions' flags as booleans, including `paused_flag` where billing exports it."""
     flags = [*SUBSCRIPTIONS.columns_of(Kind.FLAG), "paused_flag"]

@@ -1,8 +1,11 @@
 """CSV text (RFC 4180) as one row per record, with the record's file, place and header.
 
 Spark's CSV reader binds all files to one column order, can't tell a long record from a short one,
-and doesn't number records. Deliveries need all three, so they are split with Spark's string
-functions instead.
+and doesn't number records. Deliveries need all three, so one pattern, `RECORD`, says what a record
+is, wherever its file lies and however large that is.
+
+Records travel in runs: rows of `file_path`, `delivered_at`, `header_text`, and the `texts` of
+consecutive records from `first_position` on. A file's header is at position 0.
 """
 
 from collections.abc import Iterable
@@ -10,8 +13,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keepsight.core.ordering import running_totals
-from keepsight.core.reshape import stack
 from keepsight.core.runtime import materialize
 from keepsight.core.skew import lookup_join
 from keepsight.functions.arithmetic import sum_before
@@ -41,13 +42,24 @@ MISSING_SPELLINGS = (
     "-1.#QNAN",
 )
 
-_RECORDS_PER_RUN = 2000
-_IDS_PER_TASK = 2**33
+RECORDS_PER_RUN = 2000
+
+# A quote opens a field only at the field's start, and only if it is closed within this many characters.
+# Any other quote is an ordinary character, so a stray one can't swallow the rest of its file.
+MAX_QUOTED_LENGTH = 8 * 1024**2
 
+_QUOTED = rf'"(?:[^"]|""){{0,{MAX_QUOTED_LENGTH}}}+"'
+RECORD = rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|"|\r(?!\n))++'
+QUOTED_FIELD = rf"(?<![^,]){_QUOTED}"
+_FIELD = rf"({_QUOTED}[^,]*+|[^,]*+),"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_RECORD = rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|"|\r(?!\n))++'
-_FIELD = rf"({_QUOTED}|[^,]*+),"
+
+_VALUE_TYPES = ("bigint", "double", "boolean", "string")
+
+
+def record_texts(file_text: Column) -> Column:
+    """The records of a whole file, its header first."""
+    return F.regexp_extract_all(F.regexp_replace(file_text, _BYTE_ORDER_MARK, ""), F.lit(RECORD), 0)
 
 
 def _unquoted(field: Column) -> Column:
@@ -60,89 +72,34 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), careful).otherwise(F.split(record, ","))
 
 
-def _with_fields(records: DataFrame, is_header: Column) -> DataFrame:
-    fields = _fields(F.col("record_text")).alias("fields")
-    return records.select(
-        "file_path", "delivered_at", "position", is_header.alias("is_header"), "header", fields, "record_text"
-    )
+def _separators(record: Column) -> Column:
+    bare = F.when(record.contains('"'), F.regexp_replace(record, QUOTED_FIELD, "")).otherwise(record)
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(",")))
 
 
-def _dealt_out(files: DataFrame) -> DataFrame:
-    """Cut each file's `texts` into runs that start at `first_position`, and spread those over all tasks."""
-    runs = f"""transform(
-        sequence(0, size(texts), {_RECORDS_PER_RUN}),
-        start -> struct(start AS first_position, slice(texts, start + 1, {_RECORDS_PER_RUN}) AS texts)
-    )"""
-    cut = files.selectExpr("file_path", "delivered_at", "header", f"inline({runs})")
-    return cut.repartition("file_path", "first_position")
+def _with_header(runs: DataFrame) -> DataFrame:
+    """Add the `header` fields. As a generator's output they are computed once per run, not per record."""
+    return runs.withColumn("header", F.explode_outer(F.array(_fields(F.col("header_text")))))
 
 
-def records_of_files(files: DataFrame, rebalance: bool = False) -> DataFrame:
-    """The records of whole files, given as `file_path`, `delivered_at` and `file_text`.
+def _well_formed_texts() -> Column:
+    """Those of a run's records that are data and have no more fields than the header."""
+    first = F.col("first_position")
+    return F.filter("texts", lambda text, place: (first + place > 0) & (_separators(text) < F.size("header")))
 
-    With `rebalance`, the task that reads a file only finds its records, and all tasks share the
-    costlier work on their fields. Otherwise nothing is shuffled.
-    """
-    texts = F.regexp_extract_all(F.regexp_replace("file_text", _BYTE_ORDER_MARK, ""), F.lit(_RECORD), 0)
-    headed = files.withColumn("texts", texts).withColumn("header", _fields(F.get("texts", 0)))
-    runs = _dealt_out(headed) if rebalance else headed.withColumn("first_position", F.lit(0))
+
+def _one_row_each(runs: DataFrame) -> DataFrame:
+    """Each of the runs' `texts` as `record_text`, with its `offset` in the run and its `fields`."""
     # The outer form keeps the optimizer from splitting every file a second time just to skip empty ones.
     records = runs.select("*", F.posexplode_outer("texts").alias("offset", "record_text")).where("offset IS NOT NULL")
-    numbered = records.withColumn("position", F.expr("bigint(first_position + offset)"))
-    return _with_fields(numbered, F.col("position") == 0)
-
-
-def _rejoined(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record. A line continues one if an odd number of quotes precede it in its file."""
-    in_file = Window.partitionBy("file_path").orderBy("block_start")
-    in_block = Window.partitionBy("file_path", "block_start").orderBy("position")
-    blocks = lines.groupBy("file_path", "block_start").agg(sum_before(F.sum("toggles"), in_file).alias("carried"))
-    continues = (F.col("carried") + sum_before("toggles", in_block)) % 2
-    marked = materialize(lines.join(blocks, ["file_path", "block_start"]).withColumn("openings", 1 - continues))
-
-    is_whole = F.expr("openings = 1 AND toggles = 0")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))
-    joined = (
-        running_totals(marked.where(~is_whole), ["file_path"], ["position"], ["openings"])
-        .groupBy("file_path", "delivered_at", F.expr("openings_before + openings AS record"))
-        .agg(F.min("position").alias("position"), F.array_join(in_order["line"], "\n").alias("line"))
-    )
-    return stack([marked.where(is_whole), joined])
-
+    return records.withColumn("fields", _fields(F.col("record_text"))).drop("texts", "header_text")
 
-def _as_records(lines: DataFrame) -> DataFrame:
-    text = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
-    return lines.where(~F.col("line").isin("", "\r")).withColumn("record_text", text)
 
-
-def _headers(records: DataFrame) -> DataFrame:
-    """Each file's first record, and whether any of the records given leaves a quote open."""
-    return materialize(
-        records.groupBy("file_path").agg(
-            F.min("position").alias("header_position"),
-            _fields(F.min_by("record_text", "position")).alias("header"),
-            (F.max("toggles") == 1).alias("spans_lines"),
-        )
-    )
-
-
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """The records of files too large for one task, from a scan that gives `block_start` and `line`.
-
-    The lines are numbered once and stored, since Spark would cut other blocks if the cluster's size
-    changed. Only files in which a quoted field spans lines are then shuffled.
-    """
-    # A full block has a task to itself and no more lines than bytes, so positions rise through a file.
-    place_in_task = F.monotonically_increasing_id() % _IDS_PER_TASK
-    odd_quotes = F.expr("""(octet_length(line) - octet_length(replace(line, '"'))) % 2""")
-    lines = materialize(lines.withColumns({"position": F.col("block_start") + place_in_task, "toggles": odd_quotes}))
-
-    headers = _headers(_as_records(lines.where("block_start = 0 OR toggles = 1")))
-    headed = lookup_join(_as_records(lines), headers.where("NOT spans_lines"), "file_path")
-    if not headers.where("spans_lines").isEmpty():
-        records = _as_records(_rejoined(lookup_join(lines, headers.where("spans_lines"), "file_path", how="semi")))
-        headed = stack([headed, lookup_join(records, _headers(records), "file_path")])
-    return _with_fields(headed, F.col("position") == F.col("header_position"))
+def records_of(runs: DataFrame) -> DataFrame:
+    """One row per record, with its `position`, `record_text` and `fields`, its file's `header`, and `is_header`."""
+    position = F.col("first_position") + F.col("offset")
+    records = _one_row_each(_with_header(runs)).withColumns({"position": position, "is_header": position == 0})
+    return records.drop("first_position", "offset")
 
 
 def null_missing(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -163,9 +120,7 @@ def is_malformed() -> Column:
 
     It counts the commas outside quotes, because a filter on `fields` would split each record again.
     """
-    record = F.col("record_text")
-    bare = F.when(record.contains('"'), F.regexp_replace(record, rf"(?<![^,]){_QUOTED}", "")).otherwise(record)
-    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) >= F.size("header")
+    return _separators(F.col("record_text")) >= F.size("header")
 
 
 def is_well_formed() -> Column:
@@ -192,12 +147,11 @@ def _cells(records: DataFrame) -> DataFrame:
     return null_missing(texts, ["field_text"])
 
 
-def preview(records: DataFrame, record_count: int = 5) -> DataFrame:
-    """The first well-formed records of every file, as one row per record and header column."""
-    in_file = Window.partitionBy("file_path").orderBy("position")
-    numbered = records.where(is_well_formed()).withColumn("record_no", F.row_number().over(in_file))
-    first = numbered.where(F.col("record_no") <= record_count)
-    return _cells(first).select("file_path", "record_no", "field_no", "column_name", "field_text")
+def preview(openings: DataFrame, record_count: int) -> DataFrame:
+    """The first well-formed records of one run per file, as one row per record and header column."""
+    first = _with_header(openings).withColumn("texts", F.slice(_well_formed_texts(), 1, record_count))
+    record_no = (F.col("offset") + 1).alias("record_no")
+    return _cells(_one_row_each(first)).select("file_path", record_no, "field_no", "column_name", "field_text")
 
 
 def infer_schemas(records: DataFrame) -> DataFrame:
@@ -212,3 +166,41 @@ def infer_schemas(records: DataFrame) -> DataFrame:
             (F.count_if("is_data") - F.count("value")).alias("missing_count"),
         )
     )
+
+
+def typed_cells(runs: DataFrame) -> DataFrame:
+    """Every field of every well-formed record, in the `<type>_value` column of its column's `inferred_type`.
+
+    Files with any columns so fit in one table. `record_no` counts a file's well-formed records from 1.
+    Only one count per run is needed for that, so a large file stays spread over many tasks.
+    """
+    runs = materialize(runs, long_rows=True)
+    in_order = F.sort_array(F.collect_list(F.struct("field_no", "inferred_type")))
+    types = infer_schemas(records_of(runs)).groupBy("file_path").agg(in_order["inferred_type"].alias("types"))
+
+    usable = _with_header(runs).withColumn("texts", _well_formed_texts())
+    in_file = Window.partitionBy("file_path").orderBy("first_position")
+    counts = usable.select("file_path", "first_position", F.size("texts").alias("records"))
+    numbering = counts.withColumn("records_before", sum_before("records", in_file)).join(types, "file_path")
+
+    records = _one_row_each(lookup_join(usable, materialize(numbering), "file_path", "first_position"))
+    inferred = F.get("types", "index")
+    return _cells(records).select(
+        "file_path",
+        (F.col("records_before") + F.col("offset") + 1).alias("record_no"),
+        "field_no",
+        "column_name",
+        inferred.alias("inferred_type"),
+        *(F.when(inferred == name, F.col("field_text").try_cast(name)).alias(f"{name}_value") for name in _VALUE_TYPES),
+    )
+
+
+def typed_table(runs: DataFrame) -> DataFrame:
+    """One file's well-formed records under its own column names, with inferred types. Empty columns are text."""
+    records = records_of(materialize(runs, long_rows=True))
+    columns = infer_schemas(records).orderBy("field_no").collect()
+    places = [str(place) for place in range(len(columns))]
+    texts = records.where(is_well_formed()).select(*(F.get("fields", int(place)).alias(place) for place in places))
+    types = [column.inferred_type if column.inferred_type in _VALUE_TYPES else "string" for column in columns]
+    values = (F.col(place).try_cast(dtype) for place, dtype in zip(places, types, strict=True))
+    return null_missing(texts, places).select(*values).toDF(*(column.column_name for column in columns))

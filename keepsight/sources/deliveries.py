@@ -4,61 +4,73 @@ A file belongs to a table if it is named after it, like `batch-7/accounts.csv`.
 may feed one table, each with its own column order.
 """
 
-import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from copy import copy
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepsight.core import files
-from keepsight.core.reshape import stack
-from keepsight.core.runtime import in_parallel, local_frame
-from keepsight.core.skew import lookup_join
-from keepsight.functions.names import named
-from keepsight.sources import csv_records
+from keepsight.core.runtime import materialize
+from keepsight.core.skew import filter_by_key
+from keepsight.sources import csv_records, drop_folders
+from keepsight.sources.csv_records import RECORDS_PER_RUN
 from keepsight.sources.schemas import RAW_TABLES, TableSpec
 
-# A larger file in a folder is read in blocks by many tasks.
-WHOLE_FILE_BYTES = 32 * 1024**2
 
-_SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
+class TableRecords:
+    """The records of table files, found in one pass and stored with one folder per table."""
 
+    def __init__(self, runs: DataFrame):
+        self._records = csv_records.records_of(materialize(runs, "table_name", long_rows=True))
 
-def _file_name() -> Column:
-    return F.substring_index("file_path", "/", -1)
+    def rows(self, spec: TableSpec) -> DataFrame:
+        """A table's well-formed records, typed, each with a `delivery` that is greater for later records."""
+        records = self._records.where(F.col("table_name") == spec.name).where(csv_records.is_well_formed())
+        delivery = F.struct("delivered_at", "file_path", "position").alias("delivery")
+        texts = records.select(*(csv_records.field_named(name).alias(name) for name in spec.columns), delivery)
+        return spec.typed(csv_records.null_missing(texts, spec.columns))
+
+    def quarantine(self) -> DataFrame:
+        """The malformed records, as they were written."""
+        malformed = self._records.where(csv_records.is_malformed())
+        return malformed.select("table_name", "file_path", "position", "record_text")
 
 
 class Deliveries(ABC):
     """A set of delivered CSV files. `file_prefix` is any text that comes before every table's name."""
 
-    def __init__(self, file_prefix: str):
-        self.file_prefix = file_prefix
-        self._file_names = {spec.name: f"{file_prefix}{spec.name}.csv" for spec in RAW_TABLES}
+    def __init__(self, delivered: DataFrame, file_prefix: str):
+        name = F.substring_index("file_path", "/", -1)
+        table = F.coalesce(*(F.when(name == f"{file_prefix}{spec.name}.csv", spec.name) for spec in RAW_TABLES))
+        self._files = delivered.where(F.col("file_path").endswith(".csv")).withColumn("table_name", table)
 
     @abstractmethod
-    def paths(self) -> DataFrame:
-        """The relative `file_path` of every file, empty ones too."""
+    def _cut_into_runs(self, chosen: DataFrame) -> DataFrame:
+        """All records of these files, in runs of at most `RECORDS_PER_RUN`."""
 
     @abstractmethod
-    def records(self, *file_names: str) -> DataFrame:
-        """The records of the files with these names, or of all files."""
+    def _openings(self, record_count: int) -> DataFrame:
+        """One run per file that starts with its header and holds its first well-formed records."""
 
-    @abstractmethod
-    def only(self, wanted: DataFrame) -> "Deliveries":
-        """The deliveries whose `file_path` is in a table."""
+    def _runs(self, chosen: DataFrame) -> DataFrame:
+        """One task finds a file's records, and all tasks share the costlier work on their fields."""
+        return self._cut_into_runs(chosen).repartition("file_path", "first_position")
 
-    def _with_table_name(self, frame: DataFrame) -> DataFrame:
-        choices = [F.when(_file_name() == file_name, table) for table, file_name in self._file_names.items()]
-        return frame.withColumn("table_name", F.coalesce(*choices))
+    def only(self, wanted: DataFrame) -> Self:
+        """The deliveries whose `file_path` is in a stored table."""
+        narrowed = copy(self)
+        narrowed._files = filter_by_key(self._files, "file_path", wanted)
+        return narrowed
+
+    def paths(self) -> DataFrame:
+        """The relative `file_path` of every file, empty ones too."""
+        return self._files.select("file_path")
 
     def table_files(self) -> DataFrame:
         """The `file_path` and `table_name` of the files that belong to a table."""
-        return self._with_table_name(self.paths()).where("table_name IS NOT NULL")
-
-    def table_records(self) -> DataFrame:
-        """The records of the files that belong to a table, with its `table_name`."""
-        return self._with_table_name(self.records(*self._file_names.values()))
+        return self._files.where("table_name IS NOT NULL").select("file_path", "table_name")
 
     def require_all_tables(self) -> dict[str, int]:
         """The number of files of each table. Raises a FileNotFoundError that names tables without any."""
@@ -68,111 +80,66 @@ class Deliveries(ABC):
             raise FileNotFoundError(f"No CSV file was delivered for: {', '.join(absent)}")
         return counts
 
-    def rows(self, spec: TableSpec) -> DataFrame:
-        """A table's well-formed records, typed, each with a `delivery` that is greater for later records."""
-        records = self.records(self._file_names[spec.name]).where(csv_records.is_well_formed())
-        delivery = F.struct("delivered_at", "file_path", "position").alias("delivery")
-        texts = records.select(*(csv_records.field_named(name).alias(name) for name in spec.columns), delivery)
-        return spec.typed(csv_records.null_missing(texts, spec.columns))
+    def records(self) -> DataFrame:
+        """One row per record of every file, with its `table_name` if it has one."""
+        return csv_records.records_of(self._runs(self._files))
 
-    def quarantine(self) -> DataFrame:
-        """The malformed records of table files, as they were written."""
-        malformed = self.table_records().where(csv_records.is_malformed())
-        return malformed.select("table_name", "file_path", "position", "record_text")
+    def table_records(self, *specs: TableSpec) -> TableRecords:
+        """Read the files of these tables, by default of all five, once."""
+        names = [spec.name for spec in specs or RAW_TABLES]
+        return TableRecords(self._runs(self._files.where(F.col("table_name").isin(names))))
+
+    def preview(self, record_count: int = 5) -> DataFrame:
+        """The first well-formed records of every file, field by field. Nothing is shuffled."""
+        return csv_records.preview(self._openings(record_count), record_count)
+
+    def typed_cells(self) -> DataFrame:
+        """Every field of every file, with the type that is inferred for its column in that file."""
+        return csv_records.typed_cells(self._runs(self._files))
+
+    def read(self, file_path: str) -> DataFrame:
+        """One file as a table with its own columns and inferred types. Raises a FileNotFoundError without it."""
+        chosen = self._files.where(F.col("file_path") == file_path)
+        if chosen.isEmpty():
+            raise FileNotFoundError(f"No CSV file named {file_path} was delivered.")
+        return csv_records.typed_table(self._runs(chosen))
 
 
 class Archive(Deliveries):
     """Deliveries packed into a table of `file_path`, `delivered_at` and `file_text`."""
 
     def __init__(self, archive: DataFrame, file_prefix: str = ""):
-        super().__init__(file_prefix)
-        self._files = archive.where(F.col("file_path").endswith(".csv"))
+        super().__init__(archive.select("file_path", "delivered_at", "file_text"), file_prefix)
 
-    def paths(self) -> DataFrame:
-        return self._files.select("file_path")
+    def _cut_into_runs(self, chosen: DataFrame) -> DataFrame:
+        runs = f"""transform(
+            sequence(0L, size(texts), {RECORDS_PER_RUN}),
+            start -> struct(start AS first_position, slice(texts, start + 1, {RECORDS_PER_RUN}) AS texts)
+        )"""
+        described = ("file_path", "delivered_at", "table_name", "header_text")
+        return self._whole_files(chosen).selectExpr(*described, f"inline({runs})")
 
-    def records(self, *file_names: str) -> DataFrame:
-        chosen = self._files.where(_file_name().isin(*file_names)) if file_names else self._files
-        # Spark can't see how large the file in a cell is, so its records are dealt out to all tasks.
-        return csv_records.records_of_files(chosen, rebalance=True)
+    def _openings(self, record_count: int) -> DataFrame:
+        return self._whole_files(self._files).withColumn("first_position", F.lit(0))
 
-    def only(self, wanted: DataFrame) -> "Archive":
-        return Archive(lookup_join(self._files, wanted, "file_path", how="semi"), self.file_prefix)
+    @staticmethod
+    def _whole_files(chosen: DataFrame) -> DataFrame:
+        split = chosen.withColumn("texts", csv_records.record_texts(F.col("file_text"))).drop("file_text")
+        return split.withColumn("header_text", F.get("texts", 0))
 
 
 class DropFolder(Deliveries):
-    """The CSV files under a folder, or those at `only_paths`, each delivered when it was last modified.
-
-    As everywhere in Spark, names that begin with an underscore or a dot are passed over, and the
-    list of files is held in memory.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        file_prefix: str = "",
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
-        only_paths: Sequence[str] | None = None,
-    ):
-        super().__init__(file_prefix)
-        self._spark, self._folder = spark, files.require(spark, folder, "Drop folder")
-        self._whole_file_bytes, self._only_paths = whole_file_bytes, only_paths
-        self._wholes = self._scan("file_text", wholetext="true").where(F.col("file_size") <= whole_file_bytes)
-        self._lines = self._scan("line", lineSep="\n").where(F.col("file_size") > whole_file_bytes)
-        self._large_records: dict[str | None, DataFrame | None] = {}
+    """The CSV files that are under a folder at this moment, each delivered when it was last modified."""
 
-    def paths(self) -> DataFrame:
-        # A scan skips empty files, but its listing has them.
-        uris = local_frame(self._spark, zip(self._wholes.inputFiles()), "file_path string")
-        return with_relative_paths(self._wanted(uris), self._folder)
-
-    def records(self, *file_names: str) -> DataFrame:
-        wholes = self._wholes.where(F.col("file_name").isin(*file_names)) if file_names else self._wholes
-        large = in_parallel(self._spark, self._records_of_large, file_names or [None])
-        parts = [csv_records.records_of_files(wholes), *(part for part in large if part is not None)]
-        return with_relative_paths(stack(parts), self._folder)
-
-    def only(self, wanted: DataFrame) -> "DropFolder":
-        paths = [row.file_path for row in self.paths().join(wanted, "file_path", "semi").collect()]
-        return DropFolder(self._spark, self._folder, self.file_prefix, self._whole_file_bytes, paths)
-
-    def _wanted(self, frame: DataFrame) -> DataFrame:
-        if self._only_paths is None:
-            return frame
-        return frame.where(_relative_path(self._spark, self._folder).isin(list(self._only_paths)))
-
-    def _scan(self, text_column: str, **options: str) -> DataFrame:
-        """The files' text, with their URI as `file_path`. A file that a filter rules out is never opened."""
-        reader = self._spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv", **options)
-        texts = reader.format("text").load(self._folder)
-        described = texts.selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_name",
-            "_metadata.file_size",
-            "_metadata.file_block_start AS block_start",
-            "convert_timezone('UTC', _metadata.file_modification_time) AS delivered_at",
-            f"value AS {text_column}",
-        )
-        return self._wanted(described)
-
-    def _records_of_large(self, file_name: str | None) -> DataFrame | None:
-        """The records of the large files with this name, if any. Finding them takes a pass, so it is done once."""
-        if file_name not in self._large_records:
-            lines = self._lines.where(F.col("file_name") == file_name) if file_name else self._lines
-            self._large_records[file_name] = None if lines.isEmpty() else csv_records.records_of_lines(lines)
-        return self._large_records[file_name]
-
-
-def _relative_path(spark: SparkSession, folder: str) -> Column:
-    root = re.sub(_SCHEME_AND_HOST, "", files.qualified(spark, folder)).rstrip("/") + "/"
-    encoded = F.replace(F.regexp_replace("file_path", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
-    return F.substr(F.url_decode(encoded), F.lit(len(root) + 1))
-
-
-def with_relative_paths(frame: DataFrame, folder: str) -> DataFrame:
-    """Turn the percent-encoded URI in `file_path` into the path below `folder`."""
-    return frame.withColumn("file_path", _relative_path(frame.sparkSession, folder))
+    def __init__(self, spark: SparkSession, folder: str, file_prefix: str = ""):
+        self._uri = files.arrow_uri(spark, files.require(spark, folder, "Drop folder"))
+        super().__init__(materialize(drop_folders.list_files(spark, self._uri, ".csv")), file_prefix)
+
+    def _cut_into_runs(self, chosen: DataFrame) -> DataFrame:
+        return drop_folders.read_runs(chosen, self._uri)
+
+    def _openings(self, record_count: int) -> DataFrame:
+        return drop_folders.read_runs(self._files, self._uri, first_well_formed=record_count)
 
 
 def is_archive(location: str) -> bool:
@@ -187,18 +154,6 @@ def open_deliveries(spark: SparkSession, location: str, file_prefix: str = "") -
     return DropFolder(spark, location, file_prefix)
 
 
-def with_inferred_types(texts: DataFrame) -> DataFrame:
-    """Give each text column the narrowest type that fits all its values, with missing spellings as null."""
-    values = csv_records.null_missing(texts, texts.columns)
-    (types,) = values.agg(*(csv_records.narrowest_type(named(name)) for name in values.columns)).collect()
-    casts = zip(values.columns, types, strict=True)
-    return values.withColumns({name: named(name).cast(dtype) for name, dtype in casts if dtype != "empty"})
-
-
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Any CSV file with a header, or a folder of files with the same one, with inferred types.
-
-    This is for side tables: each file is read by one task. The five tables go through `Deliveries`.
-    """
-    reader = spark.read.options(header=True, multiLine=True, escape='"', enforceSchema=False)
-    return with_inferred_types(reader.csv(files.require(spark, path, "CSV file")))
+def read_csv(spark: SparkSession, location: str, file_name: str) -> DataFrame:
+    """The CSV file at this path within a folder or an archive, with its own columns and inferred types."""
+    return open_deliveries(spark, location).read(file_name)

@@ -2,6 +2,8 @@ import csv
 import hashlib
 import io
 import os
+import random
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -10,9 +12,12 @@ from pyspark.sql import functions as F
 
 from keepsight.core.runtime import local_frame
 from keepsight.plans import feature_tables, ingest
+from keepsight.sources.csv_records import RECORD
 from keepsight.sources.deliveries import Archive, DropFolder, open_deliveries, read_csv
+from keepsight.sources.drop_folders import split_records
 from keepsight.sources.schemas import ACCOUNTS, ARCHIVE_SCHEMA, RAW_TABLES
 from keepsight.sources.tables import read_table, table_path
+from keepsight.streaming.ingest import export_ingest
 from tests.support import assert_same_rows, by_key, run_sql, stored_rows, write_files
 
 
@@ -53,21 +58,66 @@ def test_records_of_a_folder(spark, drop_folder, awkward_texts):
     assert_split_like_the_csv_module(open_deliveries(spark, drop_folder), awkward_texts)
 
 
-def test_records_of_large_files_that_are_cut_inside_quoted_fields(spark, configure, tmp_path, awkward_texts):
-    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
-    long_notes = "id,note\r\n" + "".join(f'{n},"' + f'line, ""{n}""\r\n\n' * (n * 9) + '"\r\n' for n in range(12))
-    texts = {path: text for path, text in awkward_texts.items() if "accounts" in path}
-    texts["notes.csv"] = long_notes
-    texts["plain.csv"] = "\nid,note\n" + "".join(f'{n},"a, ""b"""\r\n' + "\n" * (n % 3) for n in range(300))
-    deliveries = DropFolder(spark, write_files(tmp_path, texts), whole_file_bytes=500)
-    assert_split_like_the_csv_module(deliveries, texts)
+def test_a_stream_of_text_splits_like_the_whole_text_wherever_it_is_cut():
+    draw = random.Random(0)
+    # Some of these pieces are deliberately broken CSV.
+    pieces = ["a", "b,", ",", "\n", "\r\n", '5" disk', ',"x,\r\n""y""",', '\n"",', "\r"]
+    for _ in range(200):
+        text = "".join(draw.choices(pieces, k=80))
+        assert list(split_records(io.StringIO(text, newline=""), lookahead=14)) == re.findall(RECORD, text)
 
 
-def test_a_stray_quote_and_a_very_long_field_spoil_nothing(spark):
+def test_a_stray_quote_and_a_very_long_field_spoil_nothing(spark, tmp_path):
     # The stray quote is made up for the test.
     texts = {"a.csv": 'id,name\n1,5" disk\n2,"' + 'x""\n' * 100_000 + '"\n3,last'}
     csv.field_size_limit(10**6)
-    assert_split_like_the_csv_module(Archive(archive_of(spark, texts)), texts)
+    for deliveries in (Archive(archive_of(spark, texts)), DropFolder(spark, write_files(tmp_path, texts))):
+        assert_split_like_the_csv_module(deliveries, texts)
+
+
+@pytest.mark.parametrize("name_length", [4, 40_000], ids=["small file", "40 MB file"])
+def test_broken_quotes_cost_no_row_and_swallow_no_tail_at_any_size(spark, tmp_path, name_length):
+    # The stray quote, the quote that is never closed and the extra field are made up for the test.
+    names = dict.fromkeys(range(1000), "n" * name_length) | {2: '5" disk', 4: '"open', 900: "one,too many"}
+    texts = {"accounts.csv": "account_id,account_name\n" + "".join(f"{key},{name}\n" for key, name in names.items())}
+    for deliveries in (Archive(archive_of(spark, texts)), DropFolder(spark, write_files(tmp_path, texts))):
+        records = deliveries.table_records()
+        lengths = records.rows(ACCOUNTS).selectExpr("int(account_id)", "length(account_name)").collect()
+        assert sorted(lengths) == [(key, len(name)) for key, name in names.items() if key != 900]
+        assert records.quarantine().collect() == [("accounts", "accounts.csv", 901, "900,one,too many")]
+
+
+def test_archive_folder_and_stream_count_the_same_files_hidden_and_empty_ones_too(spark, tmp_path):
+    texts = {
+        "a/accounts.csv": "account_id\nA\n",
+        "_late/accounts.csv": "account_id\nB\nB,extra\n",
+        "a/.x/_y/accounts.csv": "account_id\nC\nD\n",
+        "b/accounts.csv": "",
+        "_notes.csv": "x\n1\n",
+    }
+    expected = dict(zip(texts, [(1, 0), (1, 1), (2, 0), (0, 0)]))
+    folder = write_files(tmp_path / "drop", texts)
+    for deliveries in (Archive(archive_of(spark, texts)), DropFolder(spark, folder)):
+        records = deliveries.table_records()
+        loaded = [row.delivery.file_path for row in records.rows(ACCOUNTS).collect()]
+        rejected = [row.file_path for row in records.quarantine().collect()]
+        paths = by_key(deliveries.table_files(), "file_path")
+        assert {path: (loaded.count(path), rejected.count(path)) for path in paths} == expected
+    streamed = by_key(export_ingest(spark, folder, str(tmp_path / "output")).result(), "file_path")
+    assert {path: (row.loaded_rows, row.rejected_rows) for path, row in streamed.items()} == expected
+
+
+def test_a_folder_is_previewed_and_scanned_like_its_archive(spark, awkward_folder, drop_folder):
+    folder = DropFolder(spark, drop_folder)
+    assert_same_rows(folder.preview(), run_sql("export_preview", awkward_folder))
+    assert_same_rows(folder.typed_cells(), run_sql("csv_scan", awkward_folder))
+
+
+def test_records_are_numbered_and_typed_across_thousands_of_malformed_ones(spark, tmp_path):
+    texts = {"a.csv": "n\n7\n" + "too,long\n" * 4500 + "2.5\n"}
+    for deliveries in (Archive(archive_of(spark, texts)), DropFolder(spark, write_files(tmp_path, texts))):
+        assert sorted(deliveries.preview().select("record_no", "field_text").collect()) == [(1, "7"), (2, "2.5")]
+        assert sorted(deliveries.typed_cells().select("record_no", "double_value").collect()) == [(1, 7), (2, 2.5)]
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -82,7 +132,7 @@ def test_deliveries_are_narrowed_to_the_wanted_paths(spark, tmp_path):
     wanted = {"b 1.csv": "y\n2\n", "large/b.csv": "y\n2\n3\n4\n"}
     texts = wanted | {"a.csv": "x\n1\n", "large/a.csv": "x\n1\n2\n3\n"}
     paths = local_frame(spark, zip([*wanted, "gone.csv"]), "file_path string")
-    folder = DropFolder(spark, write_files(tmp_path, texts), whole_file_bytes=5)
+    folder = DropFolder(spark, write_files(tmp_path, texts))
     for deliveries in (Archive(archive_of(spark, texts)), folder):
         assert_split_like_the_csv_module(deliveries.only(paths), wanted)
 
@@ -122,11 +172,11 @@ def test_features_from_prefixed_files_take_the_account_modified_last(spark, tmp_
 
 def test_any_csv_file_is_read_with_inferred_types(spark, tmp_path):
     text = 'n,rate.x,ok,note,blank\n1,1,True,"two\nlines, ""quoted""",\nNA,2.5,false,7,null\n'
-    frame = read_csv(spark, write_files(tmp_path, {"any.csv": text}) + "/any.csv")
+    frame = read_csv(spark, write_files(tmp_path, {"any.csv": text}), "any.csv")
     assert [dtype for _, dtype in frame.dtypes] == ["bigint", "double", "boolean", "string", "string"]
     assert frame.collect() == [(1, 1.0, True, 'two\nlines, "quoted"', None), (None, 2.5, False, "7", None)]
     with pytest.raises(FileNotFoundError, match="other.csv"):
-        read_csv(spark, str(tmp_path / "other.csv"))
+        read_csv(spark, str(tmp_path), "other.csv")
 
 
 def test_a_folder_passes_its_audit_only_if_every_listed_file_is_intact(spark, tmp_path):

@@ -7,15 +7,12 @@ import pytest
 
 from keepsight.evaluation.cases import logged_cases
 from keepsight.operators import features, history
+from keepsight.plans import ingest
 from keepsight.queries.catalog import all_queries
-from keepsight.sources.deliveries import DropFolder, open_deliveries
+from keepsight.sources.deliveries import DropFolder
 from keepsight.sources.schemas import FEATURE_USAGE
 from keepsight.sources.tables import read_table, read_tables, table_path
-from tests.support import write_files
-
-
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
+from tests.support import plan_of, write_files, written_plans
 
 
 @pytest.fixture
@@ -47,17 +44,23 @@ def test_the_score_range_reaches_the_scan(spark, sample_folder, business):
     assert "GreaterThanOrEqual(score,0.0), LessThanOrEqual(score,1.0)" in plan
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 1_000])
-def test_small_and_large_csv_files_are_typed_without_a_shuffle(spark, tmp_path, whole_file_bytes):
-    folder = write_files(tmp_path, {"feature_usage.csv": "usage_id\nU\n"})
-    rows = DropFolder(spark, folder, whole_file_bytes=whole_file_bytes).rows(FEATURE_USAGE)
-    assert not re.search("partitioning|Python", plan_of(rows))
+def test_found_records_are_typed_without_a_shuffle_and_from_their_own_tables_files(spark, tmp_path):
+    folder = write_files(tmp_path, {"feature_usage.csv": "usage_id\nU\n", "accounts.csv": "account_id\nA\n"})
+    plan = plan_of(DropFolder(spark, folder).table_records().rows(FEATURE_USAGE))
+    assert not re.search("partitioning|Python|Arrow", plan)
+    assert re.search(r"PartitionFilters: \[[^]]*= feature_usage", plan)
+
+
+def test_a_load_reads_and_splits_each_archived_file_once(spark, tmp_path, sample_folder, business):
+    with written_plans() as plans:
+        ingest.load_exports(spark, table_path(sample_folder, "export_files"), str(tmp_path))
+    assert "".join(plans).count("file_text:string") == "".join(plans).count("regexp_replace(file_text") == 1
 
 
-def test_an_archive_splits_only_the_files_of_the_wanted_table(spark, sample_folder):
-    plan = plan_of(open_deliveries(spark, table_path(sample_folder, "export_files")).rows(FEATURE_USAGE))
+def test_a_preview_shuffles_and_sorts_nothing(spark, sample_folder):
+    plan = plan_of(all_queries()["export_preview"](spark, sample_folder))
+    assert not re.search("Exchange|Sort|Window", plan)
     assert plan.count("regexp_replace(file_text") == 1
-    assert plan.index("= feature_usage.csv") > plan.index("regexp_replace(file_text")
 
 
 @pytest.mark.usefixtures("as_if_large")
