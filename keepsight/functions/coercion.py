@@ -4,7 +4,9 @@ Spark's casts are too generous for raw exports: they take `t` for true and `2024
 reader therefore checks the form first. A value that doesn't fit never fails a job.
 """
 
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,17 @@ TRUE_SPELLINGS = ("true", "1", "yes")
 FALSE_SPELLINGS = ("false", "0", "no")
 
 _TIME_FORM = r"(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?"
+# The parts of a time format, each with the text that it stands for.
+_TIME_PARTS = {
+    "YYYY": r"(?!0000)\d{4}",
+    "MM": r"\d\d",
+    "DD": r"\d\d",
+    "hh": r"\d\d",
+    "mm": r"\d\d",
+    "ss": r"\d\d(?:\.\d{1,6})?",
+}
+_TIME_TYPES = ("date", "timestamp", "timestamp_ntz")
+
 _INTEGER_FORM = r"[+-]?\d++"
 _REAL_FORM = rf"{_INTEGER_FORM}(?:\.\d++)?(?:[eE]{_INTEGER_FORM})?"
 
@@ -33,10 +46,31 @@ def is_spelled(text: Column, spellings: Iterable[str]) -> Column:
     return text.rlike("(?i)" + _padded("|".join(spellings)))
 
 
-def to_time(value: Column, dtype: str = "string") -> Column:
-    """`YYYY-MM-DD`, with or without `HH:MM:SS`, as a timestamp without a zone; otherwise null."""
-    if dtype in ("date", "timestamp", "timestamp_ntz"):
+def time_by_format(text: Column, time_format: str) -> Column:
+    """The real time that a text writes in a format such as `DD.MM.YYYY hh:mm`; otherwise null.
+
+    Each letter of `YYYY`, `MM`, `DD`, `hh`, `mm` and `ss` is one digit, and all else stands for itself.
+    Seconds may have up to six decimals. Outer white space is ignored, and no time zone is involved.
+    """
+    pieces = re.split(f"({'|'.join(_TIME_PARTS)})", time_format)
+    parts = pieces[1::2]
+    if len(set(parts)) < len(parts) or not {"YYYY", "MM", "DD"} <= set(parts):
+        raise ValueError(f"The time format {time_format!r} needs YYYY, MM and DD, and no part twice.")
+    pattern = _padded("".join(f"(?<{it}>{_TIME_PARTS[it]})" if it in parts else re.escape(it) for it in pieces))
+    found = {part: f"${{{part}}}" if part in parts else "00" for part in _TIME_PARTS}
+    standard = F.regexp_replace(text, pattern, "{YYYY}-{MM}-{DD} {hh}:{mm}:{ss}".format_map(found))
+    return F.when(text.rlike(pattern), standard).try_cast("timestamp_ntz")
+
+
+def to_time(value: Column, dtype: str = "string", formats: Sequence[str] = ()) -> Column:
+    """A timestamp without a zone, by the first of the `formats` that fits; otherwise null.
+
+    Without formats, only `YYYY-MM-DD` is read, alone or followed by a space or `T` and whole `hh:mm:ss`.
+    """
+    if dtype in _TIME_TYPES:
         return value.cast("timestamp_ntz")
+    if formats:
+        return F.coalesce(*(time_by_format(value.cast("string"), time_format) for time_format in formats))
     # Most values need only the cheap first test. Bad ones become null before the cast spends an exception on them.
     unpadded = F.get(F.regexp_extract_all(value, F.lit(_padded(_TIME_FORM)), 1), 0)
     valid = F.when(value.rlike(rf"\A{_TIME_FORM}\z"), value.cast("string")).otherwise(unpadded)
@@ -70,9 +104,9 @@ def coerce(frame: DataFrame, readers: dict[str, Reader]) -> DataFrame:
     )
 
 
-def coerce_timestamps(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Turn those of the listed columns that exist into timestamps, with null for every bad value."""
-    return coerce(frame, dict.fromkeys(columns, to_time))
+def coerce_timestamps(frame: DataFrame, columns: Iterable[str], formats: Sequence[str] = ()) -> DataFrame:
+    """Turn those of the listed columns that exist into timestamps by `to_time`, with null for every bad value."""
+    return coerce(frame, dict.fromkeys(columns, partial(to_time, formats=formats)))
 
 
 def coerce_booleans(frame: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -1,13 +1,15 @@
 """Checks of the raw tables, the cutoff and the label. They report what they find and stop nothing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepsight.core.reshape import stack
+from keepsight.core.reshape import segments_as_rows, stack
 from keepsight.core.runtime import materialize
 from keepsight.core.skew import lookup_join
 from keepsight.functions.arithmetic import total
-from keepsight.functions.coercion import FALSE_SPELLINGS, TRUE_SPELLINGS, is_spelled, to_time
+from keepsight.functions.coercion import FALSE_SPELLINGS, TRUE_SPELLINGS, is_spelled, time_by_format, to_time
 from keepsight.operators import snapshots
 from keepsight.sources.schemas import Kind, TableSpec
 from keepsight.sources.tables import Tables
@@ -51,6 +53,34 @@ def _unknown_key_check(spec: TableSpec, frame: DataFrame, key: str, linked: Data
     return _check_rows(spec.name, by_key, total("uses"), {(key, "unknown_key"): unknown})
 
 
+def times_by_format(raw: Tables, formats: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
+    """Each non-null time cell with the number of the first format that fits it, from 1, and the time read.
+
+    It shows how much a list of formats would rescue. `columns` are by default the declared time columns,
+    and a table is asked only for those that it has. Without formats, the strict rule counts as format 1.
+    """
+
+    def cells(spec: TableSpec, frame: DataFrame) -> DataFrame | None:
+        wanted = spec.columns_of(Kind.TIME) if columns is None else columns
+        present = [name for name in wanted if name in frame.columns]
+        placed = frame.withColumns({"table_name": F.lit(spec.name), "row_id": frame[0].cast("string")})
+        return segments_as_rows(placed, present, ["table_name", "row_id"]) if present else None
+
+    found = [part for part in (cells(*table) for table in raw.with_specs()) if part is not None]
+    if not found:
+        raise ValueError("No table has any of the time columns asked for.")
+    text = F.col("segment_value")
+    times = [time_by_format(text, time_format) for time_format in formats] or [to_time(text)]
+    return stack(found).select(
+        "table_name",
+        F.col("segment_column").alias("column_name"),
+        "row_id",
+        text.alias("time_text"),
+        F.coalesce(*(F.when(time.isNotNull(), number) for number, time in enumerate(times, start=1))).alias("format_no"),
+        F.coalesce(*times).alias("parsed_time"),
+    )
+
+
 def validate_tables(raw: Tables) -> DataFrame:
     """Count null, repeated and unknown keys, bad times and bad flags in the tables as stored.
 

@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
@@ -40,6 +41,23 @@ def test_bad_times_become_null(spark):
     assert set(converted(spark, coerce_timestamps, impossible + other_forms + other_clocks)) == {None}
 
 
+def test_named_formats_are_tried_in_order_and_only_real_times_fit(spark, configure):
+    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
+    formats = ["MM/DD/YYYY", "DD/MM/YYYY", "DD.MM.YYYY hh:mm", "YYYY-MM-DDThh:mm:ss"]
+    lenient = partial(coerce_timestamps, formats=formats)
+    good = {
+        "03/04/2024": datetime(2024, 3, 4),
+        "\N{EM SPACE}14/03/2024\n": datetime(2024, 3, 14),
+        "10.03.2024 02:30": datetime(2024, 3, 10, 2, 30),
+        "2024-03-05T10:15:01.25": datetime(2024, 3, 5, 10, 15, 1, 250_000),
+    }
+    bad = [None, "", "3/4/2024", "02/30/2024", "01/01/0000", "10x03x2024 02:30", "10.03.2024 24:00", "2024-03-05"]
+    bad += ["2024-03-05T10:15:60", "2024-03-05T10:15:01.", "2024-03-05T10:15:01.1234567", "0\u0663/04/2024"]
+    assert converted(spark, lenient, [*good, *bad]) == [*good.values(), *[None] * len(bad)]
+    with pytest.raises(ValueError, match="needs YYYY, MM and DD"):
+        converted(spark, partial(coerce_timestamps, formats=["yyyy-MM-dd"]), ["2024-03-05"])
+
+
 def test_numbers_are_read_strictly(spark):
     def read(reader, values, dtype="string"):
         return converted(spark, lambda frame, names: coerce(frame, dict.fromkeys(names, reader)), values, dtype)
