@@ -1,11 +1,13 @@
 """Applying delivered records to stored rows: for each id, the latest delivery wins as a whole row."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keepsight.core.runtime import materialize
-from keepsight.core.skew import lookup_join
+from keepsight.core.skew import filter_by_key
 from keepsight.functions.names import named
 
 # What a merged table records beside the data: where each row came from, and what it did there.
@@ -32,24 +34,31 @@ def _conformed(records: DataFrame, schema: StructType) -> DataFrame:
     return complete.select(*(named(column.name).try_cast(column.dataType).alias(column.name) for column in schema))
 
 
-def merge_changes(stored: DataFrame, records: DataFrame, id_column: str | None) -> DataFrame:
-    """The rows to upsert into a merge target, as 'updated' or 'inserted'. Without an id, all are inserted.
+class Merge(NamedTuple):
+    """The rows to upsert into a merge target, and the stored rows that they replace."""
+
+    changes: DataFrame
+    replaced: DataFrame
+
+
+def plan_merge(stored: DataFrame, records: DataFrame, id_column: str | None) -> Merge:
+    """Mark records as 'updated' or 'inserted', in one scan of the stored rows. Without an id, all are inserted.
 
     A record changes nothing if the stored row came from the same or a later delivery, so files may
     be merged again or out of order.
     """
     inserts = _conformed(records.withColumn("merge_action", F.lit("inserted")), stored.schema)
+    latest = materialize(inserts if id_column is None else latest_records(inserts, id_column))
     if id_column is None:
-        return inserts
-    latest = materialize(latest_records(inserts, id_column))
-    held = (
-        lookup_join(stored, latest.select(id_column), id_column, how="semi")
-        .groupBy(id_column)
-        .agg(F.max("delivery").alias("held_delivery"), F.lit("updated").alias("held_action"))
+        return Merge(latest, stored.limit(0))
+    held_rows = materialize(filter_by_key(stored, id_column, latest))
+    held = held_rows.groupBy(id_column).agg(
+        F.max("delivery").alias("held_delivery"), F.lit("updated").alias("held_action")
     )
-    return (
+    changes = (
         latest.join(held, id_column, "left")
         .where("held_delivery IS NULL OR delivery > held_delivery")
         .withColumn("merge_action", F.coalesce("held_action", "merge_action"))
         .select(*map(named, stored.columns))
     )
+    return Merge(changes, held_rows.join(changes.select(id_column), id_column, "semi"))

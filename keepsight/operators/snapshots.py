@@ -11,34 +11,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepsight.core.reshape import stack
-from keepsight.core.runtime import materialize
-from keepsight.core.skew import lookup_join
+from keepsight.core.runtime import in_parallel, materialize
+from keepsight.core.skew import filter_by_key, lookup_join
 from keepsight.functions.arithmetic import at_least
 from keepsight.functions.times import days, instant, whole_days
-from keepsight.sources.schemas import Kind
+from keepsight.sources.schemas import Kind, TableSpec
 from keepsight.sources.tables import Tables
 
 _NO_VALID_TIME = "No table holds a valid time, so the end of the observation is unknown."
 
 
-def _last_day(tables: Tables) -> DataFrame:
-    """One row with the `day` of the latest valid time. Absent time columns are skipped."""
+def latest_time(spec: TableSpec, frame: DataFrame) -> Column:
+    """The latest of a row's valid times. Absent time columns are skipped."""
     no_time = F.lit(None).cast("timestamp_ntz")
-    latest_by_row = []
-    for spec, frame in tables.with_specs():
-        present = [name for name in spec.columns_of(Kind.TIME) if name in frame.columns] or [no_time]
-        latest_by_row.append(frame.select(F.greatest(*present, no_time).alias("time")))
-    return stack(latest_by_row).agg(F.max("time").cast("date").alias("day"))
+    return F.greatest(*(name for name in spec.columns_of(Kind.TIME) if name in frame.columns), no_time, no_time)
 
 
-def observation_end(tables: Tables) -> date:
-    """The last day with a valid time in any table. Raises a ValueError if there is none."""
-    ((day,),) = _last_day(tables).collect()
+def _last_day(tables: Tables) -> DataFrame:
+    """One row with the `day` of the latest valid time."""
+    times = stack(frame.select(latest_time(spec, frame).alias("time")) for spec, frame in tables.with_specs())
+    return times.agg(F.max("time").cast("date").alias("day"))
+
+
+def last_of_days(observed: DataFrame) -> date:
+    """The latest `day` in a table. Raises a ValueError if there is none."""
+    ((day,),) = observed.agg(F.max("day")).collect()
     if day is None:
         raise ValueError(_NO_VALID_TIME)
     return day
 
 
+def observation_end(tables: Tables) -> date:
+    """The last day with a valid time in any table. Raises a ValueError if there is none."""
+    return last_of_days(_last_day(tables))
+
+
 def observation_end_frame(tables: Tables) -> DataFrame:
     """The midnight that starts that day, as one row that fails when computed if there is none."""
     midnight = F.coalesce(F.col("day").cast("timestamp_ntz"), F.raise_error(_NO_VALID_TIME))
@@ -154,9 +161,9 @@ def subscription_owners(subscriptions: DataFrame, *carried: str) -> DataFrame:
     return linked.groupBy("subscription_id", "account_id", *carried).agg(F.count("*").alias("copies"))
 
 
-def usage_at_snapshot(usage: DataFrame, owners: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def usage_at_snapshot(usage: DataFrame, owners: DataFrame) -> DataFrame:
     """The usage before its owner's cutoff. Each row stands for `copies` equal ones."""
-    return lookup_join(usage, owners, "subscription_id", history=history).where(before_cutoff("usage_date"))
+    return lookup_join(usage, owners, "subscription_id").where(before_cutoff("usage_date"))
 
 
 def owners_at_snapshot(subscriptions: DataFrame, cutoffs: DataFrame) -> DataFrame:
@@ -167,12 +174,15 @@ def owners_at_snapshot(subscriptions: DataFrame, cutoffs: DataFrame) -> DataFram
 
 
 def narrowed_to(tables: Tables, accounts: DataFrame) -> Tables:
-    """The tables with just these stored accounts and their subscriptions.
+    """Just these stored accounts and their rows. Each table is scanned once, and what remains of it is stored."""
 
-    The subscriptions are stored too. If they turn out to be few, usage is filtered instead of shuffled.
-    """
-    subscriptions = lookup_join(tables.subscriptions, accounts.select("account_id"), "account_id", how="semi")
-    return tables._replace(accounts=accounts, subscriptions=materialize(subscriptions))
+    def own_rows(frame: DataFrame) -> DataFrame:
+        return materialize(filter_by_key(frame, "account_id", accounts))
+
+    linked = (tables.subscriptions, tables.support_tickets, tables.churn_events)
+    subscriptions, support_tickets, churn_events = in_parallel(accounts.sparkSession, own_rows, linked)
+    usage = materialize(filter_by_key(tables.feature_usage, "subscription_id", subscriptions))
+    return Tables(accounts, subscriptions, usage, support_tickets, churn_events)
 
 
 def usage_before_churn(tables: Tables, *account_columns: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """Keeping a stored feature table equal to a full rebuild while new, late and corrected rows arrive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepsight.core.reshape import stack
 from keepsight.core.runtime import in_parallel, materialize, together
-from keepsight.core.skew import lookup_join
+from keepsight.core.skew import filter_by_key
 from keepsight.operators import merging, snapshots
-from keepsight.operators.features import account_features, derived_ratios, features_at
+from keepsight.operators.features import derived_ratios, features_at
 from keepsight.plans.ingest import merge_target
-from keepsight.sources.deliveries import Deliveries, open_deliveries
+from keepsight.sources.deliveries import Deliveries, TableRecords, open_deliveries
 from keepsight.sources.keyed_table import KeyedTable
+from keepsight.sources.ledger import Ledger
 from keepsight.sources.schemas import FEATURE_USAGE, RAW_TABLES, TableSpec
 from keepsight.sources.tables import Tables, read_tables
 
@@ -18,19 +21,27 @@ from keepsight.sources.tables import Tables, read_tables
 class FeatureStore:
     """A folder with the five inputs, their feature table, and a ledger of the files applied.
 
-    A refresh gives all of them the same version. It first enters its files in the ledger and
+    A refresh scans each input twice and, if the delivery is small, shuffles none of them: once for the
+    rows that it replaces, and once for the history of the accounts that it touches. Two small tables
+    spare it all other scans: the number of rows per day, which gives the observation end, and the
+    accounts' lifetimes, by which untouched accounts age.
+
+    A refresh gives all tables the same version. It first enters its files in the ledger and
     writes the features last, so after a stop it knows what it was doing and skips what is done.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._inputs = {spec.name: merge_target(spark, f"{folder}/inputs/{spec.name}", spec) for spec in RAW_TABLES}
+        self._days = KeyedTable(spark, f"{folder}/rows_per_day")
+        self._lifetimes = KeyedTable(spark, f"{folder}/lifetimes", ["account_id"])
+        self._first_accounts = KeyedTable(spark, f"{folder}/first_accounts")
         self._features = KeyedTable(spark, f"{folder}/account_features", ["account_id"])
-        self._ledger = KeyedTable(spark, f"{folder}/applied_files")
+        self._ledger = Ledger(spark, f"{folder}/applied_files")
 
     def features(self) -> DataFrame:
         """The current feature table, with `is_new` for the accounts that only deliveries brought."""
-        original = self._features.read(version=0).select("account_id", F.lit(False).alias("is_new"))
+        original = self._first_accounts.read().withColumn("is_new", F.lit(False))
         return self._features.read().join(original, "account_id", "left").fillna({"is_new": True})
 
     def is_initialized(self) -> bool:
@@ -44,19 +55,19 @@ class FeatureStore:
             self._inputs[spec.name].upsert(merging.as_merge_target(getattr(tables, spec.name)), version=0)
 
         in_parallel(self._spark, store, RAW_TABLES)
-        self._features.upsert(account_features(self._tables(0)), version=0)
+        stored = self._tables(0)
+        last_day, lifetimes, _ = together(
+            self._spark,
+            lambda: self._count_days(stack(_movements(*table, 1) for table in stored.with_specs()), 0),
+            lambda: self._store_lifetimes(stored, 0),
+            lambda: self._first_accounts.upsert(stored.accounts.select("account_id"), version=0),
+        )
+        self._features.upsert(features_at(stored, lifetimes, snapshots.final_cutoff(last_day)), version=0)
 
     def refresh(self, deliveries: Deliveries) -> None:
         """Finish a stopped refresh, if any, and then apply the files that aren't in the ledger yet."""
-        if self._ledger.version() > self._features.version():
-            self._apply(deliveries, self._ledger.version())
-        new_files = deliveries.table_files()
-        if self._ledger.version() >= 0:
-            new_files = new_files.join(self._ledger.read(), "file_path", "anti")
-        if not new_files.isEmpty():
-            version = self._features.version() + 1
-            self._ledger.upsert(new_files.withColumn("version", F.lit(version)), version)
-            self._apply(deliveries, version)
+        for version, batch in self._ledger.batches(deliveries, self._features.version()):
+            self._apply(batch.table_records(), version)
 
     def _tables(self, version: int) -> Tables:
         def read(table: KeyedTable) -> DataFrame:
@@ -64,51 +75,58 @@ class FeatureStore:
 
         return Tables(*in_parallel(self._spark, read, self._inputs.values()))
 
-    def _apply(self, deliveries: Deliveries, version: int) -> None:
-        paths = self._ledger.read().where(F.col("version") == version).select("file_path")
-        batch = deliveries.only(paths)
-        links = in_parallel(self._spark, lambda spec: self._merge(spec, batch, version), RAW_TABLES)
-        tables = self._tables(version)
-        last_day, lifetimes = together(
+    def _apply(self, records: TableRecords, version: int) -> None:
+        moved = stack(in_parallel(self._spark, lambda spec: self._merge(spec, records, version), RAW_TABLES))
+        former_last_day, last_day, touched = together(
             self._spark,
-            lambda: snapshots.observation_end(tables),
-            lambda: materialize(_marked_lifetimes(tables, Tables(*links))),
+            lambda: self._last_day(version - 1),
+            lambda: self._count_days(moved, version),
+            lambda: _touched_history(self._tables(version), moved),
         )
         cutoff = snapshots.final_cutoff(last_day)
-        touched = materialize(lifetimes.where("is_touched").drop("is_touched"))
-        rebuilt = features_at(snapshots.narrowed_to(tables, touched), touched, cutoff)
-
-        # When the observation end moves, an untouched account keeps its totals and only ages.
-        ages = lifetimes.where("NOT is_touched").select("account_id", snapshots.age_before(cutoff).alias("age_now"))
-        aged = (
-            self._features.read(version - 1)
-            .join(ages, "account_id")
-            .where("age_now != account_age_days")
-            .withColumn("account_age_days", F.col("age_now"))
-            .withColumns(derived_ratios())
-            .drop("age_now")
-        )
-        self._features.upsert(rebuilt.unionByName(aged), version)
-
-    def _merge(self, spec: TableSpec, batch: Deliveries, version: int) -> DataFrame:
-        """Merge one table's records. Returns what they, and the rows with their ids, link to."""
+        changes = features_at(touched, self._store_lifetimes(touched, version), cutoff)
+        if last_day != former_last_day:
+            # An untouched account that hasn't left keeps its totals, and only ages.
+            staying = self._lifetimes.read(version - 1).where("left_at IS NULL AND signup_date IS NOT NULL")
+            untouched = filter_by_key(staying, "account_id", touched.accounts, how="anti")
+            aged = self._features.read(version - 1).join(untouched, "account_id")
+            aged = aged.withColumn("account_age_days", snapshots.age_before(cutoff)).withColumns(derived_ratios())
+            changes = changes.unionByName(aged.drop("signup_date", "left_at"))
+        self._features.upsert(changes, version)
+
+    def _merge(self, spec: TableSpec, records: TableRecords, version: int) -> DataFrame:
+        """Merge one table's records, and return the `_movements` of the rows that came and went."""
         table = self._inputs[spec.name]
-        before = table.read(version - 1)
-        changes = materialize(merging.merge_changes(before, batch.rows(spec), spec.id_column))
-        table.upsert(changes, version)
-        link = "subscription_id" if spec is FEATURE_USAGE else "account_id"
-        if spec.id_column in (None, link):
-            return changes.select(link)
-        replaced = lookup_join(before, changes.select(spec.id_column), spec.id_column, how="semi")
-        return changes.select(link).union(replaced.select(link))
-
-
-def _marked_lifetimes(tables: Tables, links: Tables) -> DataFrame:
-    """All accounts' lifetimes, with `is_touched` for those that gained or lost a row of any table."""
-    users = lookup_join(tables.subscriptions, links.feature_usage.distinct(), "subscription_id", how="semi")
-    touched = stack(links._replace(feature_usage=users.select("account_id"))).distinct()
-    marked = snapshots.lifetimes(tables).join(touched.withColumn("is_touched", F.lit(True)), "account_id", "left")
-    return marked.fillna({"is_touched": False})
+        changes, replaced = merging.plan_merge(table.read(version - 1), records.rows(spec), spec.id_column)
+        moved = stack([_movements(spec, changes, 1), _movements(spec, replaced, -1)])
+        return together(self._spark, lambda: materialize(moved), lambda: table.upsert(changes, version))[0]
+
+    def _count_days(self, moved: DataFrame, version: int) -> date:
+        """Enter rows in the counts per day, and return the last day observed."""
+        self._days.upsert(moved.groupBy("day").agg(F.sum("rows").alias("rows")), version)
+        return self._last_day(version)
+
+    def _last_day(self, version: int) -> date:
+        counts = self._days.read(version).groupBy("day").agg(F.sum("rows").alias("rows"))
+        return snapshots.last_of_days(counts.where(F.col("rows") > 0))
+
+    def _store_lifetimes(self, tables: Tables, version: int) -> DataFrame:
+        lifetimes = materialize(snapshots.lifetimes(tables))
+        self._lifetimes.upsert(lifetimes.select("account_id", "signup_date", "left_at"), version)
+        return lifetimes
+
+
+def _movements(spec: TableSpec, rows: DataFrame, sign: int) -> DataFrame:
+    """What each row links to and its last `day`, with `rows` as 1 if it comes and -1 if it goes."""
+    link = "subscription_id" if spec is FEATURE_USAGE else "account_id"
+    return rows.select(link, snapshots.latest_time(spec, rows).cast("date").alias("day"), F.lit(sign).alias("rows"))
+
+
+def _touched_history(tables: Tables, moved: DataFrame) -> Tables:
+    """All rows of the accounts that gained or lost a row of any table."""
+    users = filter_by_key(tables.subscriptions, "subscription_id", moved)
+    touched = materialize(users.select("account_id").union(moved.select("account_id")).distinct())
+    return snapshots.narrowed_to(tables, materialize(filter_by_key(tables.accounts, "account_id", touched)))
 
 
 def refresh_feature_table(

@@ -10,47 +10,72 @@ from pyspark.sql.types import StructType
 from keepsight.core import files
 from keepsight.core.reshape import stack
 from keepsight.core.runtime import local_frame
-from keepsight.core.skew import lookup_join
+from keepsight.core.skew import filter_by_key
 from keepsight.functions.names import named
 
-# After this many versions on top of each other, the next one holds the whole table again.
+# After this many folders on top of each other, the next one takes in those below it that are small.
 MAX_LAYERS = 16
 
+# For how many further versions a folder that was taken in stays readable, unless a table is told otherwise.
+RETAINED_VERSIONS = 32
+
 _DONE = ".done"
+_OWN_CHANGES = "changes"
 
 
 class _Layer(NamedTuple):
+    """A folder with the changes of the versions from `first` to `version`."""
+
     version: int
-    kind: str
+    first: int
+
+    @classmethod
+    def named(cls, name: str) -> "_Layer":
+        version, content = name.split("-")
+        return cls(int(version), int({_OWN_CHANGES: version, "whole": 0}.get(content, content)))
+
+    @property
+    def name(self) -> str:
+        content = _OWN_CHANGES if self.first == self.version else self.first or "whole"
+        return f"{self.version:010d}-{content}"
 
 
 class KeyedTable:
     """Numbered folders of changed rows, where a key's rows in a later folder replace its earlier ones.
 
-    An upsert writes only its own rows, and counts once a marker beside its folder exists. Finished
-    folders are never altered or removed, so running readers are safe. Without keys, rows just add up.
+    An upsert writes only its own rows, and counts once a marker beside its folder exists. Without
+    keys, rows just add up. Folders are merged when they get many, but a large one only after as many
+    bytes have changed, so rewriting costs in proportion to the changes.
+
+    Finished folders are never altered. Those that this object wrote itself and later merged are
+    removed after `retained_versions`, which gives running readers time to finish.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), schema: StructType | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        schema: StructType | None = None,
+        retained_versions: int = RETAINED_VERSIONS,
+    ):
         self._spark, self._path, self._keys, self._schema = spark, path, list(keys), schema
+        self._retained_versions = retained_versions
+        self._written: set[_Layer] = set()
 
     def version(self) -> int:
         """The latest finished version, or -1 before the first."""
         return max((layer.version for layer in self._layers()), default=-1)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The table as of a version, by default the latest."""
+        """The table as of a version that is still retained, by default the latest."""
         layers = self._live_layers(version)
-        if layers:
-            return self._merged([self._scan(layer) for layer in layers]) if self._keys else self._scan(*layers)
-        if self._schema is None:
-            raise FileNotFoundError(f"No table has been written at {self._path}")
+        if layers and layers[0].first == 0:
+            return self._merged(layers)
+        if version is not None or self._schema is None:
+            raise FileNotFoundError(f"The table at {self._path} has no such version, or has never been written.")
         return local_frame(self._spark, [], self._schema)
 
-    def changes(self, version: int) -> DataFrame:
-        """The rows that were upserted as this version."""
-        return self._scan(_Layer(version, "changes"))
-
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Store rows as a version, by default the next. In a key, null is a value like any other.
 
@@ -61,44 +86,70 @@ class KeyedTable:
         next_version = layers[-1].version + 1 if layers else 0
         if version is not None and version < next_version:
             return
-        layer = _Layer(next_version if version is None else version, "changes")
-        if self._keys and len(layers) >= MAX_LAYERS:
-            changes = self._merged([*map(self._scan, layers), self._write(changes, layer)])
-            layer = layer._replace(kind="whole")
+        layer = _Layer(next_version if version is None else version, next_version)
         self._write(changes, layer)
+        if len(layers) >= MAX_LAYERS:
+            merged = self._worth_merging([*layers, layer])
+            layer = layer._replace(first=merged[0].first)
+            self._write(self._merged(merged), layer)
+        self._finish(layer)
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Store rows as the whole table of a version, unless that version is already there."""
+        if version > self.version():
+            self._write(rows, _Layer(version, 0))
+            self._finish(_Layer(version, 0))
+
+    def _finish(self, layer: _Layer) -> None:
         files.write_text(self._spark, self._folder(layer) + _DONE, "")
+        self._remove_expired(layer.version - self._retained_versions)
 
     def _folder(self, layer: _Layer) -> str:
-        return f"{self._path}/{layer.version:010d}-{layer.kind}"
+        return f"{self._path}/{layer.name}"
 
     def _layers(self) -> list[_Layer]:
         names = files.child_names(self._spark, self._path)
-        finished = [name.removesuffix(_DONE).split("-") for name in names if name.endswith(_DONE)]
-        return [_Layer(int(version), kind) for version, kind in finished]
+        return [_Layer.named(name.removesuffix(_DONE)) for name in names if name.endswith(_DONE)]
 
     def _live_layers(self, version: int | None = None) -> list[_Layer]:
-        layers = [layer for layer in self._layers() if version is None or layer.version <= version]
-        base = max((index for index, layer in enumerate(layers) if layer.kind == "whole"), default=0)
-        return layers[base:]
-
-    def _write(self, rows: DataFrame, layer: _Layer) -> DataFrame:
+        """The folders that make up a version, oldest first."""
+        live: list[_Layer] = []
+        for layer in reversed(self._layers()):
+            if layer.version == live[0].first - 1 if live else version is None or layer.version <= version:
+                live.insert(0, layer)
+        return live
+
+    def _worth_merging(self, layers: list[_Layer]) -> list[_Layer]:
+        """The layers from the oldest one that is no larger than all later ones together, and at least two."""
+        sizes = [files.stored_bytes(self._spark, self._folder(layer)) for layer in layers]
+        outweighed = (place for place in range(len(layers) - 1) if sizes[place] <= sum(sizes[place + 1 :]))
+        return layers[next(outweighed, -2) :]
+
+    def _remove_expired(self, oldest_version: int) -> None:
+        needed = self._live_layers(oldest_version)
+        for layer in [layer for layer in self._written if layer.version <= oldest_version and layer not in needed]:
+            files.remove_own(self._spark, self._folder(layer) + _DONE)
+            files.remove_own(self._spark, self._folder(layer))
+            self._written.remove(layer)
+
+    def _write(self, rows: DataFrame, layer: _Layer) -> None:
         rows.write.mode("overwrite").parquet(self._folder(layer))
         self._schema = rows.schema
-        return self._scan(layer)
+        self._written.add(layer)
 
     def _scan(self, *layers: _Layer) -> DataFrame:
         reader = self._spark.read if self._schema is None else self._spark.read.schema(self._schema)
         return reader.parquet(*map(self._folder, layers))
 
-    def _merged(self, oldest_first: Sequence[DataFrame]) -> DataFrame:
+    def _merged(self, oldest_first: Sequence[_Layer]) -> DataFrame:
         """The large base is only filtered. Just the later, smaller layers are ranked against each other."""
-        base, *later = oldest_first
-        if not later:
-            return base
+        if not self._keys or len(oldest_first) == 1:
+            return self._scan(*oldest_first)
+        base, *later = map(self._scan, oldest_first)
         newest = changes = stack(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(later)))
         if len(later) > 1:
             rank = F.rank().over(Window.partitionBy(*self._keys).orderBy("_age"))
             newest = changes.withColumn("_rank", rank).where("_rank = 1")
         key = F.struct(*self._keys).alias("_key")
-        untouched = lookup_join(base.select("*", key), changes.select(key), "_key", how="anti")
+        untouched = filter_by_key(base.select("*", key), "_key", changes.select(key), how="anti")
         return stack([untouched, newest]).select(*map(named, base.columns))

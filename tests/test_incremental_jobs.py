@@ -6,6 +6,7 @@ from datetime import date
 import pyarrow.compute as pc
 import pytest
 
+from keepsight.core import skew
 from keepsight.core.runtime import local_frame
 from keepsight.plans import feature_tables, ingest
 from keepsight.plans.refresh import FeatureStore
@@ -14,7 +15,17 @@ from keepsight.sources.deliveries import Archive, DropFolder
 from keepsight.sources.keyed_table import KeyedTable
 from keepsight.sources.schemas import RAW_TABLES, SUBSCRIPTIONS
 from keepsight.sources.tables import read_table, read_tables
-from tests.support import Stopped, add_file, assert_same_rows, by_key, run_sql, stopping_at, tables, write_files
+from tests.support import (
+    Stopped,
+    add_file,
+    assert_same_rows,
+    by_key,
+    run_sql,
+    stopping_at,
+    tables,
+    write_files,
+    written_plans,
+)
 
 
 def test_later_versions_replace_a_keys_rows_also_across_compaction(spark, tmp_path, monkeypatch):
@@ -30,6 +41,21 @@ def test_later_versions_replace_a_keys_rows_also_across_compaction(spark, tmp_pa
     assert len({os.path.dirname(path) for path in table.read().inputFiles()}) == 2
 
 
+@pytest.mark.parametrize("keys", [["id"], []], ids=["keyed", "appended"])
+def test_small_changes_neither_rewrite_a_large_table_nor_pile_up(spark, tmp_path, monkeypatch, keys):
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 3)
+    KeyedTable(spark, str(tmp_path)).upsert(spark.range(100_000))
+    KeyedTable(spark, str(tmp_path)).upsert(spark.range(-1, 0))
+    table = KeyedTable(spark, str(tmp_path), keys, retained_versions=1)
+    for version in range(2, 10):
+        table.upsert(spark.range(-version, 1 - version))
+    assert (table.read().count(), table.read(8).count()) == (100_009, 100_008)
+
+    names = {path.stem for path in tmp_path.glob("*.done")}
+    assert {"0000000000-changes", "0000000001-changes"} <= names, "folders of earlier runs are left alone"
+    assert len(names) <= 5 and not any("whole" in name for name in names)
+
+
 def test_an_unfinished_version_is_invisible_and_a_finished_one_is_not_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -90,6 +116,27 @@ def test_a_refresh_rewrites_only_the_accounts_that_gain_or_lose_a_row(spark, tmp
     assert set(by_key(rewritten, "account_id")) == {"A", "B"}
 
 
+def test_a_correction_that_takes_back_the_last_day_makes_untouched_accounts_younger(spark, tmp_path):
+    usage = [{"usage_id": "U", "usage_date": "2024-01-31"}, {"usage_id": "V", "usage_date": "2024-01-11"}]
+    store = FeatureStore(spark, str(tmp_path / "store"))
+    store.initialize(tables(spark, accounts=[{"account_id": "A", "signup_date": "2024-01-01"}], feature_usage=usage))
+    corrected = {"feature_usage.csv": "usage_id,usage_date\nU,2024-01-03\n"}
+    store.refresh(DropFolder(spark, write_files(tmp_path / "drop", corrected)))
+    assert store.features().first().account_age_days == 10
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_refresh_scans_stored_usage_twice_and_samples_no_stored_input(spark, tmp_path, awkward_folder, monkeypatch):
+    store = FeatureStore(spark, str(tmp_path))
+    store.initialize(read_tables(spark, awkward_folder))
+    sampled, sample = [], skew._sampled_shares
+    monkeypatch.setattr(skew, "_sampled_shares", lambda keys: sampled.append(keys.inputFiles()) or sample(keys))
+    with written_plans(lambda frame: " ".join(frame.inputFiles())) as inputs:
+        store.refresh(Archive(read_table(spark, awkward_folder, "export_files")))
+    assert sum("inputs/feature_usage/0000000000" in paths for paths in inputs) == 2
+    assert len(sampled) == len(set(map(frozenset, sampled))) == 3 and "/inputs/" not in str(sampled)
+
+
 def test_a_backfill_replaces_only_its_own_months(spark, tmp_path, awkward_folder):
     output = str(tmp_path / "history")
     feature_tables.backfill_monthly_features(spark, awkward_folder, output, date(2024, 1, 1), date(2024, 4, 1))
