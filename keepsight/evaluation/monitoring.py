@@ -4,27 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepsight.core.skew import lookup_join
-from keepsight.evaluation.cases import account_labels, is_valid_score
-from keepsight.evaluation.decisions import DEFAULT_THRESHOLD, confusion_cells, decision_measures
+from keepsight.evaluation.cases import is_valid_score
+from keepsight.evaluation.decisions import CELLS, DEFAULT_THRESHOLD, confusion_cells, decision_measures
 
+MODEL_AND_DAY = ("model_name", "score_day")
 
-def daily_score_health(
-    score_log: DataFrame, accounts: DataFrame, threshold: float = DEFAULT_THRESHOLD, history: DataFrame | None = None
-) -> DataFrame:
-    """Per model and day: volume, rows without a valid score or known account, and decision quality.
 
-    `score_log` may be a stream, with a batch of its `history` to find hot accounts in.
-    """
-    logged = lookup_join(score_log, account_labels(accounts), "account_id", how="left", history=history)
+def daily_score_sums(score_log: DataFrame, labels: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Sums per model and day over any part of a score log, given the accounts' `labels`."""
     usable_score = F.when(is_valid_score() & F.isnotnull("label"), F.col("score"))
     return (
-        logged.withColumn("score", usable_score)
-        .groupBy("model_name", F.col("scored_at").cast("date").alias("score_day"))
+        lookup_join(score_log, labels, "account_id", how="left")
+        .withColumns({"score": usable_score, "score_day": F.col("scored_at").cast("date")})
+        .groupBy(*MODEL_AND_DAY)
         .agg(
             F.count("*").alias("logged_rows"),
-            F.count_if(F.isnull("score")).alias("unusable_rows"),
-            F.avg("score").alias("mean_score"),
+            F.count("score").alias("usable_rows"),
+            F.sum("score").alias("score_sum"),
             *confusion_cells(threshold),
         )
-        .withColumn("f1", decision_measures()["f1"])
     )
+
+
+def daily_score_health(sums: DataFrame) -> DataFrame:
+    """Per model and day: volume, rows without a valid score or known account, and decision quality.
+
+    `sums` are the `daily_score_sums` of the parts of a log, and may be a stream.
+    """
+    health = sums.groupBy(*MODEL_AND_DAY).agg(
+        F.sum("logged_rows").alias("logged_rows"),
+        (F.sum("logged_rows") - F.sum("usable_rows")).alias("unusable_rows"),
+        F.try_divide(F.sum("score_sum"), F.sum("usable_rows")).alias("mean_score"),
+        *(F.sum(cell).alias(cell) for cell in CELLS),
+    )
+    return health.withColumn("f1", decision_measures()["f1"])

@@ -99,16 +99,19 @@ def usage_features(usage: DataFrame) -> DataFrame:
     return _usage_measures(usage.groupBy("account_id").agg(*_usage_sums(), breadth))
 
 
-def usage_by_feature(usage: DataFrame) -> DataFrame:
-    """The first half of `usage_features`, which a stream can do: sums per account and product feature."""
+def usage_sums(usage: DataFrame) -> DataFrame:
+    """The first half of `usage_features`, over any part of the usage: sums per account and product feature."""
     return usage.groupBy("account_id", "feature_name").agg(*_usage_sums())
 
 
-def roll_up_usage(by_feature: DataFrame) -> DataFrame:
-    """The second half of `usage_features`, from the rows of `usage_by_feature`."""
-    sums = [F.sum(name).alias(name) for name in by_feature.drop("account_id", "feature_name").columns]
-    breadth = F.count("feature_name").alias("unique_features_used")
-    return _usage_measures(by_feature.groupBy("account_id").agg(*sums, breadth))
+def add_up_usage(parts: DataFrame) -> DataFrame:
+    """The second half of `usage_features`, from the `usage_sums` of all parts. These may be a stream.
+
+    A stream can't count distinct values, so each account keeps its set of product feature names.
+    """
+    sums = [F.sum(name).alias(name) for name in parts.drop("account_id", "feature_name").columns]
+    breadth = F.size(F.collect_set("feature_name")).cast("bigint").alias("unique_features_used")
+    return _usage_measures(parts.groupBy("account_id").agg(*sums, breadth))
 
 
 def _submission_measures() -> list[Column]:

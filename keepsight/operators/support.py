@@ -29,21 +29,28 @@ def support_friction_accounts(features: DataFrame, top_percent: int = 10) -> Dat
     return lookup_join(accounts, top_ratios, "plan_tier", "tickets_per_usage").select(*shown, "share_below")
 
 
-def monthly_support_load(support_tickets: DataFrame, owned_usage: DataFrame) -> DataFrame:
-    """Tickets per unit of usage for each account and month, with usage rows counted `copies` times.
+def tickets_and_usage(support_tickets: DataFrame, feature_usage: DataFrame) -> DataFrame:
+    """The dated rows of both tables with their month. They are stacked instead of joined, so both may be streams."""
+    tickets = support_tickets.select("account_id", month_of("submitted_at").alias("month_start"), "ticket_id")
+    usage = feature_usage.select("subscription_id", month_of("usage_date").alias("month_start"), "usage_count")
+    return stack([tickets, usage]).where("month_start IS NOT NULL")
+
 
-    The inputs are stacked instead of joined, so both may be streams and need one aggregate's state.
+def monthly_sums(events: DataFrame, owners: DataFrame) -> DataFrame:
+    """Tickets and usage by account and month, over any part of `tickets_and_usage`. A month may come repeatedly.
+
+    Usage is summed before it meets its `subscription_owners`, so no subscription is hot in that join.
     """
-    tickets = support_tickets.select("account_id", month_of("submitted_at").alias("month_start"), "ticket_id")
-    usage = owned_usage.select(
-        "account_id",
-        month_of("usage_date").alias("month_start"),
-        (F.col("usage_count") * F.col("copies")).alias("usage_count"),
-    )
+    tickets = events.where("account_id IS NOT NULL").groupBy("account_id", "month_start")
+    usage = events.groupBy("subscription_id", "month_start").agg(total("usage_count").alias("usage_count"))
+    owned = usage.join(owners, "subscription_id").withColumn("usage_count", F.col("usage_count") * F.col("copies"))
+    return stack([tickets.agg(F.count("ticket_id").alias("tickets")), owned.drop("subscription_id", "copies")])
+
+
+def monthly_support_load(sums: DataFrame) -> DataFrame:
+    """Tickets per unit of usage for each account and month, from the `monthly_sums` of all parts or a stream."""
     return (
-        stack([tickets, usage])
-        .where("month_start IS NOT NULL")
-        .groupBy("account_id", "month_start")
-        .agg(F.count("ticket_id").alias("ticket_count"), total("usage_count").alias("total_usage_count"))
+        sums.groupBy("account_id", "month_start")
+        .agg(total("tickets").alias("ticket_count"), total("usage_count").alias("total_usage_count"))
         .withColumn("tickets_per_usage", per("ticket_count", "total_usage_count"))
     )

@@ -1,32 +1,25 @@
 """Streams over usage, tickets and cancellations. Tables that aren't streamed are taken to be fixed."""
 
-from functools import partial
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import SparkSession
-
-from keepsight.core.skew import lookup_join
+from keepsight.core.skew import cut_to
 from keepsight.operators import adoption, features, snapshots, spells, support
 from keepsight.sources.schemas import ACCOUNTS, CHURN_EVENTS, FEATURE_USAGE, SUBSCRIPTIONS, SUPPORT_TICKETS
 from keepsight.sources.tables import read_several, read_table
-from keepsight.streaming.runner import Pace, StreamJob, arrived_so_far, frozen, maintain, maintain_roll_up, table_stream
+from keepsight.streaming.runner import Pace, StreamJob, frozen, maintain, maintain_sums, table_stream
 
 
 def usage_features(spark: SparkSession, data_folder: str, output_folder: str, pace: Pace = Pace()) -> StreamJob:
-    """Keep every account's usage features current, still leaving out what came after its churn.
-
-    A stream can't count distinct names, so its state is one row per account and product feature.
-    """
+    """Keep every account's usage features current, still leaving out what came after its churn."""
     accounts, subscriptions, churn_events = read_several(spark, data_folder, ACCOUNTS, SUBSCRIPTIONS, CHURN_EVENTS)
     cutoffs = snapshots.open_cutoffs(snapshots.with_left_at(accounts, subscriptions, churn_events))
-    usage = snapshots.usage_at_snapshot(
-        table_stream(spark, data_folder, FEATURE_USAGE, pace),
-        frozen(snapshots.owners_at_snapshot(subscriptions, cutoffs), output_folder),
-        history=arrived_so_far(spark, data_folder, FEATURE_USAGE.name, FEATURE_USAGE.raw_schema),
-    )
-    by_feature = features.usage_by_feature(usage)
-    return maintain_roll_up(
-        by_feature, output_folder, "account_id", features.roll_up_usage, pace, ["account_id", "feature_name"]
-    )
+    owners = frozen(snapshots.owners_at_snapshot(subscriptions, cutoffs), output_folder)
+
+    def summarise(usage: DataFrame) -> DataFrame:
+        return features.usage_sums(snapshots.usage_at_snapshot(usage, cut_to(owners, "subscription_id", usage)))
+
+    stream = table_stream(spark, data_folder, FEATURE_USAGE, pace)
+    return maintain_sums(stream, summarise, features.add_up_usage, output_folder, ["account_id"], pace)
 
 
 def daily_feature_usage(spark: SparkSession, data_folder: str, output_folder: str, pace: Pace = Pace()) -> StreamJob:
@@ -38,12 +31,14 @@ def daily_feature_usage(spark: SparkSession, data_folder: str, output_folder: st
 def support_load(spark: SparkSession, data_folder: str, output_folder: str, pace: Pace = Pace()) -> StreamJob:
     """Keep tickets per unit of usage for each known account and month, from two streams."""
     owners = frozen(snapshots.subscription_owners(read_table(spark, data_folder, SUBSCRIPTIONS.name)), output_folder)
-    usage = table_stream(spark, data_folder, FEATURE_USAGE, pace)
-    history = arrived_so_far(spark, data_folder, FEATURE_USAGE.name, FEATURE_USAGE.raw_schema)
-    owned_usage = lookup_join(usage, owners, "subscription_id", history=history)
-    load = support.monthly_support_load(table_stream(spark, data_folder, SUPPORT_TICKETS, pace), owned_usage)
+    tickets, usage = (table_stream(spark, data_folder, spec, pace) for spec in (SUPPORT_TICKETS, FEATURE_USAGE))
+
+    def summarise(events: DataFrame) -> DataFrame:
+        return support.monthly_sums(events, cut_to(owners, "subscription_id", events))
+
+    stream, keys = support.tickets_and_usage(tickets, usage), ["account_id", "month_start"]
     accounts = read_table(spark, data_folder, ACCOUNTS.name)
-    return maintain(load, output_folder, ["account_id", "month_start"], pace, accounts)
+    return maintain_sums(stream, summarise, support.monthly_support_load, output_folder, keys, pace, accounts)
 
 
 def churn_dates(spark: SparkSession, data_folder: str, output_folder: str, pace: Pace = Pace()) -> StreamJob:
@@ -61,11 +56,6 @@ def activity_spells(
     pace: Pace = Pace(),
     max_gap_days: int = spells.MAX_GAP_DAYS,
 ) -> StreamJob:
-    """Keep each subscription's spells of use. A late row in a gap joins the spells on either side.
-
-    Spark's session windows can't retract a session, so spells are made anew from the stored active
-    days of the subscriptions that a batch touches.
-    """
-    usage = table_stream(spark, data_folder, FEATURE_USAGE, pace)
-    roll_up = partial(spells.spells_of, max_gap_days=max_gap_days)
-    return maintain_roll_up(usage, output_folder, "subscription_id", roll_up, pace, to_details=spells.active_days)
+    """Keep each subscription's spells of use. A late row in a gap joins the spells on either side."""
+    updates = spells.spell_updates(table_stream(spark, data_folder, FEATURE_USAGE, pace), max_gap_days)
+    return maintain(updates, output_folder, ["subscription_id"], pace)

@@ -1,5 +1,7 @@
 """Loading CSV deliveries into the five typed tables as they arrive, each file exactly once."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,45 +10,50 @@ from keepsight.core.reshape import stack
 from keepsight.core.runtime import in_parallel, local_frame
 from keepsight.functions.arithmetic import total
 from keepsight.operators.profiling import missing_cells
-from keepsight.sources.deliveries import Archive, Deliveries, DropFolder, is_archive, with_relative_paths
-from keepsight.sources.keyed_table import KeyedTable
+from keepsight.sources.deliveries import Archive, Deliveries, DropFolder, is_archive
+from keepsight.sources.keyed_table import RETAINED_VERSIONS, KeyedTable
+from keepsight.sources.ledger import Ledger
 from keepsight.sources.schemas import ARCHIVE_SCHEMA, RAW_TABLES
 from keepsight.sources.tables import Tables
-from keepsight.streaming.runner import Pace, StreamJob, file_source, parquet_stream, start
-
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_SPECS = {spec.name: spec for spec in RAW_TABLES}
+from keepsight.streaming.runner import Pace, StreamJob, parquet_stream, start, ticks
 
 
-def _rows_for(name: str, deliveries: Deliveries) -> DataFrame:
-    if name == "files":
-        return deliveries.table_files()
-    if name == "quarantine":
-        return deliveries.quarantine()
-    return deliveries.rows(_SPECS[name]).select(*_SPECS[name].columns, "delivery.file_path")
+def _rows_by_table(deliveries: Deliveries) -> dict[str, DataFrame]:
+    records = deliveries.table_records()
+    typed = {spec.name: records.rows(spec).select(*spec.columns, "delivery.file_path") for spec in RAW_TABLES}
+    return typed | {"quarantine": records.quarantine(), "files": deliveries.table_files()}
 
 
 class IngestedTables:
     """The five typed tables, the quarantine and the list of files, all with each row's `file_path`."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, retained_versions: int = RETAINED_VERSIONS):
         self._spark = spark
-        self._tables = {name: KeyedTable(spark, f"{folder}/{name}") for name in (*_SPECS, "quarantine", "files")}
+        self._tables = {
+            name: KeyedTable(spark, f"{folder}/{name}", retained_versions=retained_versions)
+            for name in (*Tables._fields, "quarantine", "files")
+        }
 
-    def append(self, deliveries: Deliveries, batch_id: int) -> None:
-        """Add a batch to those of the tables that don't have it yet."""
-        rows = {name: _rows_for(name, deliveries) for name in self._tables}
-        in_parallel(self._spark, lambda name: self._tables[name].upsert(rows[name], batch_id), rows)
+    def version(self) -> int:
+        """The latest batch that all tables have, or -1 before the first."""
+        return min(table.version() for table in self._tables.values())
+
+    def append(self, deliveries: Deliveries, version: int) -> None:
+        """Add a numbered batch to those of the tables that don't have it yet."""
+        rows = _rows_by_table(deliveries)
+        in_parallel(self._spark, lambda name: self._tables[name].upsert(rows[name], version), rows)
 
     def read(self, name: str) -> DataFrame:
         """One of the five tables, the 'quarantine' or the 'files'. Empty before the first delivery."""
-        if self._tables[name].version() < 0:
-            return _rows_for(name, Archive(local_frame(self._spark, [], ARCHIVE_SCHEMA)))
-        return self._tables[name].read()
+        return self._tables[name].read() if self._tables[name].version() >= 0 else self._empty_tables[name]
+
+    @cached_property
+    def _empty_tables(self) -> dict[str, DataFrame]:
+        return _rows_by_table(Archive(local_frame(self._spark, [], ARCHIVE_SCHEMA)))
 
     def tables(self) -> Tables:
         """The five tables with just their declared columns."""
-        return Tables(*(self.read(name).drop("file_path") for name in _SPECS))
+        return Tables(*(self.read(name).drop("file_path") for name in Tables._fields))
 
     def file_summary(self) -> DataFrame:
         """For each table file, the rows that are stored and quarantined, and the nulls among the former."""
@@ -59,30 +66,28 @@ class IngestedTables:
         return stack(parts).groupBy("file_path").agg(F.max("table_name").alias("table_name"), *counts)
 
 
-def _arriving_paths(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
-    """The `file_path` of each new CSV file with content, at most `files_per_batch` of them at once."""
-    reader = file_source(spark, _LISTING_SCHEMA, pace).options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    listing = reader.format("binaryFile").load(files.require(spark, folder, "Drop folder"))
-    return with_relative_paths(listing.select("_metadata.file_path"), folder)
-
-
 def export_ingest(
     spark: SparkSession, source: str, output_folder: str, pace: Pace = Pace(), file_prefix: str = ""
 ) -> StreamJob:
-    """Follow a drop folder or a growing archive. The job's result is its summary per file."""
-    ingested = IngestedTables(spark, output_folder)
+    """Follow a drop folder or a growing archive. The job's result is its summary per file.
+
+    Spark's file stream would never report a drop folder's empty or hidden files. There, each trigger
+    instead lists the folder once, and reads just the files that a ledger doesn't have yet.
+    """
+    ingested = IngestedTables(spark, output_folder, pace.retained_versions)
+    ledger = Ledger(spark, f"{output_folder}/ledger")
 
     def append_archived(batch: DataFrame, batch_id: int) -> None:
-        try:
-            ingested.append(Archive(batch.persist(), file_prefix), batch_id)
-        finally:
-            batch.unpersist()
+        ingested.append(Archive(batch, file_prefix), batch_id)
 
-    def append_listed(batch: DataFrame, batch_id: int) -> None:
-        ingested.append(DropFolder(spark, source, file_prefix).only(batch), batch_id)
+    def append_listed(_tick: DataFrame, _batch_id: int) -> None:
+        listed = DropFolder(spark, source, file_prefix)
+        for version, batch in ledger.batches(listed, ingested.version(), pace.files_per_batch):
+            ingested.append(batch, version)
 
     if is_archive(source):
         query = start(parquet_stream(spark, source, ARCHIVE_SCHEMA, pace), output_folder, append_archived, pace)
     else:
-        query = start(_arriving_paths(spark, source, pace), output_folder, append_listed, pace)
-    return StreamJob(query, ingested.file_summary)
+        files.require(spark, source, "Drop folder")
+        query = start(ticks(spark), output_folder, append_listed, pace)
+    return StreamJob([query], ingested.file_summary)

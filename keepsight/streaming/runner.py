@@ -13,7 +13,9 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from keepsight.core import files
-from keepsight.sources.keyed_table import KeyedTable
+from keepsight.core.runtime import local_frame, materialize, short_lived_scratch
+from keepsight.core.skew import cut_to, filter_by_key
+from keepsight.sources.keyed_table import RETAINED_VERSIONS, KeyedTable
 from keepsight.sources.schemas import TableSpec
 from keepsight.sources.tables import table_path
 
@@ -23,22 +25,40 @@ Transform = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream advances. Without an `interval`, such as '1 minute', it catches up and stops."""
+    """How a stream advances. Without an `interval`, such as '1 minute', it catches up and stops.
+
+    A reader of its table has `retained_versions` batches in which to finish.
+    """
 
     interval: str | None = None
     files_per_batch: int = 1000
+    retained_versions: int = RETAINED_VERSIONS
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A running query, and a way to read what it has stored so far."""
+    """Running queries, each fed by the one before it, and a way to read what they have stored so far."""
 
-    query: StreamingQuery
+    queries: Sequence[StreamingQuery]
     read: Callable[[], DataFrame]
 
+    def catch_up(self) -> None:
+        """Wait until all that has arrived is stored."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        """Stop all queries. A later start goes on from here."""
+        for query in self.queries:
+            query.stop()
+
     def result(self) -> DataFrame:
-        """Wait until the query stops, and read what it stored."""
-        self.query.awaitTermination()
+        """Wait until a query ends or fails, stop the others, and read what was stored."""
+        try:
+            while not any(query.awaitTermination(1) for query in self.queries):
+                pass
+        finally:
+            self.stop()
         return self.read()
 
 
@@ -69,10 +89,9 @@ def table_stream(spark: SparkSession, data_folder: str, spec: TableSpec, pace: P
     return spec.typed(parquet_stream(spark, table_path(data_folder, spec.name), spec.raw_schema, pace))
 
 
-def arrived_so_far(spark: SparkSession, data_folder: str, name: str, schema: str) -> DataFrame:
-    """The rows that a streamed table holds at this moment, in which its hot keys can be found."""
-    path = table_path(data_folder, name)
-    return spark.read.schema(_as_stored(spark, path, schema)).parquet(path)
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row and no columns at every trigger, for work that is due even if no file arrives."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load().select()
 
 
 def frozen(lookup: DataFrame, output_folder: str) -> DataFrame:
@@ -82,62 +101,81 @@ def frozen(lookup: DataFrame, output_folder: str) -> DataFrame:
     return table.read()
 
 
+def output_table(
+    spark: SparkSession, output_folder: str, keys: Sequence[str], schema: StructType, pace: Pace, name: str = "table"
+) -> KeyedTable:
+    """A table that a stream keeps in its output folder, with one version per batch."""
+    return KeyedTable(spark, f"{output_folder}/{name}", keys, schema, max(pace.retained_versions, 1))
+
+
 def start(stream: DataFrame, output_folder: str, write_batch: BatchWriter, pace: Pace) -> StreamingQuery:
     """Hand each batch's new or changed rows to `write_batch`. A batch comes again if a stop interrupted it."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{output_folder}/checkpoint").start()
 
+    def write_and_tidy(rows: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(stream.sparkSession):
+            write_batch(rows, batch_id)
 
-def _store(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
-    """Spark saves a batch's state as its rows are read, so they are read even if already stored."""
-    if batch_id > table.version():
-        table.upsert(rows, batch_id)
-    else:
-        rows.write.format("noop").mode("append").save()
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_and_tidy).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{output_folder}/checkpoint").start()
 
 
 def maintain(
     stream: DataFrame, output_folder: str, keys: Sequence[str], pace: Pace, known_accounts: DataFrame | None = None
 ) -> StreamJob:
-    """Upsert a stream's rows into a stored table by `keys`, or append them without keys.
+    """Upsert a stream's rows into a stored table by `keys`.
 
     Rows of other than the `known_accounts` are left out here, where they are already aggregated.
     """
-    table = KeyedTable(stream.sparkSession, f"{output_folder}/table", keys, stream.schema)
-    marked = stream.withColumn("_known", F.lit(True))
-    if known_accounts is not None:
-        # Unlike an inner join, a left one reads every row, which Spark needs to save the state.
-        marked = stream.join(known_accounts.select("account_id", F.lit(True).alias("_known")), "account_id", "left")
+    table = output_table(stream.sparkSession, output_folder, keys, stream.schema, pace)
 
     def write_batch(changes: DataFrame, batch_id: int) -> None:
-        _store(table, changes.where("_known").drop("_known"), batch_id)
+        if batch_id <= table.version():
+            # Spark saves a batch's state as its rows are read, so they are read even if already stored.
+            changes.write.format("noop").mode("append").save()
+        elif known_accounts is None:
+            table.upsert(changes, batch_id)
+        else:
+            changes = materialize(changes)
+            known = cut_to(known_accounts.select("account_id"), "account_id", changes)
+            table.upsert(filter_by_key(changes, "account_id", known), batch_id)
 
-    return StreamJob(start(marked, output_folder, write_batch, pace), table.read)
+    return StreamJob([start(stream, output_folder, write_batch, pace)], table.read)
 
 
-def maintain_roll_up(
+def maintain_sums(
     stream: DataFrame,
+    summarise: Transform,
+    add_up: Transform,
     output_folder: str,
-    key: str,
-    roll_up: Transform,
+    keys: Sequence[str],
     pace: Pace,
-    detail_keys: Sequence[str] = (),
-    to_details: Transform = lambda rows: rows,
+    known_accounts: DataFrame | None = None,
 ) -> StreamJob:
-    """Keep a result that no streaming aggregate can express, by storing the details that it is made from.
+    """`maintain` an aggregate that needs a lookup first, as two queries with a folder between them.
 
-    Each batch's details are upserted by `detail_keys`, or appended without any. Then all rows of
-    every `key` that they touch are replaced by a `roll_up` of its stored details.
+    A join inside a stateful query would shuffle its whole lookup in every batch, and could not split a
+    key that turns hot. So the first query has no state: `summarise` sees each batch as a plain table, and
+    reduces it to partial sums. The second applies `add_up` to the stream of those, in the state store.
     """
-    details = KeyedTable(stream.sparkSession, f"{output_folder}/details", detail_keys, to_details(stream).schema)
-    table = KeyedTable(stream.sparkSession, f"{output_folder}/table", [key], roll_up(to_details(stream)).schema)
-
-    def write_batch(rows: DataFrame, batch_id: int) -> None:
-        _store(details, to_details(rows), batch_id)
-        touched = details.read(batch_id)
-        if batch_id > 0:
-            touched = touched.join(details.changes(batch_id), key, "semi")
-        table.upsert(roll_up(touched), batch_id)
-
-    return StreamJob(start(stream, output_folder, write_batch, pace), table.read)
+    spark, folder = stream.sparkSession, f"{output_folder}/partial_sums"
+    drafts, published = f"{folder}/drafts", f"{folder}/published"
+    files.make_folder(spark, published)
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        """A batch's files are written once, and moved into view only when all of them are there."""
+        draft = f"{drafts}/{batch_id:010d}"
+        if not files.exists(spark, f"{draft}.done"):
+            summarise(rows).write.mode("overwrite").parquet(draft)
+            files.write_text(spark, f"{draft}.done", "")
+        for name in files.child_names(spark, draft):
+            if name.startswith("part-"):
+                files.move(spark, f"{draft}/{name}", f"{published}/{name}")
+
+    schema = summarise(local_frame(spark, [], stream.schema)).schema
+    totals = add_up(file_source(spark, schema, pace).parquet(published))
+    first = start(stream, folder, publish, pace)
+    if not pace.interval:
+        first.awaitTermination()
+    second = maintain(totals, output_folder, keys, pace, known_accounts)
+    return StreamJob([first, *second.queries], second.read) if pace.interval else second

@@ -1,25 +1,37 @@
 """Streams that produce churn scores and that watch them."""
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from keepsight.core import files
+from keepsight.core.reshape import stack
+from keepsight.core.runtime import materialize
+from keepsight.core.skew import cut_to, filter_by_key
 from keepsight.evaluation.cases import account_labels
-from keepsight.evaluation.monitoring import daily_score_health
+from keepsight.evaluation.monitoring import MODEL_AND_DAY, daily_score_health, daily_score_sums
 from keepsight.modeling.bundles import ModelBundle
 from keepsight.sources.schemas import ACCOUNTS, SCORE_LOG, SCORE_LOG_SCHEMA
 from keepsight.sources.tables import read_typed, table_path
-from keepsight.streaming.runner import Pace, StreamJob, arrived_so_far, maintain, parquet_stream, table_stream
+from keepsight.streaming.runner import (
+    Pace,
+    StreamJob,
+    maintain_sums,
+    output_table,
+    parquet_stream,
+    start,
+    table_stream,
+    ticks,
+)
 
 
 def score_monitor(spark: SparkSession, data_folder: str, output_folder: str, pace: Pace = Pace()) -> StreamJob:
     """Keep each model's daily volume, unusable rows, mean score and decision quality."""
-    health = daily_score_health(
-        parquet_stream(spark, table_path(data_folder, SCORE_LOG), SCORE_LOG_SCHEMA, pace),
-        read_typed(spark, data_folder, ACCOUNTS),
-        history=arrived_so_far(spark, data_folder, SCORE_LOG, SCORE_LOG_SCHEMA),
-    )
-    return maintain(health, output_folder, ["model_name", "score_day"], pace)
+    labels = account_labels(read_typed(spark, data_folder, ACCOUNTS))
+
+    def summarise(logged: DataFrame) -> DataFrame:
+        return daily_score_sums(logged, cut_to(labels, "account_id", logged))
+
+    stream = parquet_stream(spark, table_path(data_folder, SCORE_LOG), SCORE_LOG_SCHEMA, pace)
+    return maintain_sums(stream, summarise, daily_score_health, output_folder, MODEL_AND_DAY, pace)
 
 
 def account_scoring(
@@ -27,12 +39,30 @@ def account_scoring(
 ) -> StreamJob:
     """Score each arriving account from its stored features with a saved bundle, and append the score.
 
-    An account that the feature table doesn't have yet is recorded without a score.
+    An account that the feature table doesn't have yet waits in a table of its own, and is scored at
+    the first trigger that finds its features. No account is ever stored without a score.
     """
     bundle = ModelBundle.load(spark, bundle_path)
-    features = spark.read.parquet(files.require(spark, features_path, "Feature table"))
     arriving = account_labels(table_stream(spark, data_folder, ACCOUNTS, pace))
-    inputs = arriving.join(features.drop("label").withColumn("has_features", F.lit(True)), "account_id", "left")
-    scored = bundle.score(inputs, ["account_id", "label", "has_features"])
-    if_known = {name: F.when(F.col("has_features"), F.col(name)) for name in ("score", "prediction")}
-    return maintain(scored.withColumns(if_known).drop("has_features"), output_folder, [], pace)
+
+    def read_features() -> DataFrame:
+        return spark.read.parquet(files.require(spark, features_path, "Feature table")).drop("label")
+
+    def scored(accounts: DataFrame, features: DataFrame) -> DataFrame:
+        return bundle.score(accounts.join(features, "account_id"), arriving.columns)
+
+    scores = output_table(spark, output_folder, [], scored(arriving, read_features()).schema, pace)
+    pending = output_table(spark, output_folder, [], arriving.schema, pace, "pending")
+
+    def write_batch(accounts: DataFrame, batch_id: int) -> None:
+        due = materialize(accounts.unionByName(pending.read(batch_id - 1)) if batch_id else accounts)
+        if batch_id and due.isEmpty():
+            return
+        features = materialize(filter_by_key(read_features(), "account_id", due))
+        # Who waits is settled first, so a batch that is repeated with newer features scores nobody twice.
+        pending.replace(filter_by_key(due, "account_id", features, how="anti"), batch_id)
+        ready = filter_by_key(due, "account_id", pending.read(batch_id), how="anti")
+        scores.upsert(scored(ready, features), batch_id)
+
+    at_every_trigger = stack([arriving, ticks(spark)]).where("account_id IS NOT NULL")
+    return StreamJob([start(at_every_trigger, output_folder, write_batch, pace)], scores.read)

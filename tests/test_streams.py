@@ -2,19 +2,32 @@
 
 import os
 import random
+from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from keepsight.modeling.bundles import ModelBundle
 from keepsight.modeling.fitting import fit_model
 from keepsight.modeling.logistic import PenalisedLogisticRegression
+from keepsight.operators import features
 from keepsight.sources import keyed_table
 from keepsight.sources.schemas import ACCOUNTS, ARCHIVE_SCHEMA, FEATURE_USAGE, RAW_TABLES, SCORE_LOG_SCHEMA
 from keepsight.sources.tables import read_typed, replace_table, table_path
 from keepsight.streaming import activity, ingest, scores
 from keepsight.streaming.runner import Pace
-from tests.support import add_file, assert_same_rows, by_key, run_sql, stopping_at, stored_rows, write_files
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    by_key,
+    run_sql,
+    stopping_at,
+    stored_rows,
+    write_files,
+    written_plans,
+)
 
 SCHEMAS = {spec.name: spec.raw_schema for spec in RAW_TABLES} | {
     "score_log": SCORE_LOG_SCHEMA,
@@ -26,6 +39,15 @@ def ingest_archive(spark, data_folder, output_folder):
     return ingest.export_ingest(spark, table_path(data_folder, "export_files"), output_folder)
 
 
+def business_without_usage(folder):
+    """A data folder with account A, its subscription S, and an empty folder for the usage."""
+    owned = {"account_id": "A", "subscription_id": "S", "start_date": "2023-01-01"}
+    for table in ("accounts", "subscriptions", "churn_events"):
+        add_file(folder, table, SCHEMAS[table], [owned])
+    os.mkdir(table_path(folder, FEATURE_USAGE.name))
+    return str(folder)
+
+
 STREAMS = {
     "stream_usage_features": (activity.usage_features, ["feature_usage"]),
     "stream_daily_feature_usage": (activity.daily_feature_usage, ["feature_usage"]),
@@ -60,6 +82,14 @@ def test_stops_before_and_after_a_batch_is_stored_lose_and_double_nothing(spark,
     assert_same_rows(job(spark, data, output).result(), run_sql(name, awkward_folder))
 
 
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_partial_sums_are_passed_on_exactly_once(spark, tmp_path, awkward_folder, after_writing):
+    with stopping_at("drafts/0000000001", after_writing), pytest.raises(StreamingQueryException):
+        scores.score_monitor(spark, awkward_folder, str(tmp_path), Pace(files_per_batch=2)).result()
+    health = scores.score_monitor(spark, awkward_folder, str(tmp_path)).result()
+    assert_same_rows(health, run_sql("stream_score_monitor", awkward_folder))
+
+
 def test_a_late_row_joins_two_spells(spark, tmp_path):
     def spells_after(*days):
         for day in days:
@@ -85,11 +115,54 @@ def test_a_running_stream_stays_right_across_compaction(spark, tmp_path, awkward
     monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
     job = activity.usage_features(spark, awkward_folder, str(tmp_path), Pace("1 second", files_per_batch=1))
     try:
-        job.query.processAllAvailable()
+        job.catch_up()
         assert_same_rows(job.read(), run_sql("usage_features", awkward_folder))
     finally:
-        job.query.stop()
-    assert (tmp_path / "details/0000000002-whole.done").exists()
+        job.stop()
+    assert list(tmp_path.glob("table/0000000002-[w1]*.done"))
+
+
+@pytest.mark.parametrize("job", [activity.activity_spells, activity.usage_features])
+def test_over_forty_batches_the_rows_read_and_the_stored_copies_stay_flat(spark, tmp_path, configure, monkeypatch, job):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 5)
+    data, output = business_without_usage(tmp_path / "data"), tmp_path / "output"
+    for day in range(40):
+        used = {"subscription_id": "S", "usage_date": str(date(2024, 1, 1) + timedelta(day)), "usage_count": 1}
+        add_file(data, FEATURE_USAGE.name, FEATURE_USAGE.raw_schema, [used | {"feature_name": str(day)}] * 10)
+
+    def stored_rows_read(frame):
+        return sum(pq.read_metadata(uri).num_rows for uri in frame.inputFiles())
+
+    with written_plans(stored_rows_read) as rows_read:
+        (result,) = job(spark, data, str(output), Pace(files_per_batch=1, retained_versions=2)).result().collect()
+    assert result.total_usage_count == 400
+    assert len(rows_read) > 40 and max(rows_read) <= 6
+    assert len(list(output.glob("table/*-whole"))) <= 2 and len(list(output.glob("table/*.done"))) <= 8
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_subscription_that_turns_hot_after_the_start_is_spread_over_tasks(spark, tmp_path, monkeypatch):
+    data, shares, usage_sums = business_without_usage(tmp_path / "data"), [], features.usage_sums
+
+    def watched_sums(owned_usage):
+        shares.extend(count for _, count in owned_usage.groupBy(F.spark_partition_id()).count().collect())
+        return usage_sums(owned_usage)
+
+    monkeypatch.setattr(features, "usage_sums", watched_sums)
+    job = activity.usage_features(spark, data, str(tmp_path / "output"), Pace("1 second"))
+    try:
+        job.catch_up()
+        for _ in range(8):
+            hot = {"subscription_id": "S", "usage_date": "2024-02-01", "usage_count": 1}
+            add_file(tmp_path, FEATURE_USAGE.name, FEATURE_USAGE.raw_schema, [hot] * 500)
+        # All eight files arrive at the same moment.
+        os.replace(table_path(tmp_path, FEATURE_USAGE.name), table_path(data, FEATURE_USAGE.name))
+        job.catch_up()
+        assert job.read().first().total_usage_count == sum(shares) == 4000
+    finally:
+        job.stop()
+    assert len(shares) > 2 and max(shares) <= 2000
 
 
 def test_a_drop_folder_is_ingested_as_files_arrive_however_old(spark, tmp_path):
@@ -97,7 +170,8 @@ def test_a_drop_folder_is_ingested_as_files_arrive_however_old(spark, tmp_path):
     source.mkdir()
     assert ingest.export_ingest(spark, str(source), output).result().count() == 0
     write_files(source, {"day 1/accounts.csv": "account_id,seats\nA,1\nB,2,extra\n", "notes.csv": "a\n1\n"})
-    ingest.export_ingest(spark, str(source), output).result()
+    with stopping_at("output/quarantine/"), pytest.raises(StreamingQueryException):
+        ingest.export_ingest(spark, str(source), output).result()
     write_files(source, {"day 2/accounts.csv": "seats,account_id\n3,C"})
     os.utime(source / "day 2/accounts.csv", (1e9, 1e9))
     summary = by_key(ingest.export_ingest(spark, str(source), output).result(), "file_path")
@@ -122,5 +196,8 @@ def test_arriving_accounts_get_their_batch_score_once(spark, tmp_path):
     add_file(tmp_path, ACCOUNTS.name, ACCOUNTS.raw_schema, [{"account_id": str(key)} for key in range(20, 31)])
     streamed = scores.account_scoring(spark, *paths).result().drop("label")
 
-    assert_same_rows(streamed.where("account_id != '30'"), bundle.score(features))
-    assert streamed.where("account_id = '30'").collect() == [("30", None, 0.45, None)]
+    assert_same_rows(streamed, bundle.score(features))
+
+    # Account 30 came before its features, and is scored as soon as they exist.
+    features = replace_table(rows.union(spark.sql("SELECT '30', 1, 0L")), str(tmp_path / "features"))
+    assert_same_rows(scores.account_scoring(spark, *paths).result().drop("label"), bundle.score(features))
