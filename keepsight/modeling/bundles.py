@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -17,6 +17,7 @@ from keepsight.modeling import fitting
 from keepsight.modeling.splitting import KEY
 
 _DESCRIPTION = "bundle.json"
+_CURRENT = "current.json"
 
 
 @dataclass(frozen=True)
@@ -61,10 +62,20 @@ def bundle_path(models_folder: str, model_name: str) -> str:
     return f"{models_folder}/{folder_name}"
 
 
+def save_bundles(spark: SparkSession, bundles: Collection[ModelBundle], models_folder: str) -> None:
+    """Save one run's bundles, and only then list them as the folder's current ones."""
+    in_parallel(spark, lambda bundle: bundle.save(spark, models_folder), bundles)
+    listed = {bundle.name: bundle.model.uid for bundle in bundles}
+    files.write_text(spark, f"{models_folder}/{_CURRENT}", json.dumps(listed, indent=2))
+
+
 def load_bundles(spark: SparkSession, models_folder: str) -> list[ModelBundle]:
-    """All bundles in a folder. Raises a FileNotFoundError if there is none."""
-    children = (f"{models_folder}/{name}" for name in files.child_names(spark, models_folder))
-    paths = [path for path in children if files.exists(spark, f"{path}/{_DESCRIPTION}")]
-    if not paths:
-        raise FileNotFoundError(f"No model bundle found in {models_folder}")
-    return in_parallel(spark, lambda path: ModelBundle.load(spark, path), paths)
+    """The bundles of the latest run into a folder, without any that earlier runs left there.
+
+    Raises a FileNotFoundError if no run has finished, and a ValueError if a stopped one replaced only some.
+    """
+    listed = json.loads(files.read_text(spark, files.require(spark, f"{models_folder}/{_CURRENT}", "List of bundles")))
+    bundles = in_parallel(spark, lambda name: ModelBundle.load(spark, bundle_path(models_folder, name)), listed)
+    if any(bundle.model.uid != listed.get(bundle.name) for bundle in bundles):
+        raise ValueError(f"The bundles in {models_folder} were not saved completely. Train again.")
+    return bundles

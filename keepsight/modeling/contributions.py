@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,16 +25,20 @@ def linear_contributions(model: PipelineModel, rows: DataFrame, fitting_rows: Da
     """How far each input moves an account's log-odds from `base_log_odds`, that of the mean fitting row."""
     design, linear = design_of(model), model.stages[-1].fitted
     inputs, spans = model_inputs(rows), design.spans()
-    means = fitting_rows.select(Summarizer.mean(array_to_vector(design.values()))).first()[0].toArray().tolist()
+    means = model.stages[0].transform(fitting_rows).select(Summarizer.mean(F.col("features"))).first()[0].toArray()
+    categories = {column.name for column in design.categorical}
 
-    def contribution(name: str) -> str:
-        terms = [f"{linear.coefficients[at]!r}D * (values[{at}] - {means[at]!r}D)" for at in spans.get(name, ())]
-        return " + ".join(["0D", *terms])
+    def contribution(name: str) -> Column:
+        if name not in spans:
+            return F.lit(0.0)
+        code, factors = F.col("codes")[list(spans).index(name)], [linear.coefficients[at] for at in spans[name]]
+        own = constant([*factors, 0], "array<double>")[code.cast("int")] if name in categories else code * factors[0]
+        return own - float(np.dot(factors, means[spans[name]]))
 
-    explained = rows.select(KEY, design.values().alias("values")).select(
+    explained = design.vectorize(design.encode(rows)).select(
         KEY,
-        F.expr(f"array({', '.join(map(contribution, inputs))})").alias("contributions"),
-        linear.churn_probability(F.col("values")).alias("score"),
+        F.array(*map(contribution, inputs)).alias("contributions"),
+        linear.churn_probability(F.col("features")).alias("score"),
     )
     base = F.lit(linear.intercept + float(np.dot(linear.coefficients, means))).alias("base_log_odds")
     return explained.select(KEY, _by_input(inputs), base, "score")
@@ -44,5 +47,5 @@ def linear_contributions(model: PipelineModel, rows: DataFrame, fitting_rows: Da
 def forest_contributions(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Exact Shapley values of a random forest: `base_score` plus an account's contributions is its `score`."""
     inputs = model_inputs(rows)
-    accounts = spread(rows, KEY).select(KEY, design_of(model).values().alias("values"))
+    accounts = spread(design_of(model).encode(rows).select(KEY, "codes"), KEY)
     return shapley_values(model, accounts, inputs).select(KEY, _by_input(inputs), "base_score", "score")

@@ -74,15 +74,15 @@ class FittingSet:
         )
         if set(counts) != {0, 1}:
             raise ValueError(f"Fitting needs both churned and retained accounts, but the label counts are {counts}.")
-        values = preprocessor.design.values().cast("array<float>")
+        design = preprocessor.design
+        encoded = design.encode(rows).select(KEY, "label", F.col("codes").cast("array<float>"))
         laid_out = (
-            with_balanced_weights(rows.select(KEY, "label", values.alias("values")), counts)
+            with_balanced_weights(encoded, counts)
             .repartition(_task_count(sum(counts.values())), KEY)
-            .sortWithinPartitions(KEY, "label", "values")
+            .sortWithinPartitions(KEY, "label", "codes")
         )
-        weight = F.col("weight").cast("float")
-        vectors = laid_out.select(array_to_vector(F.col("values")).alias("features"), "label", weight)
-        return cls(preprocessor, checkpoint(vectors))
+        vectors = design.vectorize(laid_out.select("codes", "label", F.col("weight").cast("float")))
+        return cls(preprocessor, checkpoint(vectors.drop("codes")))
 
     def fit(self, classifier: Estimator) -> PipelineModel:
         """The preprocessing and the fitted classifier as one model. The classifier must add `probability`."""

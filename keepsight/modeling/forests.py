@@ -37,8 +37,15 @@ def _trees(spark: SparkSession, model: PipelineModel, inputs: Sequence[str]) ->
         .toArrow()
         .to_pandas()
     )
-    input_of_column = np.array([inputs.index(column.source_column) for column in design_of(model).columns()])
-    nodes["input"] = input_of_column[nodes["column"]]
+    design = design_of(model)
+    categories = {column.name for column in design.categorical}
+    # For each design column: its input, that input's place among the codes, and its level or else -1.
+    origins = [
+        (inputs.index(name), code, level if name in categories else -1)
+        for code, (name, span) in enumerate(design.spans().items())
+        for level in range(len(span))
+    ]
+    nodes[["input", "code", "level"]] = np.array(origins)[nodes["column"]]
     return [tree for _, tree in nodes.sort_values("id").groupby("tree")]
 
 
@@ -56,15 +63,15 @@ def _leaf_shapley(shares: np.ndarray, strayed: np.ndarray, quadrature: Quadratur
     return surplus * (reach / factors).sum(axis=0)
 
 
-def _add_tree_shapley(totals: np.ndarray, tree: pd.DataFrame, columns: np.ndarray, quadrature: Quadrature) -> None:
+def _add_tree_shapley(totals: np.ndarray, tree: pd.DataFrame, codes: np.ndarray, quadrature: Quadrature) -> None:
     """Add one tree's Shapley values to `totals`. Both arrays have one column per account."""
     nodes = list(tree.itertuples())
-    account_count = columns.shape[1]
+    account_count = codes.shape[1]
     pending = [(nodes[0], {}, np.zeros(account_count, dtype=np.intp))]
     while pending:
         node, shares, strayed = pending.pop()
         if node.left >= 0:
-            goes_left = columns[node.column] <= node.threshold
+            goes_left = (codes[node.code] if node.level < 0 else codes[node.code] == node.level) <= node.threshold
             for child, strays in ((nodes[node.left], ~goes_left), (nodes[node.right], goes_left)):
                 narrowed = shares | {node.input: shares.get(node.input, 1.0) * child.weight / node.weight}
                 pending.append((child, narrowed, strayed | strays * (1 << list(narrowed).index(node.input))))
@@ -78,7 +85,7 @@ def _add_tree_shapley(totals: np.ndarray, tree: pd.DataFrame, columns: np.ndarra
 
 
 def shapley_values(model: PipelineModel, accounts: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Replace each account's design `values` by `contributions`, one per input, `base_score` and `score`.
+    """Replace each account's design `codes` by `contributions`, one per input, `base_score` and `score`.
 
     These are the exact path-dependent values of Lundberg, Erion and Lee (2018), with all indicators
     of a category acting as one input.
@@ -90,56 +97,13 @@ def shapley_values(model: PipelineModel, accounts: DataFrame, inputs: Sequence[s
 
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            columns = np.stack(batch.pop("values"), axis=1)
+            codes = np.stack(batch.pop("codes"), axis=1)
             totals = np.zeros((len(inputs), len(batch)))
             for tree in trees:
-                _add_tree_shapley(totals, tree, columns, quadrature)
+                _add_tree_shapley(totals, tree, codes, quadrature)
             totals /= len(trees)
             scores = np.clip(base_score + totals.sum(axis=0), 0, 1)
             yield batch.assign(contributions=list(totals.T), base_score=base_score, score=scores)
 
-    kept = accounts.drop("values").schema.toDDL()
+    kept = accounts.drop("codes").schema.toDDL()
     return accounts.mapInPandas(explain, f"{kept}, contributions array<double>, base_score double, score double")
-
-
-def _tree_swapped_scores(tree: pd.DataFrame, own: np.ndarray, donated: np.ndarray, input_count: int) -> np.ndarray:
-    """One tree's score of each account (column) with each input (row) donated, and in the last row none.
-
-    An account walks the tree once. A second walk forks off only where a donated value first turns
-    the other way, so the many inputs that its path never tests cost nothing.
-    """
-    left, right, column, threshold, tested = (
-        tree[name].to_numpy() for name in ("left", "right", "column", "threshold", "input")
-    )
-    reached = np.zeros((input_count + 1, len(own)), dtype=np.intp)
-    account, swapped = np.arange(len(own)), np.full(len(own), input_count)
-    while len(account):
-        node = reached[swapped, account]
-        account, swapped, node = (walks[left[node] >= 0] for walks in (account, swapped, node))
-        by_own, by_donated = (
-            np.where(values[account, column[node]] <= threshold[node], left[node], right[node])
-            for values in (own, donated)
-        )
-        forks = (swapped == input_count) & (by_own != by_donated) & (reached[tested[node], account] == 0)
-        next_nodes = np.append(np.where(swapped == tested[node], by_donated, by_own), by_donated[forks])
-        account, swapped = np.append(account, account[forks]), np.append(swapped, tested[node[forks]])
-        reached[swapped, account] = next_nodes
-    return tree["churn_share"].to_numpy()[np.where(reached > 0, reached, reached[-1])]
-
-
-def swapped_scores(model: PipelineModel, pairs: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """The `score` of each pair's `own` values with the input numbered `swapped` taken from its `donated` ones.
-
-    The number after the last input stands for none.
-    """
-    trees = _trees(pairs.sparkSession, model, inputs)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            own, donated = np.stack(batch.pop("own")), np.stack(batch.pop("donated"))
-            scores = sum(_tree_swapped_scores(tree, own, donated, len(inputs)) for tree in trees) / len(trees)
-            yield batch.assign(scores=list(scores.T))
-
-    kept = pairs.drop("own", "donated").schema
-    scored = pairs.mapInPandas(score, f"{kept.toDDL()}, scores array<double>")
-    return scored.selectExpr(*kept.names, "posexplode(scores) AS (swapped, score)")

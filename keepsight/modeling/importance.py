@@ -4,16 +4,14 @@ import statistics
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepsight.core.ordering import with_positions
-from keepsight.core.runtime import local_frame, materialize, spread
+from keepsight.core.runtime import local_frame, materialize, spread, together
 from keepsight.evaluation.ranking import ranking_metrics
-from keepsight.functions.names import constant, named
-from keepsight.modeling import forests
+from keepsight.functions.names import named
+from keepsight.modeling.contributions import forest_contributions
 from keepsight.modeling.fitting import design_of, model_inputs, score_vectors
 from keepsight.modeling.preprocessing import DesignColumn
 from keepsight.modeling.splitting import KEY, SEED
@@ -84,29 +82,27 @@ def _with_donors(accounts: DataFrame, repeats: int, seed: int) -> DataFrame:
     return placed.where("repeat = 0").select("position", "label", "own").join(donors, "position")
 
 
-def _spliced_scores(model: PipelineModel, pairs: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """`forests.swapped_scores` for any kind of classifier, by scoring one spliced vector per input."""
-    spans = design_of(model).spans()
-    slices = [{"start": span.start, "stop": span.stop} for span in (*(spans[name] for name in inputs), range(0))]
-    each_slice = F.posexplode(constant(slices, "array<struct<start: int, stop: int>>")).alias("swapped", "span")
-    spliced = "slice(own, 1, start) || slice(donated, start + 1, stop - start) || slice(own, stop + 1, size(own))"
-    sliced = pairs.select("*", each_slice).select("*", "span.*")
-    vectors = sliced.withColumn("features", array_to_vector(F.expr(spliced)))
-    return score_vectors(model, vectors, ["repeat", "label", "swapped"])
+def _spliced_scores(model: PipelineModel, pairs: DataFrame) -> DataFrame:
+    """The `score` of each pair's `own` codes with the one numbered `swapped` taken from its `donated` ones.
+
+    The number after the last code stands for none.
+    """
+    each_input = pairs.withColumn("swapped", F.explode(F.sequence(F.lit(0), F.size("own"))))
+    spliced = each_input.withColumn("codes", F.expr("transform(own, (code, i) -> if(i = swapped, donated[i], code))"))
+    return score_vectors(model, design_of(model).vectorize(spliced), ["repeat", "label", "swapped"])
 
 
 def permutation_importance(model: PipelineModel, rows: DataFrame, repeats: int = 5, seed: int = SEED) -> DataFrame:
     """How far ROC AUC on the labelled rows falls when each input is shuffled across all of them.
 
-    Preprocessing treats each input alone, so a shuffled input is its slice of another account's
-    vector, and all inputs and repeats are scored in one job. Without both labels, all is null.
+    Preprocessing treats each input alone, so a shuffled input is its code taken from another
+    account, and all inputs and repeats are scored in one job. Without both labels, all is null.
     """
     design = design_of(model)
     used_inputs = list(design.spans())
-    accounts = rows.select(KEY, "label", design.values().alias("own"))
+    accounts = design.encode(rows).select(KEY, "label", F.col("codes").alias("own"))
     pairs = spread(materialize(_with_donors(accounts, repeats, seed)), "position")
-    is_forest = isinstance(model.stages[-1], RandomForestClassificationModel)
-    cases = (forests.swapped_scores if is_forest else _spliced_scores)(model, pairs, used_inputs)
+    cases = materialize(_spliced_scores(model, pairs))
     roc_aucs = ranking_metrics(cases, ["swapped", "repeat"]).where("roc_auc IS NOT NULL").collect()
     baseline = next((row.roc_auc for row in roc_aucs if row.swapped == len(used_inputs)), None)
 
@@ -123,3 +119,37 @@ def permutation_importance(model: PipelineModel, rows: DataFrame, repeats: int =
         [(name, baseline, *drop_statistics(name)) for name in model_inputs(rows)],
         "feature string, baseline_roc_auc double, mean_drop double, std_drop double",
     )
+
+
+def driver_stability(forest: PipelineModel, rows: DataFrame, test_rows: DataFrame, top: int = 10) -> DataFrame:
+    """Each input's importance to one forest by three methods, its three ranks, and whether all are in the `top`.
+
+    Impurity favours inputs with many values, shuffling underrates those that have a stand-in, and
+    Shapley values share credit between them. A driver that all three name is no artefact of one.
+    """
+    spark, inputs, spans = rows.sparkSession, model_inputs(rows), design_of(forest).spans()
+    by_column = forest.stages[-1].featureImportances.toArray().tolist()
+    measures = [
+        {name: sum((by_column[at] for at in spans.get(name, ())), 0.0) for name in inputs},
+        *together(
+            spark,
+            lambda: dict(permutation_importance(forest, test_rows).select("feature", "mean_drop").collect()),
+            lambda: _mean_absolute_contributions(forest, rows),
+        ),
+    ]
+    rankings = [[name for _, name in sorted((-measure[name], name) for name in inputs)] for measure in measures]
+
+    def compared(name: str) -> tuple:
+        ranks = [ranking.index(name) + 1 for ranking in rankings]
+        return name, *(measure[name] for measure in measures), *ranks, max(ranks) <= top
+
+    return local_frame(
+        spark,
+        map(compared, inputs),
+        "feature string, impurity_importance double, mean_drop double, mean_abs_contribution double, "
+        "impurity_rank int, permutation_rank int, shapley_rank int, is_stable boolean",
+    )
+
+
+def _mean_absolute_contributions(forest: PipelineModel, rows: DataFrame) -> dict[str, float]:
+    return dict(forest_contributions(forest, rows).groupBy("feature").agg(F.avg(F.abs("contribution"))).collect())

@@ -1,45 +1,42 @@
 """L2-penalised logistic regression that converges in few passes over the data.
 
-Account features are strongly correlated, which makes L-BFGS crawl unless the penalty is strong.
-Spark's solver is then run on their principal components. A rotation changes neither the loss nor
-the penalty, so the optimum is the same, but it is reached in a fraction of the iterations.
+Account features are strongly correlated, so Spark's own `LogisticRegression` needs many hundreds of
+passes. Newton's method needs about ten steps, and each is a weighted ridge regression that Spark ML
+solves. Whichever solver is chosen, the final gradient is measured, so no fit is returned unchecked.
 """
 
 import json
 import math
-import threading
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, VectorSlicer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasMaxIter
+from pyspark.ml.param.shared import HasMaxIter, HasSolver
+from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepsight.core.runtime import checkpoint, in_parallel
+from keepsight.core.runtime import in_parallel
 from keepsight.functions.names import constant
 
 MAX_ITERATIONS = 1000
 
-# Wider vectors are fitted as they are, since the rotation costs the cube of their width.
-MAX_ROTATED_WIDTH = 1024
+# Slopes of the mean loss: solvers aim for the first, and a fit is refused unless it reached the second.
+_TARGET_GRADIENT = 1e-7
+MAX_GRADIENT = 1e-4
 
-# Below this weight of the loss against the penalty, the unrotated problem is the easier one.
-_MIN_ROTATED_LOSS_WEIGHT = 1000
-
-_TOLERANCE = 1e-11
-_NEGLIGIBLE_VARIANCE_SHARE = 1e-13
+_STEP_LENGTHS = (1, 1 / 2, 1 / 8, 1 / 64)
+_MIN_CURVATURE = 1e-9
+_RIDGE_TOLERANCE = 1e-8
 _ROWS_PER_TASK = 40_000
 
-# Without a native library, Spark falls back on a LAPACK in Java that two threads can corrupt.
-_LAPACK_LOCK = threading.Lock()
-
 
 @dataclass(frozen=True)
 class LinearFit:
@@ -50,11 +47,16 @@ class LinearFit:
     objective: float
     iterations: int
 
-    def churn_probability(self, values: Column) -> Column:
-        """The probability of churn for an array of design values."""
-        terms = F.zip_with(values, constant(self.coefficients, "array<double>"), lambda value, factor: value * factor)
-        log_odds = F.aggregate(terms, F.lit(self.intercept), lambda so_far, term: so_far + term)
-        return 1 / (1 + F.exp(-log_odds))
+    def log_odds(self, features: Column) -> Column:
+        """The log-odds of churn for a vector. Of a sparse one, only the stored elements are read."""
+        stored, coefficients = F.unwrap_udt(features), constant(self.coefficients, "array<double>")
+        factors = F.coalesce(F.transform(stored["indices"], lambda index: coefficients[index]), coefficients)
+        terms = F.zip_with(stored["values"], factors, lambda value, factor: value * factor)
+        return F.aggregate(terms, F.lit(self.intercept), lambda so_far, term: so_far + term)
+
+    def churn_probability(self, features: Column) -> Column:
+        """The probability of churn for a vector."""
+        return 1 / (1 + F.exp(-self.log_odds(features)))
 
 
 class LinearChurnModel(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -73,61 +75,115 @@ class LinearChurnModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return LinearFit(**json.loads(self.getOrDefault(self.fitJson)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        churn = dataset.withColumn("probability", self.fitted.churn_probability(vector_to_array(F.col("features"))))
+        churn = dataset.withColumn("probability", self.fitted.churn_probability(F.col("features")))
         return churn.withColumn("probability", array_to_vector(F.expr("array(1 - probability, probability)")))
 
 
-class PenalisedLogisticRegression(Estimator, HasMaxIter, DefaultParamsReadable, DefaultParamsWritable):
+class PenalisedLogisticRegression(Estimator, HasMaxIter, HasSolver, DefaultParamsReadable, DefaultParamsWritable):
     """Minimises `c` times the log loss summed by `weight`, plus half the squared coefficients.
 
-    The intercept has no penalty. A smaller `c` gives a more cautious model.
+    The intercept has no penalty. A smaller `c` gives a more cautious model. It raises a ValueError
+    rather than return a fit that hasn't converged. Both solvers reach the same optimum. Choose 'l-bfgs'
+    if categories with thousands of levels make the vectors wide, as 'newton' is then much slower.
     """
 
     c = Param(Params._dummy(), "c", "the weight of the loss against the penalty", TypeConverters.toFloat)
 
-    def __init__(self, c: float = 1.0, max_iterations: int = MAX_ITERATIONS):
+    def __init__(self, c: float = 1.0, max_iterations: int = MAX_ITERATIONS, solver: str = "newton"):
         super().__init__()
-        self._set(c=c, maxIter=max_iterations)
+        self._set(c=c, maxIter=max_iterations, solver=solver)
 
     def _fit(self, dataset: DataFrame) -> LinearChurnModel:
-        (model,) = fit_penalties(dataset, [self.getOrDefault(self.c)], self.getMaxIter())
+        (model,) = fit_penalties(dataset, [self.getOrDefault(self.c)], self.getMaxIter(), self.getSolver())
         return model
 
 
 def fit_penalties(
-    vectors: DataFrame, c_values: Sequence[float], max_iterations: int = MAX_ITERATIONS
+    vectors: DataFrame, c_values: Sequence[float], max_iterations: int = MAX_ITERATIONS, solver: str = "newton"
 ) -> list[LinearChurnModel]:
-    """One `PenalisedLogisticRegression` fit per value of `c`, side by side and on one shared rotation."""
-    ((total_weight, width),) = vectors.agg(F.sum("weight"), F.max(F.size(vector_to_array("features")))).collect()
+    """One `PenalisedLogisticRegression` fit per value of `c`, side by side."""
+    ((total_weight, example),) = vectors.agg(F.sum("weight"), F.first("features")).collect()
     packed = vectors.coalesce(math.ceil(total_weight / _ROWS_PER_TASK))
-    weak_penalties = [c for c in c_values if c * total_weight >= _MIN_ROTATED_LOSS_WEIGHT]
-    rotated = _on_principal_axes(packed, width) if weak_penalties and width <= MAX_ROTATED_WIDTH else (packed, None)
 
     def solve(c: float) -> LinearChurnModel:
-        rows, axes = rotated if c in weak_penalties else (packed, None)
-        # Spark minimises the mean loss, so its penalty is ours divided by the loss's whole weight.
-        loss_weight = c * total_weight
-        solved = LogisticRegression(
-            regParam=1 / loss_weight, standardization=False, weightCol="weight", maxIter=max_iterations, tol=_TOLERANCE
-        ).fit(rows)
-        coefficients = solved.coefficients.toArray() if axes is None else axes @ solved.coefficients.toArray()
-        objective = solved.summary.objectiveHistory[-1] * loss_weight
-        iterations = solved.summary.totalIterations
-        return LinearChurnModel(LinearFit(coefficients.tolist(), solved.intercept, objective, iterations))
+        point, steps = _SOLVERS[solver](_Problem(packed, example.size, c, c * total_weight), max_iterations)
+        if point.gradient > MAX_GRADIENT * c * total_weight:
+            raise ValueError(f"The fit has not converged in {steps} iterations: its gradient is {point.gradient:.1e}.")
+        return LinearChurnModel(replace(point.fit, iterations=steps))
 
     return in_parallel(vectors.sparkSession, solve, c_values)
 
 
-def _on_principal_axes(rows: DataFrame, width: int) -> tuple[DataFrame, np.ndarray | None]:
-    """The rows rotated onto the axes along which they vary, and those axes as columns.
-
-    Along any other axis, such as the sum of one category's indicators, the best coefficient is 0.
-    """
-    with _LAPACK_LOCK:
-        rotation = PCA(k=width, inputCol="features", outputCol="rotated").fit(rows)
-    varying = np.flatnonzero(rotation.explainedVariance.toArray() > _NEGLIGIBLE_VARIANCE_SHARE).tolist()
-    if not varying:
-        return rows, None
-    rotated = rotation.transform(rows).drop("features")
-    sliced = VectorSlicer(inputCol="rotated", outputCol="features", indices=varying).transform(rotated)
-    return checkpoint(sliced.select("features", "label", "weight")), rotation.pc.toArray()[:, varying]
+class _Problem(NamedTuple):
+    vectors: DataFrame
+    width: int
+    c: float
+    loss_weight: float
+
+
+class _Point(NamedTuple):
+    """The intercept and coefficients as `terms`, the objective's steepest slope there, and its quadratic model."""
+
+    terms: np.ndarray
+    fit: LinearFit
+    gradient: float
+    working_rows: DataFrame
+    total_curvature: float
+    response_deviation: float
+
+
+def _measure(problem: _Problem, terms: np.ndarray) -> _Point:
+    """One pass for the objective, its gradient, and the sums that the next step needs."""
+    fit, c = LinearFit(terms[1:].tolist(), float(terms[0]), math.nan, 0), problem.c
+    rows = problem.vectors.withColumn("z", fit.log_odds(F.col("features"))).selectExpr(
+        "features",
+        "(1 - 2 * label) * z AS misfit",
+        "weight * (greatest(misfit, 0) + log1p(exp(-abs(z)))) AS loss",
+        "(1 - 2 * label) * weight / (1 + exp(-misfit)) AS slope",
+        f"weight * greatest(1 / (2 + 2 * cosh(z)), {_MIN_CURVATURE}) AS curvature",
+        "z - slope / curvature AS response",
+    )
+    # Spark sums vectors only with positive weights, so all slopes are raised by a weight that is then taken off.
+    lift = F.abs("slope") + 1
+    loss, slope, lifted, lifts, curvature, first_moment, second_moment = rows.agg(
+        F.sum("loss"),
+        F.sum("slope"),
+        Summarizer.sum(F.col("features"), lift + F.col("slope")),
+        Summarizer.sum(F.col("features"), lift),
+        *(F.expr(f"sum(curvature * pow(response, {power}))") for power in range(3)),
+    ).first()
+    gradient = np.append(c * slope, c * (lifted.toArray() - lifts.toArray()) + terms[1:])
+    deviation = math.sqrt(second_moment / curvature - (first_moment / curvature) ** 2)
+    fit = replace(fit, objective=c * loss + float(terms[1:] @ terms[1:]) / 2)
+    return _Point(terms, fit, float(np.abs(gradient).max()), rows, curvature, deviation)
+
+
+def _newton_target(point: _Point, c: float) -> np.ndarray:
+    """The terms at the minimum of the objective's quadratic model."""
+    # Spark minimises a mean, and divides its penalty by the deviation of the response.
+    penalty = point.response_deviation / (c * point.total_curvature)
+    ridge = LinearRegression(labelCol="response", weightCol="curvature", regParam=penalty, standardization=False)
+    solved = ridge.setMaxIter(MAX_ITERATIONS).setTol(_RIDGE_TOLERANCE).fit(point.working_rows)
+    return np.append(solved.intercept, solved.coefficients.toArray())
+
+
+def _newton(problem: _Problem, max_iterations: int) -> tuple[_Point, int]:
+    point, steps = _measure(problem, np.zeros(problem.width + 1)), 0
+    while steps < max_iterations and point.gradient > _TARGET_GRADIENT * problem.loss_weight:
+        direction = _newton_target(point, problem.c) - point.terms
+        trials = (_measure(problem, point.terms + length * direction) for length in _STEP_LENGTHS)
+        better = next((trial for trial in trials if trial.fit.objective < point.fit.objective), None)
+        if better is None:
+            break
+        point, steps = better, steps + 1
+    return point, steps
+
+
+def _limited_memory_bfgs(problem: _Problem, max_iterations: int) -> tuple[_Point, int]:
+    # Spark minimises the mean loss, so its penalty is ours divided by the loss's whole weight.
+    regression = LogisticRegression(regParam=1 / problem.loss_weight, standardization=False, weightCol="weight")
+    solved = regression.setMaxIter(max_iterations).setTol(_TARGET_GRADIENT).fit(problem.vectors)
+    return _measure(problem, np.append(solved.intercept, solved.coefficients.toArray())), solved.summary.totalIterations
+
+
+_SOLVERS = {"newton": _newton, "l-bfgs": _limited_memory_bfgs}

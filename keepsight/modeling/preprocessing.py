@@ -2,6 +2,9 @@
 
 Spark's own stages estimate medians, scale by the sample deviation and need a pass each. This one
 learns exact medians, and derives the scaling of the imputed values from the same summary.
+
+A row first becomes `codes`, one number per input, and then a vector that is sparse if that saves
+space. Neither grows with the number of category levels.
 """
 
 import json
@@ -11,6 +14,7 @@ from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
@@ -19,13 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
+from keepsight.core.ordering import with_positions
 from keepsight.core.quantiles import ColumnSummary, summarize_columns
 from keepsight.core.reshape import segments_as_rows
-from keepsight.core.runtime import together
-from keepsight.functions.names import constant, named, quoted
-
-# Every level becomes a model column. More levels than this mean that an input is an id or free text.
-MAX_LEVELS = 50_000
+from keepsight.core.runtime import local_frame, materialize, together
+from keepsight.core.skew import lookup_join
+from keepsight.functions.names import named, quoted
 
 _ROLES = {NumericType: "numeric", StringType: "categorical", BooleanType: "boolean"}
 
@@ -80,13 +83,12 @@ class CategoricalInput:
         """The value, or the commonest level."""
         return F.coalesce(named(self.name), F.lit(self.mode))
 
-    def indicators(self) -> Column:
-        """An array with 1 at the value's level and 0 elsewhere. An unseen value gives only zeros."""
-        width = len(self.levels)
-        place = F.array_position(constant(self.levels, "array<string>"), self.imputed())
-        padding = F.array_repeat(F.lit(0.0), width)
-        lone_one = F.concat(padding, F.array(F.lit(1.0)), padding)
-        return F.slice(lone_one, (width + 2 - place).cast("int"), width)
+    def with_level_index(self, rows: DataFrame, index_name: str) -> DataFrame:
+        """Add the place of each row's imputed value among the levels. An unseen value comes after the last."""
+        level_name = f"{index_name}_level"
+        levels = local_frame(rows.sparkSession, enumerate(self.levels), f"{index_name} int, {level_name} string")
+        joined = rows.join(levels, self.imputed() == F.col(level_name), "left")
+        return joined.drop(level_name).withColumn(index_name, F.coalesce(index_name, F.lit(len(self.levels))))
 
 
 class DesignColumn(NamedTuple):
@@ -129,12 +131,33 @@ class Design:
             spans[column.source_column] = range(first, index + 1)
         return spans
 
-    def values(self) -> Column:
-        """The vector as an array of doubles without nulls."""
-        numbers = F.array(*(column.scaled() for column in self.numeric))
-        flags = F.array(*(named(name).eqNullSafe(True).cast("double") for name in self.boolean))
-        blocks = [numbers, *(column.indicators() for column in self.categorical), flags]
-        return F.concat(*(block.cast("array<double>") for block in blocks))
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add `codes`, without nulls and in the order of `spans`: scaled numbers, level indexes, and flags."""
+        indexes = [f"_level_index_{place}" for place in range(len(self.categorical))]
+        for column, index_name in zip(self.categorical, indexes, strict=True):
+            rows = column.with_level_index(rows, index_name)
+        flags = (named(name).eqNullSafe(True).cast("double") for name in self.boolean)
+        codes = F.array(*(column.scaled() for column in self.numeric), *indexes, *flags)
+        return rows.withColumn("codes", codes.cast("array<double>")).drop(*indexes)
+
+    def vectorize(self, encoded: DataFrame) -> DataFrame:
+        """Add the `features` vector that a row's `codes` stand for."""
+        numbers, flags, width = len(self.numeric), len(self.boolean), len(self.columns())
+        indexes = {
+            f"_index_{place}": (F.col("codes")[place], {"type": "nominal", "num_vals": len(column.levels) + 1})
+            for place, column in enumerate(self.categorical, start=numbers)
+        }
+        blocks = {
+            "_numbers": (array_to_vector(F.slice("codes", 1, numbers)), {"num_attrs": numbers}),
+            "_flags": (array_to_vector(F.slice("codes", numbers + len(indexes) + 1, flags)), {"num_attrs": flags}),
+        }
+        # With all sizes declared, Spark's stages need no pass over the rows.
+        declared = (value.alias(name, metadata={"ml_attr": size}) for name, (value, size) in (indexes | blocks).items())
+        rows, one_hots = encoded.drop("features").select("*", *declared), [f"{name}_hot" for name in indexes]
+        if indexes:
+            rows = OneHotEncoder(inputCols=list(indexes), outputCols=one_hots, dropLast=True).fit(rows).transform(rows)
+        rows = VectorAssembler(inputCols=["_numbers", *one_hots, "_flags"], outputCol="features").transform(rows)
+        return rows.drop(*indexes, *one_hots, *blocks).withMetadata("features", {"ml_attr": {"num_attrs": width}})
 
     def to_json(self) -> str:
         """A text form that `from_json` restores exactly."""
@@ -167,36 +190,35 @@ def fit_modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return dict(_level_counts(rows, columns).groupBy("segment_column").agg(commonest).collect())
 
 
-def fit_categorical(rows: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> list[CategoricalInput]:
-    """Learn the sorted levels, and the same modes as `fit_modes`, of each column with values."""
+def fit_categorical(rows: DataFrame, columns: Sequence[str]) -> list[CategoricalInput]:
+    """Learn the sorted levels, and the same modes as `fit_modes`, of each column with values.
+
+    A model has a coefficient or an importance per level, so the levels are held wherever the model is.
+    """
     if not columns:
         return []
-    seen = _level_counts(rows, columns).take(max_levels + 1)
     counts: dict[str, dict[str, int]] = {name: {} for name in columns}
-    for name, level, count in sorted(seen):
+    for name, level, count in sorted(zip(*_level_counts(rows, columns).toArrow().to_pydict().values(), strict=True)):
         counts[name][level] = count
-    if len(seen) > max_levels:
-        widest = max(counts, key=lambda name: len(counts[name]))
-        raise ValueError(f"The text inputs have over {max_levels} levels. Drop or group column {widest}.")
     filled = {name: levels for name, levels in counts.items() if levels}
     return [CategoricalInput(name, max(levels, key=levels.get), list(levels)) for name, levels in filled.items()]
 
 
-def indicator_rows(rows: DataFrame, key: str, fitted: Sequence[CategoricalInput]) -> DataFrame:
-    """The indicators in long form: one row per key and level, with the level's column and place in it."""
-    levels = [
-        {"slot": slot, "source_column": column.name, "level_index": index, "level": level}
-        for slot, column in enumerate(fitted)
-        for index, level in enumerate(column.levels)
-    ]
-    level_type = "array<struct<slot: int, source_column: string, level_index: int, level: string>>"
-    values = F.array(*(column.imputed() for column in fitted))
-    return rows.select(key, values.alias("values"), F.inline(constant(levels, level_type))).selectExpr(
+def indicator_rows(rows: DataFrame, key: str, fitting_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The indicators in long form: one row per key and level of the fitting rows, with the level's column and place.
+
+    The levels stay in a table, so there may be any number of them.
+    """
+    counted = _level_counts(fitting_rows, columns)
+    levels = with_positions(counted, ["segment_column"], ["segment_value"]).withColumnRenamed("segment_value", "level")
+    modes = {name: F.coalesce(named(name), F.lit(mode)) for name, mode in fit_modes(fitting_rows, columns).items()}
+    values = segments_as_rows(rows.withColumns(modes), columns, [key])
+    return lookup_join(values, materialize(levels), "segment_column").selectExpr(
         key,
-        "source_column || '_' || level AS feature",
-        "source_column",
-        "level_index",
-        "int(values[slot] = level) AS indicator",
+        "segment_column || '_' || level AS feature",
+        "segment_column AS source_column",
+        "int(position) AS level_index",
+        "int(segment_value = level) AS indicator",
     )
 
 
@@ -212,7 +234,7 @@ def fit_design(rows: DataFrame, inputs: Sequence[str]) -> Design:
 
 
 class PreprocessorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds the `features` vector by a fitted design. It works on streams too."""
+    """Adds the `features` vector by a fitted design."""
 
     designJson = Param(Params._dummy(), "designJson", "what was learned, as JSON", TypeConverters.toString)
 
@@ -227,7 +249,8 @@ class PreprocessorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return Design.from_json(self.getOrDefault(self.designJson))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("features", array_to_vector(self.design.values()))
+        design = self.design
+        return design.vectorize(design.encode(dataset)).drop("codes")
 
 
 class Preprocessor(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):

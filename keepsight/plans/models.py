@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keepsight.core import files
 from keepsight.core.reshape import stack
 from keepsight.core.runtime import in_parallel, materialize, spread
-from keepsight.modeling.bundles import ModelBundle, bundle_path, load_bundles
+from keepsight.modeling.bundles import ModelBundle, bundle_path, load_bundles, save_bundles
 from keepsight.modeling.fitting import standard_classifiers
 from keepsight.modeling.importance import feature_importances
 from keepsight.modeling.splitting import KEY, SPLIT_NAMES, SplitPlan, labelled
@@ -43,7 +43,7 @@ def train_models(
     features = build_feature_table(spark, data_folder, f"{output_folder}/{FEATURE_TABLE}")
     run = train_and_evaluate(split_accounts(features, plan), classifiers)
 
-    in_parallel(spark, lambda bundle: bundle.save(spark, models_folder), run.bundles.values())
+    save_bundles(spark, run.bundles.values(), models_folder)
     write_metrics_report(spark, run.documents, f"{output_folder}/{METRICS_REPORT}", plan)
     importances = feature_importances(spark, {name: bundle.model for name, bundle in run.bundles.items()})
     write_importance_report(importances, f"{output_folder}/{IMPORTANCE_REPORT}")

@@ -96,8 +96,7 @@ def mode_impute(spark: SparkSession, data_folder: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_folder: str) -> DataFrame:
     """A 0/1 indicator per account and category level seen in the fitting rows."""
     accounts = _accounts_by_period(spark, data_folder)
-    fitted = preprocessing.fit_categorical(accounts.where("is_fitting"), ACCOUNT_CATEGORIES)
-    return preprocessing.indicator_rows(accounts, KEY, fitted)
+    return preprocessing.indicator_rows(accounts, KEY, accounts.where("is_fitting"), ACCOUNT_CATEGORIES)
 
 
 def design_columns(spark: SparkSession, data_folder: str) -> DataFrame:

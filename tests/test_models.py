@@ -3,6 +3,7 @@
 import itertools
 import json
 import math
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from keepsight.core.runtime import local_frame, materialize
 from keepsight.evaluation.decisions import THRESHOLD_GRID
 from keepsight.modeling import contributions, importance, tuning
-from keepsight.modeling.bundles import ModelBundle, load_bundles
+from keepsight.modeling.bundles import ModelBundle, bundle_path, load_bundles, save_bundles
 from keepsight.modeling.fitting import FittingSet, design_of, fit_model, model_inputs, random_forest, score
 from keepsight.modeling.logistic import PenalisedLogisticRegression
 from keepsight.modeling.splitting import in_refit, stratified_split
@@ -84,7 +85,8 @@ def test_fitting_needs_both_labels(rows):
 
 
 def test_loaded_bundles_score_alike_without_the_label(spark, tmp_path, rows, run):
-    paths = [bundle.save(spark, str(tmp_path)) for bundle in run.bundles.values()]
+    save_bundles(spark, run.bundles.values(), str(tmp_path))
+    paths = [bundle_path(str(tmp_path), name) for name in run.bundles]
     unseen = rows.drop("label").withColumn("tier", F.when(F.col("flag"), "unseen"))
     for loaded, original in zip(load_bundles(spark, str(tmp_path)), run.bundles.values(), strict=True):
         assert vars(loaded) | {"model": None} == vars(original) | {"model": None}
@@ -98,6 +100,24 @@ def test_loaded_bundles_score_alike_without_the_label(spark, tmp_path, rows, run
         ModelBundle.load(spark, paths[0])
 
 
+def test_only_the_latest_runs_bundles_are_loaded(spark, tmp_path, run):
+    old, new = (replace(run.bundles["Linear"], name=name) for name in ("Old", "New"))
+    with pytest.raises(FileNotFoundError):
+        load_bundles(spark, str(tmp_path))
+    save_bundles(spark, [old], str(tmp_path))
+    save_bundles(spark, [new], str(tmp_path))
+    assert [bundle.name for bundle in load_bundles(spark, str(tmp_path))] == ["New"]
+
+    replace(run.bundles["Small Forest"], name="New").save(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="not saved completely"):
+        load_bundles(spark, str(tmp_path))
+
+
+def test_a_regression_that_has_not_converged_is_refused(rows):
+    with pytest.raises(ValueError, match="not converged in 1 iterations"):
+        fit_model(rows, PenalisedLogisticRegression(max_iterations=1))
+
+
 def test_only_tree_models_have_importances(spark, tmp_path, run):
     models = {name: bundle.model for name, bundle in run.bundles.items()}
     found = by_key(importance.feature_importances(spark, models), "feature")
@@ -166,7 +186,8 @@ def test_forest_contributions_are_the_shapley_values_by_definition(spark, tmp_pa
         known = {index for name in coalition for index in spans.get(name, ())}
         return np.mean([expected_score(nodes, nodes[0], values, known) for nodes in trees.values()])
 
-    for key, values in rows.where("account_id < 3").select("account_id", design_of(forest).values()).collect():
+    vectors = forest.stages[0].transform(rows.where("account_id < 3"))
+    for key, values in vectors.select("account_id", "features").collect():
         for name in inputs:
             others = [other for other in inputs if other != name]
             gains = [

@@ -5,7 +5,9 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
 from keepsight.core.runtime import local_frame
-from keepsight.modeling.preprocessing import Preprocessor, fit_categorical, fit_design, indicator_rows
+from keepsight.modeling.fitting import design_of, fit_model
+from keepsight.modeling.logistic import PenalisedLogisticRegression
+from keepsight.modeling.preprocessing import Preprocessor, indicator_rows
 
 SCHEMA = "flag boolean, `a.number` double, tier string, seen timestamp_ntz, fixed double, empty bigint, blank string"
 FITTING_ROWS = [
@@ -48,11 +50,21 @@ def test_saved_preprocessing_applies_to_other_accounts(spark, tmp_path, fitted):
 
 
 def test_a_design_may_lack_whole_blocks(rows):
-    assert rows.select(fit_design(rows, ["flag"]).values()).collect() == [([1.0],), ([0.0],), ([0.0],)]
-    assert indicator_rows(rows, "fixed", fit_categorical(rows, ["blank"])).count() == 0
-
-
-def test_an_id_like_input_is_refused_rather_than_cut_short(spark):
-    rows = spark.range(100).selectExpr("string(id % 2) AS tier", "string(id) AS email")
-    with pytest.raises(ValueError, match="column email"):
-        fit_categorical(rows, rows.columns, max_levels=20)
+    assert matrix(Preprocessor(["flag"]).fit(rows), rows).tolist() == [[1], [0], [0]]
+    assert matrix(Preprocessor(["fixed"]).fit(rows), rows).tolist() == [[0], [0], [0]]
+    assert indicator_rows(rows, "fixed", rows, ["blank"]).count() == 0
+
+
+def test_sixty_thousand_levels_are_all_kept_and_a_vector_stays_small(spark):
+    rows = spark.range(60_000).selectExpr(
+        "id AS account_id", "int(id % 4 = 0) AS label", "id % 4 AS usage", "hex(id) AS tag"
+    )
+    model = fit_model(rows, PenalisedLogisticRegression(solver="l-bfgs"))
+    row = model.transform(rows.where("account_id = 255")).first()
+    assert (row.features.size, len(row.features.indices)) == (60_001, 2)
+    assert design_of(model).columns()[row.features.indices[1]].feature == "tag_FF"
+    assert row.probability[1] < 0.01
+
+    indicators = indicator_rows(rows.where("account_id = 255"), "account_id", rows, ["tag"]).collect()
+    assert len(indicators) == 60_000
+    assert [found.level_index + 1 for found in indicators if found.indicator] == [row.features.indices[1]]
