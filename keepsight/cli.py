@@ -13,8 +13,7 @@ from keepsight.operators.quality import validate_tables
 from keepsight.plans import feature_tables, ingest, models, refresh, reports
 from keepsight.queries.catalog import all_queries
 from keepsight.session import build_session
-from keepsight.sources import csv_records
-from keepsight.sources.deliveries import open_deliveries
+from keepsight.sources.deliveries import open_deliveries, read_csv
 from keepsight.sources.tables import read_raw_tables, replace_table
 from keepsight.streaming import activity, scores
 from keepsight.streaming.ingest import export_ingest
@@ -62,10 +61,17 @@ def _verify(spark: SparkSession, args: Arguments) -> int:
 
 def _preview(spark: SparkSession, args: Arguments) -> None:
     """Show the first records of every delivered CSV file."""
-    fields = csv_records.preview(open_deliveries(spark, args.source).records())
+    fields = open_deliveries(spark, args.source).preview()
     _show(fields.orderBy("file_path", "record_no", "field_no"), args)
 
 
+def _read_csv(spark: SparkSession, args: Arguments) -> None:
+    """Show one delivered CSV file as a table with inferred types."""
+    table = read_csv(spark, args.source, args.file)
+    table.printSchema()
+    _show(table, args)
+
+
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load delivered CSV files into a data folder of five typed tables."""
     _show(ingest.load_exports(spark, args.source, args.output, args.file_prefix), args)
@@ -125,6 +131,11 @@ def _report(spark: SparkSession, args: Arguments) -> None:
             _show(section, args)
 
 
+def _drivers(spark: SparkSession, args: Arguments) -> None:
+    """Write whether the forest's top churn drivers hold under three methods of explanation."""
+    _show(reports.write_driver_stability_report(spark, args.data, args.output).orderBy("impurity_rank"), args)
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job from where it last stopped."""
     _show(STREAMS[args.job](spark, args.input, args.store, Pace(args.interval)).result(), args)
@@ -162,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("verify", _verify, "manifest", "folder")
     command("preview", _preview, "source")
+    command("read-csv", _read_csv, "source", "file")
     for reads_csv in (
         command("load", _load, "source", "output"),
         command("features-from-csv", _features_from_csv, "source", "output"),
@@ -181,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
         splits.add_argument("--seed", type=int, default=SEED)
     command("score", _score, "models", "features", "output")
     command("report", _report, "data", "output")
+    command("drivers", _drivers, "data", "output")
     for streams in (
         command("stream", _stream, "input", "store", job=list(STREAMS)),
         command("stream-scores", _stream_scores, "data", "bundle", "features", "store"),

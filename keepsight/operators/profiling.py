@@ -11,6 +11,7 @@ from keepsight.core.ordering import running_totals, top_ranked
 from keepsight.core.quantiles import ColumnSummary, summarize_columns
 from keepsight.core.reshape import columns_of_type, numbers_as_rows, stack
 from keepsight.core.runtime import local_frame
+from keepsight.evaluation.ranking import ranking_metrics
 from keepsight.functions.arithmetic import total, whole_quotient
 from keepsight.functions.names import named, quoted
 
@@ -103,6 +104,32 @@ def cohort_means(features: DataFrame) -> DataFrame:
     return values.groupBy("feature").agg(*measures)
 
 
+def leakage_audit(features: DataFrame, forward_features: DataFrame) -> DataFrame:
+    """How much better each number and flag tells who has churned than who will, which hints at a leaked label.
+
+    Each input alone is scored by its exact ROC AUC, in the feature table and in one at a fixed cutoff
+    with a forward `label`. Nulls are left out, and values equal to six decimals tie. `strength_ratio`
+    compares the two AUCs, whichever way they point.
+    """
+    inputs = _measures(features, NumericType, BooleanType)
+    views = {"snapshot": features.withColumn("label", F.col("churn_flag").cast("int")), "forward": forward_features}
+    values = stack(numbers_as_rows(rows, inputs, ["label"]).withColumn("view", F.lit(at)) for at, rows in views.items())
+    cases = values.where("value IS NOT NULL").withColumn("score", F.bround("value", 6))
+    every_input = local_frame(features.sparkSession, zip(inputs), "feature string")
+
+    def figures(view: str) -> list[Column]:
+        own = F.col("view") == view
+        accounts = total(F.when(own, F.col("positive_count") + F.col("negative_count")))
+        return [accounts.alias(f"{view}_count"), F.max(F.when(own, F.col("roc_auc"))).alias(f"{view}_auc")]
+
+    def strength(auc: str) -> Column:
+        return F.greatest(auc, 1 - F.col(auc))
+
+    measured = stack([ranking_metrics(cases, ["feature", "view"]), every_input])
+    side_by_side = measured.groupBy("feature").agg(*figures("snapshot"), *figures("forward"))
+    return side_by_side.withColumn("strength_ratio", strength("snapshot_auc") / strength("forward_auc"))
+
+
 def churn_rate_by_band(features: DataFrame, columns: Sequence[str], band_count: int = 10) -> DataFrame:
     """The churn rate from each column's lowest band of accounts to its highest, with nulls in band 0.
 

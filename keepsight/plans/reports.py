@@ -12,9 +12,9 @@ from keepsight.core.runtime import in_parallel, materialize
 from keepsight.evaluation.cases import MODEL_AND_SPLIT
 from keepsight.evaluation.comparison import only_test
 from keepsight.evaluation.decisions import confusion_matrix
-from keepsight.modeling.fitting import RANDOM_FOREST
-from keepsight.modeling.importance import driver_summary
-from keepsight.modeling.splitting import split_overview
+from keepsight.modeling.fitting import RANDOM_FOREST, fit_model, random_forest
+from keepsight.modeling.importance import driver_stability, driver_summary
+from keepsight.modeling.splitting import in_refit, split_overview
 from keepsight.modeling.training import train_and_evaluate
 from keepsight.operators import profiling, segments
 from keepsight.operators.features import account_features
@@ -76,3 +76,11 @@ def write_model_report(
         "driver_summary": driver_summary(run.bundles[explained_model].model, features),
     }
     return _write_sections(spark, sections, report_folder)
+
+
+def write_driver_stability_report(spark: SparkSession, data_folder: str, report_folder: str) -> DataFrame:
+    """Fit the forest, and write whether its top churn drivers hold under three methods of explanation."""
+    rows = split_accounts(staged_features(spark, data_folder))
+    forest = fit_model(rows.where(in_refit()), random_forest())
+    compared = driver_stability(forest, rows, rows.where(~in_refit()))
+    return replace_table(compared, table_path(report_folder, "driver_stability"))

@@ -1,14 +1,17 @@
 """Descriptions of the raw tables, the label and the features."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
 from keepsight.core.reshape import columns_of_type
-from keepsight.core.runtime import scratch_folder
-from keepsight.operators import profiling, segments
+from keepsight.core.runtime import materialize, scratch_folder, together
+from keepsight.operators import history, profiling, segments
 from keepsight.operators.features import account_features
 from keepsight.plans import reports
 from keepsight.plans.feature_tables import staged_features
+from keepsight.queries import periods
 from keepsight.sources.schemas import ACCOUNTS, FEATURE_USAGE
 from keepsight.sources.tables import read_raw_tables, read_table, read_tables
 
@@ -64,6 +67,16 @@ def cohort_means(spark: SparkSession, data_folder: str) -> DataFrame:
     return profiling.cohort_means(account_features(read_tables(spark, data_folder)))
 
 
+def feature_leakage_audit(spark: SparkSession, data_folder: str, cutoff: date = periods.FORECAST_CUTOFF) -> DataFrame:
+    """How well each numeric and boolean feature tells past churn, against how well it foretells churn at a cutoff."""
+    features, forward_features = together(
+        spark,
+        lambda: staged_features(spark, data_folder),
+        lambda: materialize(history.features_at_fixed_cutoff(read_tables(spark, data_folder), cutoff)),
+    )
+    return profiling.leakage_audit(features, forward_features)
+
+
 def churn_rate_by_feature_band(spark: SparkSession, data_folder: str) -> DataFrame:
     """The churn rate from the lowest to the highest tenth of every count-like feature."""
     features = account_features(read_tables(spark, data_folder))

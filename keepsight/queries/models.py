@@ -87,6 +87,11 @@ def forest_score_contributions(spark: SparkSession, data_folder: str) -> DataFra
     return contributions.forest_contributions(*_refitted_forest(spark, data_folder))
 
 
+def driver_stability_report(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Whether each input is among the forest's top ten by impurity, by permutation and by Shapley values alike."""
+    return reports.write_driver_stability_report(spark, data_folder, scratch_folder(spark, "report"))
+
+
 def forest_parameter_search(spark: SparkSession, data_folder: str) -> DataFrame:
     """The forest's cross-validated ROC AUC at depths 4, 6 and 8, without the test accounts."""
     return tuning.forest_depth_search(_split_accounts(spark, data_folder).where(in_refit()))

@@ -11,7 +11,7 @@ from keepsight.evaluation.decisions import THRESHOLD_GRID
 from keepsight.modeling.fitting import LOGISTIC_REGRESSION, RANDOM_FOREST
 from keepsight.plans import models as jobs
 from keepsight.queries import models
-from tests.support import by_key, pairwise_roc_auc, run_sql
+from tests.support import by_key, pairwise_roc_auc, run_sql, running_queries
 
 
 class NewtonSolver:
@@ -109,6 +109,16 @@ def test_training_leaves_reports_and_bundles_that_score_all_accounts(spark, tmp_
         assert roc_auc_of([row for row in scores if row.model_name == name]) > 0.7
 
 
+def test_quality_on_ten_thousand_accounts(spark, large_sample_folder):
+    names = ("train_and_evaluate", "out_of_time_backtest", "driver_stability_report")
+    with running_queries(spark, large_sample_folder, names) as results:
+        trained, forecast, drivers = (results[name].result().to_pandas() for name in names)
+    assert trained[trained.split_name == "test"].roc_auc.min() > 0.72
+    assert forecast[forecast.split_name == "test"].roc_auc.min() > 0.6
+    assert ((drivers.impurity_rank <= 10) & (drivers.shapley_rank <= 10)).sum() >= 6
+    assert drivers.mean_drop.max() > 0
+
+
 def test_a_backtest_validates_on_the_middle_cutoff(spark, sample_folder):
     metrics = by_key(models.out_of_time_backtest(spark, sample_folder), "model_name", "split_name")
     labels = run_sql("features_at_fixed_cutoff", sample_folder)["label"].to_pylist()

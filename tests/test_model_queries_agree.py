@@ -15,6 +15,7 @@ NAMES = (
     "forest_score_contributions",
     "permutation_importance",
     "feature_importance",
+    "driver_stability_report",
 )
 
 
@@ -68,6 +69,20 @@ def test_the_report_lists_the_most_important_columns(result):
     assert report.importance.tolist() == [round(importance, 3) for importance in ranking.importance]
 
 
+def test_the_stability_report_ranks_the_three_explanations_of_the_same_forest(result):
+    report = result("driver_stability_report").set_index("feature").sort_index()
+    by_column = result("feature_importance").set_index("feature").importance
+    explained = result("forest_score_contributions")
+    assert report.impurity_importance.sum() == pytest.approx(1)
+    assert report.impurity_importance["industry"] == pytest.approx(by_column.filter(regex="^industry_").sum())
+    assert report.mean_drop.to_dict() == result("permutation_importance").set_index("feature").mean_drop.to_dict()
+    expected = explained.contribution.abs().groupby(explained.feature).mean()
+    assert report.mean_abs_contribution.to_dict() == pytest.approx(expected.to_dict())
+    measures, ranks = report.iloc[:, :3], report.iloc[:, 3:6]
+    assert (measures.rank(method="first", ascending=False).to_numpy() == ranks.to_numpy()).all()
+    assert report.is_stable.equals(ranks.max(axis=1) <= 10)
+
+
 def test_the_depth_search_leaves_out_the_test_accounts(result):
     depths = result("forest_parameter_search").set_index("max_depth").sort_index()
     refit_size = (result("random_forest").split_name != "test").sum()
