@@ -123,11 +123,16 @@ def running_queries(spark, folder, names):
 
 def run_sql(name, folder):
     """The result of a plain SQL definition over a data folder, as an Arrow table."""
+    return run_statement(sql_for(name), folder)
+
+
+def run_statement(sql, folder):
+    """The result of any DuckDB statement over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{source}'")
-        return connection.sql(sql_for(name)).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def by_key(frame, *keys):
