@@ -123,3 +123,39 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     n_items = F.size("item_ids").cast("long").alias("n_items")
     digest = F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
+
+
+# What `benchmark_overlap` returns, as plain DuckDB SQL that is written for clarity rather than for scale.
+BENCHMARK_OVERLAP_SQL = r"""
+WITH worded AS (
+    SELECT * EXCLUDE (text), regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
+),
+placed AS (
+    SELECT doc_id, item_id, place, list(word) OVER (
+        PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING
+    ) AS onwards
+    FROM (
+        SELECT doc_id, item_id, row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        FROM (SELECT *, row_number() OVER () AS row_no FROM worded)
+    )
+),
+hits AS (
+    SELECT d.doc_id, w.item_id::VARCHAR AS item, unnest(range(d.place, d.place + len(w.onwards))) AS place
+    FROM placed w JOIN placed d ON d.onwards[1] = w.onwards[1] AND d.onwards[:len(w.onwards)] = w.onwards
+    WHERE w.doc_id IS NULL AND (len(w.onwards) = 13 OR w.place = 1)
+),
+per_document AS (
+    SELECT doc_id, count(DISTINCT place) AS hit, count(DISTINCT item) AS items,
+        string_agg(DISTINCT item, ',' ORDER BY item) AS listed
+    FROM hits
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(items, 0) AS n_items,
+    sha256(coalesce(listed, '')) AS items_sha256, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM worded LEFT JOIN per_document USING (doc_id)
+WHERE doc_id IS NOT NULL
+"""

@@ -1,7 +1,9 @@
 """The five stages on a made-up corpus with one planted case for each filter."""
 
+import re
 import zlib
 from collections import Counter
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -67,3 +69,15 @@ def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     tokens = str(tmp_path / "tokens")
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, []), tokens).collect() == []
     assert TokenStore.open(spark, tokens).n_tokens == 0
+
+
+def test_the_example_in_the_packages_readme_runs(spark, tmp_path):
+    readme = (files("keepsight.llm") / "README.md").read_text(encoding="utf-8")
+    names = {
+        "documents": documents(spark, [(*row[:3], "web") for row in CLEAN + PLANTED]),
+        "benchmark": local_frame(spark, [(1, QUESTION)], "item_id long, text string"),
+        "output_folder": str(tmp_path),
+        "tokenizer_path": tokenizer_file(TRAINING_TOKENIZER),
+    }
+    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], names)
+    assert len(names["first_sequence"]) == 1024
