@@ -1,8 +1,9 @@
 """Finding benchmark text in documents with one Aho-Corasick automaton.
 
-Texts are normalised to their words, with A-Z lower-cased and one space around each word. Every window
-of consecutive words of a test item is a pattern, so one pass over a document finds all of them.
-Documents are never shuffled.
+Texts are normalised to their words, with A-Z lower-cased and one space around each word. Test items
+are cut into pieces of half a window, so that every window holds a whole piece, and these pieces are the
+automaton's patterns. One pass over a document finds them all, and only the windows around a found piece
+are then looked up. That keeps the automaton as small as the benchmark's text. Documents are never shuffled.
 """
 
 import re
@@ -27,8 +28,8 @@ from keepsight.llm.texts import text_runs, whole_text
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 
-# With 13-word windows, an automaton takes about 600 bytes of each task's memory per byte of benchmark text.
-AUTOMATON_TEXT_BYTES = 1024**2
+# A matcher takes about 100 bytes of each task's memory per byte of benchmark text.
+AUTOMATON_TEXT_BYTES = 8 * 1024**2
 
 # Words consist of ASCII letters and digits, and of everything outside ASCII.
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
@@ -100,11 +101,11 @@ def _scan_column(items: Broadcast, window_words: int, text: Column, earlier: Col
 
     @F.arrow_udf(result_type)
     def findings(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        automaton = _build_automaton(items.value, window_words)
+        matcher = _Matcher(items.value, window_words)
         for texts, known in batches:
             for run in text_runs(texts):
                 rows = zip(texts[run].to_pylist(), known[run].to_pylist(), strict=True)
-                yield pa.array([_scan(automaton, *row) for row in rows], arrow_type)
+                yield pa.array([matcher.scan(*row) for row in rows], arrow_type)
 
     return findings(text, earlier)
 
@@ -118,36 +119,47 @@ def _spaced(words: list[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
-def _build_automaton(items: Iterable[tuple[str | None, str]], window_words: int) -> ahocorasick.Automaton:
-    """Maps each window to its number of words and the items that have it."""
-    owners = defaultdict(set)
-    for item_id, text in items:
+class _Matcher:
+    """The automaton over the items' pieces, and the items that own each window."""
+
+    def __init__(self, items: Iterable[tuple[str | None, str]], window_words: int):
+        self._owners: dict[str, list[str | None]] = {}
+        window_widths = defaultdict(set)
+        for item_id, words in ((item_id, _words(text)) for item_id, text in items):
+            if not words:
+                continue
+            width = min(window_words, len(words))
+            for first in range(len(words) - width + 1):
+                self._owners.setdefault(_spaced(words[first : first + width]), []).append(item_id)
+            piece = width if width == len(words) else (width + 1) // 2
+            for first in range(0, len(words) - piece + 1, piece):
+                window_widths[_spaced(words[first : first + piece]), piece].add(width)
+        self._automaton = ahocorasick.Automaton()
+        for (pattern, piece), widths in window_widths.items():
+            self._automaton.add_word(pattern, (piece, tuple(widths)))
+        self._automaton.make_automaton()
+
+    def scan(self, text: str, earlier: dict | None) -> tuple:
+        """One text's findings, together with those of an earlier pass."""
         words = _words(text)
-        width = min(window_words, len(words))
-        for first in range(len(words) - width + 1 if words else 0):
-            owners[_spaced(words[first : first + width]), width].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for (pattern, width), item_ids in owners.items():
-        automaton.add_word(pattern, (width, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(automaton: ahocorasick.Automaton, text: str, earlier: dict | None) -> tuple:
-    """One text's findings, together with those of an earlier pass."""
-    words = _words(text)
-    normalised = _spaced(words)
-    ranges = [(span["first_word"], span["end_word"]) for span in earlier["spans"]] if earlier else []
-    owners = {frozenset(earlier["item_ids"])} if earlier else set()
-    end_word = position = 0
-    for last_space, (width, item_ids) in automaton.iter(normalised) if len(automaton) else ():
-        end_word += normalised.count(" ", position, last_space)
-        position = last_space
-        ranges.append((end_word - width, end_word))
-        owners.add(item_ids)
-    merged = _merged(ranges)
-    n_hit = sum(end - first for first, end in merged)
-    return len(words), n_hit, sorted(frozenset().union(*owners)), list(_with_original_offsets(text, merged))
+        ranges = [(span["first_word"], span["end_word"]) for span in earlier["spans"]] if earlier else []
+        item_ids = set(earlier["item_ids"] if earlier else ())
+        for first, end in self._around_pieces(_spaced(words)):
+            if end <= len(words) and (owners := self._owners.get(_spaced(words[first:end]))):
+                ranges.append((first, end))
+                item_ids.update(owners)
+        merged = _merged(ranges)
+        n_hit = sum(end - first for first, end in merged)
+        return len(words), n_hit, sorted(item_ids - {None}), list(_with_original_offsets(text, merged))
+
+    def _around_pieces(self, normalised: str) -> Iterator[tuple[int, int]]:
+        """The word ranges that could be a window, because they hold a piece."""
+        end_word = position = 0
+        for last_space, (piece, widths) in self._automaton.iter(normalised) if self._owners else ():
+            end_word += normalised.count(" ", position, last_space)
+            position = last_space
+            for width in widths:
+                yield from ((first, first + width) for first in range(max(0, end_word - width), end_word - piece + 1))
 
 
 def _merged(ranges: list[tuple[int, int]]) -> list[list[int]]:
