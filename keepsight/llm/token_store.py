@@ -1,9 +1,9 @@
 """A tokenised corpus on disk: one sequence of ids, each in the fewest bits that the vocabulary allows.
 
-    manifest.json     bits per id, the end id, and where each shard starts in the sequence; written last
+    manifest.json     bits per id, the end id, and each shard's files and start in the sequence; written last
     blocks.parquet/   one uncompressed file per shard, one row per block of whole documents
 
-A block holds its `offset` in its shard, its `packed` ids, and the ids and lengths of its documents.
+A block holds its `offset` and `end` in its shard, its `packed` ids, and its documents' ids and lengths.
 Id number p of the corpus is therefore found by arithmetic: the manifest gives the shard, the offsets
 give the block, and the fixed width gives the bit. Blocks go through Spark's writer, so any file system
 works and a task that runs twice leaves one file.
@@ -32,7 +32,7 @@ from keepsight.llm.texts import runs, text_runs, whole_text
 
 _MANIFEST = "manifest.json"
 _BLOCKS = "blocks.parquet"
-_BLOCK_COLUMNS = "shard int, offset long, n_tokens long, packed binary, doc_lengths array<long>"
+_BLOCK_COLUMNS = "shard int, offset long, end long, packed binary, doc_lengths array<long>"
 
 # Small row groups keep a random read short. Packed ids gain nothing from a dictionary.
 _WRITER_OPTIONS = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.block.size": 8 * 1024**2}
@@ -50,6 +50,7 @@ class TokenStore:
     bits: int
     end_id: int
     shard_starts: list[int]
+    shard_files: list[list[str]]
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "TokenStore":
@@ -85,20 +86,18 @@ class TokenStore:
         return blocks.mapInArrow(unpack_documents, schema).select("doc_id", "start", "n_tokens", "ids")
 
     def read(self, start: int, count: int) -> np.ndarray:
-        """`count` ids from position `start` on. Only the blocks that hold them are fetched."""
+        """`count` ids from position `start` on. Only the files and row groups that hold them are read."""
         end = start + count
         if not 0 <= start <= end <= self.n_tokens:
             raise IndexError(f"Ids {start} to {end} are not among the {self.n_tokens} stored.")
-        wanted = F.lit(False)
-        for shard in range(bisect_right(self.shard_starts, start) - 1, bisect_left(self.shard_starts, end)):
-            base = self.shard_starts[shard]
-            overlaps = (F.col("offset") < end - base) & (F.col("offset") + F.col("n_tokens") > start - base)
-            wanted |= (F.col("shard") == shard) & overlaps
         ids = np.empty(count, "<u4")
-        for block in self.blocks().where(wanted).select("shard", "offset", "n_tokens", "packed").collect():
-            base = self.shard_starts[block.shard] + block.offset
-            low, high = max(start, base), min(end, base + block.n_tokens)
-            ids[low - start : high - start] = unpack(block.packed, self.bits, low - base, high - low)
+        for shard in range(bisect_right(self.shard_starts, start) - 1, bisect_left(self.shard_starts, end)):
+            first, last = start - self.shard_starts[shard], end - self.shard_starts[shard]
+            for name in self.shard_files[shard]:
+                blocks = self.spark.read.schema(_BLOCK_COLUMNS).parquet(f"{self.folder}/{_BLOCKS}/{name}")
+                for block in blocks.where((F.col("offset") < last) & (F.col("end") > first)).collect():
+                    low, high = max(first, block.offset), min(last, block.end)
+                    ids[low - first : high - first] = unpack(block.packed, self.bits, low - block.offset, high - low)
         return ids
 
 
@@ -138,7 +137,7 @@ def write_tokens(
             for block in runs(lengths + 1, block_tokens):
                 ids = np.insert(encoded[block].flatten().to_numpy(), np.cumsum(lengths[block]), end_id)
                 doc_lengths, doc_ids = (lengths[block] + 1).tolist(), part["doc_id"][block].to_pylist()
-                row = (shard, offset, len(ids), pack(ids, bits), doc_lengths, doc_ids)
+                row = (shard, offset, offset + len(ids), pack(ids, bits), doc_lengths, doc_ids)
                 yield pa.record_batch([[value] for value in row], schema=arrow_schema)
                 offset += len(ids)
 
@@ -147,14 +146,19 @@ def write_tokens(
     blocks = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order).mapInArrow(pack_shard, schema)
     blocks.write.options(**_WRITER_OPTIONS).parquet(f"{folder}/{_BLOCKS}")
 
-    # One number per task that wrote.
-    sizes = dict(spark.read.schema(schema).parquet(f"{folder}/{_BLOCKS}").groupBy("shard").sum("n_tokens").collect())
-    starts = [0, *accumulate(sizes.get(shard, 0) for shard in range(max(sizes, default=-1) + 1))]
-    manifest = {"bits": bits, "end_id": end_id, "shard_starts": starts}
+    manifest = {"bits": bits, "end_id": end_id} | _shard_index(spark.read.schema(schema).parquet(f"{folder}/{_BLOCKS}"))
     files.write_text(spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
     return TokenStore.open(spark, folder)
 
 
+def _shard_index(blocks: DataFrame) -> dict[str, list]:
+    """Where each shard starts and which files hold it, from one row per task that wrote."""
+    by_shard = blocks.groupBy("shard").agg(F.max("end"), F.collect_set("_metadata.file_name"))
+    found = {shard: (size, names) for shard, size, names in by_shard.collect()}
+    shards = [found.get(shard, (0, [])) for shard in range(max(found, default=-1) + 1)]
+    return {"shard_starts": [0, *accumulate(size for size, _ in shards)], "shard_files": [names for _, names in shards]}
+
+
 def _shard_count(documents: DataFrame) -> int:
     cores = documents.sparkSession.sparkContext.defaultParallelism
     return max(cores, min(source_bytes(documents) // _SHARD_INPUT_BYTES, _MAX_SHARDS_PER_CORE * cores))

@@ -90,7 +90,7 @@ def test_documents_lie_end_to_end_in_order_of_id(store, stored):
     assert [row.doc_id for row in stored] == [None] * 3 + sorted(row[0] for row in ROWS if row[0] is not None)
     assert [*(row.start for row in stored), store.n_tokens] == [0, *np.cumsum([row.n_tokens for row in stored])]
     assert store.bits == 16
-    assert all(len(block.packed) == 2 * block.n_tokens for block in store.blocks().collect())
+    assert all(len(block.packed) == 2 * (block.end - block.offset) for block in store.blocks().collect())
 
 
 def test_any_range_of_ids_can_be_read_alone(spark, store, stored):
