@@ -51,6 +51,7 @@ def fit_language_model(
     *,
     centroids_per_language: int = 4,
     max_texts_per_language: int = 1000,
+    max_model_bytes: int = 512 * 1024**2,
     text_column: str = "text",
     language_column: str = "lang",
 ) -> LanguageModel:
@@ -58,15 +59,19 @@ def fit_language_model(
 
     Rows with a null language or without a letter teach nothing, and copies of a text count once. With
     nothing to learn from, the model knows no language. Texts stay on the executors, where each
-    language is clustered in a task of its own.
+    language is clustered in a task of its own. A centroid takes 256 KiB. If all of them could exceed
+    `max_model_bytes`, a ValueError is raised before any is fetched, and no language is left out.
     """
     labelled = documents.select(named(language_column).cast("string").alias("lang"), named(text_column).alias("text"))
     sample = materialize(_counted_sample(labelled.dropna(), max_texts_per_language))
+    sample_size, languages = sample.agg(F.count("*"), F.count_distinct("lang")).first()
+    if languages * centroids_per_language * _BUCKETS * np.float32().nbytes > max_model_bytes:
+        raise ValueError(f"The centroids of {languages} languages could exceed max_model_bytes={max_model_bytes}.")
 
     texts_with_bucket = sample.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().toArrow()
     frequencies = np.zeros(_BUCKETS)
     frequencies[texts_with_bucket["bucket"].to_numpy()] = texts_with_bucket["count"].to_numpy()
-    idf = (1 + np.log((1 + sample.count()) / (1 + frequencies))).astype(np.float32)
+    idf = (1 + np.log((1 + sample_size) / (1 + frequencies))).astype(np.float32)
 
     def cluster(texts: pa.Table) -> pa.Table:
         return _cluster_language(texts.sort_by("text_hash"), idf, centroids_per_language)

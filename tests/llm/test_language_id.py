@@ -69,6 +69,11 @@ def test_the_sample_is_bounded_per_language_and_keeps_a_rare_one(spark, as_if_la
     assert small.idf.max() == pytest.approx(1 + np.log(1 + 3 * 15 + 1))
 
 
+def test_a_model_too_large_to_send_to_every_task_is_refused(spark):
+    with pytest.raises(ValueError, match="centroids of 3 languages"):
+        fit_language_model(documents(spark, TRAINING), max_model_bytes=2 * 1024**2)
+
+
 def test_empty_tables(spark, model, no_documents):
     assert identify_languages(no_documents, model).collect() == []
     assert verdicts(spark, fit_language_model(no_documents), ["some text"]) == [("und", True)]
