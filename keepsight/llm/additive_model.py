@@ -110,7 +110,8 @@ def _interaction_strength(histogram: np.ndarray) -> float:
     """The best gain of any four quadrants."""
     corner = histogram.cumsum(axis=0).cumsum(axis=1)
     left, top, whole = corner[:, -1:], corner[-1:, :], corner[-1, -1]
-    return float((_gain(corner) + _gain(left - corner) + _gain(top - corner) + _gain(whole - left - top + corner)).max())
+    quadrants = (corner, left - corner, top - corner, whole - left - top + corner)
+    return float(sum(map(_gain, quadrants)).max())
 
 
 def _boost(

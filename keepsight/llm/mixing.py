@@ -92,7 +92,8 @@ def _draw(documents: DataFrame, mixture: Mixture, id_column: str, text_column: s
     )
     targets = materialize(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), mixture))
     source_key = compound_key("source").alias("source_key")
-    sized = lookup_join(sizes.select("*", source_key), targets.select(source_key, "source_size", "target"), "source_key")
+    by_source = targets.select(source_key, "source_size", "target")
+    sized = lookup_join(sizes.select("*", source_key), by_source, "source_key")
 
     expected = or_zero(F.try_divide("target", "source_size")).cast(_COPIES)
     lined_up = sized.withColumns({"expected": expected, "lot": F.xxhash64(F.lit(mixture.seed), "key")})
@@ -109,7 +110,7 @@ def source_targets(source_sizes: DataFrame, mixture: Mixture) -> DataFrame:
 
     Every target is the source's limit or its weight times a common level, whichever is less. Sources
     reach their limits in order of size per weight. Supposing the first k to be full gives a level for
-    each k, and the true level is the highest of those.
+    each k, and the true level is the highest of those. The windows here see one row per source.
     """
     weighted = _with_weights(source_sizes, mixture.weights)
     limit = F.when(F.col("weight") > 0, F.col("source_size") * float(mixture.max_epochs)).otherwise(0.0)

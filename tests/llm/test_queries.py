@@ -1,6 +1,5 @@
 """The corpus queries with their production settings, on the sample tables."""
 
-import hashlib
 import html
 import re
 import zlib

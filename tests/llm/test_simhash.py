@@ -112,8 +112,8 @@ def test_components_of_a_chain_and_a_hub(spark):
 def test_copies_share_the_smallest_id_and_odd_rows_all_get_a_group(spark, as_if_large):
     rows = numbered(COPIES) + ODD_DOCUMENTS
     found = near_duplicate_groups(with_clashing_columns(documents(spark, rows))).collect()
-    expected_groups = [0, 1, 1, 1, 1, 5, 1001, 1001, 1001, *range(1004, 1010), 1009, 1010, 1010, -5, -5, None, None, 1001]
-    expected = [(row[0], fingerprint(row[1] or ""), group) for row, group in zip(rows, expected_groups, strict=True)]
+    groups = [0, 1, 1, 1, 1, 5, 1001, 1001, 1001, *range(1004, 1010), 1009, 1010, 1010, -5, -5, None, None, 1001]
+    expected = [(row[0], fingerprint(row[1] or ""), group) for row, group in zip(rows, groups, strict=True)]
     assert unordered(found) == unordered(expected)
 
 
@@ -122,7 +122,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(frame)
     rows = kept.collect()
     assert kept.columns == frame.columns and {value for row in rows for value in row[4:]} == {"mine"}
-    assert unordered(row[:1] for row in rows) == unordered(zip([0, 1, 5, 1001, *range(1004, 1011), 1010, -5, None, None]))
+    staying = [0, 1, 5, 1001, *range(1004, 1011), 1010, -5, None, None]
+    assert unordered(row[:1] for row in rows) == unordered(zip(staying))
 
 
 def test_an_empty_table(no_documents):
