@@ -71,12 +71,13 @@ def times_by_format(raw: Tables, formats: Sequence[str] = (), columns: Sequence[
         raise ValueError("No table has any of the time columns asked for.")
     text = F.col("segment_value")
     times = [time_by_format(text, time_format) for time_format in formats] or [to_time(text)]
+    fitting = (F.when(time.isNotNull(), number) for number, time in enumerate(times, start=1))
     return stack(found).select(
         "table_name",
         F.col("segment_column").alias("column_name"),
         "row_id",
         text.alias("time_text"),
-        F.coalesce(*(F.when(time.isNotNull(), number) for number, time in enumerate(times, start=1))).alias("format_no"),
+        F.coalesce(*fitting).alias("format_no"),
         F.coalesce(*times).alias("parsed_time"),
     )
 
