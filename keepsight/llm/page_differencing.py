@@ -86,7 +86,8 @@ def extract_main_text(
         lambda: lambda htmls: [read_lines(html) for html in htmls], "struct<lines: array<string>, marks: array<byte>>"
     )
     routed = with_fields(keyed.withColumn("destinations", route("key")), parse("html"))
-    dealt = routed.select("page_id", "url", "key", "lines", "marks", F.inline("destinations"))
+    # The outer form keeps the optimizer from routing every page a second time just to test for no destination.
+    dealt = routed.select("page_id", "url", "key", "lines", "marks", F.inline_outer("destinations"))
     in_order = dealt.repartitionById(len(bounds), "range").sortWithinPartitions("key", "lines")
 
     added = StructType.fromDDL("text string, n_shared_lines int").add("partner_id", keyed.schema["page_id"].dataType)
