@@ -24,6 +24,9 @@ _FURNITURE_NAME = re.compile(
     re.IGNORECASE,
 )
 
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 
 class _Element(NamedTuple):
     tag: str
@@ -96,7 +99,9 @@ def read_lines(html: str) -> tuple[list[str], list[int]]:
     """Each block's text in page order, decoded, trimmed and with single spaces, and each one's mark."""
     reader = _LineReader()
     # Browsers read "<![" as the start of a comment, while Python's parser may raise an error there.
-    reader.feed(html.replace("<![", "<!-["))
-    reader.close()
+    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.replace("<![", "<!-[")))
+    # Browsers drop a tag or comment that the page never closes. Reading it as text would take quadratic time.
+    if not _MARKUP_START.match(reader.rawdata):
+        reader.close()
     reader.end_line()
     return reader.lines, reader.marks

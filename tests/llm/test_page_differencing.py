@@ -53,8 +53,11 @@ def test_the_alignment_is_a_longest_common_subsequence():
         ("<p><b>open<br><p>next</i></div><ul><li>1<li>2</ul>tail", ["open", "next", "1", "2", "tail"]),
         ("<table><tr><td>1 < 2<td><a title='>'>link</a></table><![bogus]>end", ["1 < 2", "link", "end"]),
         ("<div>" * 5000 + "deep", ["deep"]),
+        ("cut off" + "<a " * 30_000, ["cut off"]),
+        ("cut off" + "<!-- >" * 30_000, ["cut off"]),
+        (f"&#{'9' * 5000}; R&D", ["\N{REPLACEMENT CHARACTER} R&D"]),
     ],
-    ids=["inline", "unseen", "unclosed", "stray", "nested"],
+    ids=["inline", "unseen", "unclosed", "stray", "nested", "open tag", "open comment", "references"],
 )
 def test_each_block_is_one_clean_line(html, lines):
     assert read_lines(html)[0] == lines

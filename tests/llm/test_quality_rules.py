@@ -34,7 +34,8 @@ def concentrated_by_hand(points, support):
 def test_statistics_equal_a_count_by_hand(spark):
     draw = random.Random(0)
     pieces = ["a ", "a ", "a ", "b ", "a\n", "\n", " \r\n", "é* |\t"]
-    texts = ["".join(draw.choices(pieces, k=draw.randrange(70))) for _ in range(200)] + ["a " * 8, "a " * 9]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(70))) for _ in range(200)]
+    texts += ["a " * n for n in (8, 9, 200_000)]
     found = documents(spark, numbered(texts)).select("text", text_statistics(whole_text("text"))).collect()
     assert [tuple(statistics) for _, statistics in found] == [counted_by_hand(text) for text, _ in found]
 
