@@ -72,7 +72,7 @@ class KeyedTable:
         layers = self._live_layers(version)
         if layers and layers[0].first == 0:
             return self._merged(layers)
-        if version is not None or self._schema is None:
+        if layers or version is not None or self._schema is None:
             raise FileNotFoundError(f"The table at {self._path} has no such version, or has never been written.")
         return local_frame(self._spark, [], self._schema)
 

@@ -41,11 +41,6 @@ class StreamJob:
     queries: Sequence[StreamingQuery]
     read: Callable[[], DataFrame]
 
-    def catch_up(self) -> None:
-        """Wait until all that has arrived is stored."""
-        for query in self.queries:
-            query.processAllAvailable()
-
     def stop(self) -> None:
         """Stop all queries. A later start goes on from here."""
         for query in self.queries:

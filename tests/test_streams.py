@@ -39,6 +39,11 @@ def ingest_archive(spark, data_folder, output_folder):
     return ingest.export_ingest(spark, table_path(data_folder, "export_files"), output_folder)
 
 
+def catch_up(job):
+    for query in job.queries:
+        query.processAllAvailable()
+
+
 def business_without_usage(folder):
     """A data folder with account A, its subscription S, and an empty folder for the usage."""
     owned = {"account_id": "A", "subscription_id": "S", "start_date": "2023-01-01"}
@@ -115,7 +120,7 @@ def test_a_running_stream_stays_right_across_compaction(spark, tmp_path, awkward
     monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
     job = activity.usage_features(spark, awkward_folder, str(tmp_path), Pace("1 second", files_per_batch=1))
     try:
-        job.catch_up()
+        catch_up(job)
         assert_same_rows(job.read(), run_sql("usage_features", awkward_folder))
     finally:
         job.stop()
@@ -152,13 +157,13 @@ def test_a_subscription_that_turns_hot_after_the_start_is_spread_over_tasks(spar
     monkeypatch.setattr(features, "usage_sums", watched_sums)
     job = activity.usage_features(spark, data, str(tmp_path / "output"), Pace("1 second"))
     try:
-        job.catch_up()
+        catch_up(job)
         for _ in range(8):
             hot = {"subscription_id": "S", "usage_date": "2024-02-01", "usage_count": 1}
             add_file(tmp_path, FEATURE_USAGE.name, FEATURE_USAGE.raw_schema, [hot] * 500)
         # All eight files arrive at the same moment.
         os.replace(table_path(tmp_path, FEATURE_USAGE.name), table_path(data, FEATURE_USAGE.name))
-        job.catch_up()
+        catch_up(job)
         assert job.read().first().total_usage_count == sum(shares) == 4000
     finally:
         job.stop()
