@@ -33,6 +33,7 @@ _TARGET_GRADIENT = 1e-7
 MAX_GRADIENT = 1e-4
 
 _STEP_LENGTHS = (1, 1 / 2, 1 / 8, 1 / 64)
+_MIN_IMPROVEMENT = 1e-11
 _MIN_CURVATURE = 1e-9
 _RIDGE_TOLERANCE = 1e-8
 _ROWS_PER_TASK = 40_000
@@ -172,7 +173,8 @@ def _newton(problem: _Problem, max_iterations: int) -> tuple[_Point, int]:
     while steps < max_iterations and point.gradient > _TARGET_GRADIENT * problem.loss_weight:
         direction = _newton_target(point, problem.c) - point.terms
         trials = (_measure(problem, point.terms + length * direction) for length in _STEP_LENGTHS)
-        better = next((trial for trial in trials if trial.fit.objective < point.fit.objective), None)
+        to_beat = point.fit.objective * (1 - _MIN_IMPROVEMENT)
+        better = next((trial for trial in trials if trial.fit.objective < to_beat), None)
         if better is None:
             break
         point, steps = better, steps + 1
