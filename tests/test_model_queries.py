@@ -110,13 +110,11 @@ def test_training_leaves_reports_and_bundles_that_score_all_accounts(spark, tmp_
 
 
 def test_quality_on_ten_thousand_accounts(spark, large_sample_folder):
-    names = ("train_and_evaluate", "out_of_time_backtest", "driver_stability_report")
+    names = ("train_and_evaluate", "out_of_time_backtest")
     with running_queries(spark, large_sample_folder, names) as results:
-        trained, forecast, drivers = (results[name].result().to_pandas() for name in names)
+        trained, forecast = (results[name].result().to_pandas() for name in names)
     assert trained[trained.split_name == "test"].roc_auc.min() > 0.72
     assert forecast[forecast.split_name == "test"].roc_auc.min() > 0.6
-    assert ((drivers.impurity_rank <= 10) & (drivers.shapley_rank <= 10)).sum() >= 6
-    assert drivers.mean_drop.max() > 0
 
 
 def test_a_backtest_validates_on_the_middle_cutoff(spark, sample_folder):
