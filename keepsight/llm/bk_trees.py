@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 
 _DISTANCES = 65
-_MAX_VISITS_AT_ONCE = 1 << 16
+_MAX_VISITS_AT_ONCE = 1 << 13
 
 
 def hamming(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -39,9 +39,9 @@ def search(
     nodes: np.ndarray, parents: np.ndarray, probes: np.ndarray, roots: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every match within `radius` of each probe below its root, as bounded lots of (probe, node) indexes."""
-    edges = parents * _DISTANCES + hamming(nodes, nodes[parents])
-    children = np.argsort(edges)
-    edges = edges[children]
+    children, first_child, edge_sets = _child_index(nodes, parents)
+    too_short = _edges_up_to(np.arange(_DISTANCES) - radius - 1)
+    in_reach = _edges_up_to(np.arange(_DISTANCES) + radius) & ~too_short
     visits = [(np.arange(len(probes)), roots.astype(np.int64))]
     while visits:
         probe, node = visits.pop()
@@ -49,11 +49,28 @@ def search(
             visits.append((probe[_MAX_VISITS_AT_ONCE:], node[_MAX_VISITS_AT_ONCE:]))
             probe, node = probe[:_MAX_VISITS_AT_ONCE], node[:_MAX_VISITS_AT_ONCE]
         distance = hamming(probes[probe], nodes[node])
-        yield probe[distance <= radius], node[distance <= radius]
+        close = np.flatnonzero(distance <= radius)
+        yield probe[close], node[close]
 
-        first = np.searchsorted(edges, node * _DISTANCES + np.maximum(distance - radius, 1))
-        end = np.searchsorted(edges, node * _DISTANCES + np.minimum(distance + radius + 1, _DISTANCES))
-        followed = end - first
-        if followed.any():
+        followed = np.bitwise_count(edge_sets[node] & in_reach[distance])
+        going_on = np.flatnonzero(followed > 0)
+        if len(going_on):
+            probe, node, followed = probe[going_on], node[going_on], followed[going_on].astype(np.int64)
+            end = first_child[node] + np.bitwise_count(edge_sets[node] & too_short[distance[going_on]]) + followed
             places = np.repeat(end - np.cumsum(followed), followed) + np.arange(followed.sum())
             visits.append((np.repeat(probe, followed), children[places]))
+
+
+def _child_index(nodes: np.ndarray, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All children by parent and edge, where each node's own begin, and its edges: bit `d - 1` for distance `d`."""
+    edges = hamming(nodes, nodes[parents])
+    children = np.argsort(parents * _DISTANCES + edges)
+    children = children[edges[children] > 0]
+    edge_sets = np.zeros(len(nodes), np.uint64)
+    np.bitwise_or.at(edge_sets, parents[children], np.uint64(1) << (edges[children] - 1).astype(np.uint64))
+    counts = np.bitwise_count(edge_sets).astype(np.int64)
+    return children, np.cumsum(counts) - counts, edge_sets
+
+
+def _edges_up_to(distances: np.ndarray) -> np.ndarray:
+    return np.array([(1 << distance) - 1 for distance in distances.clip(0, _DISTANCES - 1).tolist()], np.uint64)

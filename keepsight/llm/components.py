@@ -1,14 +1,18 @@
 """Connected components, within a task and across the cluster."""
 
+from collections.abc import Iterator
 from itertools import cycle
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepsight.core.runtime import materialize
 from keepsight.core.skew import lookup_join
 
+LINKS_AT_ONCE = 500_000
+
 
 def unite(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Link these pairs of indexes. Before and after, `labels` holds the smallest index connected to each."""
@@ -19,14 +23,21 @@ def unite(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             labels[:] = shortcut
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
+def star_links(values: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
+    """A link from each of the ascending `values` to the one that its label names, unless that is itself."""
+    linked = labels != np.arange(len(values))
+    return pa.record_batch({"high": values[linked], "low": values[labels[linked]]})
+
+
+def smallest_reachable(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """From links between a `high` and a smaller `low`, each `node` with the smallest `root` that it reaches.
 
-    Roots themselves get no row. Large-star and small-star steps (Kiveris et al., 2014) alternate until
-    neither moves a link. The links never grow in number, even a long chain takes few steps, and since
-    a step is an aggregate and a salted join, no task gathers a hub's neighbours.
+    Roots themselves get no row. Tasks first contract their own links, `links_at_once` at a time. Large-star
+    and small-star steps (Kiveris et al., 2014) then alternate until neither moves a link. The links never
+    grow in number, even a long chain takes few steps, and since a step is an aggregate and a salted
+    join, no task gathers a hub's neighbours.
     """
-    links = materialize(links.select("high", "low").distinct())
+    links = materialize(_contracted(links.select("high", "low").distinct(), links_at_once))
     steps, quiet_steps = cycle((_small_star, _large_star)), 0
     while quiet_steps < 2:
         links = materialize(next(steps)(links).groupBy("high", "low").agg(F.bool_or("moved").alias("moved")))
@@ -34,6 +45,28 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
+def _contracted(links: DataFrame, links_at_once: int) -> DataFrame:
+    """Replace each lot of links by the stars that connect the same nodes."""
+
+    def stars(ends: np.ndarray) -> pa.RecordBatch:
+        values, places = np.unique(ends, return_inverse=True)
+        labels = np.arange(len(values))
+        unite(labels, *places.reshape(2, -1))
+        return star_links(values, labels)
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = np.empty((2, 0), np.int64)
+        for batch in batches:
+            waiting = np.hstack([waiting, [ends.to_numpy() for ends in batch.columns]])
+            while waiting.shape[1] >= links_at_once:
+                yield stars(waiting[:, :links_at_once])
+                waiting = waiting[:, links_at_once:]
+        if waiting.size:
+            yield stars(waiting)
+
+    return links.mapInArrow(contract, "high long, low long")
+
+
 def _lowest_neighbours(links: DataFrame, node_name: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(node_name)).agg(F.min("low").alias("lowest"))
 

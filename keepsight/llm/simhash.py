@@ -2,8 +2,9 @@
 
 Equal fingerprints collapse to one first. The distinct ones are dealt into buckets such that any two
 within the radius share a bucket (Manku et al., 2007), and every bucket is searched as a BK-tree.
-A crowded bucket is cut into shards of bounded size, whose trees are sent to its other shards, so no
-match is lost. Tasks emit one link per matched fingerprint, never the matching pairs.
+A crowded bucket is cut into shards of bounded size, whose trees are broadcast to its other shards, or
+shuffled if their measured size forbids that. Only shards already known to be of one group skip each
+other, so no connection is lost. Tasks emit one link per matched fingerprint, never the matching pairs.
 """
 
 from collections.abc import Iterator
@@ -16,11 +17,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepsight.core.runtime import broadcast_limit, materialize, source_bytes
+from keepsight.core.ordering import with_positions
+from keepsight.core.runtime import materialize
 from keepsight.core.skew import lookup_join
 from keepsight.functions.names import named
 from keepsight.llm.bk_trees import grow, search
-from keepsight.llm.components import smallest_reachable, unite
+from keepsight.llm.components import smallest_reachable, star_links, unite
 from keepsight.llm.rows import compound_key, pick_rows
 from keepsight.llm.texts import runs, text_function, whole_text
 
@@ -141,37 +143,71 @@ def bucket_masks(fingerprints: int, max_distance: int) -> list[int]:
 
 def hamming_links(distinct: DataFrame, max_distance: int, shard_size: int = SHARD_SIZE) -> DataFrame:
     """Links (`high`, `low`) that connect a stored table's distinct `fingerprint`s as all close pairs would."""
-    spark = distinct.sparkSession
-    trees = materialize(_shard_trees(distinct, max_distance, shard_size))
-    at_home = trees.select("nodes", "parents", F.col("nodes").alias("probes"))
-
-    crowded = materialize(trees.where(F.col("shards") > 1))
-    earlier_shards = F.explode(F.sequence(F.lit(0), F.col("shard") - 1)).alias("shard")
-    visitors = crowded.where(F.col("shard") > 0).select("bucket", earlier_shards, F.col("nodes").alias("probes"))
-    hosts = F.broadcast(crowded) if source_bytes(crowded) <= broadcast_limit(spark) else crowded
+    masks = bucket_masks(distinct.count(), max_distance)
+    buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks))
+    members = distinct.select("fingerprint", F.explode(buckets).alias("bucket"))
+    crowded = materialize(members.groupBy("bucket").count().where(F.col("count") > shard_size).select("bucket"))
+
+    roomy = lookup_join(members, crowded, "bucket", how="anti").groupBy("bucket").agg(_nodes())
+    links = _search(_trees(roomy.where(F.size("nodes") > 1)), "nodes", max_distance)
+    if crowded.isEmpty():
+        return links
+    crowds = materialize(lookup_join(members, crowded, "bucket", how="semi"))
+    roots = smallest_reachable(_links_between_neighbours(crowds, max_distance, shard_size))
+    return links.union(roots).union(_links_between_groups(crowds, roots, max_distance, shard_size))
+
+
+def _links_between_neighbours(crowds: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
+    """Links that connect most of a family of near copies, at a cost in proportion to its size.
+
+    Sorting brings similar fingerprints together, and each bucket starts its sort at another bit.
+    A shard searches its own tree and the one before.
+    """
+    turn = "CAST(pmod(bucket, 64) AS INT)"
+    rotated = F.expr(f"shiftleft(fingerprint, {turn}) | shiftrightunsigned(fingerprint, -{turn})")
+    shards = _shard_trees(crowds, rotated, shard_size)
+    hosts = F.sequence(F.greatest(F.col("shard") - 1, F.lit(0)), "shard")
+    return _search_hosts(shards.withColumn("hosts", hosts), shards, max_distance)
+
+
+def _links_between_groups(crowds: DataFrame, roots: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
+    """All the links that `roots` still lacks.
+
+    Each bucket is laid out group by group. A shard searches the trees up to the one in which its last
+    group begins, since those from there to the shard itself hold nothing but that group.
+    """
+    rooted = crowds.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    shards = _shard_trees(rooted, F.coalesce("root", "fingerprint"), shard_size)
+    beginnings = shards.groupBy("bucket", "last_rank").agg(F.min("shard").alias("beginning"))
+    guests = lookup_join(shards, beginnings, "bucket", "last_rank")
+    return _search_hosts(guests.withColumn("hosts", F.sequence(F.lit(0), "beginning")), shards, max_distance)
+
+
+def _search_hosts(guests: DataFrame, shards: DataFrame, max_distance: int) -> DataFrame:
+    """Search the trees that each guest shard lists as its `hosts` for that shard's fingerprints."""
+    guest = F.col("shard").alias("guest")
     # Searching costs far more than these rows weigh, so the number of tasks is not left to their size.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    visiting = visitors.repartition(tasks, "bucket", "shard").join(hosts, ["bucket", "shard"])
+    tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    visits = guests.select("bucket", guest, F.explode("hosts").alias("shard"))
+    probes = shards.select("bucket", guest, F.col("nodes").alias("probes"))
+    probing = lookup_join(visits.repartition(tasks, *visits.columns), probes, "bucket", "guest")
+    return _search(lookup_join(probing, shards, "bucket", "shard"), "probes", max_distance)
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in runs(batch["nodes"].value_lengths(), _NODES_AT_ONCE):
-                yield _spanning_links(batch[run], max_distance)
 
-    return at_home.unionByName(visiting.select(*at_home.columns)).mapInArrow(link, "high long, low long")
+def _shard_trees(members: DataFrame, rank: Column, shard_size: int) -> DataFrame:
+    """One tree per `shard` of each `bucket`, cut in order of `rank`, with the `last_rank` in it."""
+    ranked = members.select("bucket", "fingerprint", rank.alias("rank"))
+    shard = F.floor(F.col("position") / shard_size).alias("shard")
+    shards = with_positions(ranked, ["bucket"], ["rank", "fingerprint"]).groupBy("bucket", shard)
+    return _trees(shards.agg(_nodes(), F.max("rank").alias("last_rank")))
 
 
-def _shard_trees(distinct: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
-    """One tree per `shard` of each `bucket`: its `nodes`, and the `parents` as places among them."""
-    masks = bucket_masks(distinct.count(), max_distance)
-    buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks))
-    members = distinct.select("fingerprint", F.explode(buckets).alias("bucket"))
+def _nodes() -> Column:
+    return F.sort_array(F.collect_set("fingerprint")).alias("nodes")
+
 
-    shard_counts = members.groupBy("bucket").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-    members = lookup_join(members, materialize(shard_counts.where(F.col("shards") > 1)), "bucket", how="left")
-    shard = F.pmod(F.xxhash64("fingerprint"), "shards").alias("shard")
-    shards = members.fillna(1, "shards").groupBy("bucket", "shards", shard)
-    nodes = shards.agg(F.sort_array(F.collect_set("fingerprint")).alias("nodes"))
+def _trees(shards: DataFrame) -> DataFrame:
+    """Store each row with the `parents` of its `nodes`, as places among them."""
 
     @F.arrow_udf("array<int>")
     def tree_parents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -181,7 +217,16 @@ def _shard_trees(distinct: DataFrame, max_distance: int, shard_size: int) -> Dat
             parents = grow(trees.flatten().to_numpy(), roots) - roots
             yield pa.ListArray.from_arrays(offsets, parents.astype(np.int32))
 
-    return nodes.where((F.size("nodes") > 1) | (F.col("shards") > 1)).withColumn("parents", tree_parents("nodes"))
+    return materialize(shards.withColumn("parents", tree_parents("nodes")))
+
+
+def _search(trees: DataFrame, probe_column: str, max_distance: int) -> DataFrame:
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in runs(batch["nodes"].value_lengths(), _NODES_AT_ONCE):
+                yield _spanning_links(batch[run], max_distance)
+
+    return trees.select("nodes", "parents", F.col(probe_column).alias("probes")).mapInArrow(link, "high long, low long")
 
 
 def _layout(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -201,5 +246,4 @@ def _spanning_links(searches: pa.RecordBatch, max_distance: int) -> pa.RecordBat
     labels = np.arange(len(values))
     for probe, node in search(nodes, parents + np.repeat(roots, sizes), probes, probe_roots, max_distance):
         unite(labels, places[len(nodes) + probe], places[node])
-    linked = labels != np.arange(len(values))
-    return pa.record_batch({"high": values[linked], "low": values[labels[linked]]})
+    return star_links(values, labels)

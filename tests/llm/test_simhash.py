@@ -5,7 +5,7 @@ import pytest
 import xxhash
 
 from keepsight.core.runtime import local_frame, materialize
-from keepsight.llm import bk_trees
+from keepsight.llm import bk_trees, simhash
 from keepsight.llm.components import smallest_reachable
 from keepsight.llm.simhash import bucket_masks, drop_near_duplicates, fingerprint, hamming_links, near_duplicate_groups
 from tests.llm.corpus import (
@@ -82,6 +82,14 @@ def test_a_tree_search_finds_every_match_without_visiting_every_node(monkeypatch
     assert sum(visits) < len(values) ** 2 / 2
 
 
+@pytest.mark.parametrize("radius", [0, 1, 32, 63])
+def test_a_tree_search_follows_the_shortest_and_the_longest_edge(radius):
+    values = [0, -1, 1, -2, 2**63 - 1, -(2**63), 2**32 - 1]
+    nodes, roots = np.array(values), np.zeros(len(values), int)
+    lots = bk_trees.search(nodes, bk_trees.grow(nodes, roots), nodes, roots, radius)
+    assert sorted((values[a], values[b]) for lot in lots for a, b in zip(*lot)) == sorted(close_pairs(values, radius))
+
+
 @pytest.mark.parametrize(("fingerprints", "tables"), [(10**3, 5), (10**7, 15), (10**10, 35), (10**11, 70)])
 def test_close_fingerprints_share_a_bucket_at_any_corpus_size(fingerprints, tables):
     masks, draw = bucket_masks(fingerprints, 4), random.Random(0)
@@ -101,12 +109,23 @@ def test_sharding_a_crowded_bucket_loses_no_link_and_emits_few(spark, configure,
     assert len(found) < len(pairs) / 4
 
 
-def test_components_of_a_chain_and_a_hub(spark):
+def test_the_shards_of_one_family_do_not_all_search_each_other(spark, monkeypatch):
+    searched, search = [], simhash._search
+    monkeypatch.setattr(simhash, "_search", lambda trees, *rest: searched.append(trees.count()) or search(trees, *rest))
+    family, shard_size = range(512), 8
+    links = hamming_links(materialize(local_frame(spark, zip(family), "fingerprint long")), 4, shard_size)
+    assert set(smallest_connected(family, links.collect()).values()) == {0}
+    shards = len(bucket_masks(len(family), 4)) * len(family) // shard_size
+    assert sum(searched) < 3 * shards
+
+
+@pytest.mark.parametrize("links_at_once", [1, 600])
+def test_components_of_a_chain_and_a_hub(spark, links_at_once):
     chain = random.Random(2).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 900) if leaf != 500)]
     frame = local_frame(spark, [sorted(link) for link in links], "low long, high long")
     expected = dict.fromkeys(range(1, 40), 0) | dict.fromkeys(range(101, 900), 100)
-    assert sorted(smallest_reachable(frame).collect()) == sorted(expected.items())
+    assert sorted(smallest_reachable(frame, links_at_once).collect()) == sorted(expected.items())
 
 
 def test_copies_share_the_smallest_id_and_odd_rows_all_get_a_group(spark, as_if_large):
