@@ -1,9 +1,13 @@
 """Longest common subsequences in linear memory (Hirschberg, 1975)."""
 
+from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 
+_REMEMBERED_ITEMS = 256
+
 
 def common_places(own: Sequence[Hashable], other: Sequence[Hashable]) -> list[int]:
     """The places in `own` of one longest subsequence that it has in common with `other`."""
@@ -24,8 +28,23 @@ def _align(left: np.ndarray, right: np.ndarray, offset: int) -> Iterator[int]:
 
 
 def _lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of `left` and each prefix of `right`."""
-    lengths = np.zeros(len(right) + 1, np.int32)
-    for item in left:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (right == item)))
-    return lengths
+    """The length of the longest common subsequence of `left` and each prefix of `right`.
+
+    A row of the usual table is one integer, with a bit set wherever the length doesn't grow (Hyyrö, 2004).
+    """
+    places = defaultdict(list)
+    for place, item in enumerate(right.tolist()):
+        places[item].append(place)
+
+    @lru_cache(_REMEMBERED_ITEMS)
+    def matches(item: int) -> int:
+        if len(places[item]) == 1:
+            return 1 << places[item][0]
+        return int.from_bytes(np.packbits(right == item, bitorder="little").tobytes(), "little")
+
+    row = all_places = (1 << len(right)) - 1
+    for item in filter(places.__contains__, left.tolist()):
+        matched = row & matches(item)
+        row = ((row + matched) | (row ^ matched)) & all_places
+    packed = np.frombuffer(row.to_bytes(len(right) // 8 + 1, "little"), np.uint8)
+    return np.append(0, np.cumsum(np.unpackbits(packed, count=len(right), bitorder="little") == 0))

@@ -45,6 +45,11 @@ def test_the_alignment_is_a_longest_common_subsequence():
         assert all(left[place] in remaining for place in places)
 
 
+def test_very_long_pages_are_aligned_to_their_ends():
+    lines = ["rule" if number % 10 == 5 else f"line {number}" for number in range(30_000)]
+    assert common_places(lines, [*lines[1:], lines[0]]) == list(range(1, len(lines)))
+
+
 @pytest.mark.parametrize(
     ("html", "lines"),
     [
