@@ -1,32 +1,34 @@
-"""Main text extraction by differencing each page against the page with the nearest URL.
+"""Main text extraction by differencing each page against a page of its host with a near URL.
 
 Pages of one host that lie close together share a template. Their text lines are aligned by longest
 common subsequence, and the shared lines are deleted. The markup then corrects the two mistakes that
 differencing makes: paragraphs of a declared article stay even if the partner has them too, and declared
 furniture that changes from page to page, such as adverts and reader comments, goes even so.
 
-Pages are parsed once and shuffled once, into evenly filled ranges of URLs, so a large host spreads over
-many tasks. Each range also gets the few pages on either side of it. The result therefore doesn't depend
-on where the ranges end, and a task holds only one page and its neighbours at a time.
+Pages are parsed twice, so that their text is never stored: first for the line hashes by which partners are
+chosen, then for the text. That is shuffled once, into evenly filled ranges of URLs, so a large host spreads
+over many tasks. The result doesn't depend on where the ranges end.
 """
 
-from bisect import bisect_left, bisect_right
-from collections import deque
+import zlib
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice, repeat
-from os.path import commonprefix
-from typing import NamedTuple
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
-from keepsight.core.runtime import heavy_task_count
+from keepsight.core.runtime import heavy_task_count, materialize
+from keepsight.core.skew import filter_by_key, lookup_join
 from keepsight.functions.names import named
 from keepsight.llm.alignment import common_places
 from keepsight.llm.html_lines import FURNITURE, PROSE, read_lines
+from keepsight.llm.page_partners import find_partners
 from keepsight.llm.rows import with_fields
 from keepsight.llm.texts import text_function, whole_text
 
@@ -36,18 +38,9 @@ _SEPARATOR = "\0"
 _PAGES_AT_ONCE = 64
 
 
-class _Range(NamedTuple):
-    """A range owns the keys from `first` on, and needs those from `low` to `high`."""
-
-    first: str
-    low: str
-    high: str
-
-
 def extract_main_text(
     pages: DataFrame,
     *,
-    reach: int = 4,
     ranges: int | None = None,
     id_column: str = "page_id",
     url_column: str = "url",
@@ -55,11 +48,11 @@ def extract_main_text(
 ) -> DataFrame:
     """One row per input row: `page_id`, `url`, `text`, the `partner_id`, and the `n_shared_lines` with it.
 
-    `text` is the remaining blocks in page order, with an empty line between them. The partner is the
-    page of the same host whose path has the longest common prefix, among `reach` pages on either side
-    in URL order. Copies of the page are passed over, as they would delete its article. Ties go to the
-    closer and then the earlier page. A page without a partner, for instance with a null URL, is
-    judged by its markup alone.
+    `text` is the remaining blocks in page order, with an empty line between them. The partner is a page
+    of the same host, at any distance, that has lines of the page but at most half of its text. One that
+    has more may be a near copy, and serves only if no page of the host has less. Copies count as one
+    page, at the first of their URLs, and all get the same text. A page without a partner, for instance
+    with a null URL, is judged by its markup alone.
 
     Null html is empty and gives an empty text. Long pages are parsed and aligned whole. Repeated rows
     and null ids are all returned. An empty table gives an empty result. Other columns are ignored.
@@ -70,25 +63,16 @@ def extract_main_text(
         _sort_key(id_column, url_column).alias("key"),
         whole_text(html_column).alias("html"),
     )
-    bounds = _find_ranges(keyed.select("key"), ranges or heavy_task_count(pages), reach)
-    shared_bounds = pages.sparkSession.sparkContext.broadcast([list(keys) for keys in zip(*bounds, strict=True)])
-
-    def destinations(keys: list[str]) -> list[list[tuple[int, bool]]]:
-        firsts, lows, highs = shared_bounds.value
-        owners = (bisect_right(firsts, key) - 1 for key in keys)
-        return [
-            [(number, number == owner) for number in {owner, *range(bisect_left(highs, key), bisect_right(lows, key))}]
-            for key, owner in zip(keys, owners, strict=True)
-        ]
-
-    route = text_function(lambda: destinations, "array<struct<range: int, owned: boolean>>")
-    parse = text_function(
-        lambda: lambda htmls: [read_lines(html) for html in htmls], "struct<lines: array<string>, marks: array<byte>>"
-    )
-    routed = with_fields(keyed.withColumn("destinations", route("key")), parse("html"))
-    # The outer form keeps the optimizer from routing every page a second time just to test for no destination.
-    dealt = routed.select("page_id", "url", "key", "lines", "marks", F.inline_outer("destinations"))
-    in_order = dealt.repartitionById(len(bounds), "range").sortWithinPartitions("key", "lines")
+    cuts = _find_cuts(keyed.select("key"), ranges or heavy_task_count(pages))
+    shared_cuts = pages.sparkSession.sparkContext.broadcast(cuts)
+    route = text_function(lambda: lambda keys: [bisect_right(shared_cuts.value, key) for key in keys], "int")
+    routed = keyed.withColumns({"range": route("key"), "html_hash": F.xxhash64("html")})
+
+    pack = text_function(lambda: lambda htmls: list(map(_packed, htmls)), "struct<packed: binary, marks: array<byte>>")
+    texts = with_fields(routed, pack("html")).drop("html")
+    dealt = texts.unionByName(_partner_lines(routed, len(cuts) + 1), allowMissingColumns=True)
+    order = "key", "html_hash", F.col("packed").isNotNull()
+    in_order = dealt.repartitionById(len(cuts) + 1, "range").sortWithinPartitions(*order)
 
     added = StructType.fromDDL("text string, n_shared_lines int").add("partner_id", keyed.schema["page_id"].dataType)
     schema = StructType([*keyed.schema[:2], *added])
@@ -96,8 +80,7 @@ def extract_main_text(
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lots = (batch.slice(at, _PAGES_AT_ONCE) for batch in batches for at in range(0, len(batch), _PAGES_AT_ONCE))
-        surrounded = _with_neighbours((page for lot in lots for page in lot.to_pylist()), reach)
-        results = (_difference(page, neighbours) for page, neighbours in surrounded if page["owned"])
+        results = _differences(row for lot in lots for row in lot.to_pylist())
         while rows := list(islice(results, _PAGES_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
@@ -110,64 +93,68 @@ def _sort_key(id_column: str, url_column: str) -> Column:
     return F.concat_ws(_SEPARATOR, F.lower(host), path, whole_text(id_column))
 
 
-def _find_ranges(keys: DataFrame, count: int, reach: int) -> list[_Range]:
-    """Cut the sorted keys into evenly filled ranges. Only the outermost keys of each task are collected."""
-
-    def outermost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, tail = [], deque(maxlen=reach)
-        for batch in batches:
-            head += batch["key"][: reach - len(head)].to_pylist()
-            tail += batch["key"][-reach:].to_pylist()
-        if head:
-            yield pa.record_batch({"head": [head], "tail": [list(tail)]})
-
-    in_order = keys.repartitionByRange(count, "key").sortWithinPartitions("key")
-    ends = sorted(in_order.mapInArrow(outermost, "head array<string>, tail array<string>").collect())
-    found = []
-    for number, own in enumerate(ends):
-        before = [key for other in ends[max(0, number - reach) : number] for key in other.tail][-reach:]
-        after = [key for other in ends[number + 1 : number + 1 + reach] for key in other.head][:reach]
-        found.append(_Range(own.head[0] if number else "", min(before + own.head), max(after + own.tail)))
-    return found or [_Range("", "", "")]
-
-
-def _with_neighbours(pages: Iterable[dict], reach: int) -> Iterator[tuple[dict, list[dict]]]:
-    """Each page with those of its host that are within reach, nearest URL first."""
-    window = deque([None] * reach, maxlen=2 * reach + 1)
-    for arriving in chain(pages, repeat(None, reach)):
-        window.append(arriving)
-        if len(window) == window.maxlen:
-            page = window[reach]
-            host, path, _ = page["key"].split(_SEPARATOR, 2)
-            address = _SEPARATOR.join((host, path))
-            around = (window[reach + side * step] for step in range(1, reach + 1) for side in (-1, 1))
-            near = [other for other in around if other and host and other["key"].startswith(host + _SEPARATOR)]
-            yield page, sorted(near, key=lambda other, address=address: -len(commonprefix((address, other["key"]))))
-
-
-def _difference(page: dict, neighbours: list[dict]) -> dict:
-    partner_id, shared = _choose_partner(page, neighbours)
+def _find_cuts(keys: DataFrame, count: int) -> list[str]:
+    """The keys that cut the sorted keys into evenly filled ranges. Only one key of each task is collected."""
+    firsts = keys.repartitionByRange(count, "key").groupBy(F.spark_partition_id()).agg(F.min("key").alias("key"))
+    return sorted(row.key for row in firsts.collect())[1:]
+
+
+def _partner_lines(routed: DataFrame, ranges: int) -> DataFrame:
+    """The `partner_id` and the hashes of the `partner_lines`, by the `range`, `key` and `html_hash` of each page."""
+    host, address = (F.substring_index("key", _SEPARATOR, parts) for parts in (1, 2))
+    parse = text_function(
+        lambda: lambda htmls: list(map(_outline, htmls)), "struct<lines: array<long>, sizes: array<int>>"
+    )
+    parsed = with_fields(routed.where(host != ""), parse("html")).drop("url", "html")
+    in_order = parsed.repartitionById(ranges, "range").sortWithinPartitions("key", "html_hash")
+    stored = materialize(in_order.withColumn("place", F.monotonically_increasing_id()))
+    outlines = stored.withColumns({"host": F.xxhash64(host), "content": F.xxhash64("lines", "sizes")})
+
+    originals = materialize(outlines.groupBy("host", "content").agg(F.min("place").alias("place")))
+    distinct = filter_by_key(outlines, "place", originals)
+    partners = find_partners(distinct.withColumns({"address": address, "lines": F.array_distinct("lines")}))
+    partner_lines = stored.select("place", "page_id", "lines").toDF("partner", "partner_id", "partner_lines")
+    chosen = materialize(originals.join(partners, "place").join(partner_lines, "partner").drop("place", "partner"))
+    paired = lookup_join(outlines, chosen, "host", "content")
+    return materialize(paired.select("range", "key", "html_hash", "partner_id", "partner_lines"))
+
+
+def _hashes(lines: list[str]) -> list[int]:
+    return [xxh3_64_intdigest(line.encode()) - 2**63 for line in lines]
+
+
+def _outline(html: str) -> tuple[list[int], list[int]]:
+    """The hash of each line, and for each distinct one the size of its text outside furniture."""
+    lines, marks = read_lines(html)
+    hashes, sizes = _hashes(lines), Counter()
+    for line_hash, line, mark in zip(hashes, lines, marks, strict=True):
+        sizes[line_hash] += 0 if mark == FURNITURE else len(line)
+    return hashes, list(sizes.values())
+
+
+def _packed(html: str) -> tuple[bytes, list[int]]:
+    """The lines, compressed more tightly than a shuffle would, and their marks."""
+    lines, marks = read_lines(html)
+    return zlib.compress("\n".join(lines).encode()), marks
+
+
+def _differences(rows: Iterable[dict]) -> Iterator[dict]:
+    """The result for each page. The row with its partner's lines, if it has one, comes just before it."""
+    partners = {}
+    for row in rows:
+        identity = row["key"], row["html_hash"]
+        if row["packed"] is None:
+            partners = {identity: (row["partner_id"], row["partner_lines"])}
+        else:
+            yield _difference(row, *partners.get(identity, (None, [])))
+
+
+def _difference(page: dict, partner_id: object, partner_lines: list[int]) -> dict:
+    lines = zlib.decompress(page["packed"]).decode().splitlines()
+    shared = set(common_places(_hashes(lines), partner_lines))
     kept = [
         line
-        for place, (line, mark) in enumerate(zip(page["lines"], page["marks"], strict=True))
+        for place, (line, mark) in enumerate(zip(lines, page["marks"], strict=True))
         if (place not in shared or mark == PROSE) and mark != FURNITURE
     ]
     return page | {"text": "\n\n".join(kept), "n_shared_lines": len(shared), "partner_id": partner_id}
-
-
-def _choose_partner(page: dict, neighbours: list[dict]) -> tuple[object, set[int]]:
-    """The nearest neighbour that shares lines with the page, and the places of those lines.
-
-    One that shares over half of the text may be a near copy. It serves only if no neighbour shares less.
-    """
-    sizes = [0 if mark == FURNITURE else len(line) for line, mark in zip(page["lines"], page["marks"], strict=True)]
-    whole = least = sum(sizes)
-    chosen = None, set()
-    for neighbour in neighbours:
-        shared = common_places(page["lines"], neighbour["lines"])
-        size = sum(sizes[place] for place in shared)
-        if shared and size < least:
-            least, chosen = size, (neighbour["page_id"], set(shared))
-            if 2 * size <= whole:
-                break
-    return chosen

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keepsight.core.runtime import local_frame
+from keepsight.llm import page_partners
 from keepsight.llm.alignment import common_places
 from keepsight.llm.html_lines import FURNITURE, PROSE, UNMARKED, read_lines
 from keepsight.llm.page_differencing import extract_main_text
@@ -117,5 +118,40 @@ def test_copies_other_hosts_and_odd_rows(spark):
     assert unordered(row[:3] for row in found.collect()) == unordered(expected)
 
 
+def test_runs_of_copies_near_copies_and_unrelated_pages_hide_no_partner(spark):
+    runs = {
+        "copies": [article(1)] * 20,
+        "stamped": [[*article(1), f"Fetched at 10:{n:02}"] for n in range(20)],
+        "restamped": [[*article(1), f"Edition {n}", f"Edition {n + 1}"] for n in range(20)],
+    }
+    hosts = {
+        host: [(bare_page("a", blocks), blocks) for blocks in (article(0), *run, article(2))]
+        for host, run in runs.items()
+    }
+    first, *_, last = hosts["copies"]
+    hosts["apart"] = [first, *((f"Notice {n}", [f"Notice {n}"]) for n in range(20)), last]
+    cases = [(f"http://{host}.example/{n:02}", *page) for host, run in hosts.items() for n, page in enumerate(run)]
+
+    found = extract_main_text(pages(spark, [(n, *case[:2]) for n, case in enumerate(cases)]), ranges=9).collect()
+    assert {row.url: row.text for row in found} == {url: "\n\n".join(blocks) for url, _, blocks in cases}
+
+
+def test_no_page_of_the_host_is_a_better_partner(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(page_partners, "_BLOCK_PAGES", 7)
+    draw = random.Random(0)
+    pool = [letter * draw.choice([2, 5, 90]) for letter in "abcdefghijklmn"]
+    texts = [draw.choices(pool, k=draw.randrange(5)) + [f"own {n}"] * draw.randrange(2) for n in range(200)]
+    rows = [(n, f"http://{n % 4}.example/{n}", "<div>".join(lines)) for n, lines in enumerate(texts)]
+
+    found = extract_main_text(pages(spark, rows), ranges=9).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        own = texts[row.page_id]
+        whole = sum(map(len, own))
+        shared = {n: sum(len(line) for line in own if line in texts[n]) for n in range(row.page_id % 4, len(rows), 4)}
+        excess = {n: max(2 * size - whole, 0) for n, size in shared.items() if 0 < size < whole}
+        assert excess[row.partner_id] == min(excess.values()) if excess else row.partner_id is None
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
