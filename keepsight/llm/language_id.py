@@ -150,12 +150,34 @@ def _length(counts: np.ndarray) -> float:
     return float(counts.sum()) ** 0.5
 
 
+def _letter_pattern() -> str:
+    """Matches just the letters that n-grams are made of, even those that are too new for the JVM's Unicode tables."""
+    is_letter = np.strings.isalpha(np.arange(_CODE_POINTS, dtype="<u4").view("<U1"))
+    spans = np.flatnonzero(np.diff(is_letter)).reshape(-1, 2)
+    letters = "".join(rf"\x{{{before + 1:x}}}-\x{{{last:x}}}" for before, last in spans)
+    return rf"(?=[\p{{L}}\p{{Cn}}])[{letters}]"
+
+
+def _hash_cutoffs(hashed: DataFrame, limit: int) -> DataFrame:
+    """For each language, a `cutoff` that admits at least `limit` of its distinct hashes, or all of them.
+
+    Hashes are counted in bands that double in width, so it admits up to about twice as many.
+    """
+    distinct = hashed.select("lang", "text_hash").distinct()
+    bands = distinct.groupBy("lang", F.floor(F.log2("text_hash")).alias("band"))
+    counted = bands.agg(F.count("*").alias("texts"), F.max("text_hash").alias("highest"))
+    below = F.sum("texts").over(Window.partitionBy("lang").orderBy("highest")) - F.col("texts")
+    needed = counted.withColumn("below", below).where(F.col("below") < limit)
+    return needed.groupBy("lang").agg(F.max("highest").alias("cutoff"))
+
+
 def _counted_sample(labelled: DataFrame, limit: int) -> DataFrame:
     """The n-gram `buckets` and `counts` of each language's texts with the lowest hashes."""
-    # Thinning to about twice the limit first keeps a large language from being counted and sorted whole.
-    shares = materialize(labelled.groupBy("lang").agg((2 * limit / F.count("*")).alias("share")))
-    hashed = labelled.withColumn("text_hash", F.shiftrightunsigned(F.xxhash64("text"), 1))
-    thinned = lookup_join(hashed, shares, "lang").where(F.col("text_hash") / 2.0**63 <= F.col("share"))
+    lettered = labelled.where(whole_text("text").rlike(_letter_pattern()))
+    hashed = lettered.withColumn("text_hash", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    # Thinning first keeps a large language from being counted and sorted whole.
+    cutoffs = materialize(_hash_cutoffs(hashed, limit))
+    thinned = lookup_join(hashed, cutoffs, "lang").where(F.col("text_hash") <= F.col("cutoff"))
     distinct = thinned.dropDuplicates(["lang", "text_hash"])
 
     def prepare() -> Callable[[list[str]], list[tuple]]:

@@ -69,6 +69,17 @@ def test_the_sample_is_bounded_per_language_and_keeps_a_rare_one(spark, as_if_la
     assert small.idf.max() == pytest.approx(1 + np.log(1 + 3 * 15 + 1))
 
 
+@pytest.mark.parametrize("limit", [1, 15, 70])
+def test_copies_and_texts_without_letters_take_no_place_in_the_sample(spark, limit):
+    crowd = [TRAINING[0]] * 3000 + [(n, f"{n} + 1", "north", None) for n in range(3000)]
+    plain, crowded = (
+        fit_language_model(documents(spark, rows), max_texts_per_language=limit)
+        for rows in (TRAINING, TRAINING + crowd)
+    )
+    assert crowded.idf.max() == pytest.approx(1 + np.log(1 + min(limit, 80) + 2 * min(limit, 60)))
+    np.testing.assert_array_equal(crowded.centroids, plain.centroids)
+
+
 def test_a_model_too_large_to_send_to_every_task_is_refused(spark):
     with pytest.raises(ValueError, match="centroids of 3 languages"):
         fit_language_model(documents(spark, TRAINING), max_model_bytes=2 * 1024**2)
