@@ -15,6 +15,7 @@ from keepsight.evaluation.decisions import DEFAULT_THRESHOLD
 from keepsight.modeling.logistic import PenalisedLogisticRegression
 from keepsight.modeling.preprocessing import Design, Preprocessor, PreprocessorModel
 from keepsight.modeling.splitting import KEY, REVEALING_COLUMNS, SEED, label_counts, with_balanced_weights
+from keepsight.modeling.trees import forest_score, is_forest, trees_of
 
 LOGISTIC_REGRESSION = "Logistic Regression"
 RANDOM_FOREST = "Random Forest"
@@ -112,5 +113,9 @@ def score(
     model: PipelineModel, rows: DataFrame, keep: Sequence[str], threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """The `keep` columns with each row's `score`, and a `prediction` that is 1 from the threshold upwards."""
-    scores = score_vectors(model, model.stages[0].transform(rows), keep)
+    if is_forest(model):
+        churn = forest_score(trees_of(rows.sparkSession, model), F.col("codes"))
+        scores = design_of(model).encode(rows).select(*keep, churn.alias("score"))
+    else:
+        scores = score_vectors(model, model.stages[0].transform(rows), keep)
     return scores.withColumn("prediction", (F.col("score") >= threshold).cast("int"))

@@ -11,42 +11,16 @@ import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from keepsight.core.runtime import scratch_folder
 from keepsight.modeling.fitting import design_of
+from keepsight.modeling.trees import node_tables
 
 Quadrature = tuple[np.ndarray, np.ndarray]
 
 
 def _trees(spark: SparkSession, model: PipelineModel, inputs: Sequence[str]) -> list[pd.DataFrame]:
-    """Each tree's nodes by id, from the table that Spark saves a forest as. A leaf's children are -1."""
-    path = scratch_folder(spark, "forest")
-    model.stages[-1].save(path)
-    nodes = (
-        spark.read.parquet(f"{path}/data")
-        .select("treeID", "nodeData.*")
-        .selectExpr(
-            "treeID AS tree",
-            "id",
-            "leftChild AS left",
-            "rightChild AS right",
-            "split.featureIndex AS column",
-            "get(split.leftCategoriesOrThreshold, 0) AS threshold",
-            "impurityStats[0] + impurityStats[1] AS weight",
-            "impurityStats[1] / weight AS churn_share",
-        )
-        .toArrow()
-        .to_pandas()
-    )
-    design = design_of(model)
-    categories = {column.name for column in design.categorical}
-    # For each design column: its input, that input's place among the codes, and its level or else -1.
-    origins = [
-        (inputs.index(name), code, level if name in categories else -1)
-        for code, (name, span) in enumerate(design.spans().items())
-        for level in range(len(span))
-    ]
-    nodes[["input", "code", "level"]] = np.array(origins)[nodes["column"]]
-    return [tree for _, tree in nodes.sort_values("id").groupby("tree")]
+    """The `node_tables`, with the place among the inputs of the one that each node splits on."""
+    places = np.array([inputs.index(name) for name in design_of(model).spans()])
+    return [nodes.assign(input=places[nodes["code"]]) for nodes in node_tables(spark, model)]
 
 
 def _leaf_shapley(shares: np.ndarray, strayed: np.ndarray, quadrature: Quadrature) -> np.ndarray:

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from keepsight.core.runtime import local_frame, materialize
 from keepsight.evaluation.decisions import THRESHOLD_GRID
-from keepsight.modeling import contributions, importance, tuning
+from keepsight.modeling import contributions, fitting, importance, tuning
 from keepsight.modeling.bundles import ModelBundle, bundle_path, load_bundles, save_bundles
 from keepsight.modeling.fitting import FittingSet, design_of, fit_model, model_inputs, random_forest, score
 from keepsight.modeling.logistic import PenalisedLogisticRegression
 from keepsight.modeling.splitting import in_refit, stratified_split
 from keepsight.modeling.training import train_and_evaluate
 from keepsight.plans.report_files import write_importance_report
-from tests.support import assert_same_rows, by_key, pairwise_roc_auc
+from tests.support import assert_same_rows, by_key, pairwise_roc_auc, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +79,16 @@ def test_neither_the_test_rows_nor_the_layout_affect_the_refit(rows, classifiers
     assert_same_rows(score(again, rows, ["account_id"]), score(forest, rows, ["account_id"]))
 
 
+def test_a_forest_scores_whole_batches_exactly_as_spark_scores_single_rows(rows, forest):
+    odd = rows.withColumns({"tier": F.when(F.col("flag"), "unseen"), "usage": F.when(F.col("noise") < 0.5, math.inf)})
+    accounts = rows.union(odd)
+    scores = score(forest, accounts, ["account_id"]).drop("prediction")
+    by_row = fitting.score_vectors(forest, forest.stages[0].transform(accounts), ["account_id"])
+    assert plan_of(scores).count("ArrowEvalPython") == 1
+    assert sorted(scores.collect()) == sorted(by_row.collect())
+    assert score(forest, rows.where("account_id < 0"), []).collect() == []
+
+
 def test_fitting_needs_both_labels(rows):
     with pytest.raises(ValueError, match="both churned and retained"):
         FittingSet.of(rows.where("label = 0"))
