@@ -6,7 +6,7 @@ follows. That is the usual case here, so hot keys are salted.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepsight.core.runtime import broadcast_limit, materialize, source_bytes
@@ -21,6 +21,10 @@ _SAMPLE_BYTES = 2 * 1024**2
 _MIN_SAMPLE_FRACTION = 1e-4
 _SALT = "_salt"
 
+# A Bloom filter has at most this many 64-bit words. With more keys than suit them, it only rules out fewer rows.
+_MAX_FILTER_WORDS = 2**20
+_KEYS_PER_WORD = 4
+
 _MAX_REMEMBERED_SAMPLES = 1000
 _remembered_shares: dict[tuple[int, int], dict[int, float]] = {}
 
@@ -84,6 +88,49 @@ def filter_by_key(rows: DataFrame, key: str, stored_keys: DataFrame, how: str =
     return rows.join(_with_strategy(stored_keys.select(key)), key, how)
 
 
+def filter_by_few_keys(rows: DataFrame, key: str, stored_keys: DataFrame, how: str = "semi") -> DataFrame:
+    """`filter_by_key` of a stored table in which most rows don't match. Only those that may are shuffled.
+
+    With 'anti', that costs a second scan of the rows.
+    """
+    if not _needs_bloom_filter(rows, key, stored_keys):
+        return filter_by_key(rows, key, stored_keys, how)
+    possible, ruled_out = _sifted(rows, key, stored_keys)
+    checked = filter_by_key(possible, key, stored_keys, how)
+    return checked.unionByName(ruled_out) if how == "anti" else checked
+
+
+def possible_matches(rows: DataFrame, key: str, stored_keys: DataFrame) -> DataFrame:
+    """All rows whose key is among those of a stored table, and perhaps some others, for a later join to settle.
+
+    The rows are shuffled only in a session that allows no broadcast, or if the keys differ in type.
+    """
+    if not _needs_bloom_filter(rows, key, stored_keys):
+        return filter_by_key(rows, key, stored_keys)
+    return _sifted(rows, key, stored_keys)[0]
+
+
+def _needs_bloom_filter(rows: DataFrame, key: str, stored_keys: DataFrame) -> bool:
+    """Whether the keys are too many to broadcast and a filter can stand in. Other types would hash differently."""
+    same_type = rows.select(key).dtypes == stored_keys.select(key).dtypes
+    return same_type and broadcast_limit(rows.sparkSession) >= 0 and not _can_broadcast(stored_keys)
+
+
+def _sifted(rows: DataFrame, key: str, stored_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass a broadcast Bloom filter of the keys, and the others, which match none of them."""
+    word_count = min(stored_keys.count() // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+    word = F.pmod(F.xxhash64(key), F.lit(word_count))
+
+    def bit(draw: int) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(key, F.lit(draw)), F.lit(64)))
+
+    bits = bit(0).bitwiseOR(bit(1)).bitwiseOR(bit(2))
+    words = stored_keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    looked_up = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return looked_up.where(passes).drop(*words.columns), looked_up.where(~passes).drop(*words.columns)
+
+
 def cut_to(lookup: DataFrame, key: str, facts: DataFrame) -> DataFrame:
     """A lookup that serves these facts, so that a few facts never cost a shuffle of a large one."""
     if _can_broadcast(lookup):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keepsight.core.runtime import materialize
-from keepsight.core.skew import filter_by_key
+from keepsight.core.skew import filter_by_few_keys
 from keepsight.functions.names import named
 
 # What a merged table records beside the data: where each row came from, and what it did there.
@@ -51,7 +51,7 @@ def plan_merge(stored: DataFrame, records: DataFrame, id_column: str | None) ->
     latest = materialize(inserts if id_column is None else latest_records(inserts, id_column))
     if id_column is None:
         return Merge(latest, stored.limit(0))
-    held_rows = materialize(filter_by_key(stored, id_column, latest))
+    held_rows = materialize(filter_by_few_keys(stored, id_column, latest))
     held = held_rows.groupBy(id_column).agg(
         F.max("delivery").alias("held_delivery"), F.lit("updated").alias("held_action")
     )

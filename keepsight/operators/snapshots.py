@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keepsight.core.reshape import stack
 from keepsight.core.runtime import in_parallel, materialize
-from keepsight.core.skew import filter_by_key, lookup_join
+from keepsight.core.skew import lookup_join, possible_matches
 from keepsight.functions.arithmetic import at_least
 from keepsight.functions.times import days, instant, whole_days
 from keepsight.sources.schemas import Kind, TableSpec
@@ -174,14 +174,17 @@ def owners_at_snapshot(subscriptions: DataFrame, cutoffs: DataFrame) -> DataFram
 
 
 def narrowed_to(tables: Tables, accounts: DataFrame) -> Tables:
-    """Just these stored accounts and their rows. Each table is scanned once, and what remains of it is stored."""
+    """Just these stored accounts, and all their rows. Each table is read once, and what remains of it is stored.
+
+    To spare the tables a shuffle, some rows of other accounts may remain. They join to none of these accounts.
+    """
 
     def own_rows(frame: DataFrame) -> DataFrame:
-        return materialize(filter_by_key(frame, "account_id", accounts))
+        return materialize(possible_matches(frame, "account_id", accounts))
 
     linked = (tables.subscriptions, tables.support_tickets, tables.churn_events)
     subscriptions, support_tickets, churn_events = in_parallel(accounts.sparkSession, own_rows, linked)
-    usage = materialize(filter_by_key(tables.feature_usage, "subscription_id", subscriptions))
+    usage = materialize(possible_matches(tables.feature_usage, "subscription_id", subscriptions))
     return Tables(accounts, subscriptions, usage, support_tickets, churn_events)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keepsight.core.reshape import stack
 from keepsight.core.runtime import in_parallel, materialize, together
-from keepsight.core.skew import filter_by_key
+from keepsight.core.skew import filter_by_few_keys, filter_by_key
 from keepsight.operators import merging, snapshots
 from keepsight.operators.features import derived_ratios, features_at
 from keepsight.plans.ingest import merge_target
@@ -21,10 +21,11 @@ from keepsight.sources.tables import Tables, read_tables
 class FeatureStore:
     """A folder with the five inputs, their feature table, and a ledger of the files applied.
 
-    A refresh scans each input twice and, if the delivery is small, shuffles none of them: once for the
-    rows that it replaces, and once for the history of the accounts that it touches. Two small tables
-    spare it all other scans: the number of rows per day, which gives the observation end, and the
-    accounts' lifetimes, by which untouched accounts age.
+    A refresh reads each input twice: once for the rows that it replaces, and once for the history of the
+    accounts that it touches. A small delivery's keys are broadcast for this. A large one's are stood in
+    for by a Bloom filter, so that, for one more scan, only the rows that it may replace are shuffled.
+    Two small tables spare it all other scans: the number of rows per day, which gives the observation
+    end, and the accounts' lifetimes, by which untouched accounts age.
 
     A refresh gives all tables the same version. It first enters its files in the ledger and
     writes the features last, so after a stop it knows what it was doing and skips what is done.
@@ -124,7 +125,7 @@ def _movements(spec: TableSpec, rows: DataFrame, sign: int) -> DataFrame:
 
 def _touched_history(tables: Tables, moved: DataFrame) -> Tables:
     """All rows of the accounts that gained or lost a row of any table."""
-    users = filter_by_key(tables.subscriptions, "subscription_id", moved)
+    users = filter_by_few_keys(tables.subscriptions, "subscription_id", moved)
     touched = materialize(users.select("account_id").union(moved.select("account_id")).distinct())
     return snapshots.narrowed_to(tables, materialize(filter_by_key(tables.accounts, "account_id", touched)))
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from keepsight.core import files
 from keepsight.core.reshape import stack
 from keepsight.core.runtime import local_frame
-from keepsight.core.skew import filter_by_key
+from keepsight.core.skew import filter_by_few_keys
 from keepsight.functions.names import named
 
 # After this many folders on top of each other, the next one takes in those below it that are small.
@@ -133,7 +133,7 @@ class KeyedTable:
             self._written.remove(layer)
 
     def _write(self, rows: DataFrame, layer: _Layer) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(layer))
+        rows.write.mode("overwrite").parquet(self._folder(layer), compression="zstd")
         self._schema = rows.schema
         self._written.add(layer)
 
@@ -151,5 +151,5 @@ class KeyedTable:
             rank = F.rank().over(Window.partitionBy(*self._keys).orderBy("_age"))
             newest = changes.withColumn("_rank", rank).where("_rank = 1")
         key = F.struct(*self._keys).alias("_key")
-        untouched = filter_by_key(base.select("*", key), "_key", changes.select(key), how="anti")
+        untouched = filter_by_few_keys(base.select("*", key), "_key", changes.select(key), how="anti")
         return stack([untouched, newest]).select(*map(named, base.columns))

@@ -137,6 +137,28 @@ def test_a_refresh_scans_stored_usage_twice_and_samples_no_stored_input(spark, t
     assert len(sampled) == len(set(map(frozenset, sampled))) == 3 and "/inputs/" not in str(sampled)
 
 
+def test_changes_too_large_to_broadcast_bring_few_stored_rows_into_a_join(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(20_000).selectExpr("nullif(id, 0) AS id", "0 AS version"))
+    table.upsert(spark.range(0, 20_000, 100).selectExpr("nullif(id, 0) AS id", "1 AS version"))
+    joined, join = [], skew.filter_by_key
+    monkeypatch.setattr(skew, "filter_by_key", lambda rows, *rest: joined.append(rows.count()) or join(rows, *rest))
+    versions = {key: row.version for key, row in by_key(table.read(), "id").items()}
+    assert versions == {key or None: int(key % 100 == 0) for key in range(20_000)}
+    assert 200 <= sum(joined) < 1000
+
+
+@pytest.mark.parametrize("words", [2, 2**20], ids=["overfull", "roomy"])
+def test_a_refresh_by_bloom_filters_equals_a_rebuild(spark, tmp_path, awkward_folder, configure, monkeypatch, words):
+    store = FeatureStore(spark, str(tmp_path))
+    store.initialize(read_tables(spark, awkward_folder))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(skew, "_MAX_FILTER_WORDS", words)
+    store.refresh(Archive(read_table(spark, awkward_folder, "export_files")))
+    assert_same_rows(store.features(), run_sql("refresh_account_features", awkward_folder))
+
+
 def test_a_backfill_replaces_only_its_own_months(spark, tmp_path, awkward_folder):
     output = str(tmp_path / "history")
     feature_tables.backfill_monthly_features(spark, awkward_folder, output, date(2024, 1, 1), date(2024, 4, 1))
