@@ -1,22 +1,30 @@
 """Which inputs a model relies on. Reliance says what the model uses, not what causes churn."""
 
 import statistics
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepsight.core.ordering import with_positions
 from keepsight.core.runtime import local_frame, materialize, spread, together
+from keepsight.evaluation.packed import PACKED_CASES, band_edges, pack_cases, packed_roc_auc
 from keepsight.evaluation.ranking import ranking_metrics
 from keepsight.functions.names import named
 from keepsight.modeling.contributions import forest_contributions
 from keepsight.modeling.fitting import design_of, model_inputs, score_vectors
 from keepsight.modeling.preprocessing import DesignColumn
 from keepsight.modeling.splitting import KEY, SEED
+from keepsight.modeling.trees import code_matrix, forest_score, is_forest, swapped_scores, trees_of
 from keepsight.operators.profiling import cohort_means
 
+# The votes for all swaps of so many pairs stay in the processor's cache.
+_PAIRS_AT_ONCE = 2500
+
 
 def _ranked_columns(model: PipelineModel) -> list[tuple[int, DesignColumn, float]]:
     """Rank, design column and impurity importance, ties by name. Empty for a model without importances."""
@@ -92,6 +100,30 @@ def _spliced_scores(model: PipelineModel, pairs: DataFrame) -> DataFrame:
     return score_vectors(model, design_of(model).vectorize(spliced), ["repeat", "label", "swapped"])
 
 
+def _swapped_roc_aucs(model: PipelineModel, pairs: DataFrame) -> DataFrame:
+    """The `roc_auc` of the `_spliced_scores` of stored pairs, per `swapped` code and repeat."""
+    if not is_forest(model):
+        return ranking_metrics(materialize(_spliced_scores(model, spread(pairs, "position"))), ["swapped", "repeat"])
+    trees, variants = trees_of(pairs.sparkSession, model), len(design_of(model).spans()) + 1
+    edges = band_edges(pairs.where("repeat = 1").select(forest_score(trees, F.col("own")).alias("score")))
+
+    def score_and_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = (batch.slice(start, _PAIRS_AT_ONCE) for start in range(0, len(batch), _PAIRS_AT_ONCE))
+            codes = ((code_matrix(part["own"]), code_matrix(part["donated"])) for part in parts)
+            scores = np.hstack([swapped_scores(trees, own, donated) for own, donated in codes])
+            repeats, labels = (batch[name].to_numpy(zero_copy_only=False) for name in ("repeat", "label"))
+            packed = [
+                pack_cases(repeat * variants + swapped, label, cases, edges)
+                for repeat, label in product(np.unique(repeats), (0, 1))
+                for swapped, cases in enumerate(scores[:, (repeats == repeat) & (labels == label)])
+            ]
+            yield from pa.Table.from_batches(packed).combine_chunks().to_batches()
+
+    roc_aucs = packed_roc_auc(spread(pairs, "position").mapInArrow(score_and_pack, PACKED_CASES))
+    return roc_aucs.withColumn("swapped", F.col("series") % variants)
+
+
 def permutation_importance(model: PipelineModel, rows: DataFrame, repeats: int = 5, seed: int = SEED) -> DataFrame:
     """How far ROC AUC on the labelled rows falls when each input is shuffled across all of them.
 
@@ -101,9 +133,8 @@ def permutation_importance(model: PipelineModel, rows: DataFrame, repeats: int =
     design = design_of(model)
     used_inputs = list(design.spans())
     accounts = design.encode(rows).select(KEY, "label", F.col("codes").alias("own"))
-    pairs = spread(materialize(_with_donors(accounts, repeats, seed)), "position")
-    cases = materialize(_spliced_scores(model, pairs))
-    roc_aucs = ranking_metrics(cases, ["swapped", "repeat"]).where("roc_auc IS NOT NULL").collect()
+    pairs = materialize(_with_donors(accounts, repeats, seed))
+    roc_aucs = _swapped_roc_aucs(model, pairs).where("roc_auc IS NOT NULL").collect()
     baseline = next((row.roc_auc for row in roc_aucs if row.swapped == len(used_inputs)), None)
 
     def drop_statistics(name: str) -> tuple[float | None, float | None]:

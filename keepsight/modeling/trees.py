@@ -123,3 +123,32 @@ def forest_score(trees: Sequence[Tree], codes: Column) -> Column:
         return pa.array(votes[1] / (votes[0] + votes[1]))
 
     return F.arrow_udf(score_batch, "double")(codes)
+
+
+def swapped_scores(trees: Sequence[Tree], own: np.ndarray, donated: np.ndarray) -> np.ndarray:
+    """Row i holds the scores of the `own` code matrix with code i `donated`, and one more row those with none.
+
+    A swap matters only where the donated value turns off the account's own path, so only such detours are walked.
+    """
+    width, count = own.shape
+    accounts, both, votes = np.arange(count), np.stack([own, donated]), np.zeros((2, width + 1, count))
+    for tree in trees:
+        nodes = np.zeros_like(accounts)
+        detours = swaps = walkers = accounts[:0]
+        for _ in range(tree.depth):
+            codes = tree.code.take(detours)
+            detours = tree.step(detours, both.take((codes + width * (codes == swaps)) * count + walkers))
+            codes = tree.code.take(nodes)
+            cells = codes * count + accounts
+            nodes, others = tree.step(nodes, own.take(cells)), tree.step(nodes, donated.take(cells))
+            turned = np.flatnonzero(nodes != others)
+            # A swap may turn off at several nodes. The first is the real one, so it goes last and overwrites the rest.
+            detours = np.concatenate([others.take(turned), detours])
+            swaps = np.concatenate([codes.take(turned), swaps])
+            walkers = np.concatenate([turned, walkers])
+        cells = swaps * count + walkers
+        for sums, by_node in zip(votes, tree.votes, strict=True):
+            diverted = sums.take(cells) + by_node.take(detours)
+            sums += by_node.take(nodes)
+            sums.put(cells, diverted)
+    return votes[1] / (votes[0] + votes[1])

@@ -12,6 +12,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.sql import functions as F
 
 from keepsight.core.runtime import local_frame, materialize
+from keepsight.evaluation import packed
 from keepsight.evaluation.decisions import THRESHOLD_GRID
 from keepsight.modeling import contributions, fitting, importance, tuning
 from keepsight.modeling.bundles import ModelBundle, bundle_path, load_bundles, save_bundles
@@ -20,7 +21,7 @@ from keepsight.modeling.logistic import PenalisedLogisticRegression
 from keepsight.modeling.splitting import in_refit, stratified_split
 from keepsight.modeling.training import train_and_evaluate
 from keepsight.plans.report_files import write_importance_report
-from tests.support import assert_same_rows, by_key, pairwise_roc_auc, plan_of
+from tests.support import assert_same_rows, by_key, pairwise_roc_auc, plan_of, written_plans
 
 
 @pytest.fixture(scope="module")
@@ -168,6 +169,18 @@ def test_permutation_drops_equal_those_of_shuffling_by_hand(spark, rows, run, na
         assert drops[feature][1:] == pytest.approx((baseline, np.mean(by_hand), np.std(by_hand)))
 
 
+def test_a_forests_permutations_store_no_row_per_input_and_give_exactly_the_same_drops(rows, forest, monkeypatch):
+    monkeypatch.setattr(packed, "_CASES_PER_BAND", 30)
+    with written_plans(lambda frame: frame.count()) as stored_rows:
+        drops = importance.permutation_importance(forest, rows, repeats=2).collect()
+    assert max(stored_rows) == 2 * rows.count()
+    one_label = importance.permutation_importance(forest, rows.where("label = 1"), repeats=1)
+    assert {row[1:] for row in one_label.collect()} == {(None, None, None)}
+
+    monkeypatch.setattr(importance, "is_forest", lambda model: False)
+    assert drops == importance.permutation_importance(forest, rows, repeats=2).collect()
+
+
 def expected_score(nodes, node, values, known):
     """A tree's score when only the `known` design columns are, and other splits go by training weight."""
     if node.leftChild < 0:
