@@ -1,75 +1,47 @@
-"""Unbroken spells of use per subscription, kept current in a stream.
+"""Unbroken spells of use per subscription, which later rows can extend and join.
 
-Spark's session windows can't retract a session when a late row joins two. So each subscription's
-active days, which the calendar bounds, are kept in the state store, and its spells are made anew
-whenever a batch brings it rows.
+Spark's session windows can't retract a session when a late row joins two. So each spell keeps its
+active `days`, which the calendar bounds, and a subscription's spells are made anew whenever it gets rows.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from keepsight.functions.arithmetic import or_zero
+from keepsight.functions.arithmetic import total
 
 MAX_GAP_DAYS = 30
 
 
-def _summed_by_day(days: np.ndarray) -> np.ndarray:
-    """Rows of day, row count and usage, reduced to one per day and sorted."""
-    days = days[np.argsort(days[:, 0])]
-    distinct, firsts = np.unique(days[:, 0], return_index=True)
-    return np.column_stack([distinct, np.add.reduceat(days[:, 1:], firsts)])
-
-
-def _spells(days: np.ndarray, max_gap_days: int) -> np.ndarray:
-    """Rows of first day, last day, active days, row count and usage."""
-    firsts = np.append(0, np.flatnonzero(np.diff(days[:, 0]) > max_gap_days) + 1)
-    ends = np.append(firsts[1:], len(days))
-    return np.column_stack([days[firsts, 0], days[ends - 1, 0], ends - firsts, np.add.reduceat(days[:, 1:], firsts)])
-
+def active_days(feature_usage: DataFrame) -> DataFrame:
+    """The `row_count` and `total_usage_count` of each subscription and `day`."""
+    dated = feature_usage.select("subscription_id", F.col("usage_date").cast("date").alias("day"), "usage_count")
+    by_day = dated.dropna(subset=["subscription_id", "day"]).groupBy("subscription_id", "day")
+    return by_day.agg(F.count("*").alias("row_count"), total("usage_count").alias("total_usage_count"))
 
-def _pack_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per subscription of each batch, so that a hot one reaches its task already summed."""
-    for batch in batches:
-        grouped = pa.table(batch).group_by(["subscription_id", "day"], use_threads=False)
-        sums = grouped.aggregate([([], "count_all"), ("usage", "sum")]).sort_by("subscription_id")
-        days = np.column_stack([sums[name].to_numpy() for name in ("day", "count_all", "usage_sum")])
-        keys, sizes = sums["subscription_id"].value_counts().flatten()
-        packed = [own.tobytes() for own in np.split(days, np.cumsum(sizes))[:-1]]
-        yield pa.record_batch({"subscription_id": keys, "days": pa.array(packed, pa.binary())})
 
-
-def spell_updates(feature_usage: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
-    """A stream of all spells of each subscription that got new rows. A gap of over `max_gap_days` ends a spell."""
-    dated = feature_usage.select(
+def days_of(spells: DataFrame) -> DataFrame:
+    """Spells in the form of `active_days`. A spell never splits, so its first day carries all its sums."""
+    days = F.coalesce("days", F.raise_error("These spells were stored without their days. Use a new output folder."))
+    return spells.withColumn("day", F.explode(days)).selectExpr(
         "subscription_id",
-        F.unix_date(F.col("usage_date").cast("date")).cast("long").alias("day"),
-        or_zero("usage_count").alias("usage"),
-    ).dropna()
-    key = dated.select("subscription_id").schema.toDDL()
+        "day",
+        "if(day = first_day, row_count, 0) AS row_count",
+        "if(day = first_day, total_usage_count, 0) AS total_usage_count",
+    )
 
-    def update(subscription: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (known,) = state.getOption or (b"",)
-        for arrived in arrivals:
-            days = _summed_by_day(np.frombuffer(b"".join([known, *arrived["days"]]), np.int64).reshape(-1, 3))
-            known = days.tobytes()
-        state.update((known,))
-        yield pd.DataFrame({"subscription_id": subscription[0], "spell": list(_spells(days, max_gap_days))})
 
-    by_subscription = dated.mapInArrow(_pack_days, f"{key}, days binary").groupBy("subscription_id")
-    spells = by_subscription.applyInPandasWithState(
-        update, f"{key}, spell array<bigint>", "days binary", "update", GroupStateTimeout.NoTimeout
-    )
-    return spells.selectExpr(
-        "subscription_id",
-        "date_from_unix_date(spell[0]) AS first_day",
-        "date_from_unix_date(spell[1]) AS last_day",
-        "spell[2] AS active_days",
-        "spell[3] AS row_count",
-        "spell[4] AS total_usage_count",
+def spells_of(days: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
+    """The spells of `active_days`, among which a day may recur. A gap of over `max_gap_days` ends a spell."""
+    in_order = Window.partitionBy("subscription_id").orderBy("day")
+    follows_gap = F.datediff("day", F.lag("day").over(in_order)) > max_gap_days
+    gaps_so_far = F.count_if("follows_gap").over(in_order)
+    numbered = days.withColumn("follows_gap", follows_gap).withColumn("spell", gaps_so_far)
+    spells = numbered.groupBy("subscription_id", "spell").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.size(F.collect_set("day")).cast("bigint").alias("active_days"),
+        F.sum("row_count").alias("row_count"),
+        F.sum("total_usage_count").alias("total_usage_count"),
+        F.collect_set("day").alias("days"),
     )
+    return spells.drop("spell")

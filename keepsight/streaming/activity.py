@@ -1,12 +1,14 @@
 """Streams over usage, tickets and cancellations. Tables that aren't streamed are taken to be fixed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keepsight.core.skew import cut_to
 from keepsight.operators import adoption, features, snapshots, spells, support
 from keepsight.sources.schemas import ACCOUNTS, CHURN_EVENTS, FEATURE_USAGE, SUBSCRIPTIONS, SUPPORT_TICKETS
 from keepsight.sources.tables import read_several, read_table
-from keepsight.streaming.runner import Pace, StreamJob, frozen, maintain, maintain_sums, table_stream
+from keepsight.streaming.runner import Pace, StreamJob, frozen, maintain, maintain_rebuilt, maintain_sums, table_stream
 
 
 def usage_features(spark: SparkSession, data_folder: str, output_folder: str, pace: Pace = Pace()) -> StreamJob:
@@ -57,5 +59,8 @@ def activity_spells(
     max_gap_days: int = spells.MAX_GAP_DAYS,
 ) -> StreamJob:
     """Keep each subscription's spells of use. A late row in a gap joins the spells on either side."""
-    updates = spells.spell_updates(table_stream(spark, data_folder, FEATURE_USAGE, pace), max_gap_days)
-    return maintain(updates, output_folder, ["subscription_id"], pace)
+    stream = table_stream(spark, data_folder, FEATURE_USAGE, pace)
+    usage = stream.select("subscription_id", "usage_date", "usage_count")
+    build = partial(spells.spells_of, max_gap_days=max_gap_days)
+    job = maintain_rebuilt(usage, spells.active_days, build, spells.days_of, output_folder, "subscription_id", pace)
+    return StreamJob(job.queries, lambda: job.read().drop("days"))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from keepsight.core import files
 from keepsight.core.runtime import local_frame, materialize, short_lived_scratch
-from keepsight.core.skew import cut_to, filter_by_key
+from keepsight.core.skew import cut_to, filter_by_few_keys, filter_by_key
 from keepsight.sources.keyed_table import RETAINED_VERSIONS, KeyedTable
 from keepsight.sources.schemas import TableSpec
 from keepsight.sources.tables import table_path
@@ -137,6 +137,37 @@ def maintain(
     return StreamJob([start(stream, output_folder, write_batch, pace)], table.read)
 
 
+def maintain_rebuilt(
+    stream: DataFrame,
+    summarise: Transform,
+    build: Transform,
+    take_apart: Transform,
+    output_folder: str,
+    key: str,
+    pace: Pace,
+) -> StreamJob:
+    """Keep a table that is its own state, for results in which new rows can replace several of a key's old ones.
+
+    `summarise` reduces a batch to parts, and `take_apart` turns the stored rows of the same keys back into
+    parts. `build` makes all rows of those keys from both. Other keys' rows are scanned but not rewritten.
+    """
+    spark = stream.sparkSession
+    schema = build(summarise(local_frame(spark, [], stream.schema))).schema
+    table = output_table(spark, output_folder, [key], schema, pace)
+
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        stored_version = table.version()
+        if batch_id <= stored_version:
+            return
+        parts = summarise(rows)
+        if stored_version >= 0:
+            parts = materialize(parts)
+            parts = parts.unionByName(take_apart(filter_by_few_keys(table.read(), key, parts)))
+        table.upsert(build(parts), batch_id)
+
+    return StreamJob([start(stream, output_folder, write_batch, pace)], table.read)
+
+
 def maintain_sums(
     stream: DataFrame,
     summarise: Transform,

@@ -107,6 +107,18 @@ def test_a_late_row_joins_two_spells(spark, tmp_path):
     assert spells_after("2024-01-31", "2024-01-31") == [("2024-01-01", 3, 4, 8)]
 
 
+def test_spells_need_no_state_per_subscription_and_only_touched_ones_are_rewritten(spark, tmp_path):
+    for batch in ([("S", 1), ("S", 3), ("S", 7), ("T", 1)], [("S", 3), ("S", 7), ("S", 9), (None, 5)]):
+        rows = [{"subscription_id": key, "usage_date": f"2024-01-0{day}"} for key, day in batch]
+        add_file(tmp_path, FEATURE_USAGE.name, FEATURE_USAGE.raw_schema, rows)
+        job = activity.activity_spells(spark, str(tmp_path), str(tmp_path / "output"), max_gap_days=2)
+        found = sorted((row[0], row.first_day.day, row.last_day.day, *row[3:]) for row in job.result().collect())
+        assert not any(query.lastProgress.stateOperators for query in job.queries)
+    assert found == [("S", 1, 3, 2, 3, 0), ("S", 7, 9, 2, 3, 0), ("T", 1, 1, 1, 1, 0)]
+    rewritten = pq.read_table(tmp_path / "output/table/0000000001-changes")
+    assert rewritten["subscription_id"].to_pylist() == ["S", "S"]
+
+
 def test_a_stream_starts_on_an_empty_folder_and_reads_typed_files(spark, tmp_path, awkward_folder):
     data, output = str(tmp_path), str(tmp_path / "output")
     os.mkdir(table_path(data, FEATURE_USAGE.name))
