@@ -62,6 +62,23 @@ def node_tables(spark: SparkSession, model: PipelineModel) -> list[pd.DataFrame]
     return _known_nodes.setdefault(model, [tree for _, tree in nodes.sort_values("id").groupby("tree")])
 
 
+def cut_to_depth(nodes: pd.DataFrame, depth: int) -> pd.DataFrame:
+    """One of the `node_tables` as if the tree had stopped at this depth. Spark joins leaves that predict alike."""
+    left, right = nodes["left"].to_numpy(copy=True), nodes["right"].to_numpy(copy=True)
+    churns = nodes["churn_share"].to_numpy() > nodes["retained_share"].to_numpy()
+
+    def ends_as_leaf(node: int, levels: int) -> bool:
+        if left[node] >= 0 and levels:
+            are_leaves = [ends_as_leaf(child, levels - 1) for child in (left[node], right[node])]
+            if not all(are_leaves) or churns[left[node]] != churns[right[node]]:
+                return False
+        left[node] = right[node] = -1
+        return True
+
+    ends_as_leaf(0, depth)
+    return nodes.assign(left=left, right=right)
+
+
 class Tree(NamedTuple):
     """Arrays by node. An account goes right if its value of the node's `code` is above `low` and up to `high`.
 

@@ -14,6 +14,10 @@ from keepsight.evaluation.ranking import ranking_metrics
 from keepsight.modeling.fitting import FittingSet, random_forest, score
 from keepsight.modeling.logistic import fit_penalties
 from keepsight.modeling.splitting import SEED, stratified_folds
+from keepsight.modeling.trees import Tree, cut_to_depth, forest_score, node_tables
+
+# Two class weights and a row count.
+_BYTES_PER_BIN = 24
 
 
 def regularization_path(
@@ -42,6 +46,13 @@ def regularization_path(
     )
 
 
+def _is_top_of_deeper_forest(forest: RandomForestClassifier, depth: int, width: int) -> bool:
+    """Whether a deeper forest makes the same random draws down to this depth, as it does if whole levels fit a pass."""
+    tried = math.ceil(math.sqrt(width)) if forest.getFeatureSubsetStrategy() == "sqrt" else width
+    bins = forest.getNumTrees() * 2 ** (depth - 1) * tried * forest.getMaxBins()
+    return depth > 0 and bins * _BYTES_PER_BIN <= forest.getMaxMemoryInMB() * 1024**2
+
+
 def forest_depth_search(
     rows: DataFrame,
     depths: Sequence[int] = (4, 6, 8),
@@ -51,7 +62,8 @@ def forest_depth_search(
 ) -> DataFrame:
     """Each depth's ROC AUC over the same stratified folds. The highest mean is best, the shallower on a tie.
 
-    Preprocessing and weights are learned anew without each fold, once for all depths.
+    Preprocessing and weights are learned anew without each fold, once for all depths. So are the
+    upper levels of the trees, wherever a shallower forest is the top of the deepest one.
     """
     spark = rows.sparkSession
     forest = forest or random_forest(seed=seed)
@@ -59,10 +71,18 @@ def forest_depth_search(
 
     def score_fold(fold: int) -> DataFrame:
         fitting_set = FittingSet.of(folded.where(F.col("fold") != fold))
+        design = fitting_set.preprocessor.design
+        held_out, width = design.encode(folded.where(F.col("fold") == fold)), len(design.columns())
+        grown_to = {depth: max(depths) if _is_top_of_deeper_forest(forest, depth, width) else depth for depth in depths}
+
+        def grow(depth: int) -> tuple[int, list]:
+            return depth, node_tables(spark, fitting_set.fit(forest.copy({forest.maxDepth: depth})))
+
+        grown = dict(in_parallel(spark, grow, set(grown_to.values())))
 
         def score_depth(depth: int) -> DataFrame:
-            model = fitting_set.fit(forest.copy({forest.maxDepth: depth}))
-            cases = score(model, folded.where(F.col("fold") == fold), ["fold", "label"])
+            trees = [Tree.of(cut_to_depth(nodes, depth)) for nodes in grown[grown_to[depth]]]
+            cases = held_out.select("fold", "label", forest_score(trees, F.col("codes")).alias("score"))
             return materialize(cases).withColumn("max_depth", F.lit(depth))
 
         return stack(in_parallel(spark, score_depth, depths))

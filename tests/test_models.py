@@ -229,3 +229,14 @@ def test_cross_validation_scores_every_row_once_and_never_with_its_own_fit(rows)
     assert learnable[0] == (0, 400, 0.5, 0.5, 0.5, False)
     assert learnable[9].is_best and learnable[9].min_roc_auc > 0.65
     assert search(rows.select("account_id", "label", "noise"))[9].mean_roc_auc < 0.6
+
+
+def test_all_depths_share_one_fit_per_fold_and_score_as_if_fitted_alone(rows, monkeypatch):
+    forest, depths, fit = random_forest(tree_count=8), [], FittingSet.fit
+    monkeypatch.setattr(FittingSet, "fit", lambda own, trees: depths.append(trees.getMaxDepth()) or fit(own, trees))
+    shared = sorted(tuning.forest_depth_search(rows, (1, 4, 6), 2, forest).collect())
+    assert depths == [6, 6]
+    assert not tuning._is_top_of_deeper_forest(random_forest(), depth=6, width=60_000)
+
+    monkeypatch.setattr(tuning, "_is_top_of_deeper_forest", lambda *settings: False)
+    assert shared == sorted(tuning.forest_depth_search(rows, (1, 4, 6), 2, forest).collect())
