@@ -4,7 +4,8 @@ Spark scores a forest but can't say why. The forest, whose size its settings bou
 task, and the accounts stay where they are.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,12 @@ from keepsight.modeling.fitting import design_of
 from keepsight.modeling.trees import node_tables
 
 Quadrature = tuple[np.ndarray, np.ndarray]
+Totals = np.ndarray | dict[int, np.ndarray]
+
+# Each tree's tables are made once per block of accounts, for branches with at most so many splits.
+_BLOCK_ACCOUNTS = 60_000
+_TABULATED_SPLITS = 7
+_MIN_ACCOUNTS_PER_ENTRY = 4
 
 
 def _trees(spark: SparkSession, model: PipelineModel, inputs: Sequence[str]) -> list[pd.DataFrame]:
@@ -40,22 +47,56 @@ def _leaf_shapley(shares: np.ndarray, strayed: np.ndarray, quadrature: Quadratur
 def _add_tree_shapley(totals: np.ndarray, tree: pd.DataFrame, codes: np.ndarray, quadrature: Quadrature) -> None:
     """Add one tree's Shapley values to `totals`. Both arrays have one column per account."""
     nodes = list(tree.itertuples())
-    account_count = codes.shape[1]
-    pending = [(nodes[0], {}, np.zeros(account_count, dtype=np.intp))]
-    while pending:
-        node, shares, strayed = pending.pop()
-        if node.left >= 0:
-            goes_left = (codes[node.code] if node.level < 0 else codes[node.code] == node.level) <= node.threshold
+    splits: dict[int, list[tuple]] = {}
+    for node in reversed(nodes):
+        splits[node.id] = [node, *splits[node.left], *splits[node.right]] if node.left >= 0 else []
+
+    def add_branch(sums: Totals, node: tuple, shares: dict, strayed: np.ndarray, turns_left: Callable) -> None:
+        below, case_count = splits[node.id], len(strayed)
+        entry_count = 2 ** (len(shares) + len(below))
+        is_small = len(below) <= _TABULATED_SPLITS and entry_count * _MIN_ACCOUNTS_PER_ENTRY <= case_count
+        if below and is_small and sums is totals:
+            add_by_table(node, shares, strayed, np.arange(entry_count))
+        elif below:
+            goes_left = turns_left(node)
             for child, strays in ((nodes[node.left], ~goes_left), (nodes[node.right], goes_left)):
                 narrowed = shares | {node.input: shares.get(node.input, 1.0) * child.weight / node.weight}
-                pending.append((child, narrowed, strayed | strays * (1 << list(narrowed).index(node.input))))
+                bit = 1 << list(narrowed).index(node.input)
+                add_branch(sums, child, narrowed, strayed | strays * bit, turns_left)
         elif shares and node.churn_share:
-            # Accounts differ only in which inputs stray, so each such pattern is worked out once.
-            tabulate = 2 ** len(shares) < account_count
-            patterns = np.arange(2 ** len(shares)) if tabulate else strayed
+            # Cases differ only in which inputs stray, so each such pattern is worked out once.
+            tabulate = entry_count < case_count
+            patterns = np.arange(entry_count) if tabulate else strayed
             values = _leaf_shapley(np.array(list(shares.values())), patterns, quadrature) * node.churn_share
             for index, row in zip(shares, values, strict=True):
-                totals[index] += row.take(strayed) if tabulate else row
+                sums[index] += row.take(strayed) if tabulate else row
+
+    def add_by_table(node: tuple, shares: dict, strayed: np.ndarray, entries: np.ndarray) -> None:
+        """Sum a branch's leaves for every way to stray above it and to turn within it, and look the accounts up."""
+        bits = {split.id: 1 << place for place, split in enumerate(splits[node.id], start=len(shares))}
+        table = defaultdict(float)
+        add_branch(table, node, shares, entries % 2 ** len(shares), lambda split: entries & bits[split.id] > 0)
+        narrow = np.min_scalar_type(entries[-1]).type
+        own_entries = strayed | sum(account_turns_left(split) * narrow(bits[split.id]) for split in splits[node.id])
+        for index, row in table.items():
+            totals[index] += row.take(own_entries)
+
+    def account_turns_left(node: tuple) -> np.ndarray:
+        return codes[node.code] <= node.threshold if node.level < 0 else codes[node.code] != node.level
+
+    add_branch(totals, nodes[0], {}, np.zeros(codes.shape[1], dtype=np.intp), account_turns_left)
+
+
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Successive batches put together until they hold `_BLOCK_ACCOUNTS`."""
+    gathered = []
+    for batch in batches:
+        gathered.append(batch)
+        if sum(map(len, gathered)) >= _BLOCK_ACCOUNTS:
+            yield pd.concat(gathered, ignore_index=True)
+            gathered = []
+    if gathered:
+        yield pd.concat(gathered, ignore_index=True)
 
 
 def shapley_values(model: PipelineModel, accounts: DataFrame, inputs: Sequence[str]) -> DataFrame:
@@ -70,7 +111,7 @@ def shapley_values(model: PipelineModel, accounts: DataFrame, inputs: Sequence[s
     quadrature = ((points + 1) / 2, weights / 2)
 
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _blocks(batches):
             codes = np.stack(batch.pop("codes"), axis=1)
             totals = np.zeros((len(inputs), len(batch)))
             for tree in trees:

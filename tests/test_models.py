@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keepsight.core.runtime import local_frame, materialize
 from keepsight.evaluation import packed
 from keepsight.evaluation.decisions import THRESHOLD_GRID
-from keepsight.modeling import contributions, fitting, importance, tuning
+from keepsight.modeling import contributions, fitting, forests, importance, tuning
 from keepsight.modeling.bundles import ModelBundle, bundle_path, load_bundles, save_bundles
 from keepsight.modeling.fitting import FittingSet, design_of, fit_model, model_inputs, random_forest, score
 from keepsight.modeling.logistic import PenalisedLogisticRegression
@@ -221,6 +221,30 @@ def test_forest_contributions_are_the_shapley_values_by_definition(spark, tmp_pa
             assert found[key, name].contribution == pytest.approx(sum(gains) / len(inputs), abs=1e-12)
 
 
+def test_many_accounts_are_explained_per_branch_with_the_same_values_as_per_leaf(spark, rows, forest, monkeypatch):
+    class CountedTotals(np.ndarray):
+        additions = 0
+
+        def __setitem__(self, index, values):
+            self.additions += 1
+            super().__setitem__(index, values)
+
+    inputs, quadrature = model_inputs(rows), (np.array([0.25, 0.75]), np.array([0.5, 0.5]))
+    codes = np.tile(np.array([row.codes for row in design_of(forest).encode(rows).collect()]).T, 50)
+
+    def explained():
+        totals = np.zeros((len(inputs), codes.shape[1])).view(CountedTotals)
+        for tree in forests._trees(spark, forest, inputs):
+            forests._add_tree_shapley(totals, tree, codes, quadrature)
+        return totals
+
+    per_branch = explained()
+    monkeypatch.setattr(forests, "_TABULATED_SPLITS", 0)
+    per_leaf = explained()
+    assert np.abs(np.asarray(per_branch) - np.asarray(per_leaf)).max() < 1e-12
+    assert per_branch.additions < per_leaf.additions / 2
+
+
 def test_cross_validation_scores_every_row_once_and_never_with_its_own_fit(rows):
     def search(frame):
         return by_key(tuning.forest_depth_search(frame, (0, 9), 2, random_forest(tree_count=5)), "max_depth")
