@@ -19,11 +19,11 @@ from keepsight.modeling.contributions import forest_contributions
 from keepsight.modeling.fitting import design_of, model_inputs, score_vectors
 from keepsight.modeling.preprocessing import DesignColumn
 from keepsight.modeling.splitting import KEY, SEED
-from keepsight.modeling.trees import code_matrix, forest_score, is_forest, swapped_scores, trees_of
+from keepsight.modeling.trees import Forest, code_matrix, forest_score, is_forest, swapped_scores, trees_of
 from keepsight.operators.profiling import cohort_means
 
 # The votes for all swaps of so many pairs stay in the processor's cache.
-_PAIRS_AT_ONCE = 2500
+_PAIRS_AT_ONCE = 5000
 
 
 def _ranked_columns(model: PipelineModel) -> list[tuple[int, DesignColumn, float]]:
@@ -106,12 +106,13 @@ def _swapped_roc_aucs(model: PipelineModel, pairs: DataFrame) -> DataFrame:
         return ranking_metrics(materialize(_spliced_scores(model, spread(pairs, "position"))), ["swapped", "repeat"])
     trees, variants = trees_of(pairs.sparkSession, model), len(design_of(model).spans()) + 1
     edges = band_edges(pairs.where("repeat = 1").select(forest_score(trees, F.col("own")).alias("score")))
+    forest = Forest.of(trees)
 
     def score_and_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = (batch.slice(start, _PAIRS_AT_ONCE) for start in range(0, len(batch), _PAIRS_AT_ONCE))
             codes = ((code_matrix(part["own"]), code_matrix(part["donated"])) for part in parts)
-            scores = np.hstack([swapped_scores(trees, own, donated) for own, donated in codes])
+            scores = np.hstack([swapped_scores(forest, own, donated) for own, donated in codes])
             repeats, labels = (batch[name].to_numpy(zero_copy_only=False) for name in ("repeat", "label"))
             packed = [
                 pack_cases(repeat * variants + swapped, label, cases, edges)

@@ -1,11 +1,12 @@
 """A fitted random forest as arrays, for sending a whole batch of accounts down one tree at a time.
 
 Spark sends one account down all trees, which in a large forest misses the processor's cache at nearly
-every node. The votes are added here in the same order, so the scores equal Spark's to the last bit.
+every node. Here each distinct split is tested once per batch, however many trees make it. The votes
+are added in Spark's order, so the scores equal Spark's to the last bit.
 The forest, whose size its settings bound, goes to every task, and the accounts stay where they are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -82,8 +83,9 @@ def cut_to_depth(nodes: pd.DataFrame, depth: int) -> pd.DataFrame:
 class Tree(NamedTuple):
     """Arrays by node. An account goes right if its value of the node's `code` is above `low` and up to `high`.
 
+    The first `split_count` nodes are the splits, and the others are leaves.
     `children` holds each node's right and then its left child, and a leaf is its own child.
-    `votes` has a row for retained and one for churned.
+    A vote's real part is for retained and its imaginary part for churned, so one addition serves both.
     """
 
     code: np.ndarray
@@ -92,22 +94,29 @@ class Tree(NamedTuple):
     children: np.ndarray
     votes: np.ndarray
     depth: int
+    split_count: int
 
     @classmethod
     def of(cls, nodes: pd.DataFrame) -> "Tree":
         """The tree in one of the `node_tables`."""
-        code, level, threshold = (nodes[name].to_numpy() for name in ("code", "level", "threshold"))
         children = np.column_stack([nodes["right"], nodes["left"]])
-        depth, reached = 0, children[0]
-        while (reached := reached[reached >= 0]).size:
-            depth, reached = depth + 1, children[reached]
+        reached, splits, leaves, depth = np.array([0]), [], [], -1
+        while reached.size:
+            divides = children[reached, 0] >= 0
+            splits.extend(reached[divides])
+            leaves.extend(reached[~divides])
+            reached, depth = children[reached[divides]].ravel(), depth + 1
+        order, places = np.array(splits + leaves), np.zeros(len(nodes), np.intp)
+        places[order] = np.arange(len(order))
+        code, level, threshold = (nodes[name].to_numpy()[order] for name in ("code", "level", "threshold"))
         return cls(
             code,
             np.where(level < 0, threshold, level - 1),
             np.where(level < 0, np.inf, level),
-            np.where(children < 0, np.arange(len(nodes))[:, None], children).ravel(),
-            np.stack([nodes["retained_share"], nodes["churn_share"]]),
+            places[np.where(children[order] < 0, order[:, None], children[order])].ravel(),
+            (nodes["retained_share"].to_numpy() + 1j * nodes["churn_share"].to_numpy())[order],
             depth,
+            len(splits),
         )
 
     def step(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -116,6 +125,32 @@ class Tree(NamedTuple):
         return self.children.take(2 * nodes + goes_left)
 
 
+class Forest(NamedTuple):
+    """Trees, their distinct `splits` as code, low and high, and for each tree the `places` of its own among them."""
+
+    trees: Sequence[Tree]
+    splits: np.ndarray
+    places: list[np.ndarray]
+
+    @classmethod
+    def of(cls, trees: Sequence[Tree]) -> "Forest":
+        """The forest of these trees. They choose from a few split points per column, so most splits recur."""
+        splits = [np.column_stack([tree.code, tree.low, tree.high])[: tree.split_count] for tree in trees]
+        distinct, places = np.unique(np.concatenate(splits), axis=0, return_inverse=True)
+        return cls(trees, distinct, np.split(places.ravel(), np.cumsum([len(own) for own in splits])[:-1]))
+
+    def left_turns(self, values: np.ndarray) -> Iterator[tuple[Tree, np.ndarray]]:
+        """Each tree, with a row of bits per split for the accounts of a code matrix that it would send left."""
+        bits = np.empty((len(self.splits), (values.shape[1] + 7) // 8), np.uint8)
+        for place, (code, low, high) in enumerate(self.splits.tolist()):
+            bits[place] = np.packbits((values[int(code)] <= low) | (values[int(code)] > high))
+        return ((tree, bits[places]) for tree, places in zip(self.trees, self.places, strict=True))
+
+
+def _churn_share(votes: np.ndarray) -> np.ndarray:
+    return votes.imag / (votes.real + votes.imag)
+
+
 def trees_of(spark: SparkSession, model: PipelineModel) -> list[Tree]:
     """A fitted forest's trees, in order."""
     return [Tree.of(nodes) for nodes in node_tables(spark, model)]
@@ -142,30 +177,30 @@ def forest_score(trees: Sequence[Tree], codes: Column) -> Column:
     return F.arrow_udf(score_batch, "double")(codes)
 
 
-def swapped_scores(trees: Sequence[Tree], own: np.ndarray, donated: np.ndarray) -> np.ndarray:
+def swapped_scores(forest: Forest, own: np.ndarray, donated: np.ndarray) -> np.ndarray:
     """Row i holds the scores of the `own` code matrix with code i `donated`, and one more row those with none.
 
     A swap matters only where the donated value turns off the account's own path, so only such detours are walked.
     """
     width, count = own.shape
-    accounts, both, votes = np.arange(count), np.stack([own, donated]), np.zeros((2, width + 1, count))
-    for tree in trees:
-        nodes = np.zeros_like(accounts)
+    accounts, votes = np.arange(count), np.zeros((width + 1, count), complex)
+    for tree, bits in forest.left_turns(np.hstack([own, donated])):
+        # A leaf has no row here. It leads to itself either way, so whichever cell is read for it will do.
+        turns, nodes = np.unpackbits(bits, axis=1, count=2 * count), np.zeros_like(accounts)
         detours = swaps = walkers = accounts[:0]
         for _ in range(tree.depth):
-            codes = tree.code.take(detours)
-            detours = tree.step(detours, both.take((codes + width * (codes == swaps)) * count + walkers))
-            codes = tree.code.take(nodes)
-            cells = codes * count + accounts
-            nodes, others = tree.step(nodes, own.take(cells)), tree.step(nodes, donated.take(cells))
-            turned = np.flatnonzero(nodes != others)
+            cells = (2 * detours + (tree.code.take(detours) == swaps)) * count + walkers
+            detours = tree.children.take(2 * detours + turns.take(cells, mode="clip"))
+            cells = 2 * count * nodes + accounts
+            goes_left = turns.take(cells, mode="clip")
+            turned, exits = np.flatnonzero(goes_left != turns.take(cells + count, mode="clip")), 2 * nodes + goes_left
             # A swap may turn off at several nodes. The first is the real one, so it goes last and overwrites the rest.
-            detours = np.concatenate([others.take(turned), detours])
-            swaps = np.concatenate([codes.take(turned), swaps])
+            detours = np.concatenate([tree.children.take(exits.take(turned) ^ 1), detours])
+            swaps = np.concatenate([tree.code.take(nodes.take(turned)), swaps])
             walkers = np.concatenate([turned, walkers])
+            nodes = tree.children.take(exits)
         cells = swaps * count + walkers
-        for sums, by_node in zip(votes, tree.votes, strict=True):
-            diverted = sums.take(cells) + by_node.take(detours)
-            sums += by_node.take(nodes)
-            sums.put(cells, diverted)
-    return votes[1] / (votes[0] + votes[1])
+        diverted = votes.take(cells) + tree.votes.take(detours)
+        votes += tree.votes.take(nodes)
+        votes.put(cells, diverted)
+    return _churn_share(votes)

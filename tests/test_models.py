@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keepsight.core.runtime import local_frame, materialize
 from keepsight.evaluation import packed
 from keepsight.evaluation.decisions import THRESHOLD_GRID
-from keepsight.modeling import contributions, fitting, forests, importance, tuning
+from keepsight.modeling import contributions, fitting, forests, importance, trees, tuning
 from keepsight.modeling.bundles import ModelBundle, bundle_path, load_bundles, save_bundles
 from keepsight.modeling.fitting import FittingSet, design_of, fit_model, model_inputs, random_forest, score
 from keepsight.modeling.logistic import PenalisedLogisticRegression
@@ -264,3 +264,13 @@ def test_all_depths_share_one_fit_per_fold_and_score_as_if_fitted_alone(rows, mo
 
     monkeypatch.setattr(tuning, "_is_top_of_deeper_forest", lambda *settings: False)
     assert shared == sorted(tuning.forest_depth_search(rows, (1, 4, 6), 2, forest).collect())
+
+
+def test_swaps_test_each_distinct_split_once_and_score_like_spliced_accounts(spark, rows, forest):
+    own = np.array([row.codes for row in design_of(forest).encode(rows).take(101)]).T
+    donated, grown = own[:, ::-1], trees.trees_of(spark, forest)
+    doubled = trees.Forest.of(grown * 2)
+    assert len(doubled.splits) == len(trees.Forest.of(grown).splits) < sum(len(tree.low) for tree in grown)
+    for code, scores in enumerate(trees.swapped_scores(doubled, own, donated)):
+        spliced = np.where(np.arange(len(own))[:, None] == code, donated, own)
+        assert scores.tolist() == trees.swapped_scores(doubled, spliced, spliced)[-1].tolist()
