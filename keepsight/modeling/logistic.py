@@ -1,20 +1,22 @@
 """L2-penalised logistic regression that converges in few passes over the data.
 
 Account features are strongly correlated, so Spark's own `LogisticRegression` needs many hundreds of
-passes. Newton's method needs about ten steps, and each is a weighted ridge regression that Spark ML
-solves. Whichever solver is chosen, the final gradient is measured, so no fit is returned unchecked.
+passes. Newton's method needs about ten steps. Each is one pass that sums the loss and its derivatives
+or, for wide vectors, a weighted ridge regression that Spark ML solves. Whichever solver is chosen, the
+final gradient is measured, so no fit is returned unchecked.
 """
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasMaxIter, HasSolver
 from pyspark.ml.regression import LinearRegression
@@ -37,6 +39,8 @@ _MIN_IMPROVEMENT = 1e-11
 _MIN_CURVATURE = 1e-9
 _RIDGE_TOLERANCE = 1e-8
 _ROWS_PER_TASK = 40_000
+# Up to this many design columns, the second derivatives of a task's rows take about half a megabyte.
+_MAX_DENSE_WIDTH = 256
 
 
 @dataclass(frozen=True)
@@ -123,14 +127,58 @@ class _Problem(NamedTuple):
 
 
 class _Point(NamedTuple):
-    """The intercept and coefficients as `terms`, the objective's steepest slope there, and its quadratic model."""
+    """The intercept and coefficients as `terms`, and the objective's steepest slope there.
+
+    `newton_target` gives the terms at the minimum of the objective's quadratic model.
+    """
 
     terms: np.ndarray
     fit: LinearFit
     gradient: float
-    working_rows: DataFrame
-    total_curvature: float
-    response_deviation: float
+    newton_target: Callable[[], np.ndarray]
+
+
+def _loss_derivatives(vectors: DataFrame, terms: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The weighted log loss of all rows, with its first and second derivatives by the terms."""
+    size = len(terms)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + size + size**2)
+        for batch in batches:
+            values = batch["values"].flatten().to_numpy().reshape(len(batch), size - 1)
+            inputs = np.column_stack([np.ones(len(batch)), values])
+            sign, weight = batch["sign"].to_numpy(), batch["weight"].to_numpy()
+            misfit = sign * (inputs @ terms)
+            loss = np.logaddexp(0, misfit)
+            slope = sign * weight * np.exp(misfit - loss)
+            bent = inputs * np.sqrt(weight * np.maximum(np.exp(misfit - 2 * loss), _MIN_CURVATURE))[:, None]
+            sums += np.concatenate([[weight @ loss], slope @ inputs, (bent.T @ bent).ravel()])
+        yield pa.record_batch({"sums": [sums]})
+
+    rows = vectors.select(
+        vector_to_array(F.col("features")).alias("values"), (1 - 2 * F.col("label")).alias("sign"), "weight"
+    )
+    by_task = rows.mapInArrow(add_up, "sums array<double>")
+    totals = by_task.agg(Summarizer.sum(array_to_vector(F.col("sums")))).first()[0].toArray()
+    return float(totals[0]), totals[1 : 1 + size], totals[1 + size :].reshape(size, size)
+
+
+def _measure_narrow(problem: _Problem, terms: np.ndarray) -> _Point:
+    """One pass for the objective, its gradient, and the whole of the next step."""
+    loss, slopes, curvatures = _loss_derivatives(problem.vectors, terms)
+    penalised = np.arange(len(terms)) > 0
+    gradient = problem.c * slopes + penalised * terms
+
+    def newton_target() -> np.ndarray:
+        # A constant column only repeats the intercept, so its coefficient stays exactly 0.
+        is_constant = np.isclose(curvatures[0] ** 2, curvatures[0, 0] * curvatures.diagonal(), rtol=1e-13, atol=0)
+        free, target = ~(is_constant & penalised & (terms == 0)), terms.copy()
+        hessian = problem.c * curvatures + np.diag(penalised)
+        target[free] -= np.linalg.solve(hessian[np.ix_(free, free)], gradient[free])
+        return target
+
+    fit = LinearFit(terms[1:].tolist(), float(terms[0]), problem.c * loss + float(terms[1:] @ terms[1:]) / 2, 0)
+    return _Point(terms, fit, float(np.abs(gradient).max()), newton_target)
 
 
 def _measure(problem: _Problem, terms: np.ndarray) -> _Point:
@@ -156,23 +204,23 @@ def _measure(problem: _Problem, terms: np.ndarray) -> _Point:
     gradient = np.append(c * slope, c * (lifted.toArray() - lifts.toArray()) + terms[1:])
     deviation = math.sqrt(second_moment / curvature - (first_moment / curvature) ** 2)
     fit = replace(fit, objective=c * loss + float(terms[1:] @ terms[1:]) / 2)
-    return _Point(terms, fit, float(np.abs(gradient).max()), rows, curvature, deviation)
+    # Spark minimises a mean, and divides its penalty by the deviation of the response.
+    return _Point(terms, fit, float(np.abs(gradient).max()), lambda: _ridge_terms(rows, deviation / (c * curvature)))
 
 
-def _newton_target(point: _Point, c: float) -> np.ndarray:
-    """The terms at the minimum of the objective's quadratic model."""
-    # Spark minimises a mean, and divides its penalty by the deviation of the response.
-    penalty = point.response_deviation / (c * point.total_curvature)
+def _ridge_terms(rows: DataFrame, penalty: float) -> np.ndarray:
+    """The terms of a ridge regression of the `response`, weighted by `curvature`."""
     ridge = LinearRegression(labelCol="response", weightCol="curvature", regParam=penalty, standardization=False)
-    solved = ridge.setMaxIter(MAX_ITERATIONS).setTol(_RIDGE_TOLERANCE).fit(point.working_rows)
+    solved = ridge.setMaxIter(MAX_ITERATIONS).setTol(_RIDGE_TOLERANCE).fit(rows)
     return np.append(solved.intercept, solved.coefficients.toArray())
 
 
 def _newton(problem: _Problem, max_iterations: int) -> tuple[_Point, int]:
-    point, steps = _measure(problem, np.zeros(problem.width + 1)), 0
+    measure = _measure_narrow if problem.width <= _MAX_DENSE_WIDTH else _measure
+    point, steps = measure(problem, np.zeros(problem.width + 1)), 0
     while steps < max_iterations and point.gradient > _TARGET_GRADIENT * problem.loss_weight:
-        direction = _newton_target(point, problem.c) - point.terms
-        trials = (_measure(problem, point.terms + length * direction) for length in _STEP_LENGTHS)
+        direction = point.newton_target() - point.terms
+        trials = (measure(problem, point.terms + length * direction) for length in _STEP_LENGTHS)
         to_beat = point.fit.objective * (1 - _MIN_IMPROVEMENT)
         better = next((trial for trial in trials if trial.fit.objective < to_beat), None)
         if better is None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keepsight.core.runtime import local_frame, materialize
 from keepsight.evaluation import packed
 from keepsight.evaluation.decisions import THRESHOLD_GRID
-from keepsight.modeling import contributions, fitting, forests, importance, trees, tuning
+from keepsight.modeling import contributions, fitting, forests, importance, logistic, trees, tuning
 from keepsight.modeling.bundles import ModelBundle, bundle_path, load_bundles, save_bundles
 from keepsight.modeling.fitting import FittingSet, design_of, fit_model, model_inputs, random_forest, score
 from keepsight.modeling.logistic import PenalisedLogisticRegression
@@ -274,3 +274,19 @@ def test_swaps_test_each_distinct_split_once_and_score_like_spliced_accounts(spa
     for code, scores in enumerate(trees.swapped_scores(doubled, own, donated)):
         spliced = np.where(np.arange(len(own))[:, None] == code, donated, own)
         assert scores.tolist() == trees.swapped_scores(doubled, spliced, spliced)[-1].tolist()
+
+
+def test_a_narrow_regression_takes_one_pass_per_step_and_equals_a_wide_one(rows, monkeypatch):
+    fitting_set = FittingSet.of(rows.withColumn("always", F.lit(True)))
+    passes, derivatives = [], logistic._loss_derivatives
+    monkeypatch.setattr(logistic, "_loss_derivatives", lambda *given: passes.append(1) or derivatives(*given))
+    narrow = fitting_set.fit(PenalisedLogisticRegression()).stages[-1].fitted
+    assert narrow.iterations < len(passes) <= narrow.iterations + 1 + len(logistic._STEP_LENGTHS)
+    assert narrow.coefficients[-1] == 0
+
+    monkeypatch.setattr(logistic, "_MAX_DENSE_WIDTH", 0)
+    # Spark solves a ridge regression exactly only without constant columns, whose coefficients are 0.
+    wide = fit_model(rows.drop("fixed"), PenalisedLogisticRegression()).stages[-1].fitted
+    assert narrow.iterations == wide.iterations
+    assert narrow.coefficients == pytest.approx([*wide.coefficients[:2], 0, *wide.coefficients[2:], 0], abs=1e-9)
+    assert (narrow.intercept, narrow.objective) == pytest.approx((wide.intercept, wide.objective), abs=1e-9)
