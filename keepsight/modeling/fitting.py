@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepsight.core.runtime import checkpoint, together
 from keepsight.evaluation.decisions import DEFAULT_THRESHOLD
-from keepsight.modeling.logistic import PenalisedLogisticRegression
+from keepsight.functions.names import constant
+from keepsight.modeling.logistic import LinearChurnModel, LinearFit, PenalisedLogisticRegression
 from keepsight.modeling.preprocessing import Design, Preprocessor, PreprocessorModel
 from keepsight.modeling.splitting import KEY, REVEALING_COLUMNS, SEED, label_counts, with_balanced_weights
 from keepsight.modeling.trees import forest_score, is_forest, trees_of
@@ -109,6 +110,18 @@ def score_vectors(model: PipelineModel, vectors: DataFrame, keep: Sequence[str])
     return classified.select(*keep, vector_to_array(F.col("probability"))[1].alias("score"))
 
 
+def _linear_score(design: Design, linear: LinearFit, codes: Column) -> Column:
+    """A regression's churn probability from design codes. The terms are added in the order of the vector."""
+    categories, log_odds = {column.name for column in design.categorical}, F.lit(linear.intercept)
+    for place, (name, span) in enumerate(design.spans().items()):
+        factors = linear.coefficients[span.start : span.stop]
+        if name in categories:
+            log_odds += constant([*factors, 0], "array<double>")[codes[place].cast("int")]
+        else:
+            log_odds += codes[place] * factors[0]
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def score(
     model: PipelineModel, rows: DataFrame, keep: Sequence[str], threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
@@ -116,6 +129,9 @@ def score(
     if is_forest(model):
         churn = forest_score(trees_of(rows.sparkSession, model), F.col("codes"))
         scores = design_of(model).encode(rows).select(*keep, churn.alias("score"))
+    elif isinstance(model.stages[-1], LinearChurnModel):
+        churn = _linear_score(design_of(model), model.stages[-1].fitted, F.col("codes"))
+        scores = design_of(model).encode(rows).select(*keep, churn.alias("score"))
     else:
         scores = score_vectors(model, model.stages[0].transform(rows), keep)
     return scores.withColumn("prediction", (F.col("score") >= threshold).cast("int"))

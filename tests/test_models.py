@@ -290,3 +290,11 @@ def test_a_narrow_regression_takes_one_pass_per_step_and_equals_a_wide_one(rows,
     assert narrow.iterations == wide.iterations
     assert narrow.coefficients == pytest.approx([*wide.coefficients[:2], 0, *wide.coefficients[2:], 0], abs=1e-9)
     assert (narrow.intercept, narrow.objective) == pytest.approx((wide.intercept, wide.objective), abs=1e-9)
+
+
+def test_a_regression_scores_without_building_vectors_and_exactly_as_with_them(rows, run):
+    linear, accounts = run.bundles["Linear"].model, rows.union(rows.withColumn("tier", F.when(F.col("flag"), "unseen")))
+    scores = score(linear, accounts, ["account_id"]).drop("prediction")
+    by_vector = fitting.score_vectors(linear, linear.stages[0].transform(accounts), ["account_id"])
+    assert "UDF" not in plan_of(scores) and "lambdafunction" not in plan_of(scores)
+    assert sorted(scores.collect()) == sorted(by_vector.collect())
