@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from keepsight.core.reshape import numbers_as_rows
 from keepsight.core.runtime import local_frame, together
+from keepsight.functions.names import named
 
 _CELLS_PER_DOUBLING = 128
 _CELLS_PER_DIVISION = 65_536
@@ -59,9 +60,20 @@ def _wanted_cells(values: DataFrame, cell: Column, fractions: Sequence[float]) -
     return placed.where(" OR ".join(holds)).collect()
 
 
-def _settled_cells(values: DataFrame, fractions: Sequence[float]) -> list[Row]:
+def _values_near(frame: DataFrame, cells: Sequence[Row]) -> DataFrame:
+    """The values from each column's lowest to its highest cell. Columns without a cell are not read."""
+
+    def if_near(name: str) -> Column:
+        own, value = [cell for cell in cells if cell.feature == name], named(name).cast("double")
+        return F.when(value.between(min(cell.low for cell in own), max(cell.high for cell in own)), value).alias(name)
+
+    columns = sorted({cell.feature for cell in cells})
+    return numbers_as_rows(frame.select(*map(if_near, columns)), columns).where("value IS NOT NULL")
+
+
+def _settled_cells(frame: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> list[Row]:
     """Cells of one value each that together cover the ranks next to every quantile."""
-    value = F.col("value")
+    value, values = F.col("value"), numbers_as_rows(frame, columns).where("value IS NOT NULL")
     whole = values.withColumns({"first_rank": F.lit(0), "value_count": F.lit(None).cast("bigint")})
     cells = _wanted_cells(whole, _logarithmic_cell(value), fractions)
     while mixed := [cell for cell in cells if cell.low < cell.high]:
@@ -72,7 +84,7 @@ def _settled_cells(values: DataFrame, fractions: Sequence[float]) -> list[Row]:
         )
         low, high = F.col("low"), F.col("high")
         # There are at most two parents per column and quantile, however many rows the table has.
-        inside = values.join(F.broadcast(parents), "feature").where(value.between(low, high))
+        inside = _values_near(frame, mixed).join(F.broadcast(parents), "feature").where(value.between(low, high))
         finer = _wanted_cells(inside, F.floor((value - low) / (high - low) * _CELLS_PER_DIVISION), fractions)
         cells = [cell for cell in cells if cell.low == cell.high] + finer
     return cells
@@ -104,11 +116,9 @@ def summarize_columns(
         F.min("value"),
         F.max("value"),
     )
-    moment_rows, cells = together(
-        frame.sparkSession, moments.collect, lambda: _settled_cells(values.where("value IS NOT NULL"), fractions)
-    )
+    totals, cells = together(frame.sparkSession, moments.collect, lambda: _settled_cells(frame, columns, fractions))
     summaries = dict.fromkeys(columns, ColumnSummary((None,) * len(fractions)))
-    for name, count, *others in moment_rows:
+    for name, count, *others in totals:
         own_cells = [cell for cell in cells if cell.feature == name]
         quantiles = tuple(_interpolate(own_cells, (count - 1) * q) if count else None for q in fractions)
         summaries[name] = ColumnSummary(quantiles, count, *others)

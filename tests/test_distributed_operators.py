@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keepsight.core import files, skew
+from keepsight.core import files, quantiles, skew
 from keepsight.core.ordering import RANGE, in_ranges, running_totals, with_positions
 from keepsight.core.quantiles import summarize_columns
 from keepsight.core.runtime import (
@@ -127,3 +127,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_later_quantile_passes_take_only_the_values_that_are_still_in_question(spark, monkeypatch):
+    frame = spark.range(10_001).selectExpr("1e9 + id AS close", "id AS apart", "id % 3 AS few")
+    passes, as_rows = [], quantiles.numbers_as_rows
+    monkeypatch.setattr(quantiles, "numbers_as_rows", lambda *given: passes.append(given) or as_rows(*given))
+    summaries = summarize_columns(frame, frame.columns, [0.5])
+    assert [summary.quantiles for summary in summaries.values()] == [(1e9 + 5000,), (5000,), (1,)]
+    taken = dict(as_rows(*passes[-1]).groupBy("feature").agg(F.count("value")).collect())
+    assert set(taken) == {"close", "apart"} and taken["apart"] < 100
