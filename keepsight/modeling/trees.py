@@ -119,10 +119,13 @@ class Tree(NamedTuple):
             len(splits),
         )
 
-    def step(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """Where each value leads from its node."""
-        goes_left = (values <= self.low.take(nodes)) | (values > self.high.take(nodes))
-        return self.children.take(2 * nodes + goes_left)
+    def leaves(self, left_turns: np.ndarray, count: int) -> np.ndarray:
+        """Where each of so many accounts ends, given a row of bits per split for those that it would send left."""
+        turns, accounts = np.unpackbits(left_turns, axis=1, count=count), np.arange(count)
+        nodes = np.zeros_like(accounts)
+        for _ in range(self.depth):
+            nodes = self.children.take(2 * nodes + turns.take(count * nodes + accounts, mode="clip"))
+        return nodes
 
 
 class Forest(NamedTuple):
@@ -146,6 +149,11 @@ class Forest(NamedTuple):
             bits[place] = np.packbits((values[int(code)] <= low) | (values[int(code)] > high))
         return ((tree, bits[places]) for tree, places in zip(self.trees, self.places, strict=True))
 
+    def scores(self, values: np.ndarray) -> np.ndarray:
+        """The trees' mean churn probability for each account of a code matrix."""
+        count = values.shape[1]
+        return _churn_share(sum(tree.votes.take(tree.leaves(bits, count)) for tree, bits in self.left_turns(values)))
+
 
 def _churn_share(votes: np.ndarray) -> np.ndarray:
     return votes.imag / (votes.real + votes.imag)
@@ -163,16 +171,10 @@ def code_matrix(codes: pa.Array) -> np.ndarray:
 
 def forest_score(trees: Sequence[Tree], codes: Column) -> Column:
     """The trees' mean churn probability for an array of design codes."""
+    forest = Forest.of(trees)
 
     def score_batch(batch: pa.Array) -> pa.Array:
-        values, count = code_matrix(batch), len(batch)
-        accounts, votes = np.arange(count), np.zeros((2, count))
-        for tree in trees:
-            nodes = np.zeros_like(accounts)
-            for _ in range(tree.depth):
-                nodes = tree.step(nodes, values.take(tree.code.take(nodes) * count + accounts))
-            votes += tree.votes.take(nodes, axis=1)
-        return pa.array(votes[1] / (votes[0] + votes[1]))
+        return pa.array(forest.scores(code_matrix(batch)))
 
     return F.arrow_udf(score_batch, "double")(codes)
 

@@ -298,3 +298,13 @@ def test_a_regression_scores_without_building_vectors_and_exactly_as_with_them(r
     by_vector = fitting.score_vectors(linear, linear.stages[0].transform(accounts), ["account_id"])
     assert "UDF" not in plan_of(scores) and "lambdafunction" not in plan_of(scores)
     assert sorted(scores.collect()) == sorted(by_vector.collect())
+
+
+def test_scoring_compares_a_batch_once_per_distinct_split(spark, rows, forest, monkeypatch):
+    expected = dict(fitting.score_vectors(forest, forest.stages[0].transform(rows), ["account_id"]).collect())
+    accounts, grown = design_of(forest).encode(rows).take(13), trees.Forest.of(trees.trees_of(spark, forest))
+    comparisons, pack = [], np.packbits
+    monkeypatch.setattr(np, "packbits", lambda turns: comparisons.append(turns) or pack(turns))
+    scores = grown.scores(np.array([row.codes for row in accounts]).T)
+    assert scores.tolist() == [expected[row.account_id] for row in accounts]
+    assert len(comparisons) == len(grown.splits)
