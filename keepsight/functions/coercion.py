@@ -79,8 +79,16 @@ def to_time(value: Column, dtype: str = "string", formats: Sequence[str] = ()) -
 
 def to_flag(value: Column, dtype: str = "string") -> Column:
     """True for the true spellings and false for all else, null included."""
-    truth = value if dtype == "boolean" else is_spelled(value, TRUE_SPELLINGS)
-    return F.coalesce(truth, F.lit(False))
+    if dtype == "boolean":
+        return F.coalesce(value, F.lit(False))
+
+    def is_plainly(spellings: Sequence[str]) -> Column:
+        forms = {form for spelling in spellings for form in (spelling, spelling.title(), spelling.upper())}
+        return value.cast("string").isin(sorted(forms))
+
+    # Most values need only a comparison, which costs far less than the pattern.
+    plain = F.when(is_plainly(FALSE_SPELLINGS), False).when(is_plainly(TRUE_SPELLINGS), True)
+    return F.coalesce(plain, is_spelled(value, TRUE_SPELLINGS), F.lit(False))
 
 
 def to_integer(value: Column, dtype: str = "string") -> Column:

@@ -2,8 +2,10 @@ from datetime import date, datetime
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from keepsight.core.runtime import local_frame
+from keepsight.functions import coercion
 from keepsight.functions.arithmetic import percent
 from keepsight.functions.coercion import coerce, coerce_booleans, coerce_timestamps, to_integer, to_real
 from keepsight.functions.names import constant
@@ -80,3 +82,8 @@ def test_constants_arrive_unchanged(spark):
     texts = ["", "it's", '"', "\\", "${spark.app.name}", "\N{ROCKET}\n"]
     row = spark.range(1).select(constant(numbers, "array<double>"), constant(texts, "array<string>")).first()
     assert tuple(row) == (numbers, texts)
+
+
+def test_plainly_spelled_flags_need_no_pattern(spark, monkeypatch):
+    monkeypatch.setattr(coercion, "is_spelled", lambda text, spellings: F.raise_error(text).cast("boolean"))
+    assert converted(spark, coerce_booleans, ["True", "1", "YES", "false", "0", "No"]) == [True] * 3 + [False] * 3
