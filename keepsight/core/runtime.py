@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
+from threading import Lock
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -31,7 +32,12 @@ _SMALL_ROW_GROUP_BYTES = 8 * 1024**2
 _HEAVY_TASK_BYTES = 8 * 1024**2
 _MAX_HEAVY_TASKS_PER_CORE = 16
 
+# Java never compiles a method of over 8,000 bytes, and Spark's fused code for many columns is slow even below that.
+_FUSION_LIMITS = {"spark.sql.codegen.hugeMethodLimit": 8000, "spark.sql.codegen.maxFields": 40}
+
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+_earlier_limits: dict[SparkSession, list[dict[str, str | None]]] = {}
+_limits_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -73,6 +79,29 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         files.remove_own(spark, folder)
 
 
+@contextmanager
+def tuned_for_wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from fusing this block's steps on wide rows into one slow method. No result changes.
+
+    The limits hold for the whole session. Blocks may overlap, and the last to end puts back what the first found.
+    """
+    with _limits_lock:
+        _earlier_limits.setdefault(spark, []).append({name: spark.conf.get(name, None) for name in _FUSION_LIMITS})
+        for name, limit in _FUSION_LIMITS.items():
+            spark.conf.set(name, min(limit, int(spark.conf.get(name))))
+    try:
+        yield
+    finally:
+        with _limits_lock:
+            for name, value in _earlier_limits[spark].pop().items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+            if not _earlier_limits[spark]:
+                del _earlier_limits[spark]
+
+
 def materialize(frame: DataFrame, *partition_columns: str, long_rows: bool = False) -> DataFrame:
     """Compute `frame` once into a Parquet table in the shared folder, and read that table.
 

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepsight.core.runtime import checkpoint, together
+from keepsight.core.runtime import checkpoint, together, tuned_for_wide_rows
 from keepsight.evaluation.decisions import DEFAULT_THRESHOLD
 from keepsight.functions.names import constant
 from keepsight.modeling.logistic import LinearChurnModel, LinearFit, PenalisedLogisticRegression
@@ -71,9 +71,10 @@ class FittingSet:
         layout is therefore made a function of the rows alone, and values and weights are cut to
         single precision, so that the order in which a cluster adds them up can't matter.
         """
-        counts, preprocessor = together(
-            rows.sparkSession, lambda: label_counts(rows), lambda: Preprocessor(model_inputs(rows)).fit(rows)
-        )
+        with tuned_for_wide_rows(rows.sparkSession):
+            counts, preprocessor = together(
+                rows.sparkSession, lambda: label_counts(rows), lambda: Preprocessor(model_inputs(rows)).fit(rows)
+            )
         if set(counts) != {0, 1}:
             raise ValueError(f"Fitting needs both churned and retained accounts, but the label counts are {counts}.")
         design = preprocessor.design
@@ -84,7 +85,8 @@ class FittingSet:
             .sortWithinPartitions(KEY, "label", "codes")
         )
         vectors = design.vectorize(laid_out.select("codes", "label", F.col("weight").cast("float")))
-        return cls(preprocessor, checkpoint(vectors.drop("codes")))
+        with tuned_for_wide_rows(rows.sparkSession):
+            return cls(preprocessor, checkpoint(vectors.drop("codes")))
 
     def fit(self, classifier: Estimator) -> PipelineModel:
         """The preprocessing and the fitted classifier as one model. The classifier must add `probability`."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepsight.core.reshape import stack
-from keepsight.core.runtime import in_parallel, materialize, together
+from keepsight.core.runtime import in_parallel, materialize, together, tuned_for_wide_rows
 from keepsight.evaluation.cases import MODEL_AND_SPLIT
 from keepsight.evaluation.comparison import MEASURES, compare_models
 from keepsight.evaluation.decisions import CELLS, THRESHOLD_GRID
@@ -35,7 +35,8 @@ def _fit_and_score(
 
     def run(name: str) -> tuple[PipelineModel, DataFrame]:
         model = fitting_set.fit(classifiers[name])
-        cases = materialize(score(model, held_out, ["split_name", "label"]))
+        with tuned_for_wide_rows(rows.sparkSession):
+            cases = materialize(score(model, held_out, ["split_name", "label"]))
         return model, cases.withColumn("model_name", F.lit(name))
 
     return in_parallel(rows.sparkSession, run, classifiers)

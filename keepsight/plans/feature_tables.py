@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from keepsight.core import files
-from keepsight.core.runtime import in_parallel, materialize
+from keepsight.core.runtime import in_parallel, materialize, tuned_for_wide_rows
 from keepsight.modeling.splitting import KEY, SplitPlan, in_refit, labelled, stratified_split, with_fitting_period
 from keepsight.operators.features import account_features
 from keepsight.operators.history import monthly_features
@@ -15,7 +15,8 @@ from keepsight.sources.tables import Tables, read_tables, replace_table
 
 def build_feature_table(spark: SparkSession, data_folder: str, output_path: str) -> DataFrame:
     """Write one feature row per account of a data folder, and return the stored table."""
-    return replace_table(account_features(read_tables(spark, data_folder)), output_path)
+    with tuned_for_wide_rows(spark):
+        return replace_table(account_features(read_tables(spark, data_folder)), output_path)
 
 
 def build_feature_table_from_exports(
@@ -53,7 +54,8 @@ def backfill_monthly_features(
 
 def staged_features(spark: SparkSession, data_folder: str) -> DataFrame:
     """The feature table of a data folder, computed once for the many passes that modelling makes."""
-    return materialize(account_features(read_tables(spark, data_folder)))
+    with tuned_for_wide_rows(spark):
+        return materialize(account_features(read_tables(spark, data_folder)))
 
 
 def split_accounts(features: DataFrame, plan: SplitPlan = SplitPlan()) -> DataFrame:
